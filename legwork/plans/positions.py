@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.legs import drivable_segments, stored_network
-from legwork.operators import map_matching, matching, projection, routing, traffic, trajectories
+from legwork.operators import connectivity, map_matching, matching, projection, routing, traffic, trajectories
 from legwork.operators.matching import RADIUS_METRES, STOPPING_SPEED, NetworkIndex
 from legwork.operators.sequences import per_group
 from legwork.runtime.sizing import spread
@@ -66,6 +66,11 @@ def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.road_speeds(matching.nearest_road(index.locate(pings), index))
 
 
+def unmapped_halts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where vehicles often stand far from any stop: missing stops, termini and traffic lights."""
+    return connectivity.unmapped_halts(matching.match_pings(*_pings_and_index(Warehouse(spark, data_dir))))
+
+
 def simplify_trajectories(
     spark: SparkSession, data_dir: str, *, tolerance: float = trajectories.TOLERANCE_METRES
 ) -> DataFrame:
