@@ -1,4 +1,8 @@
-"""The vehicle register: built once from the loaded pings, then kept current from staged ones alone."""
+"""Summaries of the fleet that are kept current without rereading old pings."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from legwork.operators import fleet
 from legwork.runtime.scratch import materialize
@@ -18,3 +22,11 @@ def upsert_vehicles(source: Warehouse, staging: StagingArea, warehouse: Warehous
         build_register(source, warehouse)
     staged = fleet.sightings(staged_csv.read_pings(staging.files()).where("valid"), is_new=True)
     warehouse.vehicles.overwrite(materialize(fleet.merge_register(warehouse.vehicles.read().unionByName(staged))))
+
+
+def sketch_vehicles(source: Warehouse, warehouse: Warehouse, days: list[date] | None = None) -> DataFrame:
+    """Store a sketch of each city's vehicles for `days`, by default all, and return all stored sketches."""
+    sketches = fleet.daily_sketches(source.pings(days), source.routes.read())
+    table = warehouse.table("vehicle_sketches", sketches.schema, by_day=True)
+    table.replace_days(sketches)
+    return table.read()

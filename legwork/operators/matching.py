@@ -29,7 +29,8 @@ _TO_STOP = geo.distance("x", "y", "shape.x1", "shape.y1")
 _TO_SEGMENT = geo.segment_distance("x", "y", "shape.x1", "shape.y1", "shape.x2", "shape.y2")
 
 
-def _cell_size(radius: float) -> float:
+def cell_size(radius: float) -> float:
+    """The side of the cells for joins within `radius`. Any size gives the same matches."""
     return max(_MIN_CELL_METRES, 2.0 * radius)
 
 
@@ -39,7 +40,7 @@ def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
     Each column of cells gets only the rows that the segment passes there, so a long diagonal costs
     cells in proportion to its length and not to its bounding box.
     """
-    size = _cell_size(radius)
+    size = cell_size(radius)
 
     def y_at(x: str, if_upright: str) -> str:
         return f"if(x1 = x2, {if_upright}, y1 + (y2 - y1) * least(1, greatest(0, ({x} - x1) / (x2 - x1))))"
@@ -119,10 +120,10 @@ class NetworkIndex:
 
     def _keyed(self, points: DataFrame) -> DataFrame:
         """Add the join keys, unless an earlier join on this grid left them: then its shuffle is reused."""
-        grid = {"size": _cell_size(self.radius), "lanes": 0 if self.lanes is None else self.lanes.semanticHash()}
+        grid = {"size": cell_size(self.radius), "lanes": 0 if self.lanes is None else self.lanes.semanticHash()}
         if "cell" in points.columns and points.schema["cell"].metadata == grid:
             return points
-        cell = F.expr(f"coalesce({geo.cell_of('x', 'y', _cell_size(self.radius))}, 0)")
+        cell = F.expr(f"coalesce({geo.cell_of('x', 'y', cell_size(self.radius))}, 0)")
         points = points.drop("cell", "lane").select("*", cell.alias("cell", metadata=grid))
         if self.lanes is None:
             return points.selectExpr("*", "0 AS lane")

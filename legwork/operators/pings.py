@@ -13,6 +13,9 @@ from legwork.schemas import PING_COLUMNS
 
 VEHICLE_ORDER = ["uniqueid", "timestamp", "bus_id", "lon", "lat"]
 
+# Trackers report -1 and 255 when they have no speed.
+PLAUSIBLE_SPEED = "speed BETWEEN 0 AND 120"
+
 JUMP_METRES = 500
 JUMP_METRES_PER_SECOND = 50
 TRIP_GAP_SECONDS = 600

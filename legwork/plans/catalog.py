@@ -7,14 +7,14 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from legwork.plans import dimensions, fleet, ingest, legs, network, positions, quality, service, streams
+from legwork.plans import dimensions, fleet, ingest, learning, legs, network, positions, quality, service, streams
 
 _SQL = files("legwork.plans") / "sql"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
-    modules = (ingest, dimensions, quality, network, fleet, positions, legs, service, streams)
+    modules = (ingest, dimensions, quality, network, fleet, positions, legs, service, streams, learning)
     return {
         name: function
         for module in modules

@@ -3,9 +3,10 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legwork.jobs import dimensions, migration
-from legwork.operators import history
+from legwork.operators import batches, history
 from legwork.plans.common import TODAY, new_staging, new_warehouse, staged_files
 from legwork.sources import staged_csv
 from legwork.sources.warehouse import Warehouse
@@ -47,3 +48,15 @@ def route_history(spark: SparkSession, data_dir: str, *, staging_dir: str | None
     """Each version of each route in the staged snapshots, with the period in which it was valid."""
     snapshots = read_dimension_snapshots(spark, data_dir, staging_dir=staging_dir)
     return new_warehouse(spark).save("route_history", history.route_history(snapshots))
+
+
+def route_days_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's pings per day, with the name, type and city under which the route was listed on that day."""
+    route_days = Warehouse(spark, data_dir).pings().groupBy("bus_id", "day").agg(F.count("*").alias("ping_count"))
+    return history.as_of(route_days, route_history(spark, data_dir))
+
+
+def city_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored route with the name of its city."""
+    source = Warehouse(spark, data_dir)
+    return batches.city_routes(source.routes.read(), source.cities.read())

@@ -50,6 +50,4 @@ def service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles active in each city per day and per trailing week, from stored daily sketches."""
-    source = Warehouse(spark, data_dir)
-    sketches = fleet.daily_sketches(source.pings(), source.routes.read())
-    return fleet.active_vehicles(new_warehouse(spark).save("vehicle_sketches", sketches, by_day=True))
+    return fleet.active_vehicles(vehicles.sketch_vehicles(Warehouse(spark, data_dir), new_warehouse(spark)))

@@ -58,11 +58,20 @@ def assemble_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.to_wkt(roads.assemble(map_responses.ways(bodies), map_responses.nodes(bodies), areas))
 
 
+def parse_map_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's boundary relations with their members and roles."""
+    return map_responses.boundary_members(network.map_bodies(Warehouse(spark, data_dir), "boundary"))
+
+
+def boundary_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that outline each area, without the seat of its administration."""
+    return map_responses.boundary_points(network.map_bodies(Warehouse(spark, data_dir), "boundary"))
+
+
 def boundary_hulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corners of the convex hull of each city's boundary."""
-    source = Warehouse(spark, data_dir)
-    points = map_responses.boundary_points(network.map_bodies(source, "boundary"))
-    return hulls.convex_hulls(points, map_responses.areas(source.cities.read()))
+    areas = map_responses.areas(Warehouse(spark, data_dir).cities.read())
+    return hulls.convex_hulls(boundary_vertices(spark, data_dir), areas)
 
 
 def build_roads(spark: SparkSession, data_dir: str) -> DataFrame:

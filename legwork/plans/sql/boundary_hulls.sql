@@ -1,25 +1,21 @@
--- Gift wrapping: from each corner, the next is the farthest point that has no point to the right of the way there.
--- uses: map_elements, city_areas
-WITH RECURSIVE seats AS (
-    SELECT area, (list_filter(members, lambda m: (m ->> 'role') = 'admin_centre')[1] ->> 'ref')::BIGINT AS id
-    FROM map_elements
-    WHERE kind = 'boundary' AND position = 1
-), points AS MATERIALIZED (
-    SELECT DISTINCT area, lon, lat, lon::DECIMAL(18, 9)::DECIMAL(19, 9) AS x, lat::DECIMAL(18, 9)::DECIMAL(19, 9) AS y
-    FROM map_elements ANTI JOIN seats USING (area, id)
-    WHERE kind = 'boundary' AND type = 'node' AND lon IS NOT NULL AND lat IS NOT NULL
+-- Two points form an edge if every point lies to the left of it or on it. The edges are then followed in order.
+-- uses: boundary_vertices, city_areas
+WITH RECURSIVE points AS MATERIALIZED (
+    SELECT DISTINCT area, lon, lat, (lon * 1e7)::BIGINT AS x, (lat * 1e7)::BIGINT AS y FROM boundary_vertices
 ), edges AS MATERIALIZED (
     SELECT a.area, a.lon, a.lat, b.lon AS next_lon, b.lat AS next_lat
     FROM points a
     JOIN points b ON b.area = a.area AND (a.x, a.y) <> (b.x, b.y)
     JOIN points c ON c.area = a.area
     GROUP BY ALL
-    HAVING bool_and(((b.x - a.x) * (c.y - a.y) - (b.y - a.y) * (c.x - a.x), (c.x - a.x) * (b.x - c.x) + (c.y - a.y) * (b.y - c.y))
-                    >= (0, 0))
+    HAVING bool_and(((b.x - a.x) * (c.y - a.y) - (b.y - a.y) * (c.x - a.x),
+                     (c.x - a.x) * (b.x - c.x) + (c.y - a.y) * (b.y - c.y)) >= (0, 0))
 ), ring AS (
     SELECT area, 1 AS position, min((lon, lat))[1] AS lon, min((lon, lat))[2] AS lat, count(*) AS corners
     FROM edges GROUP BY area HAVING count(*) >= 3
     UNION ALL
-    SELECT area, position + 1, next_lon, next_lat, corners FROM ring JOIN edges USING (area, lon, lat) WHERE position < corners
+    SELECT area, position + 1, next_lon, next_lat, corners
+    FROM ring JOIN edges USING (area, lon, lat)
+    WHERE position < corners
 )
 SELECT city_id, position, lon, lat FROM ring JOIN city_areas USING (area)

@@ -1,9 +1,2 @@
--- uses: watched_routes
-WITH days AS (
-    SELECT unnest(generate_series(coalesce(max(timestamp)::DATE, DATE '2024-02-29'), DATE '2024-03-06', INTERVAL 1 DAY))::DATE AS day
-    FROM telemetry
-), expected AS (
-    SELECT city, route_id, day, format('telemetry_{0}/{1}_{2}_{0}.csv', strftime(day, '%Y_%m_%d'), city, route_id) AS file_path
-    FROM watched_routes, days
-)
-SELECT * FROM expected ANTI JOIN staged_files USING (file_path)
+-- uses: expected_batches
+SELECT * FROM expected_batches ANTI JOIN staged_files USING (file_path)

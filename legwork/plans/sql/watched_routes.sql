@@ -1,4 +1,3 @@
 -- The routes of the cities on the watch list.
-SELECT c.id AS city_id, c.name AS city, r.id AS route_id, r.name AS route_name, r.type AS route_type
-FROM routes r JOIN cities c ON c.id = r.city_id
-WHERE c.name IN (SELECT w.city FROM watch_list w)
+-- uses: city_routes
+SELECT * FROM city_routes SEMI JOIN watch_list USING (city)

@@ -1,67 +1,61 @@
 """Queries that run a stream over an input table until it has caught up, and return the table it keeps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from legwork.jobs import migration
-from legwork.jobs.legs import stored_network
-from legwork.operators.matching import NetworkIndex
+from legwork.jobs import migration, streams
 from legwork.plans.common import new_warehouse
 from legwork.runtime.scratch import new_folder
 from legwork.sources.warehouse import Warehouse
-from legwork.streaming import ingest, legs, monitors
+from legwork.streaming import ingest, monitors
 from legwork.streaming.sinks import Progress
 
 
-def _fresh_start(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Warehouse, Progress]:
-    return Warehouse(spark, data_dir), new_warehouse(spark), Progress(new_folder(spark, "stream"))
+def _caught_up(
+    spark: SparkSession, data_dir: str, start: Callable[[Warehouse, Warehouse, Progress], StreamingQuery]
+) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    start(Warehouse(spark, data_dir), warehouse, Progress(new_folder(spark, "stream"))).awaitTermination()
+    return warehouse
 
 
 def stream_staged_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry table after the staged files have been loaded as they arrive."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    migration.import_telemetry(source, warehouse)
-    ingest.ingest_staged_files(source.staged_files.stream(), warehouse, progress).awaitTermination()
-    return warehouse.telemetry.read()
+
+    def start(source: Warehouse, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+        migration.import_telemetry(source, warehouse)
+        return ingest.ingest_staged_files(source.staged_files.stream(), warehouse, progress)
+
+    return _caught_up(spark, data_dir, start).telemetry.read()
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid pings of each batch's latest response, kept current from a stream of responses."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    ingest.ingest_responses(source.ping_responses.stream(), warehouse, progress).awaitTermination()
-    return ingest.batch_pings_table(warehouse).read()
+    return ingest.batch_pings_table(_caught_up(spark, data_dir, streams.stream_responses)).read()
 
 
 def stream_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs table as kept current from a stream of pings."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    legs.maintain_legs(source.telemetry.stream(), stored_network(source), warehouse, progress).awaitTermination()
-    return warehouse.legs.read()
+    return _caught_up(spark, data_dir, streams.stream_legs).legs.read()
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's last known position and route."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    monitors.track_positions(source.telemetry.stream(), warehouse, progress).awaitTermination()
-    return monitors.positions_table(warehouse).read()
+    return monitors.positions_table(_caught_up(spark, data_dir, streams.stream_positions)).read()
 
 
 def stream_route_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's speed in sliding 15-minute windows."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    monitors.monitor_route_speeds(source.telemetry.stream(), warehouse, progress).awaitTermination()
-    return monitors.speeds_table(warehouse).read().drop("day")
+    return monitors.speeds_table(_caught_up(spark, data_dir, streams.stream_route_speeds)).read().drop("day")
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's spells of service, split by silences of over ten minutes."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    monitors.track_sessions(source.telemetry.stream(), warehouse, progress).awaitTermination()
-    return monitors.sessions_table(warehouse).read().drop("day")
+    return monitors.sessions_table(_caught_up(spark, data_dir, streams.stream_sessions)).read().drop("day")
 
 
 def stream_stop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopping pings and vehicles at each stop, per hour."""
-    source, warehouse, progress = _fresh_start(spark, data_dir)
-    index = NetworkIndex.build(source.routes.read(), source.stops.read())
-    monitors.count_stop_activity(source.telemetry.stream(), index, warehouse, progress).awaitTermination()
-    return monitors.activity_table(warehouse).read().drop("day")
+    return monitors.activity_table(_caught_up(spark, data_dir, streams.stream_stop_activity)).read().drop("day")

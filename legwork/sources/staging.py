@@ -21,6 +21,7 @@ from legwork.runtime import files
 from legwork.runtime.sizing import spread
 from legwork.sources.warehouse import Table
 
+TO_DO = "city string, route_id bigint, day date, file_path string"
 MANIFEST = (
     "city string, route_id bigint, day date, label string, status string, "
     "fetch_id bigint, row_count bigint, rejected_count bigint"
@@ -55,6 +56,11 @@ class StagingArea:
         """What became of each batch that was staged from a response, empty and failed ones included."""
         return Table(self.spark, f"{self.folder}/manifest.parquet", StructType.fromDDL(MANIFEST), by_day=True)
 
+    @property
+    def to_do(self) -> Table:
+        """The batches that the fetcher should download next."""
+        return Table(self.spark, f"{self.folder}/to_do.parquet", StructType.fromDDL(TO_DO))
+
     def files(self) -> DataFrame:
         """`file_path, body` for every CSV file that has any content."""
         written = self._as_files(self._scan())
