@@ -84,6 +84,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
+        if parameter.name == "spark":
+            continue
         flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
         command.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
         if parameter.name == "progress":
@@ -112,7 +114,8 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
         "database": lambda url: Database(spark, url),
         "watch_list": lambda cities: spark.createDataFrame([(city,) for city in cities], WATCH_LIST),
     }
-    values = {name: getattr(options, name) for name in inspect.signature(options.function).parameters}
+    given = vars(options) | {"spark": spark}
+    values = {name: given[name] for name in inspect.signature(options.function).parameters}
     return {name: openers[name](value) if name in openers else value for name, value in values.items()}
 
 

@@ -1,5 +1,7 @@
 """Splitting a whole JSON or CSV document, held in one column, into its records."""
 
+from collections.abc import Sequence
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -17,9 +19,20 @@ def _whole_json(body: str, json_type: str) -> str:
     return f"transform(array({pair}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
 
 
-def json_items(body: str) -> str:
-    """The items of a JSON array as texts, or null if the body is anything else."""
-    return _whole_json(body, "array<string>")
+def json_records(body: str, keys: Sequence[str]) -> str:
+    """The items of a JSON array as structs of the texts under `keys`, or null if the body is anything else.
+
+    An item that is no object fails the direct parse, and only then are the items parsed one by one.
+    """
+    record = f"struct<{', '.join(f'{key}: string' for key in keys)}>"
+    one_by_one = f"transform({_whole_json(body, 'array<string>')}, item -> from_json(item, '{record}'))"
+    return f"coalesce({_whole_json(body, f'array<{record}>')}, {one_by_one})"
+
+
+def plain_number(text: str) -> str:
+    """Undo the JSON reader's respelling of a number like 12345678.0 as 1.2345678E7."""
+    plain = f"coalesce(string(try_cast({text} AS DECIMAL(38, 18))), {text})"
+    return rf"if(contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z', {plain}, {text})"
 
 
 def json_items_under(body: str, key: str) -> str:

@@ -8,11 +8,12 @@ from legwork.schemas import Field
 
 NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
+_WHOLE_NUMBER = r"([+-]?\d++)(?:\.0++)?"
 _SHAPES = {
-    "int": r"[+-]?\d+(?:\.0+)?",
-    "bigint": r"[+-]?\d+(?:\.0+)?",
-    "double": NUMBER,
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?",
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "double": f"({NUMBER})",
+    "timestamp_ntz": r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?)",
 }
 
 
@@ -25,18 +26,11 @@ def read_value(text: str, field: Field) -> str:
     """The text as a value of the field's type, or null if it doesn't fit."""
     if field.type == "string":
         return text
-    has_shape = rf"{text} RLIKE r'^{field.pattern or _SHAPES[field.type]}\z'"
-    number = f"try_cast({text} AS DOUBLE)"
-    if field.type == "timestamp_ntz":
-        return f"CASE WHEN {has_shape} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    shaped = rf"nullif(regexp_extract({text}, r'^{field.pattern or _SHAPES[field.type]}\z', 1), '')"
+    value = f"try_cast({shaped} AS {field.type})"
     if field.type == "double":
-        return f"CASE WHEN {has_shape} AND abs({number}) < double('inf') THEN {number} END"
-    # Spark's JSON reader respells 12345678.0 as 1.2345678E7.
-    return rf"""CASE
-        WHEN {has_shape} THEN try_cast(substring_index({text}, '.', 1) AS {field.type})
-        WHEN {text} RLIKE r'^-?\d\.\d+E\d+\z' AND {number} % 1 = 0
-            THEN try_cast(try_cast({text} AS DECIMAL(38)) AS {field.type})
-    END"""
+        return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+    return value
 
 
 def broken_rule(text: str, value: str, field: Field) -> str:

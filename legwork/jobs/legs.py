@@ -9,12 +9,13 @@ from legwork.jobs import ingest, network
 from legwork.operators import legs, roads
 from legwork.operators.matching import RADIUS_METRES, NetworkIndex
 from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import spread
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Warehouse
 
 
 def drivable_segments(source: Warehouse) -> DataFrame:
-    return roads.segments_from_wkt(roads.drivable(source.roads.read()))
+    return roads.segments_from_wkt(spread(roads.drivable(source.roads.read()), *roads.ROAD_KEY))
 
 
 def stored_network(source: Warehouse, radius: float = RADIUS_METRES) -> NetworkIndex:

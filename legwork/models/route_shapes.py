@@ -97,7 +97,7 @@ def _bend(vertices: DataFrame, cloud: DataFrame, reach: float) -> DataFrame:
         .selectExpr(*cloud.columns, f"{geo.segment_distance(*on_segment)} AS gap", f"{landing} AS along")
         .where(f"gap <= {reach}")
         .groupBy(*cloud.columns)
-        .agg(F.expr("min(struct(gap, along)).along AS along"))
+        .agg(F.expr("min_by(along, gap + along * 1e-9) AS along"))
         .groupBy(*LINE, "along")
         .agg(F.sum("support").alias("support"), *(F.expr(f"percentile({axis}, 0.5, support) AS {axis}") for axis in _AXES))
     )

@@ -10,39 +10,39 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import by_group_size
+from legwork.runtime.sizing import by_group_size, over_all_tasks
 
 NODE = ["city_id", "node"]
 
+Columns = dict[str, np.ndarray]
+
 
 def _per_city(
-    edges: DataFrame,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    with_joins: Callable[[DataFrame], DataFrame],
-    values: str,
+    edges: DataFrame, in_task: Callable[[Columns], Columns], with_joins: Callable[[DataFrame], DataFrame], values: str
 ) -> DataFrame:
-    node_type = edges.schema["source"].dataType.simpleString()
+    schema = f"city_id bigint, node {dict(edges.dtypes)['source']}, {values}"
 
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        return in_task(graph).assign(city_id=graph["city_id"].iloc[0])
+    def solve(graph: pa.Table) -> pa.Table:
+        nodes = pa.table(in_task({name: graph[name].to_numpy() for name in graph.column_names}))
+        return nodes.add_column(0, "city_id", pa.repeat(graph["city_id"][0], len(nodes)))
 
     def step(part: DataFrame, split: bool) -> DataFrame:
         if split:
             return with_joins(part)
-        return part.groupBy("city_id").applyInPandas(solve, f"city_id bigint, node {node_type}, {values}")
+        return over_all_tasks(part, "city_id").groupBy("city_id").applyInArrow(solve, schema)
 
     return by_group_size(materialize(edges), ["city_id"], step)
 
 
-def _numbered(graph: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _numbered(graph: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A graph's sorted nodes, and each edge's source and target as places among them."""
     nodes, places = np.unique(np.concatenate([graph["source"], graph["target"]]), return_inverse=True)
-    return nodes, places[: len(graph)], places[len(graph) :]
+    return nodes, *np.split(places, 2)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     return _per_city(edges, _union_find, lambda large: _contract(large, depth), "component bigint")
 
 
-def _union_find(graph: pd.DataFrame) -> pd.DataFrame:
+def _union_find(graph: Columns) -> Columns:
     nodes, sources, targets = _numbered(graph)
     parent = list(range(len(nodes)))
 
@@ -72,7 +72,7 @@ def _union_find(graph: pd.DataFrame) -> pd.DataFrame:
     for source, target in zip(sources.tolist(), targets.tolist()):
         low, high = sorted((root(source), root(target)))
         parent[high] = low
-    return pd.DataFrame({"node": nodes, "component": nodes[[root(node) for node in range(len(nodes))]]})
+    return {"node": nodes, "component": nodes[[root(node) for node in range(len(nodes))]]}
 
 
 def _contract(edges: DataFrame, depth: int) -> DataFrame:
@@ -110,18 +110,19 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return _per_city(edges.join(origins, "city_id"), _dijkstra, _relax, "cost double, hops int")
 
 
-def _dijkstra(graph: pd.DataFrame) -> pd.DataFrame:
+def _dijkstra(graph: Columns) -> Columns:
     onward = defaultdict(list)
     for source, target, cost in zip(graph["source"], graph["target"], graph["cost"]):
         onward[source].append((target, cost))
-    settled, queue = {}, [(0.0, 0, graph["origin"].iloc[0])]
+    settled, queue = {}, [(0.0, 0, graph["origin"][0])]
     while queue:
         cost, hops, node = heapq.heappop(queue)
         if node not in settled:
             settled[node] = (node, cost, hops)
             for target, extra in onward[node]:
                 heapq.heappush(queue, (cost + extra, hops + 1, target))
-    return pd.DataFrame(settled.values(), columns=["node", "cost", "hops"])
+    nodes, costs, hops = zip(*settled.values())
+    return {"node": np.array(nodes), "cost": np.array(costs), "hops": np.array(hops, np.int32)}
 
 
 def _relax(edges: DataFrame) -> DataFrame:
@@ -147,21 +148,21 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     A node without outgoing edges shares its score among all nodes of its city.
     """
 
-    def in_task(graph: pd.DataFrame) -> pd.DataFrame:
+    def in_task(graph: Columns) -> Columns:
         nodes, sources, targets = _numbered(graph)
-        count, weights = len(nodes), graph["weight"].to_numpy(float)
+        count, weights = len(nodes), graph["weight"]
         outflow = np.bincount(sources, weights, count)
         scores = np.full(count, 1 / count)
         for _ in range(iterations):
             received = np.bincount(targets, scores[sources] * weights / outflow[sources], count)
             scores = (1 - damping) / count + damping * (received + scores[outflow == 0].sum() / count)
-        return pd.DataFrame({"node": nodes, "score": scores})
+        return {"node": nodes, "score": scores}
 
     return _per_city(edges, in_task, lambda large: _iterate_scores(large, iterations, damping), "score double")
 
 
 def _iterate_scores(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    ends = edges.selectExpr("city_id", "inline(array((source, double(weight)), (target, 0D))) AS (node, outflow)")
+    ends = edges.selectExpr("city_id", "stack(2, source, double(weight), target, 0D) AS (node, outflow)")
     nodes = ends.groupBy(*NODE).agg(F.sum("outflow").alias("outflow"))
     sizes = nodes.groupBy("city_id").agg(F.count("*").alias("node_count"))
     onward = edges.selectExpr("city_id", "source AS node", "target", "weight")

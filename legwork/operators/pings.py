@@ -2,6 +2,7 @@
 
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,9 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     # A name holds the task's number and, if that task wrote several files, the file's.
     numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"c(\d+)\.[^-]*$")]
     sizes = sorted(rows.groupBy("file").count().select(*numbers, "file", "count").collect())
-    starts = zip((size["file"] for size in sizes), accumulate((size["count"] for size in sizes), initial=1))
-    starts = stored.sparkSession.createDataFrame(list(starts), "file string, start bigint")
+    names, counts = [size["file"] for size in sizes], [size["count"] for size in sizes]
+    firsts = pa.table({"file": names, "start": list(accumulate(counts, initial=1))[:-1]})
+    starts = stored.sparkSession.createDataFrame(firsts, "file string, start bigint")
     return rows.join(broadcast_if_small(starts), "file").selectExpr("start + index AS position", *stored.columns)
 
 

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from legwork.functions import geo
 from legwork.operators import projection
 from legwork.operators.leg_statistics import BETWEEN_TWO_STOPS
+from legwork.runtime.sizing import over_all_tasks
 from legwork.schemas import PATH_KEY
 
 MAX_ROUTE_METRES = 5000.0
 SNAP_METRES = 200.0
 
+_TILE = ["city_id", "tile"]
+
 
 def road_graph(segments: DataFrame, stops: DataFrame) -> DataFrame:
     """The projected segments as two-way edges of `length`, between nodes named after their position."""
@@ -97,9 +100,7 @@ def shortest_routes(requests: DataFrame, graph: DataFrame, max_metres: float) ->
     )
     found = "metres double, via array<struct<road_id: bigint, segment: int>>"
     asked = ", ".join(f"{name} {kind}" for name, kind in tiled_requests.dtypes)
-    # Few rows cause much work here, so the tiles are spread over a fixed number of tasks.
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(tasks, "city_id", "tile").groupBy("city_id", "tile") for side in (tiled_requests, tiled_edges))
+    left, right = (over_all_tasks(side, *_TILE).groupBy(*_TILE) for side in (tiled_requests, tiled_edges))
     routes = left.cogroup(right).applyInArrow(lambda some, edges: _route_tile(some, edges, max_metres), f"{asked}, {found}")
     return routes.drop("tile")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import by_group_size, is_small_input, spread
+from legwork.runtime.sizing import by_group_size, is_small_input, shuffle_partitions, spread
 
 Step = Callable[[DataFrame, bool], DataFrame]
 
@@ -30,7 +30,7 @@ def sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
     Equal rows are told apart by the partition they come from, so even a flood of copies is split.
     Unlike a random salt, that stays the same when a task is run again.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_partitions(rows.sparkSession)
     ranges = [*map(F.asc_nulls_last, order), "origin"]
     return rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, *ranges).drop("origin")
 

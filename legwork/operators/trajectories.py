@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from legwork.operators.sequences import Sequence
 from legwork.schemas import VEHICLE_DAY
@@ -21,9 +22,12 @@ def in_pieces(trace: DataFrame) -> DataFrame:
     return trace.selectExpr("*", f"(position - 1) DIV {PIECE_POINTS} AS piece")
 
 
-def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
-    """The indices to keep of a line of complex `points`. All open spans are split at once."""
-    kept = np.unique([0, len(points) - 1])
+def douglas_peucker(points: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
+    """The indices to keep of complex `points`, which hold a line from each of `bounds` to the next.
+
+    Each pass splits every open span of every line at its farthest point.
+    """
+    kept = np.union1d(bounds[:-1], bounds[1:] - 1)
     while True:
         span = np.searchsorted(kept, np.arange(len(points)), side="right") - 1
         start = points[kept[span]]
@@ -42,13 +46,22 @@ def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANC
     `position` is a point's place in the whole trace, in which repeated pings count once.
     """
     day = Sequence(VEHICLE_DAY, TRACE_ORDER, split)
-    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).dropDuplicates([*VEHICLE_DAY, *TRACE_ORDER])
-    traces = in_pieces(day.with_count(distinct, "position"))
+    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).distinct()
 
-    def thin(piece: pa.Table) -> pa.Table:
-        order = np.argsort(piece["position"].to_numpy())
-        line = piece["x"].to_numpy() + 1j * piece["y"].to_numpy()
-        return piece.take(order[douglas_peucker(line[order], tolerance)])
+    @F.arrow_udf("array<boolean>")
+    def keeps(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        bounds = np.cumsum([0, *xs.value_lengths().to_numpy()], dtype=np.int32)
+        lines = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
+        flags = np.zeros(len(lines), bool)
+        flags[douglas_peucker(lines, bounds, tolerance)] = True
+        return pa.ListArray.from_arrays(bounds, flags)
 
-    kept = traces.groupBy(*TRACE_PIECE).applyInArrow(thin, traces.schema)
-    return kept.selectExpr(*VEHICLE_DAY, "int(position) AS position", *TRACE_ORDER)
+    return (
+        in_pieces(day.with_count(distinct, "position"))
+        .groupBy(*TRACE_PIECE)
+        .agg(F.sort_array(F.collect_list(F.struct("position", *TRACE_ORDER, "x", "y"))).alias("point"))
+        .withColumn("kept", keeps("point.x", "point.y"))
+        .selectExpr(*VEHICLE_DAY, "inline(arrays_zip(point, kept))")
+        .where("kept")
+        .selectExpr(*VEHICLE_DAY, "int(point.position) AS position", *(f"point.{column}" for column in TRACE_ORDER))
+    )

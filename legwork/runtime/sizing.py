@@ -42,6 +42,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for work that is large though its input is small, which Spark would give to few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Count `rows`, which should be narrow and cheap to scan, against the broadcast limit."""
     return rows.count() <= limit(rows.sparkSession, MAX_BROADCAST_ROWS)

@@ -8,7 +8,7 @@ MAX_TEXT_LENGTH = 255
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its rules. `pattern` narrows the text that its type would accept."""
+    """A column with its rules. `pattern` narrows the text that its type would accept to one group."""
 
     name: str
     type: str

@@ -4,35 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from legwork.functions.documents import once
 from legwork.functions.values import broken_rule, read_value
 from legwork.schemas import Field, names
 
 
-def text_column(name: str) -> str:
-    """The column in which a reader leaves a field's raw text for `typed`."""
-    return f"{name}_text"
-
-
 def typed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace each field's text column by its value, and judge the record.
+    """Replace `texts`, an array with the raw text of each field, by typed columns, and judge the record.
 
     Empty text counts as absent. Adds `valid` and, for invalid records, `faults`: a map from column
     to the rule it breaks. Only those keep their raw `record`. No record is dropped.
     """
-    texts = [text_column(field.name) for field in fields]
-    others = [column for column in records.columns if column not in (*texts, "record")]
+    others = [column for column in records.columns if column not in ("texts", "record")]
+    texts = [f"texts[{place}]" for place in range(len(fields))]
     values = [f"{read_value(text, field)} AS {field.name}" for text, field in zip(texts, fields)]
-    rules = {field.name: broken_rule(text, field.name, field) for text, field in zip(texts, fields)}
-    entries = ", ".join(f"'{name}', {rule}" for name, rule in rules.items())
+    faults = (f"concat('{field.name}:', {broken_rule(text, field.name, field)})" for text, field in zip(texts, fields))
+    verdict = f"concat_ws(',', {', '.join(faults)})"
     return (
-        records.selectExpr(*others, "record", *(f"nullif({text}, '') AS {text}" for text in texts))
+        records.selectExpr(*others, "record", "transform(texts, text -> nullif(text, '')) AS texts")
         .selectExpr("*", *values)
-        .selectExpr("*", f"coalesce({', '.join(rules.values())}) IS NULL AS valid")
+        .selectExpr("*", f"{once(verdict)} AS verdict")
         .selectExpr(
             *others,
             *names(fields),
-            "valid",
-            f"if(valid, NULL, map_filter(map({entries}), (column_name, rule) -> rule IS NOT NULL)) AS faults",
-            "if(valid, NULL, record) AS record",
+            "verdict = '' AS valid",
+            "str_to_map(nullif(verdict, '')) AS faults",
+            "if(verdict = '', NULL, record) AS record",
         )
     )

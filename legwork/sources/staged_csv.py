@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from legwork.functions.documents import csv_fields, csv_records, once
 from legwork.functions.labels import DATE_LABEL, labelled_date
 from legwork.schemas import CITY_FIELDS, PING_FIELDS, ROUTE_FIELDS, Field, names
-from legwork.sources.records import text_column, typed
+from legwork.sources.records import typed
 
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 _BATCH_NAME = rf"(?s)^(.+)_(\d{{1,18}})_({DATE_LABEL})\.csv\z"
@@ -23,7 +23,6 @@ def read_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One typed and judged row per record, with its file's other columns."""
     labels = [column for column in files.columns if column != "body"]
     places = ", ".join(f"int(array_position(header, '{field.name}')) - 1" for field in fields)
-    texts = (f"get(fields, places[{index}]) AS {text_column(field.name)}" for index, field in enumerate(fields))
     records = (
         files.selectExpr(*labels, f"{once(csv_records('body'))} AS records")
         .where("size(records) > 1")
@@ -31,7 +30,7 @@ def read_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .selectExpr(*labels, "records", f"array({places}) AS places")
         .selectExpr(*labels, "places", "explode(slice(records, 2, size(records) - 1)) AS record")
         .selectExpr("*", f"{once(csv_fields('record'))} AS fields")
-        .selectExpr(*labels, "record", *texts)
+        .selectExpr(*labels, "record", "transform(places, place -> get(fields, place)) AS texts")
     )
     return typed(records, fields)
 

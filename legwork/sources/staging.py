@@ -10,6 +10,7 @@ writes `a/b.csv` as the partition `folder=a/file=b.csv/`. Readers see both forms
 from collections.abc import Iterable
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -123,9 +124,8 @@ class StagingArea:
 
     def _listing(self) -> DataFrame:
         """`path, file_path` from Spark's own listing, since a scan skips files of zero bytes."""
-        paths = [(path,) for path in files.input_paths(self._scan())]
-        listing = self.spark.createDataFrame(paths, "path string")
-        return (listing if paths else listing.limit(0)).selectExpr("path", f"{self._plain_name()} AS file_path")
+        listing = pa.table({"path": pa.array(files.input_paths(self._scan()), pa.string())})
+        return self.spark.createDataFrame(listing).selectExpr("path", f"{self._plain_name()} AS file_path")
 
     def _plain_name(self) -> str:
         relative = f"substr(path, {len(self.folder) + 2})"

@@ -1,5 +1,7 @@
 """Comparing results, and running the plain SQL of the named queries in DuckDB."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -79,3 +81,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls last."""
     values = map(tuple, (frame.selectExpr(*columns) if columns else frame).collect())
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
+
+
+def distances_to_segments(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The distance from every point to every segment, all given as complex numbers."""
+    offsets, chords = points[:, None] - starts, ends - starts
+    along = (offsets * chords.conj()).real / np.maximum(np.abs(chords) ** 2, 1e-300)
+    return np.abs(offsets - np.clip(along, 0, 1) * chords)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark ended up running."""
+    frame.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
