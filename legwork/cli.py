@@ -9,11 +9,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from legwork.jobs import dimensions, ingest, legs, migration, network, streams, sync, vehicles
+from legwork.jobs import dimensions, exports, ingest, legs, migration, network, streams, sync, vehicles
 from legwork.plans.catalog import named_queries
+from legwork.runtime.scratch import tidying
 from legwork.runtime.session import build_session
 from legwork.schemas import WATCH_LIST
 from legwork.sources.database import Database
@@ -28,18 +29,26 @@ JOBS = (
     dimensions.snapshot_routes,
     dimensions.load_snapshots,
     dimensions.refresh_dimensions,
+    dimensions.build_route_history,
     ingest.list_pending,
+    ingest.parse_responses,
     ingest.stage_responses,
     ingest.load_staged,
     ingest.daily_ingest,
     vehicles.upsert_vehicles,
     vehicles.sketch_vehicles,
+    exports.export_clean_pings,
+    exports.export_ordered_pings,
+    network.audit_responses,
     network.build_stops,
     network.merge_stops,
     network.build_roads,
+    network.check_roads,
     legs.detect_legs,
     legs.detect_legs_from_map_responses,
     legs.load_and_refresh_legs,
+    legs.build_paths,
+    legs.train_leg_times,
     sync.sync_database,
     streams.stream_staged_files,
     streams.stream_responses,
@@ -61,6 +70,7 @@ OPTIONS = {
     "watch_list": {"nargs": "+", "metavar": "CITY", "help": "cities whose pings are fetched"},
     "data_dir": {"metavar": "DIR", "help": "folder of the tables to read"},
     "staging_dir": {"metavar": "DIR", "help": "folder of staged CSV files, in place of the table staged_files"},
+    "legs_dir": {"metavar": "DIR", "help": "warehouse whose stored legs are used, in place of computing them"},
     "url": {"help": "JDBC url of the database"},
     "today": {**_DATE, "help": "date of the run"},
     "menu_day": {**_DATE, "help": "day whose route menus are read"},
@@ -119,15 +129,22 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {name: openers[name](value) if name in openers else value for name, value in values.items()}
 
 
+def _finish(result: object, options: argparse.Namespace) -> None:
+    """Wait for a stream, or deliver a query's rows. A batch job is done when it returns."""
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif "output" not in options:
+        return
+    elif options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("legwork").setLevel(logging.INFO)
-    result = options.function(**_arguments(SparkSession.getActiveSession() or build_session(), options))
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif isinstance(result, DataFrame) and "output" in options:
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with tidying(spark):
+        _finish(options.function(**_arguments(spark, options)), options)

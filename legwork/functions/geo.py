@@ -9,39 +9,44 @@ def great_circle(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return f"({2 * EARTH_RADIUS_METRES} * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"
+    return f"({2 * EARTH_RADIUS_METRES} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
 def is_on_globe(lon: str, lat: str) -> str:
     return f"({lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90)"
 
 
-def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
-    return f"(({x2} - {x1}) * ({x2} - {x1}) + ({y2} - {y1}) * ({y2} - {y1}))"
+def distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    return f"sqrt(pow({x2} - {x1}, 2) + pow({y2} - {y1}, 2))"
 
 
-def distance(x1: str, y1: str, x2: str, y2: str) -> str:
-    return f"sqrt({squared_distance(x1, y1, x2, y2)})"
+def segment_frame() -> list[str]:
+    """The segment `x1, y1, x2, y2` as its centre, unit direction and half length.
+
+    In that form a distance takes a few operations, which counts when it is a join condition.
+    """
+    length = distance("x1", "y1", "x2", "y2")
+    return [
+        "(x1 + x2) / 2 AS centre_x",
+        "(y1 + y2) / 2 AS centre_y",
+        f"coalesce(try_divide(x2 - x1, {length}), 1) AS unit_x",
+        f"coalesce(try_divide(y2 - y1, {length}), 0) AS unit_y",
+        f"{length} / 2 AS half_length",
+    ]
 
 
-def _dot(x: str, y: str, x1: str, y1: str, x2: str, y2: str) -> str:
-    return f"(({x} - {x1}) * ({x2} - {x1}) + ({y} - {y1}) * ({y2} - {y1}))"
+_ALONG = "((x - centre_x) * unit_x + (y - centre_y) * unit_y)"
+_ACROSS = "((x - centre_x) * unit_y - (y - centre_y) * unit_x)"
 
 
-def segment_distance(x: str, y: str, x1: str, y1: str, x2: str, y2: str) -> str:
-    """Distance from a point to the nearest point of a segment, which may have no length."""
-    dot, squared_length = _dot(x, y, x1, y1, x2, y2), squared_distance(x1, y1, x2, y2)
-    return f"""CASE
-        WHEN {dot} <= 0 THEN {distance(x1, y1, x, y)}
-        WHEN {dot} >= {squared_length} THEN {distance(x2, y2, x, y)}
-        ELSE abs(({x} - {x1}) * ({y2} - {y1}) - ({y} - {y1}) * ({x2} - {x1})) / sqrt({squared_length})
-    END"""
+def segment_distance() -> str:
+    """Distance from the point `x, y` to the nearest point of a `segment_frame`, which may have no length."""
+    return f"sqrt(pow(greatest(abs({_ALONG}) - half_length, 0), 2) + pow({_ACROSS}, 2))"
 
 
-def segment_fraction(x: str, y: str, x1: str, y1: str, x2: str, y2: str) -> str:
-    """How far along a segment its nearest point to (x, y) lies, from 0 to 1."""
-    ratio = f"try_divide({_dot(x, y, x1, y1, x2, y2)}, {squared_distance(x1, y1, x2, y2)})"
-    return f"least(1, greatest(0, {ratio}))"
+def segment_fraction() -> str:
+    """How far along a `segment_frame` its nearest point to `x, y` lies, from 0 to 1."""
+    return f"least(1, greatest(0, try_divide({_ALONG} + half_length, 2 * half_length)))"
 
 
 def cell_id(column: str, row: str) -> str:

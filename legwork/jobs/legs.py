@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.jobs import ingest, network
-from legwork.operators import legs, roads
+from legwork.models.leg_times import LegTimeModel
+from legwork.operators import leg_statistics, legs, roads
 from legwork.operators.matching import RADIUS_METRES, NetworkIndex
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import spread
@@ -59,3 +60,15 @@ def load_and_refresh_legs(source: Warehouse, staging: StagingArea, warehouse: Wa
         found = legs.per_vehicle_day(warehouse.pings(days), stored_network(source), legs.detect)
         warehouse.legs.rewrite_days(days, materialize(found))
     return days
+
+
+def build_paths(source: Warehouse, warehouse: Warehouse, days: list[date] | None = None) -> DataFrame:
+    """Write the count, time and length of the legs between each pair of stops, over `days` or all days."""
+    measured = legs.per_vehicle_day(source.pings(days), stored_network(source), legs.measure)
+    return warehouse.save("paths", leg_statistics.paths(measured))
+
+
+def train_leg_times(source: Warehouse, warehouse: Warehouse, days: list[date] | None = None) -> None:
+    """Learn travel times from the stored legs of `days`, by default all, and save the model beside them."""
+    training = warehouse.legs.read(days).where(leg_statistics.BOTH_STOPS_KNOWN)
+    LegTimeModel.fit(training, source.stops.read()).save(warehouse)

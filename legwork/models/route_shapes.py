@@ -19,6 +19,7 @@ from legwork.operators.matching import cell_size, covering_cells
 from legwork.operators.pings import assign_trips, is_jump
 from legwork.operators.sequences import Sequence, per_group
 from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import over_all_tasks
 
 LINE = ["city_id", "bus_id", "direction"]
 
@@ -89,12 +90,11 @@ def _without_spikes(vertices: DataFrame) -> DataFrame:
 
 def _bend(vertices: DataFrame, cloud: DataFrame, reach: float) -> DataFrame:
     segments = _measured(vertices).selectExpr(*LINE, "x1", "y1", "x AS x2", "y AS y2", "step", "metres")
-    on_segment = ("x", "y", "x1", "y1", "x2", "y2")
-    landing = f"floor((metres - step * (1 - {geo.segment_fraction(*on_segment)})) / {STRETCH_METRES})"
+    landing = f"floor((metres - step * (1 - {geo.segment_fraction()})) / {STRETCH_METRES})"
     return _without_spikes(
         cloud.selectExpr("*", f"{geo.cell_of('x', 'y', cell_size(reach))} AS cell")
         .join(covering_cells(segments, reach), [*LINE, "cell"])
-        .selectExpr(*cloud.columns, f"{geo.segment_distance(*on_segment)} AS gap", f"{landing} AS along")
+        .selectExpr(*cloud.columns, f"{geo.segment_distance()} AS gap", f"{landing} AS along")
         .where(f"gap <= {reach}")
         .groupBy(*cloud.columns)
         .agg(F.expr("min_by(along, gap + along * 1e-9) AS along"))
@@ -109,7 +109,8 @@ def learn_shapes(spots: DataFrame) -> DataFrame:
     `support` counts the sightings behind a vertex. Reads `spots` several times.
     """
     cloud = materialize(spots.groupBy(*LINE, "spot").agg(F.count("*").alias("support"), *_middle()))
-    vertices = spots.join(_typical_trips(spots), _TRIP, "left_semi").selectExpr(*LINE, "(seen, spot) AS along", "x", "y")
+    first_line = spots.join(_typical_trips(spots), _TRIP, "left_semi")
+    vertices = over_all_tasks(first_line.selectExpr(*LINE, "(seen, spot) AS along", "x", "y"), *LINE)
     for reach in REACH_METRES:
         vertices = _bend(vertices, cloud, reach)
     return _measured(vertices).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from legwork.functions.geo import distance
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import NetworkIndex, match_pings
-from legwork.operators.sequences import Sequence, Step, per_group
+from legwork.operators.sequences import Sequence, Step, mean_of_copies, per_group, with_copies
 from legwork.schemas import LEG_KEY, VEHICLE_DAY
 
 TRACK_ORDER = ["timestamp", "bus_id", "stop_id"]
@@ -41,6 +41,11 @@ def assign_tracks(matched: DataFrame, split: bool = False, keep: tuple[str, ...]
     return day.with_count(rows, "track", f"previous IS NULL OR {_LEAVES_STOP}", carried=["stop_id"]).drop("previous")
 
 
+def _weighted_tracks(matched: DataFrame, split: bool, *keep: str) -> DataFrame:
+    rows = with_copies(matched, [*VEHICLE_DAY, *TRACK_ORDER, *keep], merge=split)
+    return assign_tracks(rows, split, keep=(*keep, "copies"))
+
+
 def _summarise(tracks: DataFrame, split: bool, **measures: str) -> DataFrame:
     measures |= {"timestamp_min": "min(timestamp)", "timestamp_max": "max(timestamp)"}
     aggregates = [F.expr(f"{formula} AS {name}") for name, formula in measures.items()]
@@ -65,13 +70,13 @@ def detect(matched: DataFrame, split: bool = False) -> DataFrame:
     destination, and is 0 for a single ping. A day's first leg has no origin, and its last may have
     no destination.
     """
-    tracks = assign_tracks(matched, split, keep=("speed",))
-    return _summarise(tracks, split, speed_mean="avg(speed)", speed_median="median(speed)")
+    tracks = _weighted_tracks(matched, split, "speed")
+    return _summarise(tracks, split, speed_mean=mean_of_copies("speed"), speed_median="percentile(speed, 0.5, copies)")
 
 
 def measure(matched: DataFrame, split: bool = False) -> DataFrame:
     """The legs with `length_metres`, the distance from ping to ping over the span of `time_travelled`."""
-    tracks = assign_tracks(matched, split, keep=("lon", "lat", "x", "y"))
+    tracks = _weighted_tracks(matched, split, "lon", "lat", "x", "y")
     steps = Sequence(LEG_KEY, ["timestamp", "lon", "lat"], split).with_previous(tracks, ["x", "y"])
     length = f"coalesce(sum({distance('previous.x', 'previous.y', 'x', 'y')}), 0)"
     legs = _summarise(steps, split, length_metres=length)
@@ -82,14 +87,13 @@ def describe(matched: DataFrame, split: bool = False) -> DataFrame:
     """Each leg's positions as text, the name of its destination and its closest approach to it."""
     position = "concat(CAST(p.lon AS DECIMAL(10, 6)), ' ', CAST(p.lat AS DECIMAL(10, 6)))"
     trace = "sort_array(collect_list(struct(timestamp, lon, lat, copies)))"
+    points = f"array_join(flatten(transform({trace}, p -> array_repeat({position}, int(p.copies)))), ',')"
     return (
-        assign_tracks(matched, split, keep=("lon", "lat", "stop_name", "dist"))
-        .groupBy(*LEG_KEY, "timestamp", "lon", "lat")
-        .agg(F.count("*").alias("copies"), F.max("stop_name").alias("stop_name"), F.min("dist").alias("dist"))
+        _weighted_tracks(matched, split, "lon", "lat", "stop_name", "dist")
         .groupBy(*LEG_KEY)
         .agg(
             F.sum("copies").alias("point_count"),
-            F.expr(f"array_join(flatten(transform({trace}, p -> array_repeat({position}, int(p.copies)))), ',') AS points"),
+            F.expr(points).alias("points"),
             F.max("stop_name").alias("name_to"),
             F.min("dist").alias("dist"),
         )

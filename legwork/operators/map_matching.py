@@ -38,14 +38,13 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False)
     A fix is a distinct ping with a road in reach; on each such road it has one nearest spot, a
     `fraction` of the way along a `segment`. The `from_` columns are null after a long silence.
     """
-    on_shape = ("x", "y", "shape.x1", "shape.y1", "shape.x2", "shape.y2")
     day, fix = Sequence(VEHICLE_DAY, _FIX_ORDER, split), [*VEHICLE_DAY, *_FIX_ORDER]
-    near = index.join(points, index.roads, f"{geo.segment_distance(*on_shape)} <= {index.radius}D", "inner").selectExpr(
+    near = index.join(points, index.roads, f"{geo.segment_distance()} <= {index.radius}D", "inner").selectExpr(
         *(f"point.{column}" for column in fix),
         "road_id",
         "segment",
-        f"{geo.segment_distance(*on_shape)} AS off_metres",
-        f"{geo.segment_fraction(*on_shape)} AS fraction",
+        f"{geo.segment_distance()} AS off_metres",
+        f"{geo.segment_fraction()} AS fraction",
     )
     fixes = (
         near.groupBy(*fix, "road_id")

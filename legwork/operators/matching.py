@@ -25,8 +25,8 @@ ROAD_TIE_METRES = 0.001
 _MIN_CELL_METRES = 200.0
 _SAMPLED_PER_LANE = 1000
 
-_TO_STOP = geo.distance("x", "y", "shape.x1", "shape.y1")
-_TO_SEGMENT = geo.segment_distance("x", "y", "shape.x1", "shape.y1", "shape.x2", "shape.y2")
+_TO_STOP = geo.distance("x", "y", "centre_x", "centre_y")
+_TO_SEGMENT = geo.segment_distance()
 
 
 def cell_size(radius: float) -> float:
@@ -35,7 +35,7 @@ def cell_size(radius: float) -> float:
 
 
 def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
-    """One row per segment and `cell` that may hold a point within `radius` of it.
+    """One row per segment, as a `segment_frame`, and `cell` that may hold a point within `radius` of it.
 
     Each column of cells gets only the rows that the segment passes there, so a long diagonal costs
     cells in proportion to its length and not to its bounding box.
@@ -50,9 +50,10 @@ def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
 
     rows = span(y_at(f"strip * {size}D - {radius}D", "y1"), y_at(f"(strip + 1) * {size}D + {radius}D", "y2"))
     return (
-        segments.selectExpr("*", f"explode(sequence({', '.join(span('x1', 'x2'))})) AS strip")
+        segments.selectExpr("*", *geo.segment_frame())
+        .selectExpr("*", f"explode(sequence({', '.join(span('x1', 'x2'))})) AS strip")
         .selectExpr("*", f"explode(sequence({', '.join(geo.cell_id('strip', row) for row in rows)})) AS cell")
-        .selectExpr("* EXCEPT (strip)", "0 AS lane")
+        .selectExpr("* EXCEPT (strip, x1, y1, x2, y2)", "0 AS lane")
     )
 
 
@@ -69,6 +70,7 @@ class NetworkIndex:
     stops: DataFrame
     shapes: DataFrame
     lanes: DataFrame | None = None
+    is_broadcast: bool = False
 
     @classmethod
     def build(
@@ -88,21 +90,40 @@ class NetworkIndex:
             shapes = covering_cells(lines, radius).unionByName(stop_cells, allowMissingColumns=True)
         return cls(radius, projection.route_zones(routes, stops), stop_cells, shapes.drop("stop_id", "stop_name"))
 
-    def stored(self, pings: DataFrame | None = None) -> "NetworkIndex":
-        """Compute the index once, and settle its joins by its real size before any ping moves.
-
-        An index that fits is broadcast. Otherwise pings shuffle by cell, and if `pings` are given
-        the cells in which they crowd, such as depots, are split into lanes.
-        """
+    def stored(self) -> "NetworkIndex":
+        """Compute the index once, and broadcast it if its real size allows. Otherwise pings shuffle by cell."""
         zones, stops, shapes = map(materialize, (self.route_zones, self.stops, self.shapes))
         index = replace(self, route_zones=broadcast_if_small(zones), stops=stops, shapes=shapes)
         if fits_broadcast(shapes):
-            return replace(index, stops=F.broadcast(stops), shapes=F.broadcast(shapes))
-        return index if pings is None else index._with_lanes(pings)
+            return replace(index, stops=F.broadcast(stops), shapes=F.broadcast(shapes), is_broadcast=True)
+        return index
+
+    def balanced_for(self, pings: DataFrame) -> "NetworkIndex":
+        """Unless the index is broadcast, split the cells in which `pings` crowd, such as depots, into lanes.
+
+        The lanes are sized on a sample. An error in it costs balance, never a match.
+        """
+        if self.is_broadcast:
+            return self
+        per_lane = limit(pings.sparkSession, MAX_GROUP_ROWS)
+        fraction = min(1.0, _SAMPLED_PER_LANE / per_lane)
+        crowded = (
+            self._keyed(self.locate(pings.sample(fraction, seed=0)))
+            .groupBy("city_id", "cell")
+            .agg(F.expr(f"int(ceil(count(*) / {fraction * per_lane}D)) AS lanes"))
+            .where("lanes > 1")
+        )
+        lanes = broadcast_if_small(materialize(crowded))
+
+        def copied(shapes: DataFrame) -> DataFrame:
+            every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
+            return shapes.join(lanes, ["city_id", "cell"], "left").selectExpr("* EXCEPT (lane, lanes)", every_lane)
+
+        return replace(self, stops=copied(self.stops), shapes=copied(self.shapes), lanes=lanes)
 
     def sized_for(self, pings: DataFrame) -> "NetworkIndex":
-        """`stored`, unless the pings are so few that adaptive execution can choose the joins as it goes."""
-        return self if is_small_input(pings) else self.stored(pings)
+        """Settle the joins before any ping moves, unless the pings are so few that Spark may decide as it goes."""
+        return self if is_small_input(pings) else self.stored().balanced_for(pings)
 
     def locate(self, pings: DataFrame) -> DataFrame:
         """Add `city_id, utm, x, y`, and drop the pings that can't be given a city and a position."""
@@ -131,24 +152,6 @@ class NetworkIndex:
         lane = "pmod(spark_partition_id(), coalesce(lanes, 1)) AS lane"
         return points.join(self.lanes, ["city_id", "cell"], "left").selectExpr(*points.columns, lane)
 
-    def _with_lanes(self, pings: DataFrame) -> "NetworkIndex":
-        """Size the lanes on a sample of `pings`. An error in it costs balance, never a match."""
-        per_lane = limit(pings.sparkSession, MAX_GROUP_ROWS)
-        fraction = min(1.0, _SAMPLED_PER_LANE / per_lane)
-        crowded = (
-            self._keyed(self.locate(pings.sample(fraction, seed=0)))
-            .groupBy("city_id", "cell")
-            .agg(F.expr(f"int(ceil(count(*) / {fraction * per_lane}D)) AS lanes"))
-            .where("lanes > 1")
-        )
-        lanes = broadcast_if_small(materialize(crowded))
-
-        def copied(shapes: DataFrame) -> DataFrame:
-            every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
-            return shapes.join(lanes, ["city_id", "cell"], "left").selectExpr("* EXCEPT (lane, lanes)", every_lane)
-
-        return replace(self, stops=copied(self.stops), shapes=copied(self.shapes), lanes=lanes)
-
 
 def clip_to_network(points: DataFrame, index: NetworkIndex) -> DataFrame:
     """The points within the radius of a stop or a drivable segment of their city, each once."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.geo import great_circle, is_on_globe
 from legwork.functions.times import gap_exceeds, seconds_between
-from legwork.operators.sequences import Sequence, per_group, sorted_ranges
+from legwork.operators.sequences import Sequence, mean_of_copies, per_group, sorted_ranges, with_copies
 from legwork.runtime.sizing import broadcast_if_small
 from legwork.schemas import PING_COLUMNS
 
@@ -103,14 +103,14 @@ def route_trips(pings: DataFrame) -> DataFrame:
 
     def trips(rows: DataFrame, split: bool) -> DataFrame:
         return (
-            assign_trips(rows, split)
+            assign_trips(with_copies(rows, rows.columns, merge=split), split)
             .groupBy("uniqueid", "trip", "bus_id", "direction")
             .agg(
                 F.min("timestamp").alias("started"),
                 F.max("timestamp").alias("ended"),
                 F.expr(f"{seconds_between('min(timestamp)', 'max(timestamp)')} AS seconds"),
-                F.count("*").alias("ping_count"),
-                F.avg("speed").alias("speed_mean"),
+                F.sum("copies").alias("ping_count"),
+                F.expr(mean_of_copies("speed")).alias("speed_mean"),
             )
         )
 

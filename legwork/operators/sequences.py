@@ -12,16 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import by_group_size, is_small_input, shuffle_partitions, spread
+from legwork.runtime.sizing import by_group_size, shuffle_partitions, spread
 
 Step = Callable[[DataFrame, bool], DataFrame]
 
 
 def per_group(rows: DataFrame, keys: list[str], step: Step) -> DataFrame:
     """Run `step(rows, split)`, with `split` true for just the groups of `keys` that need it."""
-    if is_small_input(rows):
-        return step(spread(rows, *keys), False)
-    return by_group_size(rows, keys, step)
+    return by_group_size(rows, keys, lambda part, split: step(part if split else spread(part, *keys), split))
+
+
+def with_copies(rows: DataFrame, columns: list[str], merge: bool) -> DataFrame:
+    """The `columns` and `copies`, the number of rows that each stands for. With `merge`, equal rows become one.
+
+    Merging costs a shuffle, so it is for split groups, where a stuck tracker may repeat one ping endlessly.
+    """
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
+    if merge:
+        return rows.groupBy(*columns).agg(F.sum(copies).alias("copies"))
+    return rows.select(*columns, copies.alias("copies"))
+
+
+def mean_of_copies(value: str) -> str:
+    """The mean of the non-null values over rows that have `copies`."""
+    return f"sum({value} * copies) / sum(if({value} IS NULL, NULL, copies))"
 
 
 def sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -35,6 +49,11 @@ def sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, *ranges).drop("origin")
 
 
+def _by_block(rows: DataFrame) -> DataFrame:
+    """One task per block. Hashing would heap several blocks on some tasks."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "block")
+
+
 @dataclass(frozen=True)
 class Sequence:
     """The rows of each group of `keys`, in ascending `order` with nulls last. Keys aren't null."""
@@ -60,6 +79,8 @@ class Sequence:
         rows = self._blocked(rows)
         if carried:
             rows = self._look_back(rows, carried)
+        elif self.split:
+            rows = _by_block(rows)
         counted = rows.selectExpr("*", f"count_if({condition}) OVER ({self._window()}) AS {name}")
         if not self.split:
             return counted
@@ -69,7 +90,7 @@ class Sequence:
             .selectExpr(*self._partition(), f"sum(own) OVER ({self._across_blocks()}) - own AS earlier")
         )
         total = F.col(name) + F.col("earlier")
-        return counted.join(earlier, self._partition()).withColumn(name, total).drop("block", "earlier")
+        return counted.join(_by_block(earlier), self._partition()).withColumn(name, total).drop("block", "earlier")
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
         if not self.split:
@@ -88,9 +109,8 @@ class Sequence:
             .agg(F.expr(f"max_by({state}, struct({sort_key})) AS last_row"))
             .selectExpr(*self._partition(), f"lag(last_row) OVER ({self._across_blocks()}) AS handed_over")
         )
-        return rows.join(handed_over, self._partition()).selectExpr(
-            *rows.columns, f"coalesce({within_block}, handed_over) AS previous"
-        )
+        joined = _by_block(rows).join(_by_block(handed_over), self._partition())
+        return joined.selectExpr(*rows.columns, f"coalesce({within_block}, handed_over) AS previous")
 
     def _partition(self) -> list[str]:
         return [*self.keys, "block"] if self.split else self.keys

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import STOPPING_SPEED, NetworkIndex, clip_to_network
-from legwork.operators.sequences import Sequence, per_group
+from legwork.operators.sequences import Sequence, mean_of_copies, per_group, with_copies
 from legwork.schemas import VEHICLE_DAY
 
 
@@ -22,14 +22,13 @@ def density_grid(points: DataFrame, cell_metres: int = 250) -> DataFrame:
 def road_speeds(snapped: DataFrame) -> DataFrame:
     """Traffic and speeds per road, from pings that have a `road_id`."""
     return (
-        snapped.groupBy("city_id", "road_id", "bus_id", "speed")
-        .agg(F.count("*").alias("pings"))
+        with_copies(snapped, ["city_id", "road_id", "bus_id", "speed"], merge=True)
         .groupBy("city_id", "road_id")
         .agg(
-            F.sum("pings").alias("ping_count"),
+            F.sum("copies").alias("ping_count"),
             F.count_distinct("bus_id").alias("route_count"),
-            F.expr("sum(speed * pings) / sum(if(speed IS NULL, NULL, pings)) AS speed_mean"),
-            F.percentile("speed", 0.5, F.col("pings")).alias("speed_median"),
+            F.expr(mean_of_copies("speed")).alias("speed_mean"),
+            F.expr("percentile(speed, 0.5, copies) AS speed_median"),
         )
     )
 

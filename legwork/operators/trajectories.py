@@ -28,16 +28,22 @@ def douglas_peucker(points: np.ndarray, bounds: np.ndarray, tolerance: float) ->
     Each pass splits every open span of every line at its farthest point.
     """
     kept = np.union1d(bounds[:-1], bounds[1:] - 1)
-    while True:
-        span = np.searchsorted(kept, np.arange(len(points)), side="right") - 1
-        start = points[kept[span]]
-        chord = points[kept[np.minimum(span + 1, len(kept) - 1)]] - start
-        along = np.divide(points - start, chord, out=np.zeros_like(points), where=chord != 0).real
-        off = np.abs(points - start - chord * np.clip(along, 0, 1))
-        farthest = np.flatnonzero((off > tolerance) & (off == np.maximum.reduceat(off, kept)[span]))
-        if not len(farthest):
-            return kept
-        kept = np.union1d(kept, farthest[np.diff(span[farthest], prepend=-1) > 0])
+    undecided = np.setdiff1d(np.arange(len(points)), kept, assume_unique=True)
+    while len(undecided):
+        span = np.searchsorted(kept, undecided)
+        start = points[kept[span - 1]]
+        offset, chord = points[undecided] - start, points[kept[span]] - start
+        along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
+        gap = np.abs(offset - chord * np.clip(along, 0, 1))
+        widest = np.zeros(len(kept))
+        np.maximum.at(widest, span, gap)
+        still_open = widest[span] > tolerance
+        farthest = np.flatnonzero(still_open & (gap == widest[span]))
+        farthest = farthest[np.diff(span[farthest], prepend=-1) > 0]
+        kept = np.insert(kept, span[farthest], undecided[farthest])
+        still_open[farthest] = False
+        undecided = undecided[still_open]
+    return kept
 
 
 def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANCE_METRES) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
 from legwork.operators.legs import TRACK_ORDER
-from legwork.operators.sequences import Sequence, per_group
+from legwork.operators.sequences import Sequence, per_group, with_copies
 from legwork.schemas import VEHICLE_DAY
 
 ROUTE_DIRECTION = ["city_id", "bus_id", "direction"]
@@ -21,7 +21,7 @@ def stop_visits(matched: DataFrame, split: bool = False) -> DataFrame:
     stop from driving past.
     """
     arrives = "stop_id IS NOT NULL AND NOT (previous.stop_id <=> stop_id AND previous.bus_id <=> bus_id)"
-    rows = matched.select(*VEHICLE_DAY, *TRACK_ORDER, "direction", "is_stop")
+    rows = with_copies(matched, [*VEHICLE_DAY, *TRACK_ORDER, "direction", "is_stop"], merge=split)
     return (
         Sequence(VEHICLE_DAY, TRACK_ORDER, split)
         .with_count(rows, "visit", arrives, carried=["bus_id", "stop_id"])

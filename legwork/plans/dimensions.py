@@ -44,10 +44,9 @@ def read_dimension_snapshots(spark: SparkSession, data_dir: str, *, staging_dir:
     return snapshots.select("table_name", "snapshot_date", "id", "name", "type", "city_id")
 
 
-def route_history(spark: SparkSession, data_dir: str, *, staging_dir: str | None = None) -> DataFrame:
+def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each route in the staged snapshots, with the period in which it was valid."""
-    snapshots = read_dimension_snapshots(spark, data_dir, staging_dir=staging_dir)
-    return new_warehouse(spark).save("route_history", history.route_history(snapshots))
+    return dimensions.build_route_history(new_staging(spark, Warehouse(spark, data_dir)), new_warehouse(spark))
 
 
 def route_days_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.jobs import vehicles
+from legwork.jobs import exports, vehicles
 from legwork.operators import batches, fleet, pings
 from legwork.plans.common import new_staging, new_warehouse
 from legwork.sources.warehouse import Warehouse
@@ -25,9 +25,8 @@ def city_day_telemetry(
 
 def order_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pings as exported in vehicle and time order, numbered through the whole table."""
-    ordered = pings.in_vehicle_order(Warehouse(spark, data_dir).pings().drop("day"))
-    exported = new_warehouse(spark).save("ordered_pings", ordered)
-    return pings.with_file_position(exported).select("position", *pings.VEHICLE_ORDER)
+    exported = exports.export_ordered_pings(Warehouse(spark, data_dir), new_warehouse(spark))
+    return exported.select("position", *pings.VEHICLE_ORDER)
 
 
 def route_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries about tracks, stop-to-stop legs and the paths that they add up to."""
+"""Queries about tracks, stop-to-stop legs and the paths that they add up to.
+
+Reports on legs compute them from the pings, or with `legs_dir` read those stored in that warehouse.
+"""
 
 from datetime import date
 
@@ -14,12 +17,12 @@ from legwork.runtime.scratch import materialize
 from legwork.sources.warehouse import Warehouse
 
 
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return along_vehicle_days(spark, data_dir, legs.detect)
+def _legs(spark: SparkSession, data_dir: str, legs_dir: str | None) -> DataFrame:
+    return Warehouse(spark, legs_dir).legs.read() if legs_dir else along_vehicle_days(spark, data_dir, legs.detect)
 
 
-def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leg_statistics.paths(_legs(spark, data_dir))
+def _paths(spark: SparkSession, data_dir: str, legs_dir: str | None) -> DataFrame:
+    return leg_statistics.paths(_legs(spark, data_dir, legs_dir))
 
 
 def detect_legs(
@@ -74,56 +77,56 @@ def leg_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aggregate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths table: count, travel time and length of the legs between each directed pair of stops."""
-    return new_warehouse(spark).save("paths", leg_statistics.paths(leg_lengths(spark, data_dir)))
+    return leg_jobs.build_paths(Warehouse(spark, data_dir), new_warehouse(spark))
 
 
-def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_histogram(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Leg durations under 400 seconds in ten equal bins, per city and day."""
-    return leg_statistics.duration_histogram(_legs(spark, data_dir))
+    return leg_statistics.duration_histogram(_legs(spark, data_dir, legs_dir))
 
 
-def duration_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_shares(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Each leg duration's share of all legs, per city and day."""
-    return leg_statistics.duration_shares(_legs(spark, data_dir))
+    return leg_statistics.duration_shares(_legs(spark, data_dir, legs_dir))
 
 
-def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_summary(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Per city and day: the number of legs, their 98th percentile, and the shares of empty and open legs."""
-    return leg_statistics.duration_summary(_legs(spark, data_dir))
+    return leg_statistics.duration_summary(_legs(spark, data_dir, legs_dir))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Each city's median, 90th and 98th percentile of leg duration, from a sketch."""
-    return leg_statistics.approximate_duration_quantiles(_legs(spark, data_dir))
+    return leg_statistics.approximate_duration_quantiles(_legs(spark, data_dir, legs_dir))
 
 
-def approx_busiest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_paths(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """The paths that carry at least one percent of their city's legs, from a sketch."""
-    return leg_statistics.approximate_busiest_paths(_legs(spark, data_dir))
+    return leg_statistics.approximate_busiest_paths(_legs(spark, data_dir, legs_dir))
 
 
-def path_times_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_times_by_hour(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Each path's travel time by hour, on working days and weekends, to show rush-hour delay."""
-    return leg_statistics.path_times_by_hour(_legs(spark, data_dir))
+    return leg_statistics.path_times_by_hour(_legs(spark, data_dir, legs_dir))
 
 
-def slow_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_legs(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """The legs that took far longer than usual between their two stops."""
-    return leg_statistics.slow_legs(materialize(_legs(spark, data_dir).drop("speed_mean", "speed_median")))
+    return leg_statistics.slow_legs(materialize(_legs(spark, data_dir, legs_dir).drop("speed_mean", "speed_median")))
 
 
-def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_times_from_hub(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """The shortest observed travel time from each city's busiest stop to every stop that it reaches."""
-    return reachability.fastest_times_from_hub(materialize(_paths(spark, data_dir)))
+    return reachability.fastest_times_from_hub(materialize(_paths(spark, data_dir, legs_dir)))
 
 
-def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_importance(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Each stop's PageRank over the observed flow of vehicles in its city."""
-    return reachability.stop_importance(_paths(spark, data_dir))
+    return reachability.stop_importance(_paths(spark, data_dir, legs_dir))
 
 
-def road_distances_between_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_distances_between_stops(spark: SparkSession, data_dir: str, *, legs_dir: str | None = None) -> DataFrame:
     """Each observed stop-to-stop path with its shortest length along the roads."""
     source = Warehouse(spark, data_dir)
     graph = routing.road_graph(leg_jobs.drivable_segments(source), source.stops.read())
-    return routing.road_distances(_paths(spark, data_dir), source.stops.read(), graph)
+    return routing.road_distances(_paths(spark, data_dir, legs_dir), source.stops.read(), graph)

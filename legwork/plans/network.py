@@ -17,10 +17,7 @@ STOP_TAGS = ("name", "name:en", "shelter", "wheelchair", "id")
 
 def audit_map_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map response as current, superseded or invalid, and whether its area belongs to a city."""
-    source = Warehouse(spark, data_dir)
-    bodies, cities = network.map_bodies(source), source.cities.read()
-    new_warehouse(spark).quarantine("map_responses", map_responses.rejects(bodies, cities))
-    return map_responses.audit(bodies, cities)
+    return network.audit_responses(Warehouse(spark, data_dir), new_warehouse(spark))
 
 
 def parse_map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +78,7 @@ def build_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored roads as straight segments, with the classes that buses drive on marked."""
-    stored = Warehouse(spark, data_dir).roads.read()
-    new_warehouse(spark).quarantine("roads", roads.unusable_wkt(stored))
-    return roads.segments_from_wkt(stored).selectExpr(
+    return network.check_roads(Warehouse(spark, data_dir), new_warehouse(spark)).selectExpr(
         *roads.ROAD_KEY, "segment", "highway", f"{is_drivable('highway')} AS drivable", "lon1", "lat1", "lon2", "lat2"
     )
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.jobs import exports
 from legwork.operators import batches, constraints, pings
 from legwork.plans.common import new_warehouse, staged_files
 from legwork.sources import staged_csv
-from legwork.sources.warehouse import Warehouse, with_day
+from legwork.sources.warehouse import Warehouse
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, *, staging_dir: str | None = None) -> DataFrame:
@@ -41,8 +42,7 @@ def orphan_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ping per vehicle and instant, with the number of its copies and whether they disagreed."""
-    clean = with_day(pings.deduplicate(Warehouse(spark, data_dir).pings()))
-    stored = new_warehouse(spark).save("clean_pings", clean, by_day=True)
+    stored = exports.export_clean_pings(Warehouse(spark, data_dir), new_warehouse(spark))
     return stored.select(*pings.VEHICLE_ORDER, "speed", "upload_date", "copies", "conflicting")
 
 

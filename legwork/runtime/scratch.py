@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.runtime import files
 from legwork.runtime.session import runs_on_one_machine
 
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -32,7 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, and return a plain scan of it."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _own_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -44,3 +49,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def tidying(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that `materialize` made in it, and nothing else."""
+    made: list[str] = []
+    token = _own_tables.set(made)
+    try:
+        yield
+    finally:
+        _own_tables.reset(token)
+        for folder in made:
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from legwork.operators import legs
 from legwork.operators.matching import NetworkIndex, match_pings
-from legwork.operators.sequences import per_group
-from legwork.runtime.scratch import cached
+from legwork.operators.sequences import per_group, with_copies
+from legwork.runtime.scratch import cached, materialize
 from legwork.schemas import VEHICLE_DAY
 from legwork.sources.warehouse import Warehouse, days_of, with_day
 from legwork.streaming.sinks import Progress
@@ -18,18 +18,19 @@ def maintain_legs(pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, p
     Each ping is matched once, as it arrives. A late one can split or renumber any later leg of its
     vehicle and day, so the vehicle days that a micro-batch touches are recomputed from the journal.
     """
+    index = index.stored()
 
     def recompute(new_pings: DataFrame, batch_id: int) -> None:
-        with cached(new_pings):
-            if days := days_of(new_pings):
-                touched = new_pings.select(*VEHICLE_DAY).distinct()
+        matches = match_pings(new_pings, index.balanced_for(new_pings))
+        with cached(with_copies(matches, [*VEHICLE_DAY, *legs.TRACK_ORDER, "speed"], merge=True)) as matched:
+            if days := days_of(matched):
+                touched = materialize(matched.select(*VEHICLE_DAY).distinct())
                 revised = per_group(
-                    progress.accumulate(new_pings, batch_id, days),
+                    progress.accumulate(matched, batch_id, days),
                     VEHICLE_DAY,
                     lambda rows, split: legs.detect(rows.join(touched, VEHICLE_DAY, "left_semi"), split),
                 )
                 progress.upsert(warehouse.legs, batch_id, days, touched, revised)
 
     warehouse.legs.create()
-    matched = match_pings(with_day(pings), index.stored())
-    return progress.start(matched.select(*VEHICLE_DAY, *legs.TRACK_ORDER, "speed"), recompute)
+    return progress.start(with_day(pings.select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")), recompute)

@@ -8,7 +8,7 @@ from legwork.functions.times import as_instant, as_wall_clock, start_of_hour
 from legwork.operators import fleet
 from legwork.operators.matching import STOPPING_SPEED, NetworkIndex, nearest_stop
 from legwork.runtime.scratch import cached
-from legwork.sources.warehouse import Table, Warehouse, days_of
+from legwork.sources.warehouse import Table, Warehouse, days_of, with_day
 from legwork.streaming.sinks import Progress
 
 
@@ -108,11 +108,15 @@ def track_sessions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -
 def count_stop_activity(pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the number of slow pings, and the exact number of their vehicles, per stop and hour."""
     stop_hour = ["city_id", "stop_id", "hour_start", "day"]
-    table = activity_table(warehouse)
-
-    def recount(new_pings: DataFrame, batch_id: int) -> None:
-        per_vehicle = new_pings.groupBy(*stop_hour, "uniqueid").agg(
-            F.count("*").alias("pings"), F.max("timestamp").alias("last_seen")
+    table, index = activity_table(warehouse), index.stored()
+
+    def recount(slow_pings: DataFrame, batch_id: int) -> None:
+        per_vehicle = (
+            nearest_stop(index.locate(with_day(slow_pings)), index.balanced_for(slow_pings))
+            .where("is_stop")
+            .withColumn("hour_start", F.expr(start_of_hour("timestamp")))
+            .groupBy(*stop_hour, "uniqueid")
+            .agg(F.count("*").alias("pings"), F.max("timestamp").alias("last_seen"))
         )
         with cached(per_vehicle):
             if days := days_of(per_vehicle):
@@ -126,14 +130,5 @@ def count_stop_activity(pings: DataFrame, index: NetworkIndex, warehouse: Wareho
                 )
 
     table.create()
-    index = index.stored()
-    stopping = nearest_stop(index.locate(pings.where(f"speed <= {STOPPING_SPEED}")), index).where("is_stop")
-    hourly = stopping.selectExpr(
-        "city_id",
-        "stop_id",
-        "uniqueid",
-        "timestamp",
-        f"{start_of_hour('timestamp')} AS hour_start",
-        "CAST(timestamp AS DATE) AS day",
-    )
-    return progress.start(hourly, recount)
+    slow = pings.where(f"speed <= {STOPPING_SPEED}").select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")
+    return progress.start(slow, recount)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.runtime import files
+from legwork.runtime.scratch import tidying
 from legwork.sources.warehouse import Table
 
 
@@ -27,8 +28,12 @@ class Progress:
     interval: str | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with tidying(batch.sparkSession):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def accumulate(self, rows: DataFrame, batch_id: int, days: list[date]) -> DataFrame:

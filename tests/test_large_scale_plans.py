@@ -11,7 +11,7 @@ from legwork.jobs.legs import stored_network
 from legwork.operators import legs
 from legwork.operators.sequences import Sequence, sorted_ranges
 from legwork.plans.catalog import named_queries
-from legwork.runtime import scratch, sizing
+from legwork.runtime import files, scratch, sizing
 from legwork.sources.warehouse import Warehouse
 from tests.builders import DAY, fill, frame, ping
 from tests.support import PlainSql, assert_same_rows, physical_plan, rows
@@ -97,3 +97,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tidying_removes_only_the_tables_made_within(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.tidying(spark):
+        within = scratch.materialize(spark.range(3)).inputFiles()
+    assert earlier.count() == 3
+    assert not any(files.exists(spark, path) for path in within)

@@ -77,7 +77,7 @@ def test_grid_joins_equal_comparing_all_pairs(spark, request, radius, in_lanes):
     index = network(spark, stops, roads, radius)
     if in_lanes:
         request.getfixturevalue("as_if_large")
-        index = index.stored(sent)
+        index = index.stored().balanced_for(sent)
         assert index.lanes.count() > 0
 
     def as_complex(table, *columns):
