@@ -66,6 +66,7 @@ OPTIONS = {
     "warehouse": {"metavar": "DIR", "help": "folder of the tables to write"},
     "staging": {"metavar": "DIR", "help": "folder of staged CSV files"},
     "progress": {"metavar": "DIR", "help": "folder in which the stream remembers how far it has come"},
+    "interval": {"metavar": "DURATION", "help": 'keep running, with a micro-batch every "1 minute", say'},
     "database": {"metavar": "URL", "help": "JDBC url of the database"},
     "watch_list": {"nargs": "+", "metavar": "CITY", "help": "cities whose pings are fetched"},
     "data_dir": {"metavar": "DIR", "help": "folder of the tables to read"},
@@ -99,7 +100,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
         command.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
         if parameter.name == "progress":
-            command.add_argument("--interval", metavar="DURATION", help='keep running, with a micro-batch every "1 minute"')
+            command.add_argument("--interval", **OPTIONS["interval"])
     return command
 
 

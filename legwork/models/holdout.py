@@ -1,4 +1,4 @@
-"""Splitting by time, so that a model is judged on a day that it hasn't seen."""
+"""Splitting by time, so that a model is tested on a day that it hasn't seen."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

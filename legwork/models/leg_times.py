@@ -14,6 +14,7 @@ from legwork.functions.geo import great_circle
 from legwork.schemas import PATH_KEY
 from legwork.sources.warehouse import Table, Warehouse
 
+_MEDIANS = "city_id bigint, id_from bigint, id_to bigint, band bigint, seconds double"
 _BANDS_PER_DOUBLING = 4
 
 
@@ -28,7 +29,7 @@ def _with_band(legs: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _table(warehouse: Warehouse) -> Table:
-    return warehouse.table("models/leg_times", "city_id bigint, id_from bigint, id_to bigint, band bigint, seconds double")
+    return warehouse.table("models/leg_times", _MEDIANS)
 
 
 @dataclass(frozen=True)

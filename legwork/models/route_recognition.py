@@ -85,5 +85,6 @@ class RouteFootprints:
         )
         contenders = partial.join(bounds, TRACE).where("best > margin AND weight + margin >= best").drop("weight")
         close_calls = in_hubs.join(contenders, TRACE).join(self.weights, ["route", "cell"])
-        open_calls = in_hubs.join(bounds.where("(best > margin) IS NOT TRUE"), TRACE, "left_semi").join(self.weights, "cell")
+        undecided = bounds.where("(best > margin) IS NOT TRUE")
+        open_calls = in_hubs.join(undecided, TRACE, "left_semi").join(self.weights, "cell")
         return partial.union(close_calls.select(*partial.columns)).union(open_calls.select(*partial.columns))

@@ -9,7 +9,7 @@ Pings are reduced to weighted spots first. After that, work depends on a route's
 its traffic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
@@ -31,12 +31,14 @@ _TRIP = [*LINE, "uniqueid", "trip"]
 _AXES = ("x", "y", "lon", "lat")
 _DISTRICT_METRES = 300
 _RARE_SHARE = 0.3
+_SPIKE_COSINE = 0.2
 _ALONG_LINE = f"PARTITION BY {', '.join(LINE)} ORDER BY along"
 
 
 def trip_spots(pings: DataFrame, route_zones: DataFrame) -> DataFrame:
     """One row per trip and small `spot` that it touched, with a position there and the time it was first `seen`."""
-    jumped = is_jump(geo.distance("previous.x", "previous.y", "x", "y"), seconds_between("previous.timestamp", "timestamp"))
+    step_metres = geo.distance("previous.x", "previous.y", "x", "y")
+    jumped = is_jump(step_metres, seconds_between("previous.timestamp", "timestamp"))
 
     def spots(rows: DataFrame, split: bool) -> DataFrame:
         points = projection.project_reachable(rows.join(route_zones, "bus_id"))
@@ -53,7 +55,7 @@ def trip_spots(pings: DataFrame, route_zones: DataFrame) -> DataFrame:
     return per_group(pings.where("direction IS NOT NULL"), ["uniqueid"], spots)
 
 
-def _middle() -> list:
+def _middle() -> list[Column]:
     return [F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in _AXES]
 
 
@@ -83,14 +85,18 @@ def _measured(vertices: DataFrame) -> DataFrame:
 
 def _without_spikes(vertices: DataFrame) -> DataFrame:
     """Drop the vertices at which the line doubles back on the word of a single trip."""
-    sides = [f"{side}({axis}) OVER ({_ALONG_LINE}) - {axis} AS {side}_{axis}" for side in ("lag", "lead") for axis in "xy"]
-    doubles_back = "lag_x * lead_x + lag_y * lead_y > 0.2 * hypot(lag_x, lag_y) * hypot(lead_x, lead_y)"
-    return vertices.selectExpr("*", *sides).where(f"(support = 1 AND {doubles_back}) IS NOT TRUE").select(*vertices.columns)
+    back = [f"lag({axis}) OVER ({_ALONG_LINE}) - {axis} AS back_{axis}" for axis in "xy"]
+    ahead = [f"lead({axis}) OVER ({_ALONG_LINE}) - {axis} AS ahead_{axis}" for axis in "xy"]
+    cosine = "try_divide(back_x * ahead_x + back_y * ahead_y, hypot(back_x, back_y) * hypot(ahead_x, ahead_y))"
+    is_spike = f"support = 1 AND {cosine} > {_SPIKE_COSINE}"
+    return vertices.selectExpr("*", *back, *ahead).where(f"({is_spike}) IS NOT TRUE").select(*vertices.columns)
 
 
 def _bend(vertices: DataFrame, cloud: DataFrame, reach: float) -> DataFrame:
+    """One new vertex per stretch of the line, from the spots within `reach`. Of two equally near, the first counts."""
     segments = _measured(vertices).selectExpr(*LINE, "x1", "y1", "x AS x2", "y AS y2", "step", "metres")
     landing = f"floor((metres - step * (1 - {geo.segment_fraction()})) / {STRETCH_METRES})"
+    medians = [F.expr(f"percentile({axis}, 0.5, support) AS {axis}") for axis in _AXES]
     return _without_spikes(
         cloud.selectExpr("*", f"{geo.cell_of('x', 'y', cell_size(reach))} AS cell")
         .join(covering_cells(segments, reach), [*LINE, "cell"])
@@ -99,7 +105,7 @@ def _bend(vertices: DataFrame, cloud: DataFrame, reach: float) -> DataFrame:
         .groupBy(*cloud.columns)
         .agg(F.expr("min_by(along, gap + along * 1e-9) AS along"))
         .groupBy(*LINE, "along")
-        .agg(F.sum("support").alias("support"), *(F.expr(f"percentile({axis}, 0.5, support) AS {axis}") for axis in _AXES))
+        .agg(F.sum("support").alias("support"), *medians)
     )
 
 

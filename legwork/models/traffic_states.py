@@ -9,6 +9,8 @@ from legwork.runtime.scratch import materialize
 
 FEATURES = ("speed_mean", "speed_sd", "slow_share")
 
+Point = list[float]
+
 _MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.005
 
@@ -32,10 +34,10 @@ def hourly_profiles(pings: DataFrame, min_pings: int = 20) -> DataFrame:
     )
 
 
-def _distances(centres: list[list[float]], spreads: list[float]) -> str:
+def _distances(centres: list[Point], spreads: list[float]) -> str:
     """A row's squared distance to each centre, in standard deviations. Constant features don't count."""
 
-    def to(centre: list[float]) -> str:
+    def to(centre: Point) -> str:
         terms = zip(FEATURES, centre, spreads)
         return " + ".join(f"pow(({name} - {mean}D) / {spread}D, 2)" for name, mean, spread in terms if spread) or "0D"
 
@@ -53,7 +55,7 @@ def _clusters(profiles: DataFrame, label: str, label_before: str) -> list[Row]:
     return sorted(summary.collect())
 
 
-def _replenished(profiles: DataFrame, centres: list[list[float]], spreads: list[float], count: int) -> list[list[float]]:
+def _replenished(profiles: DataFrame, centres: list[Point], spreads: list[float], count: int) -> list[Point]:
     """Replace the centres of empty clusters by the rows farthest from all others, while there are such rows."""
     while len(centres) < count:
         gap = f"array_min({_distances(centres, spreads)})"

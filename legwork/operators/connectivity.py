@@ -36,7 +36,8 @@ def road_components(segments: DataFrame) -> DataFrame:
     """
     vertex = ["city_id", "lon", "lat"]
     passes = segments.selectExpr("city_id", "id", "stack(2, lon1, lat1, lon2, lat2) AS (lon, lat)")
-    junctions = passes.groupBy(*vertex).agg(F.min("id").alias("target"), F.max("id").alias("last")).where("target < last")
+    at_vertex = passes.groupBy(*vertex).agg(F.min("id").alias("target"), F.max("id").alias("last"))
+    junctions = at_vertex.where("target < last")
     links = passes.join(junctions, vertex).where("id != target").selectExpr("city_id", "id AS source", "target")
     roads = materialize(_labelled(segments.select("city_id", "id").distinct(), "id", links.distinct()))
     sizes = roads.groupBy("city_id", "component").agg(F.count("*").alias("road_count"))
@@ -45,24 +46,40 @@ def road_components(segments: DataFrame) -> DataFrame:
     )
 
 
-def stop_groups(stops: DataFrame, link_metres: float = STOP_LINK_METRES) -> DataFrame:
-    """Each stop with its group: all stops that a chain of steps of at most `link_metres` leads to.
+def _cell_links(places: DataFrame, metres: float) -> DataFrame:
+    """The pairs of cells that hold two places at most `metres` apart.
 
-    The cells are so small that all stops in one are linked, so the graph is one of cells. Two cells
-    are linked as soon as one close pair of their stops is found; pairs of stops are never listed.
+    A place looks into a nearby cell only if it is close enough to the box around that cell's
+    places, and the semi-join stops at the first one in reach.
     """
-    side = 0.99 * link_metres / math.sqrt(2)
-    placed = projection.project(stops.drop("utm").join(projection.city_zones(stops), "city_id"))
-    placed = materialize(placed.selectExpr("city_id", "id", "lon", "lat", "x", "y", f"{geo.cell_of('x', 'y', side)} AS cell"))
-    places = placed.where("cell IS NOT NULL").select("city_id", "cell", "x", "y").distinct()
-    close = f"{geo.distance('probe.x', 'probe.y', 'other.x', 'other.y')} <= {link_metres}D"
-    links = (
+    corners = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in "xy" for bound in ("min", "max")]
+    boxes = places.groupBy("city_id", F.col("cell").alias("target")).agg(*corners)
+    to_box = geo.distance("x", "y", "least(max_x, greatest(min_x, x))", "least(max_y, greatest(min_y, y))")
+    in_reach = F.expr(
+        "other.city_id = probe.city_id AND other.cell = probe.target"
+        f" AND {geo.distance('probe.x', 'probe.y', 'other.x', 'other.y')} <= {metres}D"
+    )
+    return (
         places.selectExpr("*", f"{_cells_ahead('cell', 2)} AS target")
+        .join(boxes, ["city_id", "target"])
+        .where(f"{to_box} <= {metres}D")
         .alias("probe")
-        .join(places.alias("other"), F.expr(f"other.city_id = probe.city_id AND other.cell = target AND {close}"), "semi")
+        .join(places.alias("other"), in_reach, "left_semi")
         .selectExpr("city_id", "cell AS source", "target")
         .distinct()
     )
+
+
+def stop_groups(stops: DataFrame, link_metres: float = STOP_LINK_METRES) -> DataFrame:
+    """Each stop with its group: all stops that a chain of steps of at most `link_metres` leads to.
+
+    The cells are so small that all stops in one are linked, so the graph is one of cells, and pairs
+    of stops are never listed.
+    """
+    cell = geo.cell_of("x", "y", 0.99 * link_metres / math.sqrt(2))
+    projected = projection.project(stops.drop("utm").join(projection.city_zones(stops), "city_id"))
+    placed = materialize(projected.selectExpr("city_id", "id", "lon", "lat", "x", "y", f"{cell} AS cell"))
+    links = _cell_links(placed.where("cell IS NOT NULL").select("city_id", "cell", "x", "y").distinct(), link_metres)
     group = "struct(cell IS NULL AS unplaced, coalesce(component, id) AS node)"
     grouped = _labelled(placed, "cell", links).withColumn("place", F.expr(group))
     groups = grouped.groupBy("city_id", "place").agg(
@@ -91,7 +108,7 @@ def unmapped_halts(
     totals = standing.groupBy("city_id", "cell").agg(F.sum("pings").alias("total"))
     busy = totals.where(f"total >= {min_pings}").drop("total")
     links = busy.selectExpr("city_id", "cell AS source", f"{_cells_ahead('cell', 1)} AS target").join(
-        busy.withColumnRenamed("cell", "target"), ["city_id", "target"], "semi"
+        busy.withColumnRenamed("cell", "target"), ["city_id", "target"], "left_semi"
     )
     return (
         standing.join(_labelled(busy, "cell", links), ["city_id", "cell"])

@@ -175,7 +175,6 @@ def _iterate_scores(edges: DataFrame, iterations: int, damping: float) -> DataFr
             .agg(F.expr("sum(score * weight / outflow) AS received"))
         )
         stranded = scores.groupBy("city_id").agg(F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
-        scores = materialize(
-            scores.join(stranded, "city_id").join(received, NODE, "left").selectExpr(*NODE, "outflow", "node_count", score)
-        )
+        inflows = scores.join(stranded, "city_id").join(received, NODE, "left")
+        scores = materialize(inflows.selectExpr(*NODE, "outflow", "node_count", score))
     return scores.select(*NODE, "score")

@@ -21,6 +21,7 @@ from legwork.operators.matching import NetworkIndex
 from legwork.operators.sequences import Sequence, per_group
 from legwork.operators.trajectories import TRACE_PIECE, in_pieces
 from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import over_all_tasks
 from legwork.schemas import VEHICLE_DAY
 
 GPS_NOISE_METRES = 10.0
@@ -29,7 +30,9 @@ MAX_MOVE_METRES = 2000.0
 MAX_MOVE_SECONDS = 300
 
 _FIX_ORDER = ["timestamp", "x", "y"]
-_SEGMENT_PAIR = ["city_id", "from_road", "from_segment", "road_id", "segment"]
+_SEGMENT = ["city_id", "road_id", "segment"]
+_FROM_SEGMENT = ["city_id", "from_road", "from_segment"]
+_SEGMENT_PAIR = [*_FROM_SEGMENT, "road_id", "segment"]
 
 
 def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False) -> DataFrame:
@@ -71,19 +74,17 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False)
 
 
 def connections(moves: DataFrame, graph: DataFrame) -> DataFrame:
-    """For each pair of segments that some move joins: the ends, 0 or 1, by which they are closest, and the way between."""
+    """For each pair of segments in a move: the ends, 0 or 1, by which they are closest, and the way between."""
     ends = graph.selectExpr(
-        "city_id",
-        "road_id",
-        "segment",
+        *_SEGMENT,
         "length",
         "posexplode(array(struct(node1 AS node, x1 AS x, y1 AS y), struct(node2 AS node, x2 AS x, y2 AS y)))",
     )
     requests = (
         moves.select(*_SEGMENT_PAIR)
         .distinct()
-        .join(ends.toDF(*_SEGMENT_PAIR[:3], "from_length", "leaves_by", "origin"), _SEGMENT_PAIR[:3])
-        .join(ends.toDF("city_id", "road_id", "segment", "length", "enters_by", "target"), ["city_id", "road_id", "segment"])
+        .join(ends.toDF(*_FROM_SEGMENT, "from_length", "leaves_by", "origin"), _FROM_SEGMENT)
+        .join(ends.toDF(*_SEGMENT, "length", "enters_by", "target"), _SEGMENT)
     )
     return (
         routing.shortest_routes(requests, graph, MAX_MOVE_METRES)
@@ -123,23 +124,15 @@ def most_likely(piece: pa.Table) -> pa.Table:
     return piece.take(chosen).append_column("chain", pa.array(chains, pa.int64()))
 
 
-def road_paths(pings: DataFrame, index: NetworkIndex, graph: DataFrame) -> DataFrame:
-    """The segments that each vehicle most likely drove on each day, one row per `chain` and `step`.
-
-    Consecutive steps of a chain share a vertex. `timestamp` is that of the first ping on or after
-    the segment, and `observed` is false for a segment that was passed between two pings.
-    """
-    index = index.sized_for(pings)
-    moves = materialize(
-        per_group(pings, ["uniqueid", "day"], lambda rows, split: candidate_moves(index.locate(rows), index, split))
-    )
+def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
+    """The negative log-likelihoods of each spot and move. A move without a route has no cost."""
     stays = "from_road = road_id AND from_segment = segment"
     road_metres = f"""if(
         {stays},
         abs(fraction - from_fraction) * length,
         abs(leaves_by - from_fraction) * from_length + metres + abs(fraction - enters_by) * length
     )"""
-    costed = moves.join(connections(moves, materialize(graph)), _SEGMENT_PAIR, "left").selectExpr(
+    return moves.join(connections(moves, graph), _SEGMENT_PAIR, "left").selectExpr(
         *TRACE_PIECE,
         "position",
         "timestamp",
@@ -150,12 +143,28 @@ def road_paths(pings: DataFrame, index: NetworkIndex, graph: DataFrame) -> DataF
         f"pow(off_metres / {GPS_NOISE_METRES}D, 2) / 2 AS spot_cost",
         f"abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D AS move_cost",
     )
-    chosen = costed.groupBy(*TRACE_PIECE).applyInArrow(most_likely, costed.withColumn("chain", F.col("position")).schema)
+
+
+def _as_steps(chosen: DataFrame) -> DataFrame:
+    """One row per segment that the chosen moves enter. A move within a segment has no `via` and adds none."""
     here = "array(struct(road_id, segment))"
     step = F.row_number().over(Window.partitionBy(*TRACE_PIECE, "chain").orderBy("position", "place"))
     return (
         chosen.withColumn("driven", F.expr(f"if(position = chain, {here}, concat(via, {here}))"))
-        .selectExpr(*TRACE_PIECE, "chain", "position", "timestamp", "size(driven) AS count", "posexplode(driven) AS (place, on)")
+        .selectExpr("*", "size(driven) - 1 AS last_place", "posexplode(driven) AS (place, entered)")
         .withColumn("step", step)
-        .selectExpr(*VEHICLE_DAY, "chain", "step", "on.road_id", "on.segment", "timestamp", "place = count - 1 AS observed")
+        .selectExpr(*VEHICLE_DAY, "chain", "step", "entered.*", "timestamp", "place = last_place AS observed")
     )
+
+
+def road_paths(pings: DataFrame, index: NetworkIndex, graph: DataFrame) -> DataFrame:
+    """The segments that each vehicle most likely drove on each day, one row per `chain` and `step`.
+
+    Consecutive steps of a chain share a vertex. `timestamp` is that of the first ping on or after
+    the segment, and `observed` is false for a segment that was passed between two pings.
+    """
+    index = index.sized_for(pings)
+    moves = per_group(pings, ["uniqueid", "day"], lambda rows, split: candidate_moves(index.locate(rows), index, split))
+    costed = _with_costs(materialize(moves), materialize(graph))
+    with_chain = costed.withColumn("chain", F.col("position")).schema
+    return _as_steps(over_all_tasks(costed, *TRACE_PIECE).groupBy(*TRACE_PIECE).applyInArrow(most_likely, with_chain))

@@ -8,6 +8,7 @@ Pings have no key to regroup matches by. So "nearest" is asked as "within the ra
 nearer": a join and an anti-join on the same keys, which leave the pings where they are.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ ROAD_TIE_METRES = 0.001
 _MIN_CELL_METRES = 200.0
 _SAMPLED_PER_LANE = 1000
 
+_SAME_CELL = "point.city_id = shape.city_id AND point.cell = shape.cell AND point.lane = shape.lane"
 _TO_STOP = geo.distance("x", "y", "centre_x", "centre_y")
 _TO_SEGMENT = geo.segment_distance()
 
@@ -61,13 +63,15 @@ def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
 class NetworkIndex:
     """The stops and drivable segments of all cities, copied into grid cells for one radius.
 
-    `shapes` holds both, a stop as a segment without length, and `stops` the stops alone. The pings
-    of a crowded cell are shared among several `lanes`, each with its own copy of the cell's shapes.
+    `shapes` holds both, a stop as a segment without length. `stops` holds the stops alone, and
+    `places` only the least of those at one position. The pings of a crowded cell are shared among
+    several `lanes`, each with its own copy of what is in the cell.
     """
 
     radius: float
     route_zones: DataFrame
     stops: DataFrame
+    places: DataFrame
     shapes: DataFrame
     lanes: DataFrame | None = None
     is_broadcast: bool = False
@@ -88,14 +92,17 @@ class NetworkIndex:
                 "city_id", "id AS road_id", "segment", "x1", "y1", "x2", "y2"
             )
             shapes = covering_cells(lines, radius).unionByName(stop_cells, allowMissingColumns=True)
-        return cls(radius, projection.route_zones(routes, stops), stop_cells, shapes.drop("stop_id", "stop_name"))
+        places = stop_cells.groupBy("city_id", "cell", "lane", "centre_x", "centre_y").agg(
+            F.min("stop_id").alias("stop_id"), F.min_by("stop_name", "stop_id").alias("stop_name")
+        )
+        zones = projection.route_zones(routes, stops)
+        return cls(radius, zones, stop_cells, places, shapes.drop("stop_id", "stop_name"))
 
     def stored(self) -> "NetworkIndex":
         """Compute the index once, and broadcast it if its real size allows. Otherwise pings shuffle by cell."""
-        zones, stops, shapes = map(materialize, (self.route_zones, self.stops, self.shapes))
-        index = replace(self, route_zones=broadcast_if_small(zones), stops=stops, shapes=shapes)
-        if fits_broadcast(shapes):
-            return replace(index, stops=F.broadcast(stops), shapes=F.broadcast(shapes), is_broadcast=True)
+        index = replace(self._with_cells(materialize), route_zones=broadcast_if_small(materialize(self.route_zones)))
+        if fits_broadcast(index.shapes):
+            return replace(index._with_cells(F.broadcast), is_broadcast=True)
         return index
 
     def balanced_for(self, pings: DataFrame) -> "NetworkIndex":
@@ -119,7 +126,7 @@ class NetworkIndex:
             every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
             return shapes.join(lanes, ["city_id", "cell"], "left").selectExpr("* EXCEPT (lane, lanes)", every_lane)
 
-        return replace(self, stops=copied(self.stops), shapes=copied(self.shapes), lanes=lanes)
+        return replace(self._with_cells(copied), lanes=lanes)
 
     def sized_for(self, pings: DataFrame) -> "NetworkIndex":
         """Settle the joins before any ping moves, unless the pings are so few that Spark may decide as it goes."""
@@ -132,13 +139,16 @@ class NetworkIndex:
     def join(self, points: DataFrame, shapes: DataFrame, condition: str, how: str) -> DataFrame:
         """Join each `point` to the `shape`s of its cell that meet `condition`."""
         projection.require_metres(points)
-        same_cell = "point.city_id = shape.city_id AND point.cell = shape.cell AND point.lane = shape.lane"
-        return self._keyed(points).alias("point").join(shapes.alias("shape"), F.expr(f"{same_cell} AND {condition}"), how)
+        matches = F.expr(f"{_SAME_CELL} AND ({condition})")
+        return self._keyed(points).alias("point").join(shapes.alias("shape"), matches, how)
 
     @property
     def roads(self) -> DataFrame:
         return self.shapes.where("road_id IS NOT NULL")
 
+    def _with_cells(self, change: Callable[[DataFrame], DataFrame]) -> "NetworkIndex":
+        return replace(self, stops=change(self.stops), places=change(self.places), shapes=change(self.shapes))
+
     def _keyed(self, points: DataFrame) -> DataFrame:
         """Add the join keys, unless an earlier join on this grid left them: then its shuffle is reused."""
         grid = {"size": cell_size(self.radius), "lanes": 0 if self.lanes is None else self.lanes.semanticHash()}
@@ -166,13 +176,15 @@ def nearest_stop(
     Equally near stops give a row each, or without `all_ties` only the one with the least id.
     `is_stop` says that the point is at a stop and no faster than `stopping_speed`.
     """
-    candidates = index.join(points, index.stops, f"{_TO_STOP} <= {index.radius}D", "left").selectExpr(
+    places, nearer = index.places, f"{_TO_STOP} < dist"
+    if all_ties:
+        stops, beaten = index.stops, nearer
+    else:
+        stops, beaten = places, f"{nearer} OR {_TO_STOP} = dist AND shape.stop_id < point.stop_id"
+    candidates = index.join(points, stops, f"{_TO_STOP} <= {index.radius}D", "left").selectExpr(
         "point.*", "stop_id", "stop_name", f"{_TO_STOP} AS dist"
     )
-    beaten = f"{_TO_STOP} < dist"
-    if not all_ties:
-        beaten += f" OR {_TO_STOP} = dist AND shape.stop_id < point.stop_id"
-    return index.join(candidates, index.stops, f"({beaten})", "left_anti").selectExpr(
+    return index.join(candidates, places, beaten, "left_anti").selectExpr(
         "*", f"stop_id IS NOT NULL AND (speed <= {stopping_speed}) IS TRUE AS is_stop"
     )
 

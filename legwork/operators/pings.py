@@ -58,7 +58,11 @@ def deduplicate(pings: DataFrame) -> DataFrame:
     differ = " OR ".join(f"min({column}) != max({column})" for column in ("bus_id", "lon", "lat"))
     return (
         pings.groupBy("uniqueid", "timestamp")
-        .agg(F.expr(f"min(struct({preference})) AS winner"), F.count("*").alias("copies"), F.expr(f"{differ} AS conflicting"))
+        .agg(
+            F.expr(f"min(struct({preference})) AS winner"),
+            F.count("*").alias("copies"),
+            F.expr(f"{differ} AS conflicting"),
+        )
         .select("uniqueid", "timestamp", "winner.*", "copies", "conflicting")
         .select(*PING_COLUMNS, "copies", "conflicting")
     )

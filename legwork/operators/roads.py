@@ -47,9 +47,13 @@ def unusable_wkt(roads: DataFrame) -> DataFrame:
 
 
 def _segments(lines: DataFrame) -> DataFrame:
-    ends = (f"numbers[2 * segment + {index - 2}] AS {name}" for index, name in enumerate(["lon1", "lat1", "lon2", "lat2"]))
-    numbered = lines.selectExpr("*", "explode(sequence(1, int(size(numbers) / 2) - 1)) AS segment")
-    return numbered.selectExpr("* EXCEPT (numbers)", *ends)
+    return lines.selectExpr("*", "explode(sequence(1, int(size(numbers) / 2) - 1)) AS segment").selectExpr(
+        "* EXCEPT (numbers)",
+        "numbers[2 * segment - 2] AS lon1",
+        "numbers[2 * segment - 1] AS lat1",
+        "numbers[2 * segment] AS lon2",
+        "numbers[2 * segment + 1] AS lat2",
+    )
 
 
 def segments_from_wkt(roads: DataFrame) -> DataFrame:

@@ -101,8 +101,11 @@ def shortest_routes(requests: DataFrame, graph: DataFrame, max_metres: float) ->
     found = "metres double, via array<struct<road_id: bigint, segment: int>>"
     asked = ", ".join(f"{name} {kind}" for name, kind in tiled_requests.dtypes)
     left, right = (over_all_tasks(side, *_TILE).groupBy(*_TILE) for side in (tiled_requests, tiled_edges))
-    routes = left.cogroup(right).applyInArrow(lambda some, edges: _route_tile(some, edges, max_metres), f"{asked}, {found}")
-    return routes.drop("tile")
+
+    def route(tile_requests: pa.Table, tile_edges: pa.Table) -> pa.Table:
+        return _route_tile(tile_requests, tile_edges, max_metres)
+
+    return left.cogroup(right).applyInArrow(route, f"{asked}, {found}").drop("tile")
 
 
 def _cells_around(x: str, y: str, size: float) -> str:
@@ -130,7 +133,9 @@ def snap_stops(stops: DataFrame, graph: DataFrame, within: float = SNAP_METRES)
     )
 
 
-def road_distances(paths: DataFrame, stops: DataFrame, graph: DataFrame, max_metres: float = MAX_ROUTE_METRES) -> DataFrame:
+def road_distances(
+    paths: DataFrame, stops: DataFrame, graph: DataFrame, max_metres: float = MAX_ROUTE_METRES
+) -> DataFrame:
     """Each path between two stops with `road_metres`; null if a stop is off the network or too far away."""
     pairs = paths.where(BETWEEN_TWO_STOPS).select(*PATH_KEY)
     snapped = snap_stops(stops, graph)

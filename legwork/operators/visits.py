@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from legwork.functions.times import seconds_between
 from legwork.operators.legs import TRACK_ORDER
 from legwork.operators.sequences import Sequence, per_group, with_copies
+from legwork.runtime.sizing import over_all_tasks
 from legwork.schemas import VEHICLE_DAY
 
 ROUTE_DIRECTION = ["city_id", "bus_id", "direction"]
@@ -158,7 +159,8 @@ def route_overlaps(served: DataFrame) -> DataFrame:
         *stop, "bus_id AS route_b", "stop_count AS stops_b", "explode(sequence(0, blocks - 1)) AS block"
     )
     return (
-        first.join(second.hint("merge"), [*stop, "block"])
+        over_all_tasks(first, *stop, "block")
+        .join(second.hint("merge"), [*stop, "block"])
         .where("route_a < route_b")
         .groupBy("city_id", "route_a", "route_b")
         .agg(F.count("*").alias("shared_stops"), F.expr("count(*) / (max(stops_a + stops_b) - count(*)) AS overlap"))

@@ -25,8 +25,8 @@ def snapshot_routes(spark: SparkSession, data_dir: str, *, today: date = TODAY)
 
 def refresh_dimensions(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """The cities and routes tables as rebuilt from the landed pages."""
-    warehouse = new_warehouse(spark)
-    dimensions.refresh_dimensions(Warehouse(spark, data_dir), new_staging(spark), warehouse, today, today - timedelta(1))
+    source, warehouse = Warehouse(spark, data_dir), new_warehouse(spark)
+    dimensions.refresh_dimensions(source, new_staging(spark), warehouse, today, today - timedelta(1))
     return dimensions.stored_dimensions(warehouse).drop("snapshot_date")
 
 

@@ -6,7 +6,8 @@ WITH files AS (
     FROM staged_files
     WHERE regexp_matches(file_path, '/[^/]*csv[^/]*$')
 )
-SELECT file_path, if(day IS NULL, NULL, name['city']) AS city, if(day IS NULL, NULL, name['route'])::BIGINT AS route_id, day,
+SELECT file_path, if(day IS NULL, NULL, name['city']) AS city,
+       if(day IS NULL, NULL, name['route'])::BIGINT AS route_id, day,
        count(valid) AS row_count, count(*) FILTER (valid) AS valid_count,
        count(DISTINCT timestamp::DATE) FILTER (valid) AS distinct_days
 FROM files LEFT JOIN read_staged_pings USING (file_path)

@@ -1,5 +1,6 @@
 -- uses: flatten_stop_tags, city_areas
-SELECT id, lat, lon, (32600 + least(60, greatest(1, floor((avg(lon) OVER (PARTITION BY city_id) + 186) / 6))))::INT AS utm,
+SELECT id, lat, lon,
+       (32600 + least(60, greatest(1, floor((avg(lon) OVER (PARTITION BY city_id) + 186) / 6))))::INT AS utm,
        name, city_id
 FROM (
     SELECT * FROM flatten_stop_tags

@@ -1,5 +1,5 @@
--- uses: judged_staged_fields
+-- uses: checked_staged_fields
 SELECT file_path, column_name, rule, count(*) AS violations
-FROM judged_staged_fields
+FROM checked_staged_fields
 WHERE rule IS NOT NULL
 GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: staged_fields, column_rules
 WITH records AS (
     SELECT *,
-           try_strptime(regexp_extract(file_path, '^(?:cities|routes)_(\d{4}_\d\d_\d\d)', 1), '%Y_%m_%d')::DATE AS snapshot_date,
+           try_strptime(regexp_extract(file_path, '^(?:cities|routes)_(\d{4}_\d\d_\d\d)', 1), '%Y_%m_%d')::DATE
+               AS snapshot_date,
            CASE WHEN file_path LIKE '%/%' THEN 'telemetry'
                 WHEN snapshot_date IS NOT NULL THEN split_part(file_path, '_', 1) END AS table_name
     FROM staged_fields

@@ -12,4 +12,5 @@ WITH RECURSIVE hubs AS (
     JOIN served_stops b ON b.bus_id = a.bus_id
     ANTI JOIN recurring.reached known ON known.city_id = b.city_id AND known.stop_id = b.stop_id
 )
-SELECT DISTINCT city_id, stop_id, hub_id, rides FROM served_stops JOIN hubs USING (city_id) LEFT JOIN reached USING (city_id, stop_id)
+SELECT DISTINCT city_id, stop_id, hub_id, rides FROM served_stops JOIN hubs USING (city_id)
+LEFT JOIN reached USING (city_id, stop_id)

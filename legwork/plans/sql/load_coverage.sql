@@ -1,6 +1,7 @@
 -- uses: watched_routes
 WITH days AS (
-    SELECT unnest(generate_series(min(timestamp)::DATE, max(timestamp)::DATE, INTERVAL 1 DAY))::DATE AS day FROM telemetry
+    SELECT unnest(generate_series(min(timestamp)::DATE, max(timestamp)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM telemetry
 )
 SELECT city_id, route_id, day, count(uniqueid) AS ping_count, count(DISTINCT uniqueid) AS vehicle_count,
        (max(upload_date)::DATE - day)::INT AS lag_days,

@@ -19,7 +19,8 @@ SELECT fetch_id, position, v['uniqueid'] AS uniqueid, day + v['timestamp']::TIME
        v['lon']::DOUBLE AS lon, v['lat']::DOUBLE AS lat, v['direction']::INT AS direction,
        v['gosnum'] AS gosnum, v['bortnum'] AS bortnum, v['probeg']::INT AS probeg, fetched_at AS upload_date, valid
 FROM (
-    SELECT fetch_id, day, fetched_at, position, map_from_entries(list((column_name, fitting))) AS v, bool_and(sound) AS valid
+    SELECT fetch_id, day, fetched_at, position, map_from_entries(list((column_name, fitting))) AS v,
+           bool_and(sound) AS valid
     FROM fields
     GROUP BY ALL
 )

@@ -9,7 +9,8 @@ WITH positions AS (
     SELECT city_id, lon, lat, radians(lon - (6 * zone - 183)) AS turn,
            asinh(tan(radians(lat))) - 0.08181919084262149e0 * atanh(0.08181919084262149e0 * sin(radians(lat))) AS psi,
            atan2(sinh(psi), cos(turn)) AS xi, atanh(sin(turn) / cosh(psi)) AS eta,
-           [8.377318206244698e-4, 7.608527773572307e-7, 1.197645503329453e-9, 2.429170607201359e-12, 5.711757677865804e-15] AS alpha
+           [8.377318206244698e-4, 7.608527773572307e-7, 1.197645503329453e-9, 2.429170607201359e-12,
+            5.711757677865804e-15] AS alpha
     FROM positions JOIN city_zones USING (city_id)
     WHERE abs(lat) <= 84 AND abs(lon - (6 * zone - 183)) <= 10
 )

@@ -1,4 +1,5 @@
-SELECT c.id AS city_id, c.name AS city, max(timestamp)::DATE AS last_day, count(DISTINCT timestamp::DATE) AS loaded_days,
+SELECT c.id AS city_id, c.name AS city, max(timestamp)::DATE AS last_day,
+       count(DISTINCT timestamp::DATE) AS loaded_days,
        coalesce(last_day, DATE '2024-02-29') AS resume_day,
        shared_resume_day, (shared_resume_day - resume_day)::INT AS days_behind
 FROM cities c

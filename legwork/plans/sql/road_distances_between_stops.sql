@@ -1,11 +1,15 @@
 -- uses: aggregate_paths, projected_segments, projected_stops
 WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT city_id, [lon1, lat1] AS point, [lon2, lat2] AS other, x1 AS x, y1 AS y, metres FROM projected_segments WHERE drivable
+    SELECT city_id, [lon1, lat1] AS point, [lon2, lat2] AS other, x1 AS x, y1 AS y, metres FROM projected_segments
+    WHERE drivable
     UNION ALL
     SELECT city_id, [lon2, lat2], [lon1, lat1], x1 + dx, y1 + dy, metres FROM projected_segments WHERE drivable
 ), snapped AS MATERIALIZED (
     SELECT city_id, id, first(point ORDER BY dist, point) AS point
-    FROM (SELECT city_id, id, point, sqrt((s.x - e.x) ^ 2 + (s.y - e.y) ^ 2) AS dist FROM projected_stops s JOIN edges e USING (city_id))
+    FROM (
+        SELECT city_id, id, point, sqrt((s.x - e.x) ^ 2 + (s.y - e.y) ^ 2) AS dist FROM projected_stops s
+        JOIN edges e USING (city_id)
+    )
     WHERE dist <= 200
     GROUP BY ALL
 ), best(city_id, id, point, metres) USING KEY (city_id, id, point) AS (

@@ -6,6 +6,10 @@ WITH marked AS (
     WINDOW history AS (PARTITION BY uniqueid ORDER BY timestamp, bus_id, direction)
 )
 SELECT uniqueid, trip, bus_id, direction, min(timestamp) AS started, max(timestamp) AS ended,
-       floor(epoch(max(timestamp) - min(timestamp)))::BIGINT AS seconds, count(*) AS ping_count, avg(speed) AS speed_mean
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY uniqueid ORDER BY timestamp, bus_id, direction) AS trip FROM marked)
+       floor(epoch(max(timestamp) - min(timestamp)))::BIGINT AS seconds, count(*) AS ping_count,
+       avg(speed) AS speed_mean
+FROM (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY uniqueid ORDER BY timestamp, bus_id, direction) AS trip
+    FROM marked
+)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: readable_ping_responses, parse_ping_responses
 WITH staged AS (
-    SELECT city, route_id, day, fetch_id, count(*) FILTER (valid) AS row_count, count(*) FILTER (NOT valid) AS rejected_count
+    SELECT city, route_id, day, fetch_id, count(*) FILTER (valid) AS row_count,
+           count(*) FILTER (NOT valid) AS rejected_count
     FROM readable_ping_responses LEFT JOIN parse_ping_responses USING (fetch_id)
     WHERE is_latest
     GROUP BY ALL

@@ -10,7 +10,8 @@ WITH files AS (
 )
 SELECT f.file_path, f.line,
        map(list(h.field ORDER BY f.place),
-           list(nullif(if(f.field LIKE '"%"', replace(f.field[2:-2], '""', '"'), f.field), '') ORDER BY f.place)) AS text
+           list(nullif(if(f.field LIKE '"%"', replace(f.field[2:-2], '""', '"'), f.field), '') ORDER BY f.place))
+               AS text
 FROM fields f
 JOIN fields h ON h.file_path = f.file_path AND h.place = f.place AND h.line = 1
 WHERE f.line > 1

@@ -8,6 +8,7 @@ WITH RECURSIVE links AS MATERIALIZED (
     UNION
     SELECT city_id, other, root FROM reach JOIN links USING (city_id, id)
 )
-SELECT city_id, id, group_id, count(*) OVER place AS stop_count, avg(lon) OVER place AS group_lon, avg(lat) OVER place AS group_lat
+SELECT city_id, id, group_id, count(*) OVER place AS stop_count, avg(lon) OVER place AS group_lon,
+       avg(lat) OVER place AS group_lat
 FROM stops JOIN (SELECT city_id, id, min(root) AS group_id FROM reach GROUP BY ALL) USING (city_id, id)
 WINDOW place AS (PARTITION BY city_id, group_id)

@@ -1,6 +1,7 @@
 -- uses: matched_pings
 WITH RECURSIVE standing AS (
-    SELECT *, [floor(x / 25)::BIGINT, floor(y / 25)::BIGINT] AS cell FROM matched_pings WHERE speed = 0 AND stop_id IS NULL
+    SELECT *, [floor(x / 25)::BIGINT, floor(y / 25)::BIGINT] AS cell FROM matched_pings
+    WHERE speed = 0 AND stop_id IS NULL
 ), busy AS (
     SELECT city_id, cell FROM standing GROUP BY ALL HAVING count(*) >= 3
 ), links AS MATERIALIZED (

@@ -10,7 +10,7 @@ from legwork.schemas import Field, names
 
 
 def typed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace `texts`, an array with the raw text of each field, by typed columns, and judge the record.
+    """Replace `texts`, an array with the raw text of each field, by typed columns, and check the record.
 
     Empty text counts as absent. Adds `valid` and, for invalid records, `faults`: a map from column
     to the rule it breaks. Only those keep their raw `record`. No record is dropped.

@@ -20,7 +20,7 @@ _SNAPSHOT_NAME = rf"^(cities|routes)_({DATE_LABEL})"
 
 
 def read_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One typed and judged row per record, with its file's other columns."""
+    """One typed and checked row per record, with its file's other columns."""
     labels = [column for column in files.columns if column != "body"]
     places = ", ".join(f"int(array_position(header, '{field.name}')) - 1" for field in fields)
     records = (

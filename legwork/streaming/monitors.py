@@ -38,9 +38,10 @@ def activity_table(warehouse: Warehouse) -> Table:
 
 def track_positions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep each vehicle's newest position, whatever order its pings come in. State is one row per vehicle."""
+    newest = F.max(F.struct("timestamp", "upload_date", "bus_id", "lon", "lat"))
     positions = (
         pings.groupBy("uniqueid")
-        .agg(F.expr("max(struct(timestamp, upload_date, bus_id, lon, lat)) AS newest"), F.count("*").alias("ping_count"))
+        .agg(newest.alias("newest"), F.count("*").alias("ping_count"))
         .select("uniqueid", "newest.*", "ping_count")
     )
     table = positions_table(warehouse)
@@ -105,7 +106,9 @@ def track_sessions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -
     return progress.start(pings.select("uniqueid", "timestamp"), merge)
 
 
-def count_stop_activity(pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+def count_stop_activity(
+    pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, progress: Progress
+) -> StreamingQuery:
     """Keep the number of slow pings, and the exact number of their vehicles, per stop and hour."""
     stop_hour = ["city_id", "stop_id", "hour_start", "day"]
     table, index = activity_table(warehouse), index.stored()

@@ -16,6 +16,8 @@ from legwork.runtime import files
 from legwork.runtime.scratch import tidying
 from legwork.sources.warehouse import Table
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -27,7 +29,9 @@ class Progress:
     folder: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Start or resume the stream, calling `handle(rows, batch_id)` for each micro-batch."""
+
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with tidying(batch.sparkSession):
                 handle(batch, batch_id)
@@ -64,4 +68,8 @@ class Progress:
 
     def upsert(self, table: Table, batch_id: int, days: list[date], keys: DataFrame, rows: DataFrame) -> None:
         """Within `days`, put `rows` in the place of all stored rows that match one of `keys`."""
-        self.revise(table, batch_id, days, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+
+        def swap(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+
+        self.revise(table, batch_id, days, swap)

@@ -44,6 +44,11 @@ def plain(data_dir) -> PlainSql:
     return PlainSql(data_dir)
 
 
+@pytest.fixture(scope="session")
+def tiny_plain(tiny_dir) -> PlainSql:
+    return PlainSql(tiny_dir)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -61,7 +61,8 @@ def test_the_latest_page_with_a_list_counts_even_if_the_list_is_empty(spark):
 
 def test_options_keep_their_text_and_need_no_end_tag(spark):
     body = """<select name="day"><option value="1">x</select><SELECT NAME="bus_id"><option value="0">Любой
-        <option value=5>\n Трамвай&nbsp;<b>5</b> </option><option value="night">x<option>x<option value="06">Такси</select>
+        <option value=5>\n Трамвай&nbsp;<b>5</b> </option>
+        <option value="night">x<option>x<option value="06">Такси</select>
         <select name="bus_id"><option value="9">x</select>"""
     menus = pages.read_route_menus(frame(spark, schemas.ROUTE_PAGES, [landed(1, body, city="omsk", day=DAY)]), DAY)
     found = pages.extract_routes(menus, frame(spark, schemas.CITIES, [(1, "omsk")]))

@@ -17,7 +17,8 @@ def assert_quantiles_hold(plain, estimates, legs):
         SELECT count(*), bool_and(occurs AND counted AND shorter <= pct + 0.5 AND up_to >= pct - 0.5)
         FROM (
             SELECT pct, bool_or(time_travelled = seconds) AS occurs, count(*) = max(leg_count) AS counted,
-                   100 * avg((time_travelled < seconds)::INT) AS shorter, 100 * avg((time_travelled <= seconds)::INT) AS up_to
+                   100 * avg((time_travelled < seconds)::INT) AS shorter,
+                   100 * avg((time_travelled <= seconds)::INT) AS up_to
             FROM estimates JOIN legs USING (city_id) GROUP BY city_id, pct
         )"""
     assert plain.row(check, estimates=estimates.toArrow(), legs=legs) == (3 * len(legs["city_id"].unique()), True)

@@ -23,7 +23,7 @@ def assert_maps(spark, formula: str, cases: dict, kind: str = "string") -> None:
 
 @pytest.mark.parametrize("digits", [1, 8, 18])
 def test_hash_id_is_the_whole_digest_modulo_a_power_of_ten(spark, digits):
-    texts = ["omsk", "казань", "nizhniy-novgorod", ""]
+    texts = ["omsk", "тверь", "nizhniy-novgorod", ""]
     expected = {text: int.from_bytes(hashlib.sha256(text.encode()).digest()) % 10**digits for text in texts}
     assert_maps(spark, labels.hash_id("v", digits), expected)
 

@@ -17,16 +17,17 @@ FIRST_ID = 2**60
 def cities(settings):
     settings({sizing.MAX_GROUP_ROWS: 20})
     random = np.random.default_rng(3)
-    sizes = {1: (40, 70), 2: (10, 12)}
-    return {
-        city: [(0, 1, 0), *zip(*random.integers(nodes, size=(2, edges)).tolist(), random.integers(4, size=edges).tolist())]
-        for city, (nodes, edges) in sizes.items()
-    }
+
+    def graph(nodes: int, edges: int) -> list[tuple]:
+        sources, targets = random.integers(nodes, size=(2, edges)).tolist()
+        return [(0, 1, 0), *zip(sources, targets, random.integers(4, size=edges).tolist())]
+
+    return {1: graph(40, 70), 2: graph(10, 12)}
 
 
 def edge_table(spark, cities):
-    edges = [(city, FIRST_ID + a, FIRST_ID + b, float(cost), cost + 1) for city in cities for a, b, cost in cities[city]]
-    return frame(spark, EDGES, edges)
+    edges = [(city, *edge) for city in cities for edge in cities[city]]
+    return frame(spark, EDGES, [(city, FIRST_ID + a, FIRST_ID + b, cost, cost + 1) for city, a, b, cost in edges])
 
 
 def cheapest(edges, size: int = 40) -> np.ndarray:
@@ -64,7 +65,7 @@ def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, cities):
     expected = []
     for city, edges in cities.items():
         packed = cheapest([(a, b, 1000 * cost + 1) for a, b, cost in edges])[0]
-        expected += [(city, FIRST_ID + node, *divmod(total, 1000)) for node, total in enumerate(packed) if total < np.inf]
+        expected += [(city, FIRST_ID + node, *divmod(packed[node], 1000)) for node in np.flatnonzero(packed < np.inf)]
     origins = frame(spark, "city_id bigint, origin bigint", [(1, FIRST_ID), (2, FIRST_ID)])
     assert rows(graphs.shortest_paths(edge_table(spark, cities), origins)) == expected
 

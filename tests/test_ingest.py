@@ -11,7 +11,19 @@ from legwork.plans import ingest as queries
 from legwork.sources import ping_responses, staged_csv
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Table
-from tests.builders import DAY, PING_HEADER, TODAY, feed_record, fill, frame, ping, ping_csv, ping_response, put_files, route
+from tests.builders import (
+    DAY,
+    PING_HEADER,
+    TODAY,
+    feed_record,
+    fill,
+    frame,
+    ping,
+    ping_csv,
+    ping_response,
+    put_files,
+    route,
+)
 from tests.support import assert_same_rows, rows
 
 NEXT_DAY, YESTERDAY = DAY + timedelta(1), TODAY - timedelta(1)
@@ -32,7 +44,8 @@ def test_each_fault_of_a_record_is_named(spark):
         (feed_record(heading=12.5, probeg=2**32), {"heading": "type", "probeg": "type"}),
         (feed_record(timestamp="25:61:00"), {"timestamp": "type"}),
         (feed_record(timestamp="08:00:00.5"), {"timestamp": "type"}),
-        (feed_record("123456789", lat=None, timestamp=""), {"uniqueid": "length", "lat": "missing", "timestamp": "missing"}),
+        (feed_record("123456789", lat=None), {"uniqueid": "length", "lat": "missing"}),
+        (feed_record(timestamp=""), {"timestamp": "missing"}),
         (feed_record("😀" * 8, gosnum="ж" * 255), None),
         (5, dict.fromkeys(["uniqueid", "timestamp", "bus_id", "lon", "lat"], "missing")),
     ]
@@ -58,7 +71,8 @@ def test_staged_columns_go_by_the_header(spark):
 
 
 def test_a_folder_reads_like_the_packed_table(spark, data_dir, plain, staging_dir):
-    put_files(staging_dir, {row["file_path"]: row["body"] or "" for row in plain.query("FROM staged_files").to_pylist()})
+    packed = plain.query("FROM staged_files").to_pylist()
+    put_files(staging_dir, {row["file_path"]: row["body"] or "" for row in packed})
     for query in (queries.read_staged_pings, queries.batch_row_counts):
         assert_same_rows(query(spark, data_dir, staging_dir=str(staging_dir)), plain.result(query.__name__))
 
@@ -163,5 +177,5 @@ def test_the_register_merges_by_time_of_sighting_without_the_loaded_pings(source
     put_files(staging_dir, {"d/a.csv": ping_csv(("A", DAY)) + between})
     for _ in range(2):
         vehicles.upsert_vehicles(source, staging, warehouse)
-        register = rows(fleet.plain_register(warehouse.vehicles.read()), "uniqueid", "bus_id", "gosnum", "bortnum", "is_new")
+        register = rows(fleet.plain_register(warehouse.vehicles.read()).drop("first_seen", "last_seen"))
         assert register == [("A", 7, None, None, True), ("a", 9, "new", "3", False)]

@@ -1,6 +1,7 @@
 """The plans for large and skewed data give the same rows as the plain ones, and have the intended shape."""
 
 import random
+import re
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -14,16 +15,11 @@ from legwork.plans.catalog import named_queries
 from legwork.runtime import files, scratch, sizing
 from legwork.sources.warehouse import Warehouse
 from tests.builders import DAY, fill, frame, ping
-from tests.support import PlainSql, assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows
 
 QUERIES = named_queries()
 
 
-@pytest.fixture(scope="module")
-def tiny_plain(tiny_dir):
-    return PlainSql(tiny_dir)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -77,7 +73,7 @@ def test_with_a_broadcast_index_pings_are_shuffled_once_and_stay_in_the_jvm(spar
 
 def test_without_a_broadcast_the_three_spatial_joins_share_one_shuffle_of_the_pings(spark, tiny_dir, as_if_large):
     plan = physical_plan(QUERIES["nearest_stop"](spark, tiny_dir))
-    by_lane = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and " lane#" in line]
+    by_lane = re.findall(r"Exchange hashpartitioning\(city_id#\w+, cell#\w+, lane#\w+, 8\)", plan)
     assert "Broadcast" not in plan
     assert len(by_lane) == 1 + 3
 
@@ -90,7 +86,8 @@ def test_reading_some_days_prunes_the_other_folders(warehouse):
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in scratch.materialize(spark.range(3)).inputFiles())
+    paths = scratch.materialize(spark.range(3)).inputFiles()
+    assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
 def test_a_cluster_must_name_its_shared_folder():

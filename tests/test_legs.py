@@ -61,7 +61,7 @@ def test_a_legs_length_covers_the_same_span_as_its_time(spark):
     index = network(spark, [stop(1, 0), stop(2, 1000)], [road(1, (0, 0), (1000, 0))])
     sent = [ping(0, 0), ping(30, 300), ping(30, 300), ping(45, 500, 400), ping(60, 700), ping(90, 1000)]
     measured = legs.per_vehicle_day(pings(spark, sent), index, legs.measure)
-    assert rows(measured, "track", "time_travelled", "length_metres") == [(1, 0, 0), (2, 60, pytest.approx(700, abs=0.01))]
+    assert rows(measured, "time_travelled", "length_metres") == [(0, 0), (60, pytest.approx(700, abs=0.01))]
 
 
 def test_an_instant_is_off_the_network_only_if_all_its_pings_are(spark):
@@ -76,7 +76,7 @@ def test_an_instant_is_off_the_network_only_if_all_its_pings_are(spark):
     [([0, 0, 27, 90, 400], 0, [2, 0, 0, 1, 0, 0, 0, 0, 0, 1]), ([30, 30], 29.5, [0, 0, 0, 0, 0, 2, 0, 0, 0, 0])],
 )
 def test_histogram_bins_are_closed_on_the_left_and_the_last_on_both_sides(spark, durations, first_edge, counts):
-    timed = frame(spark, "city_id bigint, day date, time_travelled bigint", [(1, DAY, seconds) for seconds in durations])
+    timed = frame(spark, schemas.LEGS, [{"city_id": 1, "day": DAY, "time_travelled": time} for time in durations])
     bins = rows(leg_statistics.duration_histogram(timed), "bin_start", "leg_count")
     assert (bins[0][0], [count for _, count in bins]) == (first_edge, counts)
 

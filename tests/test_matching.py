@@ -10,9 +10,9 @@ POINTS = "lon double, lat double, utm int"
 
 
 def test_projection_agrees_with_the_integrated_meridian_arc(spark):
-    latitudes = [-84.0, -32.5, 0.0, 45.0, 55.75]
+    on_meridian = frame(spark, POINTS, [(51.0, lat, 32639) for lat in (-84.0, -32.5, 0.0, 45.0, 55.75)])
     squared_eccentricity = projection.FLATTENING * (2 - projection.FLATTENING)
-    for lat, x, y in rows(projection.project(frame(spark, POINTS, [(51.0, lat, 32639) for lat in latitudes])), "lat", "x", "y"):
+    for lat, x, y in rows(projection.project(on_meridian), "lat", "x", "y"):
         angles = np.linspace(0, np.radians(lat), 200_001)
         radii = 6_378_137 * (1 - squared_eccentricity) / (1 - squared_eccentricity * np.sin(angles) ** 2) ** 1.5
         assert (x, y) == pytest.approx((500_000, 0.9996 * np.trapezoid(radii, angles)), abs=1e-4)
@@ -33,9 +33,11 @@ def test_zone_follows_the_mean_longitude_within_limits(spark):
 
 
 def test_the_corridor_is_exact_and_belongs_to_one_city(spark):
-    index = network(spark, [stop(1, 5000), stop(2, 9000, city_id=2)], [road(1, (0, 0), (1000, 0)), road(2, (0, 0), (0, 0))])
+    roads = [road(1, (0, 0), (1000, 0)), road(2, (0, 0), (0, 0))]
+    index = network(spark, [stop(1, 5000), stop(2, 9000, city_id=2)], roads)
     kept = [ping(1, 500, 49.99), ping(1, 500, 49.99), ping(2, -35, -35), ping(3, 5000, 49)]
-    dropped = [ping(4, 500, 50.01), ping(5, 1040, 40), ping(6, 9000), ping(7, bus_id=20), ping(8, bus_id=99), ping(9, lon=0.0)]
+    dropped = [ping(4, 500, 50.01), ping(5, 1040, 40), ping(6, 9000)]
+    dropped += [ping(7, bus_id=20), ping(8, bus_id=99), ping(9, lon=0.0)]
     clipped = matching.clip_to_network(index.locate(pings(spark, kept + dropped)), index)
     assert rows(clipped, "second(timestamp)") == [(1,), (1,), (2,), (3,)]
 

@@ -1,4 +1,4 @@
-"""Models are judged on days, trips or faults that they weren't trained on."""
+"""Models are tested on days, trips or faults that they weren't trained on."""
 
 import numpy as np
 import pytest
@@ -44,7 +44,8 @@ def test_a_saved_time_model_backs_off_from_path_to_distance_to_all_legs(spark, w
     training = frame(spark, schema, [(1, 1, 2, 50), (1, 1, 2, 60), (1, 1, 2, 9000), (1, 1, 3, 400)])
     asked = frame(spark, schema, [(1, 1, 2, None), (1, 3, 1, None), (1, 8, 9, None)])
     LegTimeModel.fit(training, stops).save(warehouse)
-    assert rows(LegTimeModel.load(warehouse).predict(asked, stops), "id_from", "predicted_seconds") == [(1, 60), (3, 400), (8, 230)]
+    predicted = LegTimeModel.load(warehouse).predict(asked, stops)
+    assert rows(predicted, "id_from", "predicted_seconds") == [(1, 60), (3, 400), (8, 230)]
     assert rows(LegTimeModel.fit(training.limit(0), stops).predict(asked, stops), "predicted_seconds") == [(0,)] * 3
 
 
@@ -81,7 +82,8 @@ def test_most_routes_of_the_latest_day_are_recognised(spark, data_dir, plain):
 
 
 def test_setting_hubs_aside_never_changes_the_recognised_route(spark, tiny_dir):
-    earlier, latest = hold_out_latest_day(materialize(route_recognition.trace_cells(Warehouse(spark, tiny_dir).pings())))
+    cells = materialize(route_recognition.trace_cells(Warehouse(spark, tiny_dir).pings()))
+    earlier, latest = hold_out_latest_day(cells)
     footprints = route_recognition.RouteFootprints.fit(earlier)
     assert_same_rows(footprints.predict(latest, hub_routes=1), footprints.predict(latest))
 
@@ -110,9 +112,12 @@ def test_traffic_states_are_settled_ordered_and_tighter_than_speed_quarters(spar
     assert ((points - centres[states]) ** 2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in quarters)
 
 
-@pytest.mark.parametrize("spreads, states", [([1.0] * 50 + [2.0, 3.0, 9.0], 4), ([0.1] * 7 + [0.7] * 3, 2), ([0.3] * 5, 1)])
+@pytest.mark.parametrize(
+    "spreads, states", [([1.0] * 50 + [2.0, 3.0, 9.0], 4), ([0.1] * 7 + [0.7] * 3, 2), ([0.3] * 5, 1)]
+)
 def test_there_are_as_many_states_as_different_hours_allow(spark, spreads, states):
-    profiles = frame(spark, "speed_mean double, speed_sd double, slow_share double", [(20.1, sd, 0.1) for sd in spreads])
+    hours = [(20.1, spread, 0.1) for spread in spreads]
+    profiles = frame(spark, "speed_mean double, speed_sd double, slow_share double", hours)
     assert {state for (state,) in rows(traffic_states.assign_states(profiles), "state")} == set(range(1, states + 1))
 
 
@@ -166,7 +171,9 @@ def test_shapes_from_earlier_days_fit_the_pings_of_the_latest(spark, data_dir):
     zones = projection.route_zones(source.routes.read(), source.stops.read())
     earlier, latest = hold_out_latest_day(source.pings().where(F.col("direction").isNotNull()))
     shapes = route_shapes.learn_shapes(materialize(route_shapes.trip_spots(earlier, zones))).drop("city_id")
-    vertices, points = (projection.project_reachable(t.join(zones, "bus_id")).toArrow().to_pandas() for t in (shapes, latest))
+    vertices, points = (
+        projection.project_reachable(table.join(zones, "bus_id")).toArrow().to_pandas() for table in (shapes, latest)
+    )
     lines, gaps = vertices.sort_values("position").groupby(["bus_id", "direction"]), []
     for key, held_out in points.groupby(["bus_id", "direction"]):
         line = (lines.get_group(key).x + 1j * lines.get_group(key).y).to_numpy()

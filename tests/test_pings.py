@@ -10,7 +10,8 @@ def test_the_latest_download_wins_and_disagreement_is_flagged(spark):
     sent = [ping(0, speed=1), ping(0, speed=None, upload_date=later), ping(0, speed=9, upload_date=later)]
     sent += [ping(1, bus_id=8, speed=2), ping(1, bus_id=7, speed=3), ping(1, uniqueid="A")]
     clean = operators.deduplicate(pings(spark, sent))
-    assert rows(clean, "uniqueid", "speed", "copies", "conflicting") == [("A", 20, 1, False), ("a", 3, 2, True), ("a", 9, 3, False)]
+    expected = [("A", 20, 1, False), ("a", 3, 2, True), ("a", 9, 3, False)]
+    assert rows(clean, "uniqueid", "speed", "copies", "conflicting") == expected
 
 
 def test_a_jump_is_both_far_and_fast(spark):
@@ -20,7 +21,8 @@ def test_a_jump_is_both_far_and_fast(spark):
 
 def test_trips_end_with_a_turn_or_a_silence_but_not_at_midnight(spark):
     late = 16 * 3600 - 300
-    sent = [ping(late), ping(late + 10, direction=None), ping(late + 600), ping(late + 1200.5), ping(late + 1210, direction=1)]
+    sent = [ping(late), ping(late + 10, direction=None), ping(late + 600)]
+    sent += [ping(late + 1200.5), ping(late + 1210, direction=1)]
     assert rows(operators.route_trips(pings(spark, sent)), "trip", "ping_count") == [(1, 2), (2, 1), (3, 1)]
 
 

@@ -18,7 +18,7 @@ def test_routes_may_leave_their_tile_but_not_exceed_the_limit(spark):
     places = [(0, 10), (500, 10), (2000, 10), (2500, 10), (0, 209), (0, 211)]
     stops = frame(spark, schemas.STOPS, [stop(n, *xy) for n, xy in enumerate(places)])
     expected = {(0, 1): pytest.approx(4980, abs=0.1), (0, 2): None, (0, 4): 0, (0, 5): None, (2, 3): None}
-    paths = frame(spark, "city_id bigint, id_from bigint, id_to bigint", [(1, 0, 0), *((1, *pair) for pair in expected)])
+    paths = frame(spark, "city_id bigint, id_from bigint, id_to bigint", [(1, *pair) for pair in [(0, 0), *expected]])
     found = routing.road_distances(paths, stops, routing.road_graph(segments(spark, roads), stops))
     assert rows(found, "id_from", "id_to", "road_metres") == [(*pair, metres) for pair, metres in expected.items()]
 
