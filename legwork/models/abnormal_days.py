@@ -12,7 +12,7 @@ from legwork.functions.geo import great_circle
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import NetworkIndex, match_pings
 from legwork.operators.pings import PLAUSIBLE_SPEED, is_jump
-from legwork.operators.sequences import Sequence, per_group
+from legwork.operators.sequences import OrderedGroups, per_group
 
 ROUTE_DAY = ["bus_id", "day", "uniqueid"]
 
@@ -54,7 +54,7 @@ def describe_days(pings: DataFrame, index: NetworkIndex) -> DataFrame:
             .agg(F.count("*").alias("on_network"), F.count_if("is_stop").alias("stopping"))
         )
         return (
-            Sequence(ROUTE_DAY, order, split)
+            OrderedGroups(ROUTE_DAY, order, split)
             .with_previous(rows.select(*ROUTE_DAY, *order, "speed"), order)
             .groupBy(*ROUTE_DAY)
             .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators import legs
-from legwork.operators.sequences import Sequence
+from legwork.operators.sequences import OrderedGroups
 from legwork.schemas import LEG_KEY, VEHICLE_DAY
 
 _CONTEXTS = (
@@ -23,7 +23,7 @@ _CONTEXTS = (
 def legs_in_context(matched: DataFrame, split: bool = False) -> DataFrame:
     """The legs with `id_before`, the origin of the vehicle's previous leg. A step for `per_vehicle_day`."""
     moves = legs.detect(matched, split).select(*LEG_KEY, "id_from", "id_to")
-    in_order = Sequence(VEHICLE_DAY, ["track", "bus_id"], split).with_previous(moves, ["id_from"])
+    in_order = OrderedGroups(VEHICLE_DAY, ["track", "bus_id"], split).with_previous(moves, ["id_from"])
     return in_order.selectExpr(*moves.columns, "previous.id_from AS id_before")
 
 

@@ -17,7 +17,7 @@ from legwork.functions.times import seconds_between
 from legwork.operators import projection
 from legwork.operators.matching import cell_size, covering_cells
 from legwork.operators.pings import assign_trips, is_jump
-from legwork.operators.sequences import Sequence, per_group
+from legwork.operators.sequences import OrderedGroups, per_group
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import over_all_tasks
 
@@ -45,7 +45,7 @@ def trip_spots(pings: DataFrame, route_zones: DataFrame) -> DataFrame:
         trips = assign_trips(points.select(*LINE, "uniqueid", "timestamp", *_AXES), split)
         order = ["timestamp", "x", "y"]
         return (
-            Sequence(_TRIP, order, split)
+            OrderedGroups(_TRIP, order, split)
             .with_previous(trips, order)
             .where(f"NOT {jumped}")
             .groupBy(*_TRIP, F.expr(f"{geo.cell_of('x', 'y', SPOT_METRES)} AS spot"))

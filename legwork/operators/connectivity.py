@@ -94,13 +94,13 @@ def stop_groups(stops: DataFrame, link_metres: float = STOP_LINK_METRES) -> Data
 def unmapped_halts(
     matched: DataFrame, cell_metres: int = HALT_CELL_METRES, min_pings: int = MIN_HALTS_PER_CELL
 ) -> DataFrame:
-    """The places where vehicles often stand on the network but at no stop.
+    """The places where vehicles often stand on the network but at no stop, from `matched` pings at rest.
 
     A place is a patch of touching cells that each hold `min_pings` such pings, and is named after
     its first cell.
     """
     standing = materialize(
-        matched.where("speed = 0 AND stop_id IS NULL")
+        matched.where("stop_id IS NULL")
         .groupBy("city_id", "uniqueid", *(F.expr(f"floor({axis} / {cell_metres}) AS cell_{axis}") for axis in "xy"))
         .agg(F.count("*").alias("pings"), F.sum("lon").alias("lon_sum"), F.sum("lat").alias("lat_sum"))
         .withColumn("cell", F.expr(geo.cell_id("cell_x", "cell_y")))

@@ -57,6 +57,44 @@ def service_rollup(pings: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def peak_vehicles(pings: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """Per route and day: the most vehicles that reported within one slot of time, and the first such slot.
+
+    That is the fleet which the timetable needs. `vehicle_hours` adds up the slots of all vehicles.
+    """
+    minute_of_day = f"(hour(timestamp) * 60 + minute(timestamp)) DIV {slot_minutes} * {slot_minutes}"
+    first_peak = "min_by(slot, (-vehicles, slot))"
+    return (
+        pings.groupBy("bus_id", "day", F.expr(f"int({minute_of_day}) AS slot"))
+        .agg(F.count_distinct("uniqueid").alias("vehicles"))
+        .groupBy("bus_id", "day")
+        .agg(
+            F.max("vehicles").alias("peak_vehicles"),
+            F.expr(f"CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, 0, {first_peak}) AS peak_start"),
+            F.expr(f"sum(vehicles) * {slot_minutes} / 60 AS vehicle_hours"),
+        )
+    )
+
+
+def shared_trackers(pings: DataFrame, routes: DataFrame) -> DataFrame:
+    """The days on which one tracker id reported from several cities or under several plates.
+
+    Such an id stands for several vehicles, so its tracks mix them and its legs can't be trusted.
+    """
+    return (
+        pings.groupBy("uniqueid", "day", "bus_id", F.expr("nullif(trim(gosnum), '') AS plate"))
+        .count()
+        .join(routes.selectExpr("id AS bus_id", "city_id"), "bus_id", "left")
+        .groupBy("uniqueid", "day")
+        .agg(
+            F.sum("count").alias("ping_count"),
+            F.count_distinct("city_id").alias("city_count"),
+            F.count_distinct("plate").alias("plate_count"),
+        )
+        .where("city_count > 1 OR plate_count > 1")
+    )
+
+
 def daily_sketches(pings: DataFrame, routes: DataFrame) -> DataFrame:
     """Per city and day: the pings, and a HyperLogLog `sketch` of the vehicles that is right to about 1 percent."""
     return (

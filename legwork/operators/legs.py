@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from legwork.functions.geo import distance
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import NetworkIndex, match_pings
-from legwork.operators.sequences import Sequence, Step, mean_of_copies, per_group, with_copies
+from legwork.operators.sequences import OrderedGroups, Step, mean_of_copies, per_group, with_copies
 from legwork.schemas import LEG_KEY, VEHICLE_DAY
 
 TRACK_ORDER = ["timestamp", "bus_id", "stop_id"]
@@ -37,7 +37,7 @@ def assign_tracks(matched: DataFrame, split: bool = False, keep: tuple[str, ...]
     road, pausing and changing route don't.
     """
     rows = matched.select(*VEHICLE_DAY, *TRACK_ORDER, *keep)
-    day = Sequence(VEHICLE_DAY, TRACK_ORDER, split)
+    day = OrderedGroups(VEHICLE_DAY, TRACK_ORDER, split)
     return day.with_count(rows, "track", f"previous IS NULL OR {_LEAVES_STOP}", carried=["stop_id"]).drop("previous")
 
 
@@ -51,7 +51,7 @@ def _summarise(tracks: DataFrame, split: bool, **measures: str) -> DataFrame:
     aggregates = [F.expr(f"{formula} AS {name}") for name, formula in measures.items()]
     legs = tracks.groupBy(*LEG_KEY).agg(*aggregates, F.max("stop_id").alias("id_to"))
     return (
-        Sequence(VEHICLE_DAY, ["track", "bus_id"], split)
+        OrderedGroups(VEHICLE_DAY, ["track", "bus_id"], split)
         .with_previous(legs, ["id_to"])
         .selectExpr(
             *LEG_KEY,
@@ -77,7 +77,7 @@ def detect(matched: DataFrame, split: bool = False) -> DataFrame:
 def measure(matched: DataFrame, split: bool = False) -> DataFrame:
     """The legs with `length_metres`, the distance from ping to ping over the span of `time_travelled`."""
     tracks = _weighted_tracks(matched, split, "lon", "lat", "x", "y")
-    steps = Sequence(LEG_KEY, ["timestamp", "lon", "lat"], split).with_previous(tracks, ["x", "y"])
+    steps = OrderedGroups(LEG_KEY, ["timestamp", "lon", "lat"], split).with_previous(tracks, ["x", "y"])
     length = f"coalesce(sum({distance('previous.x', 'previous.y', 'x', 'y')}), 0)"
     legs = _summarise(steps, split, length_metres=length)
     return legs.select(*LEG_KEY, "id_from", "id_to", "time_travelled", "length_metres")

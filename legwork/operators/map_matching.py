@@ -8,6 +8,7 @@ Candidates and moves are joins. Vehicles repeat the same moves day after day, so
 of segments is routed once. Only the choice of the best sequence runs in Python, per piece of a day.
 """
 
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,8 +19,8 @@ from legwork.functions import geo
 from legwork.functions.times import gap_exceeds
 from legwork.operators import routing
 from legwork.operators.matching import NetworkIndex
-from legwork.operators.sequences import Sequence, per_group
-from legwork.operators.trajectories import TRACE_PIECE, in_pieces
+from legwork.operators.sequences import OrderedGroups, per_group
+from legwork.operators.trajectories import PIECE_POINTS, TRACE_PIECE, in_pieces
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import over_all_tasks
 from legwork.schemas import VEHICLE_DAY
@@ -41,7 +42,7 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False)
     A fix is a distinct ping with a road in reach; on each such road it has one nearest spot, a
     `fraction` of the way along a `segment`. The `from_` columns are null after a long silence.
     """
-    day, fix = Sequence(VEHICLE_DAY, _FIX_ORDER, split), [*VEHICLE_DAY, *_FIX_ORDER]
+    day, fix = OrderedGroups(VEHICLE_DAY, _FIX_ORDER, split), [*VEHICLE_DAY, *_FIX_ORDER]
     near = index.join(points, index.roads, f"{geo.segment_distance()} <= {index.radius}D", "inner").selectExpr(
         *(f"point.{column}" for column in fix),
         "road_id",
@@ -94,16 +95,15 @@ def connections(moves: DataFrame, graph: DataFrame) -> DataFrame:
     )
 
 
-def most_likely(piece: pa.Table) -> pa.Table:
-    """Viterbi's algorithm: one row per fix, on the sequence of roads of least total cost.
+def most_likely(moves: pa.Table) -> pa.Table:
+    """Viterbi's algorithm on moves in order of their fixes: one row per fix, on the roads of least total cost.
 
     Where no move is possible a new chain begins. `chain` is the position of its first fix.
     """
-    piece = piece.sort_by([("position", "ascending"), ("road_id", "ascending"), ("from_road", "ascending")])
-    columns = piece.select(["position", "road_id", "from_road", "spot_cost", "move_cost"]).to_pydict()
-    positions, roads, from_roads, spot_costs, move_costs = columns.values()
+    columns = moves.select(["fix", "position", "road_id", "from_road", "spot_cost", "move_cost"]).to_pydict()
+    fixes, positions, roads, from_roads, spot_costs, move_costs = columns.values()
     came_from, chain_ends, best = {}, [], {}
-    for _, rows in groupby(range(len(piece)), positions.__getitem__):
+    for _, rows in groupby(range(len(moves)), fixes.__getitem__):
         rows, reached = list(rows), {}
         for row in rows:
             if move_costs[row] is not None and from_roads[row] in best:
@@ -121,11 +121,25 @@ def most_likely(piece: pa.Table) -> pa.Table:
             chain.append(came_from[chain[-1]])
         chosen += chain
         chains += [positions[chain[-1]]] * len(chain)
-    return piece.take(chosen).append_column("chain", pa.array(chains, pa.int64()))
+    return moves.take(chosen).append_column("chain", pa.array(chains, pa.int64()))
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode sorted batches many pieces at a time, holding back only the piece that the next batch may continue."""
+    held = []
+    for batch in batches:
+        moves = pa.Table.from_batches([*held, batch])
+        last_start = moves["piece_id"].index(moves["piece_id"][-1]).as_py()
+        if last_start:
+            yield from most_likely(moves[:last_start]).to_batches()
+        held = moves[last_start:].to_batches()
+    if held:
+        yield from most_likely(pa.Table.from_batches(held)).to_batches()
 
 
 def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
-    """The negative log-likelihoods of each spot and move. A move without a route has no cost."""
+    """The negative log-likelihoods of each spot and move. A move without a route, or into a piece, has none."""
+    opens_piece = f"(position - 1) % {PIECE_POINTS} = 0"
     stays = "from_road = road_id AND from_segment = segment"
     road_metres = f"""if(
         {stays},
@@ -139,9 +153,11 @@ def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
         "road_id",
         "segment",
         "from_road",
+        f"xxhash64({', '.join(TRACE_PIECE)}) AS piece_id",
+        f"xxhash64({', '.join(VEHICLE_DAY)}, position) AS fix",
         f"if({stays}, NULL, via) AS via",
         f"pow(off_metres / {GPS_NOISE_METRES}D, 2) / 2 AS spot_cost",
-        f"abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D AS move_cost",
+        f"if({opens_piece}, NULL, abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D) AS move_cost",
     )
 
 
@@ -166,5 +182,5 @@ def road_paths(pings: DataFrame, index: NetworkIndex, graph: DataFrame) -> DataF
     index = index.sized_for(pings)
     moves = per_group(pings, ["uniqueid", "day"], lambda rows, split: candidate_moves(index.locate(rows), index, split))
     costed = _with_costs(materialize(moves), materialize(graph))
-    with_chain = costed.withColumn("chain", F.col("position")).schema
-    return _as_steps(over_all_tasks(costed, *TRACE_PIECE).groupBy(*TRACE_PIECE).applyInArrow(most_likely, with_chain))
+    in_order = over_all_tasks(costed, "piece_id").sortWithinPartitions("piece_id", "position", "road_id", "from_road")
+    return _as_steps(in_order.mapInArrow(_decode, costed.withColumn("chain", F.col("position")).schema))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.geo import great_circle, is_on_globe
 from legwork.functions.times import gap_exceeds, seconds_between
-from legwork.operators.sequences import Sequence, mean_of_copies, per_group, sorted_ranges, with_copies
+from legwork.operators.sequences import OrderedGroups, mean_of_copies, per_group, sorted_ranges, with_copies
 from legwork.runtime.sizing import broadcast_if_small
 from legwork.schemas import PING_COLUMNS
 
@@ -78,7 +78,7 @@ def position_jumps(pings: DataFrame) -> DataFrame:
     order = ["timestamp", "lon", "lat"]
 
     def jumps(rows: DataFrame, split: bool) -> DataFrame:
-        history = Sequence(["uniqueid"], order, split)
+        history = OrderedGroups(["uniqueid"], order, split)
         return (
             history.with_previous(history.gather(rows).distinct(), order)
             .selectExpr(
@@ -94,12 +94,35 @@ def position_jumps(pings: DataFrame) -> DataFrame:
     return per_group(pings.where(is_on_globe("lon", "lat")).select("uniqueid", *order), ["uniqueid"], jumps)
 
 
+def daily_mileage(pings: DataFrame) -> DataFrame:
+    """Each vehicle's kilometres per day by GPS, leaving out jumps, and by its odometer."""
+    vehicle_day, order = ["uniqueid", "day"], ["timestamp", "lon", "lat"]
+    metres = great_circle("previous.lon", "previous.lat", "lon", "lat")
+    jumped = is_jump("metres", seconds_between("previous.timestamp", "timestamp"))
+
+    def mileage(rows: DataFrame, split: bool) -> DataFrame:
+        return (
+            OrderedGroups(vehicle_day, order, split)
+            .with_previous(with_copies(rows, [*vehicle_day, *order, "probeg"], merge=split), order)
+            .withColumn("metres", F.expr(metres))
+            .groupBy(*vehicle_day)
+            .agg(
+                F.expr(f"coalesce(sum(if({jumped}, 0, metres)), 0) / 1000 AS gps_km"),
+                F.expr("bigint(max(probeg)) - min(probeg) AS odometer_km"),
+                F.expr(f"count_if({jumped}) AS jump_count"),
+            )
+        )
+
+    return per_group(pings.where(is_on_globe("lon", "lat")), vehicle_day, mileage)
+
+
 def assign_trips(directed: DataFrame, split: bool = False) -> DataFrame:
     """Add `trip` to pings that have a direction. It rises when the route or direction changes, or after a silence."""
     order = ["timestamp", "bus_id", "direction"]
     continues = "previous.bus_id = bus_id AND previous.direction = direction"
     starts = f"({continues} AND NOT {gap_exceeds('previous.timestamp', 'timestamp', TRIP_GAP_SECONDS)}) IS NOT TRUE"
-    return Sequence(["uniqueid"], order, split).with_count(directed, "trip", starts, carried=order).drop("previous")
+    history = OrderedGroups(["uniqueid"], order, split)
+    return history.with_count(directed, "trip", starts, carried=order).drop("previous")
 
 
 def route_trips(pings: DataFrame) -> DataFrame:

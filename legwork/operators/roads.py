@@ -18,17 +18,15 @@ def assemble(ways: DataFrame, nodes: DataFrame, areas: DataFrame) -> DataFrame:
     Unknown nodes are skipped, and ways left with fewer than two vertices are dropped. A road
     without a name goes by its number, or else by the number of the road it leads to.
     """
-    vertices = (
-        ways.selectExpr("area", "id", "posexplode(nodes) AS (position, node_id)")
+    name = "coalesce(name, ref, destination_ref) AS name"
+    return (
+        ways.selectExpr("area", "id", name, "highway", "posexplode(nodes) AS (position, node_id)")
         .join(nodes.withColumnRenamed("id", "node_id"), ["area", "node_id"])
-        .groupBy("area", "id")
+        .groupBy("area", "id", "name", "highway")
         .agg(F.expr("sort_array(collect_list(struct(position, lon, lat))) AS vertices"))
         .where("size(vertices) >= 2")
-    )
-    return (
-        ways.join(vertices, ["area", "id"])
         .join(areas, "area")
-        .selectExpr(*ROAD_KEY, "coalesce(name, ref, destination_ref) AS name", "highway", "vertices")
+        .select(*ROAD_KEY, "name", "highway", "vertices")
     )
 
 
@@ -57,9 +55,13 @@ def _segments(lines: DataFrame) -> DataFrame:
 
 
 def segments_from_wkt(roads: DataFrame) -> DataFrame:
-    """One row per pair of consecutive vertices: `segment`, from 1, and `lon1, lat1, lon2, lat2`."""
-    usable = roads.where(wkt.is_line("wkt"))
-    return _segments(usable.selectExpr("* EXCEPT (wkt)", f"{wkt.line_numbers('wkt')} AS numbers"))
+    """One row per pair of consecutive vertices: `segment` and `lon1, lat1, lon2, lat2`.
+
+    Segments count from 1, or in a part of a clipped road from its `first_segment`.
+    """
+    lines = roads.where(wkt.is_line("wkt")).selectExpr("* EXCEPT (wkt)", f"{wkt.line_numbers('wkt')} AS numbers")
+    along_road = F.expr("segment + coalesce(first_segment, 1) - 1")
+    return _segments(lines).withColumn("segment", along_road).drop("first_segment")
 
 
 def segments_from_vertices(roads: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def join_parts(pieces: DataFrame) -> DataFrame:
     return to_wkt(
         pieces.groupBy(*ROAD_KEY, "part", "name", "highway")
         .agg(F.expr("sort_array(collect_list(struct(segment, lon1, lat1, lon2, lat2))) AS pieces"))
-        .selectExpr("* EXCEPT (pieces)", f"concat({start}, {ends}) AS vertices")
+        .selectExpr("* EXCEPT (pieces)", "pieces[0].segment AS first_segment", f"concat({start}, {ends}) AS vertices")
     )
 
 

@@ -5,7 +5,7 @@ id shared by half a fleet. Such groups are cut into sorted blocks of even size;
 within each block, and one summary row per block carries the state across the cuts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,7 +55,7 @@ def _by_block(rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Sequence:
+class OrderedGroups:
     """The rows of each group of `keys`, in ascending `order` with nulls last. Keys aren't null."""
 
     keys: list[str]
@@ -66,11 +66,11 @@ class Sequence:
         """Partition `rows` early, so that grouping them before the walk costs no second shuffle."""
         return rows if self.split else rows.repartition(*self.keys)
 
-    def with_previous(self, rows: DataFrame, carried: list[str]) -> DataFrame:
+    def with_previous(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Add `previous`, a struct of the `carried` columns of the row before; null on the first row."""
         return self._look_back(self._blocked(rows), carried).drop("block")
 
-    def with_count(self, rows: DataFrame, name: str, condition: str = "true", carried: list[str] = ()) -> DataFrame:
+    def with_count(self, rows: DataFrame, name: str, condition: str = "true", carried: Sequence[str] = ()) -> DataFrame:
         """Add `name`, the number of rows up to this one that meet `condition`.
 
         The condition may use `previous` if columns are `carried`. Among rows that are equal in
@@ -98,7 +98,7 @@ class Sequence:
         # Range bounds come from a sample, so the blocks are written down before they are read twice.
         return materialize(sorted_ranges(rows, [*self.keys, *self.order]).withColumn("block", F.spark_partition_id()))
 
-    def _look_back(self, rows: DataFrame, carried: list[str]) -> DataFrame:
+    def _look_back(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
         state = f"struct({', '.join(carried)})"
         within_block = f"lag({state}) OVER ({self._window()})"
         if not self.split:

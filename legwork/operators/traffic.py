@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import STOPPING_SPEED, NetworkIndex, clip_to_network
-from legwork.operators.sequences import Sequence, mean_of_copies, per_group, with_copies
+from legwork.operators.sequences import OrderedGroups, mean_of_copies, per_group, with_copies
 from legwork.schemas import VEHICLE_DAY
 
 
@@ -59,7 +59,7 @@ def off_network_episodes(pings: DataFrame, index: NetworkIndex, min_instants: in
     instant = [*VEHICLE_DAY, "timestamp"]
 
     def episodes(rows: DataFrame, split: bool) -> DataFrame:
-        day = Sequence(VEHICLE_DAY, ["timestamp"], split)
+        day = OrderedGroups(VEHICLE_DAY, ["timestamp"], split)
         reported = rows.join(index.route_zones, "bus_id").selectExpr(*instant, "false AS kept")
         kept = clip_to_network(index.locate(rows), index).selectExpr(*instant, "true AS kept")
         instants = reported.union(kept).groupBy(*instant).agg(F.bool_or("kept").alias("kept"))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.operators.sequences import Sequence
+from legwork.operators.sequences import OrderedGroups
 from legwork.schemas import VEHICLE_DAY
 
 TOLERANCE_METRES = 20.0
@@ -51,7 +51,7 @@ def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANC
 
     `position` is a point's place in the whole trace, in which repeated pings count once.
     """
-    day = Sequence(VEHICLE_DAY, TRACE_ORDER, split)
+    day = OrderedGroups(VEHICLE_DAY, TRACE_ORDER, split)
     distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).distinct()
 
     @F.arrow_udf("array<boolean>")

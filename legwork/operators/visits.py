@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
 from legwork.operators.legs import TRACK_ORDER
-from legwork.operators.sequences import Sequence, per_group, with_copies
+from legwork.operators.sequences import OrderedGroups, per_group, with_copies
 from legwork.runtime.sizing import over_all_tasks
 from legwork.schemas import VEHICLE_DAY
 
@@ -24,7 +24,7 @@ def stop_visits(matched: DataFrame, split: bool = False) -> DataFrame:
     arrives = "stop_id IS NOT NULL AND NOT (previous.stop_id <=> stop_id AND previous.bus_id <=> bus_id)"
     rows = with_copies(matched, [*VEHICLE_DAY, *TRACK_ORDER, "direction", "is_stop"], merge=split)
     return (
-        Sequence(VEHICLE_DAY, TRACK_ORDER, split)
+        OrderedGroups(VEHICLE_DAY, TRACK_ORDER, split)
         .with_count(rows, "visit", arrives, carried=["bus_id", "stop_id"])
         .where("stop_id IS NOT NULL")
         .groupBy(*VEHICLE_DAY, F.expr("int(visit) AS visit"), "bus_id", "stop_id")
@@ -60,7 +60,7 @@ def headways(visits: DataFrame) -> DataFrame:
 
     def follow(rows: DataFrame, split: bool) -> DataFrame:
         return (
-            Sequence(queue, ["arrival", "uniqueid", "visit"], split)
+            OrderedGroups(queue, ["arrival", "uniqueid", "visit"], split)
             .with_previous(rows, ["arrival", "uniqueid"])
             .where("previous.uniqueid != uniqueid")
             .selectExpr(
@@ -108,7 +108,7 @@ def stop_offsets(matched: DataFrame, split: bool = False) -> DataFrame:
     directed = stop_visits(matched, split).where("direction IS NOT NULL")
     run = f"PARTITION BY {', '.join(VEHICLE_DAY)}, run"
     return (
-        Sequence(VEHICLE_DAY, ["visit"], split)
+        OrderedGroups(VEHICLE_DAY, ["visit"], split)
         .with_count(directed, "run", turns, carried=["bus_id", "direction"])
         .groupBy(*VEHICLE_DAY, "run", "bus_id", "direction", "stop_id")
         .agg(F.min("arrival").alias("arrival"), F.min("visit").alias("visit"))

@@ -34,6 +34,16 @@ def route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pings.route_trips(Warehouse(spark, data_dir).pings())
 
 
+def vehicle_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's daily distance by GPS and by odometer. A wide gap means lost pings or a faulty device."""
+    return pings.daily_mileage(Warehouse(spark, data_dir).pings())
+
+
+def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most vehicles that each route had out at once on each day, when that was, and its vehicle hours."""
+    return fleet.peak_vehicles(Warehouse(spark, data_dir).pings())
+
+
 def upsert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle register after the staged pings have been merged into it."""
     source, warehouse = Warehouse(spark, data_dir), new_warehouse(spark)

@@ -68,7 +68,8 @@ def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_halts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where vehicles often stand far from any stop: missing stops, termini and traffic lights."""
-    return connectivity.unmapped_halts(matching.match_pings(*_pings_and_index(Warehouse(spark, data_dir))))
+    pings, index = _pings_and_index(Warehouse(spark, data_dir))
+    return connectivity.unmapped_halts(matching.match_pings(pings.where("speed = 0"), index))
 
 
 def simplify_trajectories(

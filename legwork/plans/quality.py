@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs import exports
-from legwork.operators import batches, constraints, pings
+from legwork.operators import batches, constraints, fleet, pings
 from legwork.plans.common import new_warehouse, staged_files
 from legwork.sources import staged_csv
 from legwork.sources.warehouse import Warehouse
@@ -49,3 +49,9 @@ def deduplicate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS faults: consecutive positions of a vehicle too far apart to have been driven."""
     return pings.position_jumps(Warehouse(spark, data_dir).pings())
+
+
+def shared_trackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracker ids that stood for several vehicles on one day, and so give legs that mix them."""
+    source = Warehouse(spark, data_dir)
+    return fleet.shared_trackers(source.pings(), source.routes.read())

@@ -29,9 +29,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def input_file_count(rows: DataFrame) -> int:
+    return len(rows._jdf.inputFiles())
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """The files that `rows` are read from, spelled as `qualified` spells them."""
-    return [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
+    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
+    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ").split(" ")
+    return [unquote(uri).replace(":///", ":/", 1) for uri in uris if uri]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -9,6 +9,8 @@ SETTINGS = {
     # A depot's cell or a capital's id can hold much of a join, so splitting it is worth a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates about as many classes as the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

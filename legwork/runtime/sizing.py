@@ -29,10 +29,9 @@ def limit(spark: SparkSession, name: str) -> int:
 def is_small_input(rows: DataFrame) -> bool:
     """Whether `rows` come from so few and so small files that a scan leaves cores idle."""
     spark = rows.sparkSession
-    paths = files.input_paths(rows)
-    if not 0 < len(paths) <= spark.sparkContext.defaultParallelism:
+    if not 0 < files.input_file_count(rows) <= spark.sparkContext.defaultParallelism:
         return False
-    return sum(files.size_in_bytes(spark, path) for path in paths) < limit(spark, SMALL_INPUT_BYTES)
+    return sum(files.size_in_bytes(spark, path) for path in files.input_paths(rows)) < limit(spark, SMALL_INPUT_BYTES)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -67,7 +67,8 @@ PINGS = ddl(PING_FIELDS)
 TELEMETRY = f"{PINGS}, day date"
 WATCH_LIST = "city string"
 STOPS = "id bigint, lat double, lon double, name string, city_id bigint"
-ROADS = "id bigint, name string, highway string, wkt string, city_id bigint"
+# Only clipped roads, which may come in several parts, need `first_segment`.
+ROADS = "id bigint, name string, highway string, wkt string, city_id bigint, first_segment int"
 LEGS = (
     "city_id bigint, day date, uniqueid string, track bigint, bus_id bigint, speed_mean double, "
     "speed_median double, timestamp_min timestamp_ntz, timestamp_max timestamp_ntz, "

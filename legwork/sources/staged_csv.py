@@ -35,6 +35,12 @@ def read_records(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return typed(records, fields)
 
 
+def record_counts(files: DataFrame) -> DataFrame:
+    """`file_path, record_count`, without reading any fields."""
+    records = F.expr(f"greatest(array_size({csv_records('body')}) - 1, 0)")
+    return files.groupBy("file_path").agg(F.sum(records).alias("record_count"))
+
+
 def ping_files(files: DataFrame) -> DataFrame:
     """Pings are staged in subfolders, in any file that has `csv` in its name."""
     return files.where(f"contains(file_path, '/') AND contains({_FILE_NAME}, 'csv')")

@@ -36,6 +36,7 @@ _CSV_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _WRITTEN_BY_SPARK = r"^(?:folder=([^/]+/))?file=([^/]+)/[^/]+\z"
 
 
@@ -77,7 +78,7 @@ class StagingArea:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`file_path, body` for each CSV file that appears in the folder. Files must appear whole."""
-        reader = self.spark.readStream.schema(self._scan().schema)
+        reader = self.spark.readStream.schema(_WHOLE_FILES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._as_files(_csv_files(reader).load(self.folder))

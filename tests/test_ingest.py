@@ -114,6 +114,11 @@ def test_migration_creates_empty_tables_and_keeps_filled_ones(warehouse):
     assert rows(migration.table_counts(warehouse)) == [("cities", None, 1, 1), ("routes", None, 0, 0)]
 
 
+def test_a_warehouse_is_not_filled_from_itself(warehouse):
+    with pytest.raises(ValueError, match="from itself"):
+        migration.bootstrap(warehouse, warehouse)
+
+
 @pytest.mark.parametrize("loaded, days_due", [([], 7), ([ping(0)], 3), ([ping(2 * A_DAY)], 1), ([ping(5 * A_DAY)], 0)])
 def test_batches_are_due_from_the_last_loaded_day_through_yesterday(spark, warehouse, loaded, days_due):
     fill(warehouse.cities, [(1, "omsk"), (2, "tver")])

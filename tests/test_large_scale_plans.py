@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.legs import stored_network
 from legwork.operators import legs
-from legwork.operators.sequences import Sequence, sorted_ranges
+from legwork.operators.sequences import OrderedGroups, sorted_ranges
 from legwork.plans.catalog import named_queries
 from legwork.runtime import files, scratch, sizing
 from legwork.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def test_queries_without_sql_do_not_depend_on_the_plan(spark, tiny_dir, request,
 def test_a_split_sequence_counts_across_blocks_copies_and_nulls(spark):
     choose = random.Random(1).choice
     values = [(choose("aaaab"), choose([5] * 20 + list(range(30))), choose([1, 2, None])) for _ in range(600)]
-    walk = Sequence(["key"], ["time", "value"], split=True)
+    walk = OrderedGroups(["key"], ["time", "value"], split=True)
     table = frame(spark, "key string, time int, value int", values)
     counted = walk.with_count(table, "run", "previous IS NULL OR NOT previous.value <=> value", carried=["value"])
     expected = []

@@ -84,9 +84,11 @@ def test_roads_are_cut_where_they_cross_the_hull(spark):
     stored = [(n, None, "primary", line, city) for n, line in enumerate(lines) for city in (1, 2)]
     corners = [(1, n, float(lon), float(lat)) for n, (lon, lat) in enumerate(SQUARE, 1)]
     square = frame(spark, "city_id bigint, position int, lon double, lat double", corners)
-    parts = roads.join_parts(roads.clip(roads.segments_from_wkt(frame(spark, schemas.ROADS, stored)), square))
+    pieces = roads.clip(roads.segments_from_wkt(frame(spark, schemas.ROADS, stored)), square)
+    parts = roads.join_parts(pieces)
     expected = [(1, n, part, text) for n, texts in enumerate(lines.values()) for part, text in enumerate(texts, 1)]
     assert rows(parts, "city_id", "id", "part", "wkt") == expected
+    assert rows(roads.segments_from_wkt(parts), *pieces.columns) == rows(pieces)
 
 
 def test_building_roads_reports_what_it_cannot_use(source, warehouse):

@@ -81,3 +81,10 @@ def test_matched_chains_are_connected_and_cover_the_pings(spark, data_dir, plain
             EXCEPT SELECT uniqueid, timestamp, x, y FROM options SEMI JOIN steps USING (city_id, day, uniqueid, road_id)
         )"""
     assert plain.row(breaks, steps=steps) == plain.row(uncovered) == (0,)
+
+
+def test_paths_do_not_depend_on_where_batches_are_cut(spark, settings):
+    roads = [road(1, (0, 0), (300, 0), (600, 0)), road(2, (0, 0), (0, 30), (600, 30))]
+    sent = [ping(20 * n, 100 * n, 22 if n == 3 else 0, uniqueid=name) for n in range(1, 6) for name in "abcdefghijkl"]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert road_paths(spark, roads, sent) == [(1, 1, 1, 1, True)] * 12 + [(1, 2, 1, 2, True)] * 12
