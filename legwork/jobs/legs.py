@@ -10,6 +10,7 @@ from legwork.models.leg_times import LegTimeModel
 from legwork.operators import leg_statistics, legs, roads
 from legwork.operators.matching import RADIUS_METRES, NetworkIndex
 from legwork.runtime.scratch import materialize
+from legwork.runtime.session import side_by_side
 from legwork.runtime.sizing import spread
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Warehouse
@@ -48,7 +49,9 @@ def detect_legs(
 
 def detect_legs_from_map_responses(source: Warehouse, warehouse: Warehouse, radius: float = RADIUS_METRES) -> None:
     """Build the stops and roads from the landed map responses, then compute all legs on them."""
-    stops, pieces = network.build_stops(source, warehouse), network.build_roads(source, warehouse)
+    stops, pieces = side_by_side(
+        source.spark, lambda: network.build_stops(source, warehouse), lambda: network.build_roads(source, warehouse)
+    )
     index = NetworkIndex.build(source.routes.read(), stops, pieces, radius)
     warehouse.legs.overwrite(legs.per_vehicle_day(source.pings(), index, legs.detect))
 

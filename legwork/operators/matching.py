@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions import geo
 from legwork.operators import projection
-from legwork.runtime.scratch import materialize
+from legwork.runtime.scratch import materialize, materialize_all
 from legwork.runtime.sizing import MAX_GROUP_ROWS, broadcast_if_small, fits_broadcast, is_small_input, limit
 
 RADIUS_METRES = 50.0
@@ -100,7 +100,10 @@ class NetworkIndex:
 
     def stored(self) -> "NetworkIndex":
         """Compute the index once, and broadcast it if its real size allows. Otherwise pings shuffle by cell."""
-        index = replace(self._with_cells(materialize), route_zones=broadcast_if_small(materialize(self.route_zones)))
+        if self.is_broadcast or self.lanes is not None:
+            return self
+        zones, *cells = materialize_all(self.route_zones, self.stops, self.places, self.shapes)
+        index = NetworkIndex(self.radius, broadcast_if_small(zones), *cells)
         if fits_broadcast(index.shapes):
             return replace(index._with_cells(F.broadcast), is_broadcast=True)
         return index

@@ -8,6 +8,7 @@ margin of L/2 around it. A task's share is bounded by geography, however large t
 import heapq
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,14 +52,26 @@ def _search(onward: dict, origin: int, targets: set[int], max_metres: float) ->
     return settled
 
 
+def _edges_to(settled: dict, origin: int, node: int) -> list[int]:
+    backwards = []
+    while node != origin:
+        _, node, edge = settled[node]
+        backwards.append(edge)
+    return backwards[::-1]
+
+
+def _tuples(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[column].to_numpy().tolist() for column in columns))
+
+
 def _route_tile(requests: pa.Table, edges: pa.Table, max_metres: float) -> pa.Table:
     edges = edges.sort_by([("road_id", "ascending"), ("segment", "ascending")])
     onward = defaultdict(list)
-    for edge, (one, other, length) in enumerate(zip(*edges.select(["node1", "node2", "length"]).to_pydict().values())):
+    for edge, (one, other, length) in enumerate(_tuples(edges, "node1", "node2", "length")):
         onward[one].append((other, length, edge))
         onward[other].append((one, length, edge))
     asked = defaultdict(list)
-    for row, (origin, target) in enumerate(zip(*requests.select(["origin", "target"]).to_pydict().values())):
+    for row, (origin, target) in enumerate(_tuples(requests, "origin", "target")):
         asked[origin].append((row, target))
 
     rows, lengths, via, via_ends = [], [], [], [0]
@@ -68,11 +81,7 @@ def _route_tile(requests: pa.Table, edges: pa.Table, max_metres: float) -> pa.Ta
             if node in settled:
                 rows.append(row)
                 lengths.append(settled[node][0])
-                backwards = []
-                while node != origin:
-                    _, node, edge = settled[node]
-                    backwards.append(edge)
-                via.extend(reversed(backwards))
+                via.extend(_edges_to(settled, origin, node))
                 via_ends.append(len(via))
 
     passed = edges.select(["road_id", "segment"]).take(pa.array(via, pa.int64()))
@@ -84,6 +93,13 @@ def _route_tile(requests: pa.Table, edges: pa.Table, max_metres: float) -> pa.Ta
     )
 
 
+def _without_doubles(graph: DataFrame) -> DataFrame:
+    """One edge for all segments between the same two nodes, as where a road is mapped twice."""
+    first = F.min(F.struct("road_id", "segment", "length", "x1", "y1"))
+    ends = ["city_id", "node1", "node2"]
+    return graph.groupBy(*ends).agg(first.alias("edge")).select(*ends, "edge.*")
+
+
 def shortest_routes(requests: DataFrame, graph: DataFrame, max_metres: float) -> DataFrame:
     """The requests that have a route of at most `max_metres`, with its `metres` and its segments, `via`.
 
@@ -95,9 +111,7 @@ def shortest_routes(requests: DataFrame, graph: DataFrame, max_metres: float) ->
     tiled_requests = requests.where(
         f"{geo.distance('origin.x', 'origin.y', 'target.x', 'target.y')} <= {tile_metres}"
     ).selectExpr("* EXCEPT (origin, target)", "origin.node AS origin", "target.node AS target", f"{tile} AS tile")
-    tiled_edges = graph.selectExpr(
-        "city_id", "road_id", "segment", "node1", "node2", "length", f"{_cells_around('x1', 'y1', tile_metres)} AS tile"
-    )
+    tiled_edges = _without_doubles(graph).selectExpr("*", f"{_cells_around('x1', 'y1', tile_metres)} AS tile")
     found = "metres double, via array<struct<road_id: bigint, segment: int>>"
     asked = ", ".join(f"{name} {kind}" for name, kind in tiled_requests.dtypes)
     left, right = (over_all_tasks(side, *_TILE).groupBy(*_TILE) for side in (tiled_requests, tiled_edges))

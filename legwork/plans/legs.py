@@ -14,6 +14,7 @@ from legwork.operators import leg_statistics, legs, reachability, routing
 from legwork.operators.matching import RADIUS_METRES
 from legwork.plans.common import along_vehicle_days, new_staging, new_warehouse
 from legwork.runtime.scratch import materialize
+from legwork.runtime.session import side_by_side
 from legwork.sources.warehouse import Warehouse
 
 
@@ -49,8 +50,9 @@ def detect_legs_from_map_responses(spark: SparkSession, data_dir: str) -> DataFr
 def refresh_legs_for_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs table after the staged pings are loaded, with the recomputed days marked `refreshed`."""
     source, warehouse = Warehouse(spark, data_dir), new_warehouse(spark)
-    migration.import_telemetry(source, warehouse)
-    leg_jobs.detect_legs(source, warehouse)
+    side_by_side(
+        spark, lambda: migration.import_telemetry(source, warehouse), lambda: leg_jobs.detect_legs(source, warehouse)
+    )
     days = leg_jobs.load_and_refresh_legs(source, new_staging(spark, source), warehouse)
     return warehouse.legs.read().withColumn("refreshed", F.col("day").isin(days))
 

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.runtime import files
-from legwork.runtime.session import runs_on_one_machine
+from legwork.runtime.session import runs_on_one_machine, side_by_side
 
 _own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 
@@ -41,6 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several writes of one job. Lost blocks are recomputed from the source."""

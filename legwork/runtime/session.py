@@ -1,5 +1,10 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Sessions. The command line builds its own; library functions work with any."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,8 +14,6 @@ SETTINGS = {
     # A depot's cell or a capital's id can hold much of a join, so splitting it is worth a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # One job generates about as many classes as the default cache holds, and streams repeat them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +26,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that small ones don't leave the cluster idle, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

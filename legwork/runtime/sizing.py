@@ -14,11 +14,13 @@ from legwork.runtime.scratch import materialize
 SMALL_INPUT_BYTES = "spark.legwork.smallInputBytes"
 MAX_GROUP_ROWS = "spark.legwork.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.legwork.maxBroadcastRows"
+MAX_MICRO_BATCH_BYTES = "spark.legwork.maxMicroBatchBytes"
 
 LIMITS = {
     SMALL_INPUT_BYTES: 32 * 2**20,
     MAX_GROUP_ROWS: 200_000,
     MAX_BROADCAST_ROWS: 2_000_000,
+    MAX_MICRO_BATCH_BYTES: 64 * 2**30,
 }
 
 
@@ -26,6 +28,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(LIMITS[name])))
 
 
+def stream_options(spark: SparkSession) -> dict:
+    """Work off a backlog in portions. Spark would also skip files dated a week before the newest; don't."""
+    return {"maxBytesPerTrigger": limit(spark, MAX_MICRO_BATCH_BYTES), "maxFileAge": "36500d"}
+
+
 def is_small_input(rows: DataFrame) -> bool:
     """Whether `rows` come from so few and so small files that a scan leaves cores idle."""
     spark = rows.sparkSession

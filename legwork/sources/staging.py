@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from legwork import schemas
 from legwork.functions.labels import batch_file, batch_folder
 from legwork.runtime import files
-from legwork.runtime.sizing import spread
+from legwork.runtime.sizing import spread, stream_options
 from legwork.sources.warehouse import Table
 
 TO_DO = "city string, route_id bigint, day date, file_path string"
@@ -76,11 +76,9 @@ class StagingArea:
             paths = paths.union(self.manifest.read().where("status = 'staged'").select("label"))
         return paths
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """`file_path, body` for each CSV file that appears in the folder. Files must appear whole."""
-        reader = self.spark.readStream.schema(_WHOLE_FILES)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(_WHOLE_FILES).options(**stream_options(self.spark))
         return self._as_files(_csv_files(reader).load(self.folder))
 
     def write_snapshot(self, table_name: str, rows: DataFrame, run_date: date) -> None:

@@ -8,12 +8,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import schemas
 from legwork.runtime import files
+from legwork.runtime.sizing import stream_options
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -47,16 +48,20 @@ class Table:
             self._writer(self._no_rows()).mode("ignore").parquet(self.path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)))
+        """All rows, or those of `days`. Then the folders of other days aren't even listed."""
+        reader = self.spark.read.schema(self.schema)
+        if days is None:
+            rows = reader.parquet(self.path)
+        else:
+            days = set(days)
+            folders = [f"{self.path}/day={day}" for day in self.stored_days() if day in days]
+            scan = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet(self.path)
+            rows = scan.where(F.col("day").isin(days))
         return rows.selectExpr(*self.schema.names) if self.by_day else rows
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The table's files as a stream, each file once."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
         # A stream wants a folder or a pattern. As a pattern, the path may also be a single file.
         return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
 
@@ -70,19 +75,23 @@ class Table:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in `rows`, and leave the other days alone."""
+        if any(name.endswith(".parquet") for name in files.child_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} is not partitioned by day; bootstrap a warehouse from it first")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def rewrite_days(self, days: Iterable[date], rows: DataFrame) -> None:
         """Like `replace_days`, but those of `days` that get no rows end up empty. Reads `rows` twice."""
         stale = set(days).intersection(self.stored_days())
         self.replace_days(rows)
-        for day in stale and stale.difference(days_of(rows)):
+        if stale:
+            stale.difference_update(days_of(rows))
+        for day in stale:
             self._no_rows().drop("day").write.mode("overwrite").parquet(f"{self.path}/day={day}")
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
         if not self.by_day:
             return rows.write
@@ -101,9 +110,9 @@ class Warehouse:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.folder}/{name}.parquet", declared, by_day)
 
-    def save(self, name: str, rows: DataFrame, by_day: bool = False) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, and return it read back."""
-        table = self.table(name, rows.schema, by_day)
+        table = self.table(name, rows.schema)
         table.overwrite(rows)
         return table.read()
 
@@ -121,17 +130,14 @@ class Warehouse:
 
     def pings(self, days: Iterable[date] | None = None) -> DataFrame:
         """The pings with their `day`, whether or not the table is partitioned by it."""
-        pings = self.telemetry.read()
+        if self.telemetry.stored_days():
+            return self.telemetry.read(days)
+        pings = with_day(self.telemetry.read())
         if days is None:
-            return with_day(pings)
-        days = sorted(days)
-        if not days:
-            return pings.limit(0)
-        # The first filter prunes day folders; the second skips row groups of an unpartitioned table.
-        pings = pings.where(F.col("day").isNull() | F.col("day").isin(days)).where(
-            f"timestamp >= TIMESTAMP_NTZ '{days[0]}' AND timestamp < TIMESTAMP_NTZ '{days[-1] + timedelta(1)}'"
-        )
-        return with_day(pings).where(F.col("day").isin(days))
+            return pings
+        # As ranges of time the days let the scan skip row groups.
+        spans = (f"timestamp >= '{day}' AND timestamp < '{day + timedelta(1)}'" for day in days)
+        return pings.where(" OR ".join(spans) or "false")
 
     @property
     def cities(self) -> Table:

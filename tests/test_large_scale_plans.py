@@ -81,10 +81,20 @@ def test_without_a_broadcast_the_three_spatial_joins_share_one_shuffle_of_the_pi
 def test_reading_some_days_prunes_the_other_folders(warehouse):
     fill(warehouse.telemetry, [ping(0), ping(86_400)])
     one_day = warehouse.pings([DAY])
-    assert "PartitionFilters: [(isnull(day" in physical_plan(one_day)
+    assert [f"day={DAY}" in path for path in one_day.inputFiles()] == [True]
     assert rows(one_day, "day") == [(DAY,)]
 
 
+def test_one_day_of_an_unpartitioned_table_is_a_pushed_filter(spark, tiny_dir):
+    assert "PushedFilters: [IsNotNull(timestamp), Greater" in physical_plan(Warehouse(spark, tiny_dir).pings([DAY]))
+
+
+def test_days_are_not_written_into_an_unpartitioned_table(warehouse):
+    fill(warehouse.table("telemetry", warehouse.telemetry.schema), [ping(0)])
+    with pytest.raises(ValueError, match="not partitioned"):
+        warehouse.telemetry.replace_days(warehouse.pings())
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     paths = scratch.materialize(spark.range(3)).inputFiles()
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
@@ -99,6 +109,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_tidying_removes_only_the_tables_made_within(spark):
     earlier = scratch.materialize(spark.range(3))
     with scratch.tidying(spark):
-        within = scratch.materialize(spark.range(3)).inputFiles()
+        made = [scratch.materialize(spark.range(3)), *scratch.materialize_all(spark.range(3), spark.range(4))]
+        within = [path for table in made for path in table.inputFiles()]
     assert earlier.count() == 3
     assert not any(files.exists(spark, path) for path in within)
