@@ -24,27 +24,27 @@ def stream_legs(
     source: Warehouse, warehouse: Warehouse, progress: Progress, radius: float = RADIUS_METRES
 ) -> StreamingQuery:
     """Keep the legs table current as files of pings are added to the source."""
-    return legs.maintain_legs(source.telemetry.stream(), stored_network(source, radius), warehouse, progress)
+    return legs.maintain_legs(source.ping_stream(), stored_network(source, radius), warehouse, progress)
 
 
 def stream_positions(source: Warehouse, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep each vehicle's last known position as pings are added."""
-    return monitors.track_positions(source.telemetry.stream(), warehouse, progress)
+    return monitors.track_positions(source.ping_stream(), warehouse, progress)
 
 
 def stream_route_speeds(
     source: Warehouse, warehouse: Warehouse, progress: Progress, max_delay: str | None = None
 ) -> StreamingQuery:
     """Keep each route's speed in sliding windows as pings are added."""
-    return monitors.monitor_route_speeds(source.telemetry.stream(), warehouse, progress, max_delay)
+    return monitors.monitor_route_speeds(source.ping_stream(), warehouse, progress, max_delay)
 
 
 def stream_sessions(source: Warehouse, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep each vehicle's spells of service as pings are added."""
-    return monitors.track_sessions(source.telemetry.stream(), warehouse, progress)
+    return monitors.track_sessions(source.ping_stream(), warehouse, progress)
 
 
 def stream_stop_activity(source: Warehouse, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the hourly counts of stopping vehicles per stop as pings are added."""
     index = NetworkIndex.build(source.routes.read(), source.stops.read())
-    return monitors.count_stop_activity(source.telemetry.stream(), index, warehouse, progress)
+    return monitors.count_stop_activity(source.ping_stream(), index, warehouse, progress)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from legwork.functions import geo
 from legwork.operators import projection
+from legwork.runtime import sizing
 from legwork.runtime.scratch import materialize, materialize_all
-from legwork.runtime.sizing import MAX_GROUP_ROWS, broadcast_if_small, fits_broadcast, is_small_input, limit
 
 RADIUS_METRES = 50.0
 STOPPING_SPEED = 15
@@ -103,8 +103,8 @@ class NetworkIndex:
         if self.is_broadcast or self.lanes is not None:
             return self
         zones, *cells = materialize_all(self.route_zones, self.stops, self.places, self.shapes)
-        index = NetworkIndex(self.radius, broadcast_if_small(zones), *cells)
-        if fits_broadcast(index.shapes):
+        index = NetworkIndex(self.radius, sizing.broadcast_if_small(zones), *cells)
+        if sizing.fits_broadcast(index.shapes):
             return replace(index._with_cells(F.broadcast), is_broadcast=True)
         return index
 
@@ -115,7 +115,7 @@ class NetworkIndex:
         """
         if self.is_broadcast:
             return self
-        per_lane = limit(pings.sparkSession, MAX_GROUP_ROWS)
+        per_lane = sizing.limit(pings.sparkSession, sizing.MAX_GROUP_ROWS)
         fraction = min(1.0, _SAMPLED_PER_LANE / per_lane)
         crowded = (
             self._keyed(self.locate(pings.sample(fraction, seed=0)))
@@ -123,7 +123,7 @@ class NetworkIndex:
             .agg(F.expr(f"int(ceil(count(*) / {fraction * per_lane}D)) AS lanes"))
             .where("lanes > 1")
         )
-        lanes = broadcast_if_small(materialize(crowded))
+        lanes = sizing.broadcast_if_small(materialize(crowded))
 
         def copied(shapes: DataFrame) -> DataFrame:
             every_lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
@@ -133,7 +133,9 @@ class NetworkIndex:
 
     def sized_for(self, pings: DataFrame) -> "NetworkIndex":
         """Settle the joins before any ping moves, unless the pings are so few that Spark may decide as it goes."""
-        return self if is_small_input(pings) else self.stored().balanced_for(pings)
+        if sizing.is_small_input(pings):
+            return replace(self, route_zones=sizing.broadcast_if_small_input(self.route_zones))
+        return self.stored().balanced_for(pings)
 
     def locate(self, pings: DataFrame) -> DataFrame:
         """Add `city_id, utm, x, y`, and drop the pings that can't be given a city and a position."""

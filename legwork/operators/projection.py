@@ -10,8 +10,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.runtime.sizing import is_small_input
-
 # The WGS84 ellipsoid and the UTM grid.
 SEMI_MAJOR_AXIS = 6_378_137
 FLATTENING = 1 / 298.257223563
@@ -40,10 +38,8 @@ def city_zones(stops: DataFrame) -> DataFrame:
 
 
 def route_zones(routes: DataFrame, stops: DataFrame) -> DataFrame:
-    """`bus_id, city_id, utm` for the routes of the cities that have stops."""
-    zones = routes.selectExpr("id AS bus_id", "city_id").join(city_zones(stops), "city_id")
-    # The join can't have more rows than `routes`, which Spark's estimate of it doesn't know.
-    return F.broadcast(zones) if is_small_input(routes) else zones
+    """`bus_id, city_id, utm` for the routes of the cities that have stops: at most one row per route."""
+    return routes.selectExpr("id AS bus_id", "city_id").join(city_zones(stops), "city_id")
 
 
 def _from_meridian(end: str) -> str:

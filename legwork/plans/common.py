@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.legs import stored_network
-from legwork.operators import legs
+from legwork.operators import legs, projection
 from legwork.operators.sequences import Step
 from legwork.runtime.scratch import new_folder
-from legwork.runtime.sizing import spread
+from legwork.runtime.sizing import broadcast_if_small_input, spread
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Warehouse
 
@@ -32,6 +32,10 @@ def staged_files(spark: SparkSession, data_dir: str, staging_dir: str | None) ->
     return spread(Warehouse(spark, data_dir).staged_files.read(), "file_path")
 
 
+def route_zones(source: Warehouse) -> DataFrame:
+    return broadcast_if_small_input(projection.route_zones(source.routes.read(), source.stops.read()))
+
+
 def along_vehicle_days(spark: SparkSession, data_dir: str, step: Step, all_ties: bool = True) -> DataFrame:
     """Match all stored pings to the stored network, and run `step` on them."""
     source = Warehouse(spark, data_dir)

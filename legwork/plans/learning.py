@@ -6,9 +6,9 @@ from legwork.jobs.legs import stored_network
 from legwork.models import abnormal_days, next_stop, route_recognition, route_shapes, traffic_states
 from legwork.models.holdout import hold_out_latest_day
 from legwork.models.leg_times import LegTimeModel
-from legwork.operators import legs, projection
+from legwork.operators import legs
 from legwork.operators.leg_statistics import BOTH_STOPS_KNOWN
-from legwork.plans.common import along_vehicle_days, new_warehouse
+from legwork.plans.common import along_vehicle_days, new_warehouse, route_zones
 from legwork.runtime.scratch import materialize
 from legwork.schemas import LEG_KEY
 from legwork.sources.warehouse import Warehouse
@@ -56,5 +56,4 @@ def detect_abnormal_vehicle_days(spark: SparkSession, data_dir: str) -> DataFram
 def learn_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of each route's line on the map, per direction."""
     source = Warehouse(spark, data_dir)
-    zones = projection.route_zones(source.routes.read(), source.stops.read())
-    return route_shapes.learn_shapes(materialize(route_shapes.trip_spots(source.pings(), zones)))
+    return route_shapes.learn_shapes(materialize(route_shapes.trip_spots(source.pings(), route_zones(source))))

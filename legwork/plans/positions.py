@@ -6,6 +6,7 @@ from legwork.jobs.legs import drivable_segments, stored_network
 from legwork.operators import connectivity, map_matching, matching, projection, routing, traffic, trajectories
 from legwork.operators.matching import RADIUS_METRES, STOPPING_SPEED, NetworkIndex
 from legwork.operators.sequences import per_group
+from legwork.plans.common import route_zones
 from legwork.runtime.sizing import spread
 from legwork.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def _pings_and_index(source: Warehouse, radius: float = RADIUS_METRES) -> tuple[
 
 
 def _pings_with_zone(source: Warehouse) -> DataFrame:
-    return source.pings().join(projection.route_zones(source.routes.read(), source.stops.read()), "bus_id")
+    return source.pings().join(route_zones(source), "bus_id")
 
 
 def project_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def broadcast_if_small_input(rows: DataFrame) -> DataFrame:
+    """Broadcast `rows` if their files are small. Only for rows that can't outnumber those in the files."""
+    return F.broadcast(rows) if is_small_input(rows) else rows
+
+
 def by_group_size(rows: DataFrame, keys: list[str], step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Run `step(rows, split)` once on the ordinary groups and once on those too large for a task.
 

@@ -59,11 +59,13 @@ class Table:
             rows = scan.where(F.col("day").isin(days))
         return rows.selectExpr(*self.schema.names) if self.by_day else rows
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options) -> DataFrame:
         """The table's files as a stream, each file once."""
-        reader = self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
-        # A stream wants a folder or a pattern. As a pattern, the path may also be a single file.
-        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+        reader = self.spark.readStream.schema(self.schema).options(**stream_options(self.spark), **options)
+        if files.is_file(self.spark, self.path):
+            # A stream takes a folder or a pattern, so a single file is named as a pattern.
+            return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+        return reader.parquet(self.path)
 
     def stored_days(self) -> list[date]:
         """The days that have a folder, found without reading any rows."""
@@ -139,6 +141,10 @@ class Warehouse:
         spans = (f"timestamp >= '{day}' AND timestamp < '{day + timedelta(1)}'" for day in days)
         return pings.where(" OR ".join(spans) or "false")
 
+    def ping_stream(self) -> DataFrame:
+        """The pings as their files are added, in day folders or not."""
+        return self.table("telemetry", schemas.PINGS).stream(recursiveFileLookup=True)
+
     @property
     def cities(self) -> Table:
         return self.table("cities", schemas.CITIES)

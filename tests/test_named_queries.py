@@ -20,6 +20,11 @@ def test_steps_compose_into_one_statement(data_dir, plain):
     assert_same_rows(PlainSql(data_dir).query(plain_sql("duration_summary")), plain.result("duration_summary"))
 
 
+def test_reports_can_use_stored_legs(spark, data_dir, plain, warehouse):
+    warehouse.legs.overwrite(spark.createDataFrame(plain.result("detect_legs"), warehouse.legs.schema))
+    assert_same_rows(legs.slow_legs(spark, data_dir, legs_dir=warehouse.folder), plain.result("slow_legs"))
+
+
 def test_legs_from_map_responses_are_the_legs_on_the_built_network(spark, data_dir, plain):
     pieces = plain.query("SELECT *, true AS drivable FROM pieces", pieces=plain.result("build_roads"))
     on_built_network = PlainSql(data_dir, stops=plain.result("build_stops"), road_segments=pieces)

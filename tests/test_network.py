@@ -6,6 +6,7 @@ from legwork import schemas
 from legwork.jobs import network
 from legwork.operators import hulls, roads
 from legwork.sources import map_responses
+from legwork.sources.warehouse import Table
 from tests.builders import fill, frame, landed, place, stop
 from tests.support import rows
 
@@ -119,3 +120,20 @@ def test_merging_stops_in_place_twice_equals_merging_once(warehouse):
     merged = rows(warehouse.stops.read())
     assert {change for (change,) in rows(network.merge_stops(warehouse, warehouse), "change")} == {"same", "kept"}
     assert rows(warehouse.stops.read()) == merged
+
+
+def test_a_merge_that_is_cut_off_loses_no_stored_stop(warehouse, monkeypatch):
+    fill(warehouse.cities, [(1, "omsk")])
+    fill(warehouse.stops, [stop(1, 0, city_id=2)])
+    fill(warehouse.map_responses, [response(1, "stops", [node(5, 51, 0, highway="bus_stop")])])
+    overwrite = Table.overwrite
+
+    def failing(table, new_rows):
+        is_stops = table.path == warehouse.stops.path
+        overwrite(table, new_rows.where("raise_error('made-up failure') IS NULL") if is_stops else new_rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(Table, "overwrite", failing)
+        network.merge_stops(warehouse, warehouse)
+    network.merge_stops(warehouse, warehouse)
+    assert rows(warehouse.stops.read(), "city_id", "id") == [(1, 5), (2, 1)]
