@@ -23,15 +23,16 @@ def distance(x1: str, y1: str, x2: str, y2: str) -> str:
 def segment_frame() -> list[str]:
     """The segment `x1, y1, x2, y2` as its centre, unit direction and half length.
 
-    In that form a distance takes a few operations, which counts when it is a join condition.
+    In that form a distance takes a few operations, which counts when it is a join condition. All
+    five are declared non-null, or Catalyst would compute the ends again for each null check.
     """
     length = distance("x1", "y1", "x2", "y2")
     return [
-        "(x1 + x2) / 2 AS centre_x",
-        "(y1 + y2) / 2 AS centre_y",
+        "(x1 + x2) * 0.5D AS centre_x",
+        "(y1 + y2) * 0.5D AS centre_y",
         f"coalesce(try_divide(x2 - x1, {length}), 1) AS unit_x",
         f"coalesce(try_divide(y2 - y1, {length}), 0) AS unit_y",
-        f"{length} / 2 AS half_length",
+        f"coalesce({length} / 2, 0) AS half_length",
     ]
 
 

@@ -63,15 +63,16 @@ def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
 class NetworkIndex:
     """The stops and drivable segments of all cities, copied into grid cells for one radius.
 
-    `shapes` holds both, a stop as a segment without length. `stops` holds the stops alone, and
-    `places` only the least of those at one position. The pings of a crowded cell are shared among
-    several `lanes`, each with its own copy of what is in the cell.
+    `shapes` holds both, a stop as a segment without length, and `stops` the stops alone. `rivals`
+    are the stops that a match is held against; a stored index keeps one per position, so that a
+    pile of stops isn't compared with itself. The pings of a crowded cell are shared among several
+    `lanes`, each with its own copy of what is in the cell.
     """
 
     radius: float
     route_zones: DataFrame
     stops: DataFrame
-    places: DataFrame
+    rivals: DataFrame
     shapes: DataFrame
     lanes: DataFrame | None = None
     is_broadcast: bool = False
@@ -92,17 +93,16 @@ class NetworkIndex:
                 "city_id", "id AS road_id", "segment", "x1", "y1", "x2", "y2"
             )
             shapes = covering_cells(lines, radius).unionByName(stop_cells, allowMissingColumns=True)
-        places = stop_cells.groupBy("city_id", "cell", "lane", "centre_x", "centre_y").agg(
-            F.min("stop_id").alias("stop_id"), F.min_by("stop_name", "stop_id").alias("stop_name")
-        )
         zones = projection.route_zones(routes, stops)
-        return cls(radius, zones, stop_cells, places, shapes.drop("stop_id", "stop_name"))
+        return cls(radius, zones, stop_cells, stop_cells, shapes.drop("stop_id", "stop_name"))
 
     def stored(self) -> "NetworkIndex":
         """Compute the index once, and broadcast it if its real size allows. Otherwise pings shuffle by cell."""
         if self.is_broadcast or self.lanes is not None:
             return self
-        zones, *cells = materialize_all(self.route_zones, self.stops, self.places, self.shapes)
+        at_one_position = self.rivals.groupBy("city_id", "cell", "lane", "centre_x", "centre_y")
+        rivals = at_one_position.agg(F.min("stop_id").alias("stop_id"))
+        zones, *cells = materialize_all(self.route_zones, self.stops, rivals, self.shapes)
         index = NetworkIndex(self.radius, sizing.broadcast_if_small(zones), *cells)
         if sizing.fits_broadcast(index.shapes):
             return replace(index._with_cells(F.broadcast), is_broadcast=True)
@@ -152,7 +152,7 @@ class NetworkIndex:
         return self.shapes.where("road_id IS NOT NULL")
 
     def _with_cells(self, change: Callable[[DataFrame], DataFrame]) -> "NetworkIndex":
-        return replace(self, stops=change(self.stops), places=change(self.places), shapes=change(self.shapes))
+        return replace(self, stops=change(self.stops), rivals=change(self.rivals), shapes=change(self.shapes))
 
     def _keyed(self, points: DataFrame) -> DataFrame:
         """Add the join keys, unless an earlier join on this grid left them: then its shuffle is reused."""
@@ -181,15 +181,13 @@ def nearest_stop(
     Equally near stops give a row each, or without `all_ties` only the one with the least id.
     `is_stop` says that the point is at a stop and no faster than `stopping_speed`.
     """
-    places, nearer = index.places, f"{_TO_STOP} < dist"
-    if all_ties:
-        stops, beaten = index.stops, nearer
-    else:
-        stops, beaten = places, f"{nearer} OR {_TO_STOP} = dist AND shape.stop_id < point.stop_id"
-    candidates = index.join(points, stops, f"{_TO_STOP} <= {index.radius}D", "left").selectExpr(
+    beaten = f"{_TO_STOP} < dist"
+    if not all_ties:
+        beaten += f" OR {_TO_STOP} = dist AND shape.stop_id < point.stop_id"
+    candidates = index.join(points, index.stops, f"{_TO_STOP} <= {index.radius}D", "left").selectExpr(
         "point.*", "stop_id", "stop_name", f"{_TO_STOP} AS dist"
     )
-    return index.join(candidates, places, beaten, "left_anti").selectExpr(
+    return index.join(candidates, index.rivals, beaten, "left_anti").selectExpr(
         "*", f"stop_id IS NOT NULL AND (speed <= {stopping_speed}) IS TRUE AS is_stop"
     )
 

@@ -78,6 +78,12 @@ def test_without_a_broadcast_the_three_spatial_joins_share_one_shuffle_of_the_pi
     assert len(by_lane) == 1 + 3
 
 
+@pytest.mark.parametrize("name", ["nearest_stop", "road_speeds"])
+def test_the_projection_is_not_copied_into_filters(spark, tiny_dir, name):
+    plan = physical_plan(QUERIES[name](spark, tiny_dir))
+    assert "ATAN2" in plan and not re.search(r"Filter .*ATAN2", plan)
+
+
 def test_reading_some_days_prunes_the_other_folders(warehouse):
     fill(warehouse.telemetry, [ping(0), ping(86_400)])
     one_day = warehouse.pings([DAY])
