@@ -61,7 +61,8 @@ def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     kept = keyed.join(broadcast_if_small(losers), "document", "left_anti")
     if not (repeated := losers.where("one_stays")).isEmpty():
-        kept = kept.union(keyed.join(broadcast_if_small(repeated), "document", "left_semi").dropDuplicates(["document"]))
+        repeats = keyed.join(broadcast_if_small(repeated), "document", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["document"]))
     return kept.select("row.*")
 
 

@@ -114,7 +114,8 @@ def link(
     tiles = (
         itineraries.join(fetch(broadcast_if_small(itineraries.select("node", "first.key"))), "node")
         .selectExpr("*", "explode(partners) AS partner")
-        .selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high", "block", "node", "size", "content")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .select("low", "high", "block", "node", "size", "content")
     )
     verified = materialize(
         over_all_tasks(tiles, "low", "high")

@@ -44,9 +44,9 @@ def train_classifier(labelled: DataFrame) -> DomainClassifier:
     sizes = dict(labelled.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect()) or {"all": 1}
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"there are more than {MAX_DOMAINS} domains")
-    numbers = range(len(sizes))
+    numbers, number = range(len(sizes)), F.array_position(F.lit(list(sizes)), F.col("domain")) - 1
     counts = materialize(
-        _word_buckets(labelled.withColumn("number", F.array_position(F.lit(list(sizes)), F.col("domain")) - 1), "number")
+        _word_buckets(labelled.withColumn("number", number), "number")
         .groupBy("bucket")
         .agg(F.count("*").alias("words"), *(F.count_if(F.col("number") == k).alias(f"words_{k}") for k in numbers))
     ).where("bucket IS NOT NULL")
@@ -87,7 +87,8 @@ def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFram
     return (
         sums.selectExpr("member", "n_tokens", f"array({logits}) AS logits")
         .selectExpr("member", "n_tokens", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
-        .selectExpr("member", "n_tokens", "transform(odds, own -> own / reduce(odds, 0D, (a, b) -> a + b)) AS posteriors")
+        .selectExpr("*", "reduce(odds, 0D, (some, more) -> some + more) AS total")
+        .selectExpr("member", "n_tokens", "transform(odds, own -> own / total) AS posteriors")
     )
 
 

@@ -147,7 +147,8 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
         .selectExpr("length", "lane", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS earlier")
     )
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start"))
-    return laned.join(earlier, ["length", "lane"]).select("length", (F.col("earlier") + in_lane - 1).alias("rank"), "piece")
+    rank = (F.col("earlier") + in_lane - 1).alias("rank")
+    return laned.join(earlier, ["length", "lane"]).select("length", rank, "piece")
 
 
 def pack(pieces: DataFrame, window: int = 4096, depth: int = 3, bins: int = 256) -> DataFrame:
@@ -165,7 +166,8 @@ def pack(pieces: DataFrame, window: int = 4096, depth: int = 3, bins: int = 256)
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan(histogram, depth, bins)))
-    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    in_slot = "rank >= first_rank AND rank < end_rank"
+    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length").where(in_slot)
     piece = (
         F.col("piece")
         .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))

@@ -128,8 +128,8 @@ SIMILAR_DOCUMENTS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(lower(text), '[^\s\p{Z}]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles

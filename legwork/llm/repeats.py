@@ -114,7 +114,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Itera
             # Periodic text has a segment for every period. Settled ones that overlap are joined into one range.
             settled, ends = contents.is_null().to_numpy(zero_copy_only=False), found["start"] + found["length"]
             is_head = np.ones(len(ends) + 1, bool)
-            is_head[1:-1] = ~(settled[1:] & settled[:-1]) | (np.diff(found["row"]) > 0) | (found["start"][1:] > ends[:-1])
+            overlaps = (np.diff(found["row"]) == 0) & (found["start"][1:] <= ends[:-1])
+            is_head[1:-1] = ~(settled[1:] & settled[:-1] & overlaps)
             heads = _chosen(found, is_head[:-1])
             heads["length"] = ends[is_head[1:]] - heads["start"]
             documents = batch["document"].take(heads.pop("row"))
@@ -188,7 +189,9 @@ def _regroup(segments: DataFrame, windows: _Windows, level: int, lane_segments:
 def _repeated_ranges(texts: DataFrame, windows: _Windows, lane_segments: int) -> DataFrame:
     """`document, cut_start, cut_end`: ranges, which may overlap, that together are the repeated bytes."""
     document = f"document {type_of(texts, 'document')}"
-    anchors = materialize(texts.mapInArrow(partial(_count_anchors, windows=windows), f"{document}, group long, times long"))
+    anchors = materialize(
+        texts.mapInArrow(partial(_count_anchors, windows=windows), f"{document}, group long, times long")
+    )
     recurring = materialize(anchors.groupBy("group").agg(F.sum("times").alias("size")).where("size > 1"))
     wanted = materialize(
         look_up(anchors.drop("times"), recurring, "group")
@@ -252,5 +255,5 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, lane_segments: i
     cuts = _repeated_ranges(texts, _Windows(min_length), lane_segments)
     cuts = materialize(cuts.groupBy("document").agg(F.collect_set(F.struct("cut_start", "cut_end")).alias("cuts")))
     marked = texts.join(broadcast_if_short(cuts, "cuts"), "document", "left").select("document.doc_id", "text", "cuts")
-    schema = f"doc_id {type_of(marked, 'doc_id')}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return marked.mapInArrow(_cut_out, schema)
+    found = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    return marked.mapInArrow(_cut_out, f"doc_id {type_of(marked, 'doc_id')}, {found}")

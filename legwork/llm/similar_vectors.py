@@ -115,9 +115,10 @@ def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator
     for batch in batches:
         bits = quantiser.bits(_directions(batch["vector"], len(quantiser.centre)))
         keys = bits.reshape(len(bits), quantiser.tables, -1) @ (1 << np.arange(quantiser.key_bits))
-        buckets = pa.FixedSizeListArray.from_arrays((keys * _MAX_TABLES + np.arange(keys.shape[1])).ravel(), keys.shape[1])
+        keys = keys * _MAX_TABLES + np.arange(quantiser.tables)
+        buckets = pa.FixedSizeListArray.from_arrays(keys.ravel(), quantiser.tables).cast(pa.list_(pa.int64()))
         code = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1)
-        yield pa.record_batch({"node": batch["node"], "code": binaries(code), "buckets": buckets.cast(pa.list_(pa.int64()))})
+        yield pa.record_batch({"node": batch["node"], "code": binaries(code), "buckets": buckets})
 
 
 def _close_codes(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -194,7 +195,11 @@ def link_near_duplicates(
     items = numbered(
         members.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.count("*").alias("size"), F.min(F.struct("key", "row")).alias("first"), F.first("vector").alias("vector"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min(F.struct("key", "row")).alias("first"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("n_bytes", 8 * F.size("vector")),
         "node",
     )

@@ -40,7 +40,8 @@ def test_the_directory_doubles_until_buckets_fit(spark):
     assert [slot for slot, _, _ in slots] == list(range(2**index.depth))
     assert len({local_depth for _, _, local_depth in slots}) > 1
     assert all(bucket == slot >> index.depth - depth << index.depth - depth for slot, bucket, depth in slots)
-    assert all(bucket == slots[key % 2**64 >> 64 - index.depth][1] for bucket, key in rows(index.entries, "bucket", "key"))
+    for bucket, key in rows(index.entries, "bucket", "key"):
+        assert bucket == slots[key % 2**64 >> 64 - index.depth][1]
     assert max(count for _, count in rows(index.entries.groupBy("bucket").count())) == 4
 
 

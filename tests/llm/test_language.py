@@ -48,7 +48,7 @@ def test_without_examples_everything_is_undetermined(spark):
     assert language.identify(documents(spark, []), model).count() == 0
 
 
-def test_the_query_is_accurate_on_held_out_documents_and_blind_to_their_tags(spark, data_dir, stored_documents, tmp_path):
+def test_the_query_predicts_held_out_documents_without_seeing_their_tags(spark, data_dir, stored_documents, tmp_path):
     found = rows(queries.languages(spark, data_dir))
     assert [row[1] for row in found] == [zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 for row in stored_documents]
     assert np.mean([row[2] == stored["lang"] for row, stored in zip(found, stored_documents) if row[1]]) > 0.97

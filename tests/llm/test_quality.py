@@ -12,14 +12,16 @@ def labels(spark, pairs: list[tuple]):
 def test_the_page_view_teaches_the_content_view_words_that_no_label_covers(spark):
     def page(n: int, lang: str) -> tuple:
         # Made-up junk is shouted, and comes from one source.
-        return (n, prose(n, 60, lang), None, "books") if n % 2 else (n, prose(n, 60, lang).upper() + "!" * 30, None, "ads")
+        text = prose(n, 60, lang)
+        return (n, text, None, "books") if n % 2 else (n, text.upper() + "!" * 30, None, "ads")
 
     labelled = [page(n, "aa" if n % 2 else "bb") for n in range(200)]
     unlabelled = [page(n, "cc" if n % 2 else "dd") for n in range(200, 600)]
     given, verdicts = documents(spark, labelled + unlabelled), labels(spark, [(n, n % 2) for n in range(200)])
 
     def sure_and_right(exchanges: int) -> float:
-        scores = rows(quality.score(given, verdicts, exchanges=exchanges).where("label IS NULL"), "doc_id", "content_score")
+        scored = quality.score(given, verdicts, exchanges=exchanges)
+        scores = rows(scored.where("label IS NULL"), "doc_id", "content_score")
         return np.mean([abs(score - n % 2) < 0.2 for n, score in scores])
 
     assert sure_and_right(0) <= 0.5 and sure_and_right(2) > 0.98
@@ -33,7 +35,8 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 
 def test_odd_rows_and_odd_labels(spark):
-    verdicts = labels(spark, [(9000, 0), (9001, None), (9002, 0), (9002, 1), (9004, 1), (9004, 1), (9004, 0), (None, 1)])
+    votes = [(9000, 0), (9001, None), (9002, 0), (9002, 1), (9004, 1), (9004, 1), (9004, 0), (None, 1)]
+    verdicts = labels(spark, votes)
     scored = quality.score(documents(spark, odd_rows()), verdicts, exchanges=1)
     assert rows(scored, "doc_id", "label") == in_order((row[0], {9000: 0, 9004: 1}.get(row[0])) for row in odd_rows())
     assert all(0 <= score <= 1 and kept == (score >= 0.5) for score, kept in rows(scored, "score", "kept"))

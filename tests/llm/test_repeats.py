@@ -35,7 +35,8 @@ def by_counting_windows(corpus: list[tuple], length: int) -> list[tuple]:
 def test_suffixes_are_sorted_even_after_a_base_that_collides(text, group_size):
     data, starts = text.encode(), np.arange(len(text))
     # Under base 1, all anagrams have the same hash.
-    order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, len(data) - starts, starts // group_size, [1, 257])
+    bases, groups = [1, 257], starts // group_size
+    order, common = sort_suffixes(np.frombuffer(data, np.uint8), starts, len(data) - starts, groups, bases)
     assert order.tolist() == sorted(starts, key=lambda start: (start // group_size, data[start:]))
     for place, start in enumerate(order):
         shared = len(os.path.commonprefix([data[start:], data[order[place - 1] :]]))

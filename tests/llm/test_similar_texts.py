@@ -29,7 +29,8 @@ CORPUS = [
     *((n, edited(prose("cluster", 150), n, n % 4)) for n in range(90)),
     *((100 + n, edited(prose(n // 2, 100), n, n % 3)) for n in range(80)),
     *((200 + n, " ".join(NUMBERS[8 * n : 8 * n + 100])) for n in range(25)),
-    *enumerate(["a b c d e f g h i", "a b c d e f g h", "a b c d e f g", "Hello World", "hello\n world ", "hello"], 300),
+    *enumerate(["a b c d e f g h i", "a b c d e f g h", "a b c d e f g"], 300),
+    *enumerate(["Hello World", "hello\n world ", "hello"], 310),
     (400, prose("long", 199_000)),
 ]
 
