@@ -16,8 +16,8 @@ from legwork.functions import geo
 from legwork.functions.times import seconds_between
 from legwork.operators import projection
 from legwork.operators.matching import cell_size, covering_cells
-from legwork.operators.pings import assign_trips, is_jump
-from legwork.operators.sequences import OrderedGroups, per_group
+from legwork.operators.pings import TRIP_ORDER, is_jump, through_all_days, trips_of_day
+from legwork.operators.sequences import OrderedGroups, along_history
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import over_all_tasks
 
@@ -37,22 +37,25 @@ _ALONG_LINE = f"PARTITION BY {', '.join(LINE)} ORDER BY along"
 
 def trip_spots(pings: DataFrame, route_zones: DataFrame) -> DataFrame:
     """One row per trip and small `spot` that it touched, with a position there and the time it was first `seen`."""
-    step_metres = geo.distance("previous.x", "previous.y", "x", "y")
-    jumped = is_jump(step_metres, seconds_between("previous.timestamp", "timestamp"))
+    order = ["timestamp", "x", "y"]
+    before = "coalesce(previous.{0}, if(trip = 0, day_before.{0}, NULL))".format
+    step_metres = geo.distance(before("x"), before("y"), "x", "y")
+    jumped = is_jump(step_metres, seconds_between(before("timestamp"), "timestamp"))
+    extents = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
 
     def spots(rows: DataFrame, split: bool) -> DataFrame:
-        points = projection.project_reachable(rows.join(route_zones, "bus_id"))
-        trips = assign_trips(points.select(*LINE, "uniqueid", "timestamp", *_AXES), split)
-        order = ["timestamp", "x", "y"]
         return (
-            OrderedGroups(_TRIP, order, split)
-            .with_previous(trips, order)
-            .where(f"NOT {jumped}")
-            .groupBy(*_TRIP, F.expr(f"{geo.cell_of('x', 'y', SPOT_METRES)} AS spot"))
-            .agg(F.min("timestamp").alias("seen"), *_middle())
+            OrderedGroups([*_TRIP, "day"], order, split)
+            .with_previous(trips_of_day(rows, split), order)
+            .groupBy(*_TRIP, "day", F.expr(f"if(NOT {jumped}, {geo.cell_of('x', 'y', SPOT_METRES)}, NULL) AS spot"))
+            .agg(F.min("timestamp").alias("seen"), *extents)
         )
 
-    return per_group(pings.where("direction IS NOT NULL"), ["uniqueid"], spots)
+    points = projection.project_reachable(pings.where("direction IS NOT NULL").join(route_zones, "bus_id"))
+    daily = along_history(points.select(*LINE, "uniqueid", "day", "timestamp", *_AXES), [*TRIP_ORDER, "x", "y"], spots)
+    middles = [F.expr(f"(min(min_{axis}) + max(max_{axis})) / 2 AS {axis}") for axis in _AXES]
+    reached = through_all_days(daily).where("spot IS NOT NULL")
+    return reached.groupBy(*_TRIP, "spot").agg(F.min("seen").alias("seen"), *middles)
 
 
 def _middle() -> list[Column]:

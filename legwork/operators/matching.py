@@ -4,18 +4,19 @@ Space is cut into square cells, as in Patel and DeWitt, "Partition Based Spatial
 A ping lies in one cell; a stop or segment is copied into every cell within the radius of it. Each
 question about distance is then an equi-join on city and cell with an exact test as its condition.
 
-Pings have no key to regroup matches by. So "nearest" is asked as "within the radius, and nothing is
-nearer": a join and an anti-join on the same keys, which leave the pings where they are.
+Pings have no key to regroup matches by. So the nearest stop is asked as "within the radius, and nothing
+is nearer": a join and an anti-join on the same keys, which leave the pings where they are.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
 from legwork.operators import projection
+from legwork.operators.sequences import with_copies
 from legwork.runtime import sizing
 from legwork.runtime.scratch import materialize, materialize_all
 
@@ -200,20 +201,18 @@ def match_pings(
 
 
 def nearest_road(points: DataFrame, index: NetworkIndex) -> DataFrame:
-    """Add `road_id`, the nearest drivable road within the radius, and drop the points without one.
+    """The distinct points with their `copies` and `road_id`, the nearest drivable road, if one is within the radius.
 
     Roads that meet at a vertex are equally near but for floating-point noise. So all roads within a
     millimetre of the nearest tie, and the least id wins.
     """
-
-    def least(rows: DataFrame, within: str, *rank: str) -> DataFrame:
-        in_reach = f"{_TO_SEGMENT} <= {within}"
-        ranking = f"struct({', '.join(rank)}, shape.segment AS segment)"
-        candidates = index.join(rows, index.roads, in_reach, "inner").selectExpr("point.*", f"{ranking} AS best")
-        return index.join(candidates, index.roads, f"{in_reach} AND {ranking} < best", "left_anti")
-
-    road = "shape.road_id AS road_id"
-    with_reach = least(points, f"{index.radius}D", f"{_TO_SEGMENT} AS metres", road).selectExpr(
-        "* EXCEPT (best)", f"least(best.metres + {ROAD_TIE_METRES}D, {index.radius}D) AS reach"
+    distinct = with_copies(points, [column for column in points.columns if column != "copies"], merge=True)
+    return (
+        index.join(distinct, index.roads, f"{_TO_SEGMENT} <= {index.radius}D", "inner")
+        .selectExpr("point.*", "road_id", f"{_TO_SEGMENT} AS metres")
+        .withColumn("least_metres", F.min("metres").over(Window.partitionBy(*distinct.columns, "cell", "lane")))
+        .where(f"metres <= least_metres + {ROAD_TIE_METRES}D")
+        .groupBy(*distinct.columns, "cell", "lane")
+        .agg(F.min("road_id").alias("road_id"))
+        .drop("cell", "lane")
     )
-    return least(with_reach, "reach", road).selectExpr("* EXCEPT (best, reach)", "best.road_id")

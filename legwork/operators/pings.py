@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from legwork.functions.geo import great_circle, is_on_globe
 from legwork.functions.times import gap_exceeds, seconds_between
-from legwork.operators.sequences import OrderedGroups, mean_of_copies, per_group, sorted_ranges, with_copies
+from legwork.operators.sequences import TRACKER_DAY, OrderedGroups, along_history, per_group, sorted_ranges, with_copies
+from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small
 from legwork.schemas import PING_COLUMNS
 
@@ -20,6 +21,7 @@ PLAUSIBLE_SPEED = "speed BETWEEN 0 AND 120"
 JUMP_METRES = 500
 JUMP_METRES_PER_SECOND = 50
 TRIP_GAP_SECONDS = 600
+TRIP_ORDER = ["timestamp", "bus_id", "direction"]
 
 
 def labelled(pings: DataFrame, city_routes: DataFrame) -> DataFrame:
@@ -78,9 +80,10 @@ def position_jumps(pings: DataFrame) -> DataFrame:
     order = ["timestamp", "lon", "lat"]
 
     def jumps(rows: DataFrame, split: bool) -> DataFrame:
-        history = OrderedGroups(["uniqueid"], order, split)
+        day = OrderedGroups(TRACKER_DAY, order, split)
         return (
-            history.with_previous(history.gather(rows).distinct(), order)
+            day.with_previous(rows.distinct() if split else rows, order)
+            .withColumn("previous", F.coalesce("previous", "day_before"))
             .selectExpr(
                 "uniqueid",
                 *order,
@@ -91,7 +94,7 @@ def position_jumps(pings: DataFrame) -> DataFrame:
             .where(is_jump("metres", "seconds"))
         )
 
-    return per_group(pings.where(is_on_globe("lon", "lat")).select("uniqueid", *order), ["uniqueid"], jumps)
+    return along_history(pings.where(is_on_globe("lon", "lat")).select(*TRACKER_DAY, *order), order, jumps)
 
 
 def daily_mileage(pings: DataFrame) -> DataFrame:
@@ -116,30 +119,55 @@ def daily_mileage(pings: DataFrame) -> DataFrame:
     return per_group(pings.where(is_on_globe("lon", "lat")), vehicle_day, mileage)
 
 
-def assign_trips(directed: DataFrame, split: bool = False) -> DataFrame:
-    """Add `trip` to pings that have a direction. It rises when the route or direction changes, or after a silence."""
-    order = ["timestamp", "bus_id", "direction"]
-    continues = "previous.bus_id = bus_id AND previous.direction = direction"
-    starts = f"({continues} AND NOT {gap_exceeds('previous.timestamp', 'timestamp', TRIP_GAP_SECONDS)}) IS NOT TRUE"
-    history = OrderedGroups(["uniqueid"], order, split)
-    return history.with_count(directed, "trip", starts, carried=order).drop("previous")
+def trips_of_day(directed: DataFrame, split: bool) -> DataFrame:
+    """Add `trip` to pings from `along_history`. It rises when the route or direction changes, or after a silence.
+
+    Each day counts from 1. A trip that runs on from the day before is 0.
+    """
+    before = "coalesce(previous.{0}, day_before.{0})".format
+    continues = f"{before('bus_id')} = bus_id AND {before('direction')} = direction"
+    starts = f"({continues} AND NOT {gap_exceeds(before('timestamp'), 'timestamp', TRIP_GAP_SECONDS)}) IS NOT TRUE"
+    day = OrderedGroups(TRACKER_DAY, TRIP_ORDER, split)
+    return day.with_count(directed, "trip", starts, carried=TRIP_ORDER).drop("previous")
+
+
+def through_all_days(parts: DataFrame) -> DataFrame:
+    """Renumber summaries of `trips_of_day` through each vehicle's history, so the parts of a trip share a number."""
+    parts = materialize(parts)
+    earlier = (
+        parts.groupBy(*TRACKER_DAY)
+        .agg(F.max("trip").alias("begun"))
+        .selectExpr(*TRACKER_DAY, "sum(begun) OVER (PARTITION BY uniqueid ORDER BY day) - begun AS earlier")
+    )
+    return parts.join(earlier, TRACKER_DAY).withColumn("trip", F.expr("earlier + trip")).drop("earlier", "day")
 
 
 def route_trips(pings: DataFrame) -> DataFrame:
     """One row per one-way trip of a vehicle along its route, with running time and mean speed."""
+    trip = ["uniqueid", "trip", "bus_id", "direction"]
 
-    def trips(rows: DataFrame, split: bool) -> DataFrame:
+    def parts(rows: DataFrame, split: bool) -> DataFrame:
         return (
-            assign_trips(with_copies(rows, rows.columns, merge=split), split)
-            .groupBy("uniqueid", "trip", "bus_id", "direction")
+            trips_of_day(with_copies(rows, rows.columns, merge=split), split)
+            .groupBy(*trip, "day")
             .agg(
-                F.min("timestamp").alias("started"),
-                F.max("timestamp").alias("ended"),
-                F.expr(f"{seconds_between('min(timestamp)', 'max(timestamp)')} AS seconds"),
-                F.sum("copies").alias("ping_count"),
-                F.expr(mean_of_copies("speed")).alias("speed_mean"),
+                F.min("timestamp").alias("first_ping"),
+                F.max("timestamp").alias("last_ping"),
+                F.sum("copies").alias("pings"),
+                F.expr("sum(speed * copies) AS speed_sum"),
+                F.expr("sum(if(speed IS NULL, NULL, copies)) AS speeds"),
             )
         )
 
-    directed = pings.where("direction IS NOT NULL").select("uniqueid", "timestamp", "bus_id", "direction", "speed")
-    return per_group(directed, ["uniqueid"], trips)
+    directed = pings.where("direction IS NOT NULL").select(*TRACKER_DAY, *TRIP_ORDER, "speed")
+    return (
+        through_all_days(along_history(directed, TRIP_ORDER, parts))
+        .groupBy(*trip)
+        .agg(
+            F.min("first_ping").alias("started"),
+            F.max("last_ping").alias("ended"),
+            F.expr(f"{seconds_between('min(first_ping)', 'max(last_ping)')} AS seconds"),
+            F.sum("pings").alias("ping_count"),
+            F.expr("sum(speed_sum) / sum(speeds) AS speed_mean"),
+        )
+    )

@@ -5,21 +5,51 @@ id shared by half a fleet. Such groups are cut into sorted blocks of even size;
 within each block, and one summary row per block carries the state across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import by_group_size, shuffle_partitions, spread
+from legwork.runtime.sizing import (
+    MAX_GROUP_ROWS,
+    Step,
+    apart_from,
+    broadcast_if_small,
+    by_group_size,
+    limit,
+    shuffle_partitions,
+    spread,
+)
 
-Step = Callable[[DataFrame, bool], DataFrame]
+TRACKER_DAY = ["uniqueid", "day"]
 
 
-def per_group(rows: DataFrame, keys: list[str], step: Step) -> DataFrame:
+def per_group(rows: DataFrame, keys: list[str], step: Step, bound: str = MAX_GROUP_ROWS) -> DataFrame:
     """Run `step(rows, split)`, with `split` true for just the groups of `keys` that need it."""
-    return by_group_size(rows, keys, lambda part, split: step(part if split else spread(part, *keys), split))
+    return by_group_size(rows, keys, lambda part, split: step(part if split else spread(part, *keys), split), bound)
+
+
+def along_history(pings: DataFrame, order: list[str], step: Step) -> DataFrame:
+    """Like `per_group` on each tracker's days, for steps that follow a tracker across midnight.
+
+    Rows get `day_before`, the `order` columns of the tracker's last ping on any earlier day. So windows
+    span one day, however long the history. The pass that finds those pings also counts the days.
+    """
+    days = materialize(
+        pings.groupBy(*TRACKER_DAY)
+        .agg(F.count("*").alias("pings"), F.max(F.struct(*order)).alias("last_ping"))
+        .selectExpr(*TRACKER_DAY, "pings", "lag(last_ping) OVER (PARTITION BY uniqueid ORDER BY day) AS day_before")
+    )
+    is_crowded = F.col("pings") > limit(pings.sparkSession, MAX_GROUP_ROWS)
+
+    def handed_over(part: DataFrame, split: bool) -> DataFrame:
+        if split:
+            return step(part.join(broadcast_if_small(days.where(is_crowded).drop("pings")), TRACKER_DAY), True)
+        return step(spread(part, *TRACKER_DAY).join(days.drop("pings"), TRACKER_DAY), False)
+
+    return apart_from(days.where(is_crowded).select(*TRACKER_DAY), pings, handed_over)
 
 
 def with_copies(rows: DataFrame, columns: list[str], merge: bool) -> DataFrame:

@@ -1,5 +1,8 @@
 """File metadata through Hadoop, so that a path means the same here as in a read or a write."""
 
+import re
+import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +41,47 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def input_paths(rows: DataFrame) -> list[str]:
-    """The files that `rows` are read from, spelled as `qualified` spells them."""
-    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
-    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ").split(" ")
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris if uri]
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from, asked one by one. Only for a few files."""
+    located = (resolve(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def listing(scan: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for `scan`, spelled like `qualified`. None leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    decoded = "url_decode(replace(value, '+', '%2B'))"
+    return DataFrame(listed, spark).selectExpr(f"regexp_replace({decoded}, '^([^:]+):///', '$1:/') AS path")
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def below_hidden_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below `folder` whose name, or that of a folder on the way, starts with `_` or `.`. May repeat one."""
+    file_system, level = resolve(spark, literal(folder))
+    while len(file_system.globStatus(level.suffix("/*"))):
+        for hidden in file_system.globStatus(level.suffix("/[_.]*")):
+            below = file_system.listFiles(hidden.getPath(), True)
+            while below.hasNext():
+                yield below.next().getPath().toString()
+        level = level.suffix("/*")
+
+
+def copy_once(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file unless `target` exists. The copy appears whole, with the date of the original."""
+    (from_system, origin), (to_system, final) = resolve(spark, source), resolve(spark, target)
+    if not to_system.exists(final):
+        _, partial = resolve(spark, f"{target.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(from_system, origin, to_system, partial, False, spark._jsc.hadoopConfiguration())
+        to_system.setTimes(partial, from_system.getFileStatus(origin).getModificationTime(), -1)
+        if not to_system.rename(partial, final):
+            raise OSError(f"could not create {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,8 +1,10 @@
 """Sessions. The command line builds its own; library functions work with any."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,12 +20,34 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from spark-submit or `settings`."""
     return SparkSession.builder.appName("legwork").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings within the block. A stream that starts there keeps them."""
+
+    def put(values: dict[str, str | None]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        put(settings)
+        try:
+            yield
+        finally:
+            put(before)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

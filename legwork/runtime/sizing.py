@@ -13,16 +13,20 @@ from legwork.runtime.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.legwork.smallInputBytes"
 MAX_GROUP_ROWS = "spark.legwork.maxGroupRows"
+MAX_TRACE_POINTS = "spark.legwork.maxTracePoints"
 MAX_BROADCAST_ROWS = "spark.legwork.maxBroadcastRows"
 MAX_MICRO_BATCH_BYTES = "spark.legwork.maxMicroBatchBytes"
 
 LIMITS = {
     SMALL_INPUT_BYTES: 32 * 2**20,
     MAX_GROUP_ROWS: 200_000,
+    MAX_TRACE_POINTS: 20_000,
     MAX_BROADCAST_ROWS: 2_000_000,
     MAX_MICRO_BATCH_BYTES: 64 * 2**30,
 }
 
+Step = Callable[[DataFrame, bool], DataFrame]
+
 
 def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(LIMITS[name])))
@@ -38,7 +42,7 @@ def is_small_input(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     if not 0 < files.input_file_count(rows) <= spark.sparkContext.defaultParallelism:
         return False
-    return sum(files.size_in_bytes(spark, path) for path in files.input_paths(rows)) < limit(spark, SMALL_INPUT_BYTES)
+    return files.input_bytes(rows) < limit(spark, SMALL_INPUT_BYTES)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -72,16 +76,20 @@ def broadcast_if_small_input(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small_input(rows) else rows
 
 
-def by_group_size(rows: DataFrame, keys: list[str], step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Run `step(rows, split)` once on the ordinary groups and once on those too large for a task.
+def by_group_size(rows: DataFrame, keys: list[str], step: Step, bound: str = MAX_GROUP_ROWS) -> DataFrame:
+    """Run `step(rows, split)` once on the ordinary groups and once on those beyond the limit named `bound`.
 
     With `split` false the step may bring each group together; with `split` true it must not.
-    `rows` are read more than once, so they should be a scan.
+    `rows` are counted in one pass before that, so they should be a scan.
     """
-    largest = limit(rows.sparkSession, MAX_GROUP_ROWS)
-    crowded = rows.groupBy(*keys).count().where(f"count > {largest}").select(*keys)
+    crowded = rows.groupBy(*keys).count().where(f"count > {limit(rows.sparkSession, bound)}").select(*keys)
+    return apart_from(materialize(crowded), rows, step)
+
+
+def apart_from(crowded: DataFrame, rows: DataFrame, step: Step) -> DataFrame:
+    """Like `by_group_size`, where the keys of the `crowded` groups are already stored."""
     if crowded.isEmpty():
         return step(rows, False)
-    crowded = broadcast_if_small(materialize(crowded))
+    keys, crowded = crowded.columns, broadcast_if_small(crowded)
     ordinary = step(rows.join(crowded, keys, "left_anti"), False)
     return ordinary.unionByName(step(rows.join(crowded, keys, "left_semi"), True))

@@ -1,6 +1,9 @@
 """Comparing results, and running the plain SQL of the named queries in DuckDB."""
 
 import io
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -8,9 +11,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from legwork.plans.catalog import sql_steps
+from legwork.plans.catalog import named_queries, sql_steps
+
+QUERIES = named_queries()
 
 INPUT_TABLES = (
     "cities",
@@ -90,6 +96,29 @@ def distances_to_segments(points: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return np.abs(offsets - np.clip(along, 0, 1) * chords)
 
 
+def run_side_by_side(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of each named query. On small tables a query mostly waits, so several run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The `name` of each test that is going to run with the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
+def files_by_folder(table_path: str) -> dict[str, set[str]]:
+    """The data files in each folder of a table. Spark never uses a file's name twice, so a rewrite shows."""
+    found = defaultdict(set)
+    for path in Path(table_path).rglob("part-*"):
+        found[str(path.parent.relative_to(table_path))].add(path.name)
+    return found
+
+
+def rewritten_folders(table_path: str, before: dict[str, set[str]]) -> list[str]:
+    return sorted(folder for folder, names in files_by_folder(table_path).items() if names != before.get(folder))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark ended up running."""
     frame.toArrow()

@@ -8,16 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from legwork import schemas
 from legwork.jobs.legs import stored_network
-from legwork.operators import legs
+from legwork.operators import legs, pings, sequences
 from legwork.operators.sequences import OrderedGroups, sorted_ranges
-from legwork.plans.catalog import named_queries
 from legwork.runtime import files, scratch, sizing
 from legwork.sources.warehouse import Warehouse
 from tests.builders import DAY, fill, frame, ping
-from tests.support import assert_same_rows, physical_plan, rows
-
-QUERIES = named_queries()
+from tests.support import QUERIES, assert_same_rows, physical_plan, rows
 
 
 @pytest.mark.parametrize(
@@ -84,6 +82,38 @@ def test_the_projection_is_not_copied_into_filters(spark, tiny_dir, name):
     assert "ATAN2" in plan and not re.search(r"Filter .*ATAN2", plan)
 
 
+def test_road_speeds_need_one_spatial_join(spark, tiny_dir, settings):
+    settings({sizing.SMALL_INPUT_BYTES: 0})
+    plan = physical_plan(QUERIES["road_speeds"](spark, tiny_dir))
+    assert len(re.findall(r"Join \[city_id#\w+, cell#", plan)) == 1
+
+
+def test_crowded_groups_are_found_in_one_pass(spark, as_if_large):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(100).selectExpr("greatest(id, 50) AS key").mapInArrow(counted, "key long")
+    marked = sizing.by_group_size(table, ["key"], lambda part, split: part.withColumn("split", F.lit(split)))
+    assert seen.value == 100
+    assert rows(marked.groupBy("split").count()) == [(False, 49), (True, 51)]
+
+
+def test_a_long_history_is_walked_day_by_day_with_an_exact_carry(spark, as_if_large, settings, monkeypatch):
+    settings({sizing.MAX_GROUP_ROWS: 150})
+    monkeypatch.delattr(sequences, "sorted_ranges")
+    midnight = 16 * 3600
+    sent = [ping(600 * n) for n in range(400)] + [ping(midnight + 5 * 86_400 + n, 900 * n) for n in (-1, 0)]
+    history = frame(spark, schemas.TELEMETRY, sent)
+    assert rows(pings.route_trips(history), "trip", "ping_count") == [(1, 400), (2, 2)]
+    jumps = pings.position_jumps(history)
+    assert rows(jumps, "hour(previous_timestamp)", "hour(timestamp)") == [(23, 0)]
+    assert re.search(r"windowspecdefinition\(uniqueid#\w+, day#", physical_plan(jumps))
+
+
 def test_reading_some_days_prunes_the_other_folders(warehouse):
     fill(warehouse.telemetry, [ping(0), ping(86_400)])
     one_day = warehouse.pings([DAY])

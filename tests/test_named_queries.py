@@ -3,17 +3,20 @@
 import pytest
 
 from legwork.plans import legs
-from legwork.plans.catalog import has_sql, named_queries, plain_sql
-from tests.support import PlainSql, assert_same_rows
+from legwork.plans.catalog import has_sql, plain_sql
+from tests.support import QUERIES, PlainSql, assert_same_rows, run_side_by_side, selected
 
-QUERIES = named_queries()
+
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, request):
+    return run_side_by_side(spark, data_dir, selected(request))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, plain, name):
+def test_query_matches_its_sql(outcomes, plain, name):
     expected = plain.result(name)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(outcomes[name].result(), expected)
 
 
 def test_steps_compose_into_one_statement(data_dir, plain):
