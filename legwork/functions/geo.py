@@ -55,6 +55,6 @@ def cell_id(column: str, row: str) -> str:
     return f"(({column}) * {2**32} + ({row}))"
 
 
-def cell_of(x: str, y: str, size: float) -> str:
+def cell_of(x: str, y: str, size: float | str) -> str:
     """The id of the square of side `size` that holds a point."""
     return cell_id(f"floor(({x}) / {size})", f"floor(({y}) / {size})")

@@ -5,42 +5,39 @@ Sparseness" (2009). A ping may be on any road within the radius, the nearer the
 between two pings is the likelier the closer its length along the roads is to the straight distance.
 
 Candidates and moves are joins. Vehicles repeat the same moves day after day, so each distinct pair
-of segments is routed once. Only the choice of the best sequence runs in Python, per piece of a day.
+of segments is routed once. Only the choice of the best sequence runs in Python; see `viterbi`.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
-from legwork.functions.times import gap_exceeds
-from legwork.operators import routing
+from legwork.functions.times import gap_exceeds, seconds_between
+from legwork.operators import routing, viterbi
 from legwork.operators.matching import NetworkIndex
-from legwork.operators.sequences import OrderedGroups, per_group
-from legwork.operators.trajectories import PIECE_POINTS, TRACE_PIECE, in_pieces
-from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import over_all_tasks
+from legwork.operators.pings import JUMP_METRES, JUMP_METRES_PER_SECOND
+from legwork.operators.sequences import TRACKER_DAY, OrderedGroups, per_group
+from legwork.runtime.scratch import materialize, materialize_all
+from legwork.runtime.sizing import MAX_TRACE_POINTS, limit
 from legwork.schemas import VEHICLE_DAY
 
 GPS_NOISE_METRES = 10.0
 USUAL_DETOUR_METRES = 40.0
-MAX_MOVE_METRES = 2000.0
-MAX_MOVE_SECONDS = 300
+MAX_SILENCE_SECONDS = 300
 
+_COST_UNITS = 10**6
 _FIX_ORDER = ["timestamp", "x", "y"]
 _SEGMENT = ["city_id", "road_id", "segment"]
 _FROM_SEGMENT = ["city_id", "from_road", "from_segment"]
 _SEGMENT_PAIR = [*_FROM_SEGMENT, "road_id", "segment"]
 
 
-def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False) -> DataFrame:
+def candidate_moves(points: DataFrame, index: NetworkIndex, max_silence: int, split: bool) -> DataFrame:
     """One row per fix, road that it may be on, and road that the fix before it may be on.
 
     A fix is a distinct ping with a road in reach; on each such road it has one nearest spot, a
     `fraction` of the way along a `segment`. The `from_` columns are null after a long silence.
+    `max_metres` is the farthest that the vehicle can have come since the fix before, short of a jump.
     """
     day, fix = OrderedGroups(VEHICLE_DAY, _FIX_ORDER, split), [*VEHICLE_DAY, *_FIX_ORDER]
     near = index.join(points, index.roads, f"{geo.segment_distance()} <= {index.radius}D", "inner").selectExpr(
@@ -57,14 +54,17 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, split: bool = False)
         .groupBy(*fix)
         .agg(F.collect_list("spot").alias("spots"))
     )
-    linked = f"if({gap_exceeds('previous.timestamp', 'timestamp', MAX_MOVE_SECONDS)}, NULL, previous.spots)"
+    linked = f"if({gap_exceeds('previous.timestamp', 'timestamp', max_silence)}, NULL, previous.spots)"
+    seconds = seconds_between("previous.timestamp", "timestamp")
     return (
-        in_pieces(day.with_count(fixes, "position", carried=[*_FIX_ORDER, "spots"]))
+        day.with_count(fixes, "position", carried=[*_FIX_ORDER, "spots"])
         .selectExpr("*", f"explode_outer({linked}) AS before")
         .selectExpr(
-            *TRACE_PIECE,
+            *VEHICLE_DAY,
+            f"(position - 1) DIV {limit(points.sparkSession, MAX_TRACE_POINTS)} AS piece",
             "position",
             "timestamp",
+            f"greatest({JUMP_METRES}D, {JUMP_METRES_PER_SECOND}D * {seconds}) AS max_metres",
             f"{geo.distance('previous.x', 'previous.y', 'x', 'y')} AS straight_metres",
             "before.road_id AS from_road",
             "before.segment AS from_segment",
@@ -82,105 +82,78 @@ def connections(moves: DataFrame, graph: DataFrame) -> DataFrame:
         "posexplode(array(struct(node1 AS node, x1 AS x, y1 AS y), struct(node2 AS node, x2 AS x, y2 AS y)))",
     )
     requests = (
-        moves.select(*_SEGMENT_PAIR)
-        .distinct()
+        moves.groupBy(*_SEGMENT_PAIR)
+        .agg(F.max("max_metres").alias("max_metres"))
         .join(ends.toDF(*_FROM_SEGMENT, "from_length", "leaves_by", "origin"), _FROM_SEGMENT)
         .join(ends.toDF(*_SEGMENT, "length", "enters_by", "target"), _SEGMENT)
     )
     return (
-        routing.shortest_routes(requests, graph, MAX_MOVE_METRES)
+        routing.shortest_routes(requests, graph)
         .groupBy(*_SEGMENT_PAIR)
         .agg(F.expr("min(struct(metres, leaves_by, enters_by, from_length, length, via)) AS best"))
         .select(*_SEGMENT_PAIR, "best.*")
     )
 
 
-def most_likely(moves: pa.Table) -> pa.Table:
-    """Viterbi's algorithm on moves in order of their fixes: one row per fix, on the roads of least total cost.
-
-    Where no move is possible a new chain begins. `chain` is the position of its first fix.
-    """
-    columns = moves.select(["fix", "position", "road_id", "from_road", "spot_cost", "move_cost"]).to_pydict()
-    fixes, positions, roads, from_roads, spot_costs, move_costs = columns.values()
-    came_from, chain_ends, best = {}, [], {}
-    for _, rows in groupby(range(len(moves)), fixes.__getitem__):
-        rows, reached = list(rows), {}
-        for row in rows:
-            if move_costs[row] is not None and from_roads[row] in best:
-                cost, came_from[row] = best[from_roads[row]]
-                offer = (cost + move_costs[row] + spot_costs[row], row)
-                reached[roads[row]] = min(offer, reached.get(roads[row], offer))
-        if best and not reached:
-            chain_ends.append(min(best.values())[1])
-        best = reached or {roads[row]: (spot_costs[row], row) for row in rows}
-
-    chosen, chains = [], []
-    for row in [*chain_ends, min(best.values())[1]]:
-        chain = [row]
-        while chain[-1] in came_from:
-            chain.append(came_from[chain[-1]])
-        chosen += chain
-        chains += [positions[chain[-1]]] * len(chain)
-    return moves.take(chosen).append_column("chain", pa.array(chains, pa.int64()))
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode sorted batches many pieces at a time, holding back only the piece that the next batch may continue."""
-    held = []
-    for batch in batches:
-        moves = pa.Table.from_batches([*held, batch])
-        last_start = moves["piece_id"].index(moves["piece_id"][-1]).as_py()
-        if last_start:
-            yield from most_likely(moves[:last_start]).to_batches()
-        held = moves[last_start:].to_batches()
-    if held:
-        yield from most_likely(pa.Table.from_batches(held)).to_batches()
-
-
 def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
-    """The negative log-likelihoods of each spot and move. A move without a route, or into a piece, has none."""
-    opens_piece = f"(position - 1) % {PIECE_POINTS} = 0"
+    """The negative log-likelihoods of each spot and move, as integers. A move without a route in reach has none."""
     stays = "from_road = road_id AND from_segment = segment"
-    road_metres = f"""if(
-        {stays},
-        abs(fraction - from_fraction) * length,
-        abs(leaves_by - from_fraction) * from_length + metres + abs(fraction - enters_by) * length
-    )"""
+    road_metres = f"""CASE
+        WHEN {stays} THEN abs(fraction - from_fraction) * length
+        WHEN metres <= max_metres
+        THEN abs(leaves_by - from_fraction) * from_length + metres + abs(fraction - enters_by) * length
+    END"""
     return moves.join(connections(moves, graph), _SEGMENT_PAIR, "left").selectExpr(
-        *TRACE_PIECE,
+        *viterbi.PIECE,
         "position",
         "timestamp",
         "road_id",
         "segment",
         "from_road",
-        f"xxhash64({', '.join(TRACE_PIECE)}) AS piece_id",
-        f"xxhash64({', '.join(VEHICLE_DAY)}, position) AS fix",
         f"if({stays}, NULL, via) AS via",
-        f"pow(off_metres / {GPS_NOISE_METRES}D, 2) / 2 AS spot_cost",
-        f"if({opens_piece}, NULL, abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D) AS move_cost",
+        f"bigint(rint(pow(off_metres / {GPS_NOISE_METRES}D, 2) / 2 * {_COST_UNITS})) AS spot_cost",
+        f"bigint(rint(abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D * {_COST_UNITS})) AS move_cost",
     )
 
 
 def _as_steps(chosen: DataFrame) -> DataFrame:
     """One row per segment that the chosen moves enter. A move within a segment has no `via` and adds none."""
     here = "array(struct(road_id, segment))"
-    step = F.row_number().over(Window.partitionBy(*TRACE_PIECE, "chain").orderBy("position", "place"))
+    step = F.row_number().over(Window.partitionBy(*viterbi.PIECE, "chain").orderBy("position", "place"))
     return (
         chosen.withColumn("driven", F.expr(f"if(position = chain, {here}, concat(via, {here}))"))
         .selectExpr("*", "size(driven) - 1 AS last_place", "posexplode(driven) AS (place, entered)")
         .withColumn("step", step)
-        .selectExpr(*VEHICLE_DAY, "chain", "step", "entered.*", "timestamp", "place = last_place AS observed")
+        .selectExpr(*viterbi.PIECE, "chain", "step", "entered.*", "timestamp", "place = last_place AS observed")
     )
 
 
-def road_paths(pings: DataFrame, index: NetworkIndex, graph: DataFrame) -> DataFrame:
+def _across_pieces(steps: DataFrame) -> DataFrame:
+    """Let the steps of a chain count on from one piece to the next."""
+    steps, part = materialize(steps), [*viterbi.PIECE, "chain"]
+    along_chain = Window.partitionBy(*VEHICLE_DAY, "chain").orderBy("piece")
+    earlier = steps.groupBy(*part).count().withColumn("earlier", F.sum("count").over(along_chain) - F.col("count"))
+    return steps.join(earlier, part).withColumn("step", F.expr("int(step + earlier)")).select(*steps.columns)
+
+
+def road_paths(
+    pings: DataFrame, index: NetworkIndex, graph: DataFrame, max_silence: int = MAX_SILENCE_SECONDS
+) -> DataFrame:
     """The segments that each vehicle most likely drove on each day, one row per `chain` and `step`.
 
-    Consecutive steps of a chain share a vertex. `timestamp` is that of the first ping on or after
-    the segment, and `observed` is false for a segment that was passed between two pings.
+    Consecutive steps of a chain share a vertex. A chain only ends where no road leads on in the time
+    that passed, or at a silence of over `max_silence` seconds, after which the shortest way would be a
+    mere guess. `timestamp` is that of the first ping on or after the segment, and `observed` is false
+    for a segment that was passed between two pings.
     """
     index = index.sized_for(pings)
-    moves = per_group(pings, ["uniqueid", "day"], lambda rows, split: candidate_moves(index.locate(rows), index, split))
-    costed = _with_costs(materialize(moves), materialize(graph))
-    in_order = over_all_tasks(costed, "piece_id").sortWithinPartitions("piece_id", "position", "road_id", "from_road")
-    return _as_steps(in_order.mapInArrow(_decode, costed.withColumn("chain", F.col("position")).schema))
+
+    def moves_of(rows: DataFrame, split: bool) -> DataFrame:
+        return candidate_moves(index.locate(rows), index, max_silence, split)
+
+    moves, graph = materialize_all(per_group(pings, TRACKER_DAY, moves_of), graph)
+    costed, later_pieces = _with_costs(moves, graph), moves.where("piece = 1")
+    if later_pieces.isEmpty():
+        return _as_steps(viterbi.most_likely(costed)).drop("piece")
+    long_days = materialize(later_pieces.select(*VEHICLE_DAY).distinct())
+    return _across_pieces(_as_steps(viterbi.most_likely(costed, long_days))).drop("piece")

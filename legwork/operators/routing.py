@@ -2,11 +2,11 @@
 
 A route of at most L metres stays within L/2 of the midpoint of its ends. So requests are grouped
 into square tiles by that midpoint, and each tile is solved exactly with just the segments in a
-margin of L/2 around it. A task's share is bounded by geography, however large the city.
+margin of L/2 around it. Geography bounds those segments, however large the city. The requests of a
+busy tile, such as a city centre, are dealt by origin over lanes that each get a copy of the segments.
 """
 
 import heapq
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from legwork.functions import geo
 from legwork.operators import projection
 from legwork.operators.leg_statistics import BETWEEN_TWO_STOPS
-from legwork.runtime.sizing import over_all_tasks
+from legwork.runtime.scratch import materialize, materialize_all
+from legwork.runtime.sizing import MAX_GROUP_ROWS, broadcast_if_small, limit, over_all_tasks, shuffle_partitions
 from legwork.schemas import PATH_KEY
 
 MAX_ROUTE_METRES = 5000.0
 SNAP_METRES = 200.0
 
-_TILE = ["city_id", "tile"]
+_TILE = ["city_id", "tile_metres", "tile"]
+_LANE = [*_TILE, "lane"]
+_SMALLEST_TILE_METRES = 2000
+_TILE_GROWTH = 3
 
 
 def road_graph(segments: DataFrame, stops: DataFrame) -> DataFrame:
@@ -64,21 +68,21 @@ def _tuples(table: pa.Table, *columns: str) -> Iterator[tuple]:
     return zip(*(table[column].to_numpy().tolist() for column in columns))
 
 
-def _route_tile(requests: pa.Table, edges: pa.Table, max_metres: float) -> pa.Table:
+def _route_lane(requests: pa.Table, edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([("road_id", "ascending"), ("segment", "ascending")])
     onward = defaultdict(list)
     for edge, (one, other, length) in enumerate(_tuples(edges, "node1", "node2", "length")):
         onward[one].append((other, length, edge))
         onward[other].append((one, length, edge))
     asked = defaultdict(list)
-    for row, (origin, target) in enumerate(_tuples(requests, "origin", "target")):
-        asked[origin].append((row, target))
+    for row, (origin, target, max_metres) in enumerate(_tuples(requests, "origin", "target", "max_metres")):
+        asked[origin].append((max_metres, row, target))
 
     rows, lengths, via, via_ends = [], [], [], [0]
     for origin, wanted in asked.items():
-        settled = _search(onward, origin, {target for _, target in wanted}, max_metres)
-        for row, node in wanted:
-            if node in settled:
+        settled = _search(onward, origin, {target for *_, target in wanted}, max(wanted)[0])
+        for max_metres, row, node in wanted:
+            if node in settled and settled[node][0] <= max_metres:
                 rows.append(row)
                 lengths.append(settled[node][0])
                 via.extend(_edges_to(settled, origin, node))
@@ -100,29 +104,45 @@ def _without_doubles(graph: DataFrame) -> DataFrame:
     return graph.groupBy(*ends).agg(first.alias("edge")).select(*ends, "edge.*")
 
 
-def shortest_routes(requests: DataFrame, graph: DataFrame, max_metres: float) -> DataFrame:
-    """The requests that have a route of at most `max_metres`, with its `metres` and its segments, `via`.
+def in_lanes(requests: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests, each in a tile just large enough for it and a lane of that tile, and the edges of every lane."""
+    spark = requests.sparkSession
+    level = f"greatest(0, ceil(log({_TILE_GROWTH}, (max_metres + 1) / {_SMALLEST_TILE_METRES})))"
+    tile = geo.cell_of("(origin.x + target.x) / 2", "(origin.y + target.y) / 2", "tile_metres")
+    tiled = materialize(
+        requests.where(f"{geo.distance('origin.x', 'origin.y', 'target.x', 'target.y')} <= max_metres + 1")
+        .selectExpr("*", f"bigint({_SMALLEST_TILE_METRES} * pow({_TILE_GROWTH}, {level})) AS tile_metres")
+        .selectExpr("* EXCEPT (origin, target)", "origin.node AS origin", "target.node AS target", f"{tile} AS tile")
+    )
+    by_size = dict(tiled.groupBy("tile_metres").count().collect())
+    per_lane = min(limit(spark, MAX_GROUP_ROWS), sum(by_size.values()) // (2 * shuffle_partitions(spark)) + 1)
+    lanes = F.ceil(F.count("*") / per_lane).alias("lanes")
+    tiles = broadcast_if_small(materialize(tiled.groupBy(*_TILE).agg(lanes)))
+    edges = (
+        _without_doubles(graph)
+        .withColumn("tile_metres", F.explode(F.lit(list(by_size)).cast("array<bigint>")))
+        .selectExpr("*", f"{_cells_around('x1', 'y1', 'tile_metres')} AS tile")
+    )
+    return (
+        tiled.join(tiles, _TILE).selectExpr("* EXCEPT (lanes)", "pmod(origin, lanes) AS lane"),
+        edges.join(tiles, _TILE).selectExpr("* EXCEPT (lanes, x1, y1)", "explode(sequence(0, lanes - 1)) AS lane"),
+    )
+
+
+def shortest_routes(requests: DataFrame, graph: DataFrame) -> DataFrame:
+    """The requests that have a route of at most their `max_metres`, with its `metres` and its segments, `via`.
 
     A request has `city_id` and two nodes, `origin` and `target`, each a struct of `node, x, y`.
     Its other columns are passed through.
     """
-    tile_metres = math.ceil(max_metres) + 1
-    tile = geo.cell_of("(origin.x + target.x) / 2", "(origin.y + target.y) / 2", tile_metres)
-    tiled_requests = requests.where(
-        f"{geo.distance('origin.x', 'origin.y', 'target.x', 'target.y')} <= {tile_metres}"
-    ).selectExpr("* EXCEPT (origin, target)", "origin.node AS origin", "target.node AS target", f"{tile} AS tile")
-    tiled_edges = _without_doubles(graph).selectExpr("*", f"{_cells_around('x1', 'y1', tile_metres)} AS tile")
+    requests, edges = in_lanes(requests, graph)
     found = "metres double, via array<struct<road_id: bigint, segment: int>>"
-    asked = ", ".join(f"{name} {kind}" for name, kind in tiled_requests.dtypes)
-    left, right = (over_all_tasks(side, *_TILE).groupBy(*_TILE) for side in (tiled_requests, tiled_edges))
-
-    def route(tile_requests: pa.Table, tile_edges: pa.Table) -> pa.Table:
-        return _route_tile(tile_requests, tile_edges, max_metres)
-
-    return left.cogroup(right).applyInArrow(route, f"{asked}, {found}").drop("tile")
+    asked = ", ".join(f"{name} {kind}" for name, kind in requests.dtypes)
+    left, right = (over_all_tasks(side, *_LANE).groupBy(*_LANE) for side in (requests, edges))
+    return left.cogroup(right).applyInArrow(_route_lane, f"{asked}, {found}").drop("tile_metres", "tile", "lane")
 
 
-def _cells_around(x: str, y: str, size: float) -> str:
+def _cells_around(x: str, y: str, size: float | str) -> str:
     """The four cells that hold everything within half a cell of a point."""
     column, row = f"floor({x} / {size} - 0.5)", f"floor({y} / {size} - 0.5)"
     cells = (geo.cell_id(f"{column} + {right}", f"{row} + {up}") for right in (0, 1) for up in (0, 1))
@@ -151,10 +171,10 @@ def road_distances(
     paths: DataFrame, stops: DataFrame, graph: DataFrame, max_metres: float = MAX_ROUTE_METRES
 ) -> DataFrame:
     """Each path between two stops with `road_metres`; null if a stop is off the network or too far away."""
-    pairs = paths.where(BETWEEN_TWO_STOPS).select(*PATH_KEY)
+    pairs, graph = materialize_all(paths.where(BETWEEN_TWO_STOPS).select(*PATH_KEY), graph)
     snapped = snap_stops(stops, graph)
     requests = pairs.join(snapped.toDF("city_id", "id_from", "origin"), ["city_id", "id_from"]).join(
         snapped.toDF("city_id", "id_to", "target"), ["city_id", "id_to"]
     )
-    routes = shortest_routes(requests, graph, max_metres).selectExpr(*PATH_KEY, "metres AS road_metres")
-    return pairs.join(routes, PATH_KEY, "left")
+    routes = shortest_routes(requests.withColumn("max_metres", F.lit(float(max_metres))), graph)
+    return pairs.join(routes.selectExpr(*PATH_KEY, "metres AS road_metres"), PATH_KEY, "left")

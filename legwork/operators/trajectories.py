@@ -1,4 +1,11 @@
-"""A vehicle's daily trace as a line, and a thinner line that stays close to it."""
+"""A vehicle's daily trace as a line, and a thinner line that stays close to it (Douglas and Peucker, 1973).
+
+A span of the trace is split at the point farthest from its chord, until no point is too far. Spans
+that fit a task are finished there. Longer ones are split by aggregation first, with the same
+arithmetic and the same ties, so the result does not depend on what fits.
+"""
+
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -6,26 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.sequences import OrderedGroups
+from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import MAX_TRACE_POINTS, broadcast_if_small, limit
 from legwork.schemas import VEHICLE_DAY
 
 TOLERANCE_METRES = 20.0
-
-# More than a tracker sends in a day, so only a shared tracker id's trace has several pieces.
-PIECE_POINTS = 8192
-
 TRACE_ORDER = ["timestamp", "lon", "lat"]
-TRACE_PIECE = [*VEHICLE_DAY, "piece"]
-
-
-def in_pieces(trace: DataFrame) -> DataFrame:
-    """Add `piece`, which cuts a trace with `position` from 1 into stretches of bounded size."""
-    return trace.selectExpr("*", f"(position - 1) DIV {PIECE_POINTS} AS piece")
 
 
 def douglas_peucker(points: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
     """The indices to keep of complex `points`, which hold a line from each of `bounds` to the next.
 
-    Each pass splits every open span of every line at its farthest point.
+    Each pass splits every open span of every line at its farthest point; of several, the most central.
     """
     kept = np.union1d(bounds[:-1], bounds[1:] - 1)
     undecided = np.setdiff1d(np.arange(len(points)), kept, assume_unique=True)
@@ -33,12 +32,15 @@ def douglas_peucker(points: np.ndarray, bounds: np.ndarray, tolerance: float) ->
         span = np.searchsorted(kept, undecided)
         start = points[kept[span - 1]]
         offset, chord = points[undecided] - start, points[kept[span]] - start
-        along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
-        gap = np.abs(offset - chord * np.clip(along, 0, 1))
+        product, length = offset.real * chord.real + offset.imag * chord.imag, chord.real**2 + chord.imag**2
+        along = np.clip(np.divide(product, length, out=np.zeros_like(product), where=length != 0), 0, 1)
+        gap = (offset.real - chord.real * along) ** 2 + (offset.imag - chord.imag * along) ** 2
         widest = np.zeros(len(kept))
         np.maximum.at(widest, span, gap)
-        still_open = widest[span] > tolerance
+        still_open = widest[span] > tolerance**2
         farthest = np.flatnonzero(still_open & (gap == widest[span]))
+        off_centre = np.abs(2 * undecided[farthest] - kept[span[farthest] - 1] - kept[span[farthest]])
+        farthest = farthest[np.lexsort((off_centre, span[farthest]))]
         farthest = farthest[np.diff(span[farthest], prepend=-1) > 0]
         kept = np.insert(kept, span[farthest], undecided[farthest])
         still_open[farthest] = False
@@ -46,13 +48,8 @@ def douglas_peucker(points: np.ndarray, bounds: np.ndarray, tolerance: float) ->
     return kept
 
 
-def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANCE_METRES) -> DataFrame:
-    """The points of each vehicle's day that keep the line within `tolerance` metres of all the others.
-
-    `position` is a point's place in the whole trace, in which repeated pings count once.
-    """
-    day = OrderedGroups(VEHICLE_DAY, TRACE_ORDER, split)
-    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).distinct()
+def _thinned(points: DataFrame, line: list[str], tolerance: float) -> DataFrame:
+    """The kept `point`s of each `line`, which must fit a task."""
 
     @F.arrow_udf("array<boolean>")
     def keeps(xs: pa.Array, ys: pa.Array) -> pa.Array:
@@ -63,11 +60,63 @@ def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANC
         return pa.ListArray.from_arrays(bounds, flags)
 
     return (
-        in_pieces(day.with_count(distinct, "position"))
-        .groupBy(*TRACE_PIECE)
-        .agg(F.sort_array(F.collect_list(F.struct("position", *TRACE_ORDER, "x", "y"))).alias("point"))
+        points.groupBy(*line)
+        .agg(F.sort_array(F.collect_list("point")).alias("point"))
         .withColumn("kept", keeps("point.x", "point.y"))
         .selectExpr(*VEHICLE_DAY, "inline(arrays_zip(point, kept))")
         .where("kept")
-        .selectExpr(*VEHICLE_DAY, "int(point.position) AS position", *(f"point.{column}" for column in TRACE_ORDER))
+        .select(*VEHICLE_DAY, "point")
+    )
+
+
+def _points_of(spans: DataFrame, trace: DataFrame, piece_points: int) -> DataFrame:
+    """Each span, from its `first` point to its `last`, with every `point` in it."""
+    pieces = f"sequence(first.position DIV {piece_points}, last.position DIV {piece_points})"
+    covering = broadcast_if_small(spans.selectExpr("*", f"explode({pieces}) AS piece"))
+    return (
+        trace.selectExpr("*", f"point.position DIV {piece_points} AS piece")
+        .join(covering, [*VEHICLE_DAY, "piece"])
+        .where("point.position BETWEEN first.position AND last.position")
+    )
+
+
+def _halves(points: DataFrame, tolerance: float) -> DataFrame:
+    """The two parts of each span that has a point beyond the `tolerance`."""
+    along = "least(1, greatest(0, coalesce(try_divide(ox * cx + oy * cy, cx * cx + cy * cy), 0))) AS along"
+    gap = "(ox - cx * along) * (ox - cx * along) + (oy - cy * along) * (oy - cy * along)"
+    off_centre = "abs(2 * point.position - first.position - last.position)"
+    halves = "array(struct(first, farthest.point AS last), struct(farthest.point AS first, last))"
+    return (
+        points.selectExpr("*", *(f"point.{axis} - first.{axis} AS o{axis}" for axis in "xy"))
+        .selectExpr("*", *(f"last.{axis} - first.{axis} AS c{axis}" for axis in "xy"))
+        .selectExpr("*", along)
+        .groupBy(*VEHICLE_DAY, "first", "last")
+        .agg(F.expr(f"min(struct(-({gap}) AS nearness, {off_centre} AS off_centre, point)) AS farthest"))
+        .where(-F.col("farthest.nearness") > tolerance**2)
+        .selectExpr(*VEHICLE_DAY, f"inline({halves})")
     )
+
+
+def _thinned_in_spans(trace: DataFrame, tolerance: float) -> DataFrame:
+    piece_points = limit(trace.sparkSession, MAX_TRACE_POINTS)
+    fits = F.col("last.position") - F.col("first.position") < piece_points
+    levels = [materialize(trace.groupBy(*VEHICLE_DAY).agg(F.min("point").alias("first"), F.max("point").alias("last")))]
+    while not (long_spans := levels[-1].where(~fits)).isEmpty():
+        levels.append(materialize(_halves(_points_of(long_spans, trace, piece_points), tolerance)))
+    spans = reduce(lambda some, more: some.union(more), levels)
+    within = _thinned(_points_of(spans.where(fits), trace, piece_points), [*VEHICLE_DAY, "first.position"], tolerance)
+    return within.union(spans.selectExpr(*VEHICLE_DAY, "explode(array(first, last))")).distinct()
+
+
+def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANCE_METRES) -> DataFrame:
+    """The points of each vehicle's day that keep the line within `tolerance` metres of all the others.
+
+    `position` is a point's place in the whole trace, in which repeated pings count once. With `split`,
+    no task gets more than `MAX_TRACE_POINTS` of a trace.
+    """
+    day = OrderedGroups(VEHICLE_DAY, TRACE_ORDER, split)
+    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).distinct()
+    point = F.struct("position", *TRACE_ORDER, "x", "y").alias("point")
+    trace = day.with_count(distinct, "position").select(*VEHICLE_DAY, point)
+    kept = _thinned_in_spans(materialize(trace), tolerance) if split else _thinned(trace, VEHICLE_DAY, tolerance)
+    return kept.selectExpr(*VEHICLE_DAY, "int(point.position) AS position", *(f"point.{name}" for name in TRACE_ORDER))

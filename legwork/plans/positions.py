@@ -7,7 +7,7 @@ from legwork.operators import connectivity, map_matching, matching, projection,
 from legwork.operators.matching import RADIUS_METRES, STOPPING_SPEED, NetworkIndex
 from legwork.operators.sequences import per_group
 from legwork.plans.common import route_zones
-from legwork.runtime.sizing import spread
+from legwork.runtime.sizing import MAX_TRACE_POINTS, spread
 from legwork.sources.warehouse import Warehouse
 
 _CLIPPED = ["city_id", "uniqueid", "timestamp", "bus_id", "speed", "direction", "lon", "lat"]
@@ -64,7 +64,8 @@ def off_network_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and speeds on each drivable road, from the pings nearest to it."""
     pings, index = _pings_and_index(Warehouse(spark, data_dir))
-    return traffic.road_speeds(matching.nearest_road(index.locate(pings), index))
+    points = index.locate(pings).select("city_id", "utm", "x", "y", "bus_id", "speed")
+    return traffic.road_speeds(matching.nearest_road(points, index))
 
 
 def unmapped_halts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +85,13 @@ def simplify_trajectories(
     def thin(rows: DataFrame, split: bool) -> DataFrame:
         return trajectories.simplify(matching.clip_to_network(index.locate(rows), index), split, tolerance)
 
-    return per_group(pings, ["uniqueid", "day"], thin)
+    return per_group(pings, ["uniqueid", "day"], thin, MAX_TRACE_POINTS)
 
 
-def match_pings_to_road_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_pings_to_road_paths(
+    spark: SparkSession, data_dir: str, *, max_silence: int = map_matching.MAX_SILENCE_SECONDS
+) -> DataFrame:
     """The connected chains of road segments that each vehicle most likely drove, one row per segment."""
     source = Warehouse(spark, data_dir)
     graph = routing.road_graph(drivable_segments(source), source.stops.read())
-    return map_matching.road_paths(source.pings(), stored_network(source), graph)
+    return map_matching.road_paths(source.pings(), stored_network(source), graph, max_silence)

@@ -8,6 +8,7 @@ from legwork.operators import fleet, leg_statistics, trajectories
 from legwork.plans import fleet as fleet_queries
 from legwork.plans import legs as leg_queries
 from legwork.plans import positions
+from legwork.runtime import sizing
 from tests.builders import DAY, fill, network, ping, pings, route, stop
 from tests.support import distances_to_segments, rows
 
@@ -106,3 +107,16 @@ def test_a_turn_back_along_the_same_line_is_kept(spark):
     there_and_back = [ping(second, east) for second, east in enumerate([0, 100, 200, 300, 200, 100, 0])]
     points = network(spark, [stop(1, 0)], []).locate(pings(spark, [*there_and_back * 2, ping(0, uniqueid="b")]))
     assert rows(trajectories.simplify(points), "uniqueid", "position") == [("a", 1), ("a", 4), ("a", 7), ("b", 1)]
+
+
+@pytest.mark.parametrize("piece_points", [16, 8192])
+def test_long_traces_keep_the_same_points_whatever_fits_a_task(spark, settings, piece_points):
+    walk = np.random.default_rng(0).normal(0, 15, (80, 2)).cumsum(axis=0)
+    sent = [ping(n, n, uniqueid="straight") for n in range(8640)]
+    sent += [ping(n, *point, uniqueid="walk") for n, point in enumerate(walk)]
+    sent += [ping(n, 100 * (n % 2), uniqueid="tied") for n in range(70)]
+    points = network(spark, [stop(1, 0)], []).locate(pings(spark, sent))
+    settings({sizing.MAX_TRACE_POINTS: piece_points})
+    kept = rows(trajectories.simplify(points, split=True), "uniqueid", "position")
+    assert kept == rows(trajectories.simplify(points), "uniqueid", "position")
+    assert [position for name, position in kept if name == "straight"] == [1, 8640]

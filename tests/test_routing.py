@@ -1,12 +1,17 @@
 """Routes along the roads, and pings matched to them."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from legwork import schemas
-from legwork.operators import map_matching, routing
-from legwork.plans import positions
-from tests.builders import frame, network, ping, pings, road, segments, stop
+from legwork.operators import map_matching, routing, viterbi
+from legwork.plans import legs, positions
+from legwork.runtime import sizing
+from tests.builders import DAY, frame, network, ping, pings, road, segments, stop
 from tests.support import rows
 
 
@@ -23,10 +28,10 @@ def test_routes_may_leave_their_tile_but_not_exceed_the_limit(spark):
     assert rows(found, "id_from", "id_to", "road_metres") == [(*pair, metres) for pair, metres in expected.items()]
 
 
-def road_paths(spark, roads: list[dict], sent: list[dict]) -> list[tuple]:
+def road_paths(spark, roads: list[dict], sent: list[dict], **options) -> list[tuple]:
     stops = [stop(1, 0)]
     graph = routing.road_graph(segments(spark, roads), frame(spark, schemas.STOPS, stops))
-    found = map_matching.road_paths(pings(spark, sent), network(spark, stops, roads), graph)
+    found = map_matching.road_paths(pings(spark, sent), network(spark, stops, roads), graph, **options)
     return rows(found, "chain", "step", "road_id", "segment", "observed")
 
 
@@ -88,3 +93,56 @@ def test_paths_do_not_depend_on_where_batches_are_cut(spark, settings):
     sent = [ping(20 * n, 100 * n, 22 if n == 3 else 0, uniqueid=name) for n in range(1, 6) for name in "abcdefghijkl"]
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     assert road_paths(spark, roads, sent) == [(1, 1, 1, 1, True)] * 12 + [(1, 2, 1, 2, True)] * 12
+
+
+def test_a_move_is_bounded_by_the_time_it_took(spark):
+    straight = [road(1, (0, 0), (200, 0), (1300, 0), (2500, 0), (2700, 0))]
+    one_chain = [(1, 1, 1, 1, True), (1, 2, 1, 2, False), (1, 3, 1, 3, False), (1, 4, 1, 4, True)]
+    drive_and_jump = [ping(0, 100), ping(180, 2600), ping(200, 100)]
+    assert road_paths(spark, straight, drive_and_jump) == [*one_chain, (3, 1, 1, 1, True)]
+    assert road_paths(spark, straight, [ping(0, 100), ping(900, 2600)], max_silence=900) == one_chain
+
+
+@pytest.mark.parametrize("piece_points", [16, 8192])
+def test_a_long_day_is_one_chain_whatever_the_size_of_its_pieces(spark, settings, piece_points):
+    settings({sizing.MAX_TRACE_POINTS: piece_points})
+    sent = [ping(n, 100 if n < 8192 else 500) for n in range(8300)]
+    found = road_paths(spark, [road(1, (0, 0), (200, 0), (400, 0), (600, 0))], sent)
+    assert found == [(1, 1, 1, 1, True), (1, 2, 1, 2, False), (1, 3, 1, 3, True)]
+
+
+def test_ties_dead_ends_and_silences_are_decoded_alike_in_any_pieces(spark):
+    draw, made = random.Random(0), []
+    for name in map(str, range(60)):
+        before = [None]
+        for position in range(1, 41):
+            spots = {road_id: draw.randint(0, 1) for road_id in draw.sample(range(5), draw.randint(1, 4))}
+            for road_id, from_road in product(spots, before):
+                move_cost = None if from_road is None else draw.choice([None, None, 0, 1])
+                made.append((1, DAY, name, position, road_id, from_road, spots[road_id], move_cost))
+            before = [None] if draw.random() < 0.05 else list(spots)
+    numbers = ", ".join(f"{name} bigint" for name in ("position", "road_id", "from_road", "spot_cost", "move_cost"))
+    moves = frame(spark, f"city_id bigint, day date, uniqueid string, {numbers}", made)
+
+    def decoded(size: int, long_days) -> list[tuple]:
+        chosen = viterbi.most_likely(moves.selectExpr("*", f"(position - 1) DIV {size} AS piece"), long_days)
+        return rows(chosen.drop("piece"))
+
+    whole, days = decoded(40, None), moves.select(*schemas.VEHICLE_DAY).distinct()
+    assert len(whole) == 60 * 40 and decoded(1, days) == decoded(7, days) == whole
+
+
+def test_the_requests_of_one_busy_tile_are_shared_among_tasks(spark):
+    stops = frame(spark, schemas.STOPS, [stop(n, 20 * n, 10) for n in range(40)])
+    graph = routing.road_graph(segments(spark, [road(1, *((20 * n, 10) for n in range(40)))]), stops)
+    pairs = [(1, one, other) for one, other in product(range(40), repeat=2) if one != other]
+    paths = frame(spark, "city_id bigint, id_from bigint, id_to bigint", pairs)
+    expected = [(*pair, pytest.approx(20 * abs(pair[1] - pair[2]), abs=0.01)) for pair in pairs]
+    assert rows(routing.road_distances(paths, stops, graph)) == expected
+    ends = (f"struct(node{n} AS node, x{n} AS x, y{n} AS y) AS {end}" for n, end in ((1, "origin"), (2, "target")))
+    requests, _ = routing.in_lanes(graph.selectExpr("city_id", *ends, "5000D AS max_metres"), graph)
+    assert requests.agg(F.count_distinct("tile") == 1, F.count_distinct("lane") >= 8).first() == (True, True)
+
+
+def test_road_distances_start_from_stored_paths_so_legs_are_computed_once(spark, tiny_dir):
+    assert not [path for path in legs.road_distances_between_stops(spark, tiny_dir).inputFiles() if "telemetry" in path]
