@@ -29,8 +29,8 @@ MEASURES = {
 
 ABNORMAL_SCORE = 3.5
 SILENCE_SECONDS = 120
+MIN_ROUTE_DAYS = 5
 
-_MIN_DAYS_FOR_NORM = 5
 _PINGS_FOR_HALF_WEIGHT = 20
 _IQR_PER_SIGMA = 1.349
 
@@ -73,17 +73,17 @@ def describe_days(pings: DataFrame, index: NetworkIndex) -> DataFrame:
     return per_group(pings, ["uniqueid", "day"], describe).select(*ROUTE_DAY, "ping_count", *MEASURES)
 
 
-def score_days(days: DataFrame) -> DataFrame:
+def score_days(days: DataFrame, min_route_days: int = MIN_ROUTE_DAYS) -> DataFrame:
     """Add `score`, in robust standard deviations, its `reason`, and whether that is `abnormal`.
 
-    A route with few days is held against all routes. A day of few pings says little, so its score
-    is shrunk. Reads `days` three times.
+    `compared_with` is `route`, or `all routes` if the route has fewer than `min_route_days` vehicle
+    days. A day of few pings says little, so its score is shrunk. Reads `days` three times.
     """
     norm = F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in MEASURES))
     route_norms = (
         days.groupBy("bus_id")
         .agg(F.count("*").alias("days"), norm.alias("norm"))
-        .where(f"days >= {_MIN_DAYS_FOR_NORM}")
+        .where(f"days >= {min_route_days}")
     )
 
     def deviation(name: str) -> str:
@@ -95,5 +95,11 @@ def score_days(days: DataFrame) -> DataFrame:
         .withColumn("norm", F.coalesce("norm", days.agg(norm).scalar()))
         .withColumn("worst", F.expr(f"greatest({', '.join(map(deviation, MEASURES))})"))
         .withColumn("score", F.expr(f"worst.size * ping_count / (ping_count + {_PINGS_FOR_HALF_WEIGHT})"))
-        .selectExpr(*days.columns, "score", "worst.measure AS reason", f"score > {ABNORMAL_SCORE} AS abnormal")
+        .selectExpr(
+            *days.columns,
+            "score",
+            "worst.measure AS reason",
+            f"score > {ABNORMAL_SCORE} AS abnormal",
+            "if(days IS NULL, 'all routes', 'route') AS compared_with",
+        )
     )

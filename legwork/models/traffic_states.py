@@ -11,7 +11,6 @@ FEATURES = ("speed_mean", "speed_sd", "slow_share")
 
 Point = list[float]
 
-_MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -71,7 +70,7 @@ def assign_states(profiles: DataFrame, states: int = 4) -> DataFrame:
 
     Lloyd's iterations start from equal shares by mean speed. Unlike a random start, that gives the
     same states on every run, and tighter ones than speed alone. Each iteration is one aggregation
-    that returns a row per state.
+    that returns a row per state. Each also tightens the clusters, so they are sure to settle.
     """
     profiles = materialize(profiles)
     spreads, cuts = profiles.agg(
@@ -83,7 +82,7 @@ def assign_states(profiles: DataFrame, states: int = 4) -> DataFrame:
 
     label = " + ".join(["1", *(f"int(speed_mean > {cut}D)" for cut in cuts)])
     clusters = _clusters(profiles, label, label)
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         centres = _replenished(profiles, [cluster.centre for cluster in clusters], spreads, states)
         distances = _distances(centres, spreads)
         nearest = f"array_position({distances}, array_min({distances}))"

@@ -47,10 +47,13 @@ def cluster_traffic_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_states.assign_states(traffic_states.hourly_profiles(Warehouse(spark, data_dir).pings()))
 
 
-def detect_abnormal_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_abnormal_vehicle_days(
+    spark: SparkSession, data_dir: str, *, min_route_days: int = abnormal_days.MIN_ROUTE_DAYS
+) -> DataFrame:
     """Each vehicle's day on a route, scored by how far it is from that route's normal, and in what."""
     source = Warehouse(spark, data_dir)
-    return abnormal_days.score_days(materialize(abnormal_days.describe_days(source.pings(), stored_network(source))))
+    days = materialize(abnormal_days.describe_days(source.pings(), stored_network(source)))
+    return abnormal_days.score_days(days, min_route_days)
 
 
 def learn_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,7 @@ def test_planted_faults_are_flagged_with_their_reason(spark):
     index = network(spark, [stop(1, 0)], [road(1, (0, 0), (9000, 0))])
     scored = abnormal_days.score_days(materialize(abnormal_days.describe_days(pings(spark, sent), index)))
     assert scored.count() == 26
+    assert rows(scored.where("compared_with != 'route'"), "uniqueid", "compared_with") == [("one ping", "all routes")]
     assert rows(scored.where("abnormal"), "uniqueid", "reason") == [(name, name) for name in sorted(faults)]
 
 
