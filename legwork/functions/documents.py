@@ -3,41 +3,51 @@
 from collections.abc import Sequence
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_FRACTION_AFTER_KEY = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_QUOTED_TEXT}"?|")++'
 _CSV_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
 
 
-def _whole_json(body: str, json_type: str) -> str:
+def _whole_json(body: str, json_type: str, holder: str, held: str) -> str:
     """The body as `json_type`, or null unless all of it is one such value.
 
-    `from_json` stops after the first value and ignores what follows. Read as the first of two
-    items in an array, a body with anything left over can't pass.
+    `from_json` stops after the first value and ignores what follows. So the body is read as the first
+    of two items in an array. The second holds the body's own digest, which no body can supply itself.
+    `holder` is a value of the type with `?` for the digest, and `held` is the path to that place.
     """
-    pair = f"from_json(concat('[', {body}, ',null]'), 'array<{json_type}>', {_STRICT_JSON})"
-    return f"transform(array({pair}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
+    before, after = holder.split("?")
+    pair = f"from_json(concat('[', {body}, ',{before}', md5({body}), '{after}]'), 'array<{json_type}>', {_STRICT_JSON})"
+    is_whole = f"size(pair) = 2 AND pair[1]{held} = array(md5({body}))"
+    return f"transform(array({pair}), pair -> if({is_whole}, pair[0], NULL))[0]"
 
 
 def json_records(body: str, keys: Sequence[str]) -> str:
     """The items of a JSON array as structs of the texts under `keys`, or null if the body is anything else.
 
+    Numbers keep their spelling: those that the reader would pass through a double are quoted first.
     An item that is no object fails the direct parse, and only then are the items parsed one by one.
     """
     record = f"struct<{', '.join(f'{key}: string' for key in keys)}>"
-    one_by_one = f"transform({_whole_json(body, 'array<string>')}, item -> from_json(item, '{record}'))"
-    return f"coalesce({_whole_json(body, f'array<{record}>')}, {one_by_one})"
+    direct = _whole_json("spelled", f"array<{record}>", f'[{{"{keys[0]}": "?"}}]', f".{keys[0]}")
+    items = _whole_json("spelled", "array<string>", '["?"]', "")
+    one_by_one = f"transform({items}, item -> from_json(item, '{record}'))"
+    spelled = f"""regexp_replace({body}, r'{_FRACTION_AFTER_KEY}', '$1"$2"')"""
+    return f"transform(array({spelled}), spelled -> coalesce({direct}, {one_by_one}))[0]"
 
 
 def plain_number(text: str) -> str:
-    """Undo the JSON reader's respelling of a number like 12345678.0 as 1.2345678E7."""
-    plain = f"coalesce(string(try_cast({text} AS DECIMAL(38, 18))), {text})"
-    return rf"if(contains({text}, 'E') AND {text} RLIKE r'^-?\d\.\d+E\d+\z', {plain}, {text})"
+    """Write out a number with an exponent, such as 1.2345678E7, if it has no more than 18 places."""
+    exact = f"try_cast({text} AS DECIMAL(38, 18))"
+    plain = f"if(double({exact}) = double({text}), format_number({exact}, '0.{'#' * 18}'), {text})"
+    return rf"if(contains(lower({text}), 'e') AND {text} RLIKE r'^-?\d+(\.\d+)?[eE][+-]?\d{{1,3}}\z', {plain}, {text})"
 
 
 def json_items_under(body: str, key: str) -> str:
     """The items of the array under `key` of a JSON object, or null if there is no such array."""
-    return f"{_whole_json(body, f'struct<{key}: array<string>>')}.{key}"
+    whole = _whole_json(body, f"struct<{key}: array<string>>", f'{{"{key}": ["?"]}}', f".{key}")
+    return f"{whole}.{key}"
 
 
 def csv_records(body: str) -> str:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import broadcast_if_small, is_small_input
+
 
 def recency(*request: str) -> Column:
     """1 for the latest response to a request, 2 for the one before, and so on."""
@@ -12,3 +15,11 @@ def recency(*request: str) -> Column:
 def latest(responses: DataFrame, *request: str) -> DataFrame:
     """The latest response to each request. Spark drops most of the others before it shuffles."""
     return responses.withColumn("recency", recency(*request)).where("recency = 1").drop("recency")
+
+
+def latest_in_place(responses: DataFrame, *request: str) -> DataFrame:
+    """Like `latest`, for large payloads: only ids are shuffled to choose. Reads `responses` twice."""
+    if is_small_input(responses):
+        return latest(responses, *request)
+    chosen = materialize(latest(responses.select(*request, "fetch_id", "fetched_at"), *request).select("fetch_id"))
+    return responses.join(broadcast_if_small(chosen), "fetch_id", "left_semi")

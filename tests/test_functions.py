@@ -63,6 +63,7 @@ def test_text_is_read_strictly(spark, kind, fitting, unfit):
 def test_only_a_whole_json_array_has_records(spark):
     # The broken bodies are made up for the test.
     broken = [None, "", "[", "[{}", "[] x", "[]]", "[],[]", "[1,]", "{}", "null", "[{'a': 1}]", "[NaN]", "<html>"]
+    broken += ["[],[]] <html>", "[],null]", '[],[{"a": "x"}]]', '[{"a": 1.}]', '[{"a": 01.5}]', "[{1.5: 2}]"]
     cases = {" [ ] ": 0, '[{"a": 1}, {"a": 1, "a": 2}]': 2, '[{"a": 1}, 3, null, "x", [1]]': 5}
     assert_maps(spark, f"array_size({documents.json_records('v', ['a'])})", cases | dict.fromkeys(broken))
 
@@ -70,6 +71,7 @@ def test_only_a_whole_json_array_has_records(spark):
 def test_only_a_whole_json_object_has_items_under_a_key(spark):
     # The broken bodies are made up for the test.
     broken = ['{"e": {}}', '{"e": "[]"}', '{"e": []} x', '[{"e": []}]', '{"e": [1], "x":', '{"E": []}', None]
+    broken += ['{"e": []},{"e": []}] <html>', '{"e": []},null]']
     cases = {'{"e": []}': 0, '{"x": {"e": []}, "e": [{}, 2]}': 2}
     assert_maps(spark, f"array_size({documents.json_items_under('v', 'e')})", cases | dict.fromkeys(broken))
 
