@@ -131,6 +131,25 @@ def test_refresh_sets_aside_contested_ids_and_long_names(source, staging, wareho
     assert rows(warehouse.quarantined("routes"), "id", "reason") == [(2, "shared id")] * 2 + [(3, "name too long")]
 
 
+def test_a_refresh_of_the_cities_alone_leaves_no_route_without_its_city(source, staging, warehouse):
+    cities, routes = [(1, "omsk"), (2, "tver")], [route(7), route(20, city_id=2)]
+    fill(warehouse.cities, cities)
+    fill(warehouse.routes, routes)
+    fill(source.city_pages, [landed(1, front_page("omsk"), portal="p")])
+    with pytest.raises(ValueError, match="1 stored routes"):
+        dimensions.refresh_dimensions(source, staging, warehouse, TODAY, DAY, update_routes=False)
+    assert rows(warehouse.quarantined("stranded_routes"), "id", "reason") == [(20, "city no longer listed")]
+    assert rows(warehouse.cities.read()) == cities
+    assert rows(warehouse.routes.read(), "id", "city_id") == [(7, 1), (20, 2)]
+
+    fill(source.city_pages, [landed(1, front_page("omsk", "tver", "ufa"), portal="p")])
+    for _ in range(2):
+        dimensions.refresh_dimensions(source, staging, warehouse, TODAY, DAY, update_routes=False)
+        with_city = queries.city_routes(source.spark, warehouse.folder)
+        assert rows(with_city, "route_id", "city") == [(7, "omsk"), (20, "tver")]
+        assert warehouse.cities.read().where("id > 2").count() == 3
+
+
 def test_the_newest_acceptable_snapshot_wins_and_refused_ones_change_nothing(staging, staging_dir, warehouse):
     fill(warehouse.routes, [route(7)])
     files = {
