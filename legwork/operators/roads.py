@@ -1,13 +1,15 @@
 """Roads: assembled from ways and nodes, cut to the city limits, and read back from WKT."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import wkt
+from legwork.functions.documents import once
 from legwork.functions.geo import distance
 from legwork.functions.labels import is_drivable
 from legwork.operators import projection
 from legwork.operators.hulls import hull_edges, on_lattice
+from legwork.runtime.sizing import fits_broadcast, shuffle_partitions
 
 ROAD_KEY = ["city_id", "id"]
 
@@ -64,49 +66,66 @@ def segments_from_wkt(roads: DataFrame) -> DataFrame:
     return _segments(lines).withColumn("segment", along_road).drop("first_segment")
 
 
-def segments_from_vertices(roads: DataFrame) -> DataFrame:
-    numbers = "flatten(transform(vertices, vertex -> array(vertex.lon, vertex.lat)))"
-    return _segments(roads.selectExpr("* EXCEPT (vertices)", f"{numbers} AS numbers"))
+def unclipped(roads: DataFrame) -> DataFrame:
+    """The segments of whole roads, in the columns of `clip`."""
+    numbers = "flatten(transform(vertices, vertex -> array(vertex.lon, vertex.lat))) AS numbers"
+    segments = _segments(roads.selectExpr("* EXCEPT (vertices)", numbers))
+    return segments.selectExpr(*ROAD_KEY, "segment", "1 AS part", "name", "highway", "lon1", "lat1", "lon2", "lat2")
 
 
-def clip(segments: DataFrame, hulls: DataFrame) -> DataFrame:
+def with_hull(roads: DataFrame, hulls: DataFrame) -> DataFrame:
+    """Add the `edges` of each road's city: by broadcast if the hulls are few, else with each city in many lanes."""
+    if fits_broadcast(hulls):
+        return roads.join(F.broadcast(hull_edges(hulls)), "city_id")
+    laned = roads.selectExpr("*", f"pmod(hash(id), {shuffle_partitions(roads.sparkSession)}) AS lane")
+    copies = laned.select("city_id", "lane").distinct().join(hull_edges(hulls), "city_id")
+    return laned.join(copies, ["city_id", "lane"]).drop("lane")
+
+
+def clip(roads: DataFrame, hulls: DataFrame) -> DataFrame:
     """The piece of each segment inside its city's hull, edge included, and the `part` of the road it is on.
 
     A convex hull leaves one interval of a segment (Cyrus and Beck, 1978): from the last edge that
-    it enters by to the first that it leaves by. Only edges with an end beyond them are joined, so
-    an inner segment stays one row. A road that comes back in begins a new part.
+    it enters by to the first that it leaves by. A road is cut while it is still one row, and only by
+    the edges that it reaches beyond. A road that comes back in begins a new part.
     """
 
-    def side(end: str) -> str:
-        return f"(dx * ({on_lattice(f'lat{end}')} - y) - dy * ({on_lattice(f'lon{end}')} - x))"
+    def side(vertex: str) -> str:
+        x, y = on_lattice(f"{vertex}.lon"), on_lattice(f"{vertex}.lat")
+        return f"(edge.dx * ({y} - edge.y) - edge.dy * ({x} - edge.x))"
 
     def point(axis: str, fraction: str) -> str:
-        return f"if({fraction} = 1, {axis}2, {axis}1 + {fraction} * ({axis}2 - {axis}1))"
-
-    edges = hull_edges(hulls).withColumnRenamed("city_id", "hull_id")
-    starts_part = F.count_if(F.expr("segment = 1 OR enters > 0"))
+        return f"if({fraction} = 1, b.{axis}, a.{axis} + {fraction} * (b.{axis} - a.{axis}))"
+
+    crossed = f"filter(edges, edge -> exists(vertices, vertex -> {side('vertex')} < 0))"
+    sides = f"transform(crossed, edge -> struct({side('a')} AS a, {side('vertices[place + 1]')} AS b))"
+    narrowed = """CASE
+        WHEN side.a < 0 AND side.b < 0 THEN struct(1D AS enters, 0D AS leaves)
+        WHEN side.a < 0 THEN struct(greatest(span.enters, side.a / (side.a - side.b)) AS enters, span.leaves AS leaves)
+        WHEN side.b < 0 THEN struct(span.enters AS enters, least(span.leaves, side.a / (side.a - side.b)) AS leaves)
+        ELSE span
+    END"""
+    span = f"aggregate({sides}, struct(0D AS enters, 1D AS leaves), (span, side) -> {narrowed})"
+    piece = f"struct(place + 1 AS segment, a AS a, vertices[place + 1] AS b, {span} AS span)"
+    pieces = f"transform(slice(vertices, 1, size(vertices) - 1), (a, place) -> {piece})"
+    inside = f"filter({pieces}, piece -> piece.span.enters <= piece.span.leaves)"
+    openings = "filter(pieces, piece -> piece.segment = 1 OR piece.span.enters > 0).segment"
     return (
-        segments.join(hulls, "city_id", "left_semi")
-        .join(edges, F.expr(f"city_id = hull_id AND least({side('1')}, {side('2')}) < 0"), "left")
-        .selectExpr("*", f"{side('1')} AS side1", f"{side('2')} AS side2")
-        .groupBy(*segments.columns)
-        .agg(
-            F.expr("max(if(side1 < 0 AND side2 >= 0, side1 / (side1 - side2), 0)) AS enters"),
-            F.expr("min(if(side2 < 0 AND side1 >= 0, side1 / (side1 - side2), 1)) AS leaves"),
-            F.expr("count_if(side1 < 0 AND side2 < 0) AS edges_beyond"),
-        )
-        .where("edges_beyond = 0 AND enters <= leaves")
-        .withColumn("part", starts_part.over(Window.partitionBy(*ROAD_KEY).orderBy("segment")).cast("int"))
+        with_hull(roads, hulls)
+        .selectExpr("* EXCEPT (edges)", f"{once(crossed)} AS crossed")
+        .selectExpr("* EXCEPT (vertices, crossed)", f"{once(inside)} AS pieces")
+        .selectExpr("*", f"{once(openings)} AS openings")
+        .selectExpr("* EXCEPT (pieces)", "inline(pieces)")
         .selectExpr(
             *ROAD_KEY,
             "segment",
-            "part",
+            "size(filter(openings, opening -> opening <= segment)) AS part",
             "name",
             "highway",
-            f"{point('lon', 'enters')} AS lon1",
-            f"{point('lat', 'enters')} AS lat1",
-            f"{point('lon', 'leaves')} AS lon2",
-            f"{point('lat', 'leaves')} AS lat2",
+            f"{point('lon', 'span.enters')} AS lon1",
+            f"{point('lat', 'span.enters')} AS lat1",
+            f"{point('lon', 'span.leaves')} AS lon2",
+            f"{point('lat', 'span.leaves')} AS lat2",
         )
     )
 

@@ -1,6 +1,7 @@
 """Stops, hulls and roads from map responses. All responses here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwork import schemas
 from legwork.jobs import network
@@ -72,7 +73,30 @@ def test_hull_has_only_true_corners(spark, areas, points, seat, corners):
     assert rows(hull, "position", "lon", "lat") == [(n, *corner) for n, corner in enumerate(corners, 1)]
 
 
-def test_roads_are_cut_where_they_cross_the_hull(spark):
+@pytest.fixture
+def square(spark):
+    corners = [(1, n, float(lon), float(lat)) for n, (lon, lat) in enumerate(SQUARE, 1)]
+    return frame(spark, "city_id bigint, position int, lon double, lat double", corners)
+
+
+def uncut(spark, lines: list[tuple]):
+    def vertices(line: str) -> list[tuple]:
+        return [tuple(map(float, vertex.split())) for vertex in line.strip("LINESTRING ()").split(",")]
+
+    schema = "city_id bigint, id bigint, name string, highway string, vertices array<struct<lon: double, lat: double>>"
+    return frame(spark, schema, [(city, road_id, None, "primary", vertices(line)) for city, road_id, line in lines])
+
+
+def test_a_dominant_city_is_clipped_in_many_tasks_with_the_same_rows(spark, square, request):
+    given = uncut(spark, [(1, n, f"LINESTRING (2 1,{n % 9} 2,2 3)") for n in range(400)])
+    broadcast = rows(roads.clip(given, square))
+    request.getfixturevalue("as_if_large")
+    request.getfixturevalue("settings")({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert rows(roads.clip(given, square)) == broadcast
+    assert max(rows(roads.with_hull(given, square).groupBy(F.spark_partition_id()).count(), "count")) < (200,)
+
+
+def test_roads_are_cut_where_they_cross_the_hull(spark, square):
     lines = {
         "LINESTRING (1 1,1 1,3 1,3 3,1 1)": ["LINESTRING (1.0 1.0,1.0 1.0,3.0 1.0,3.0 3.0,1.0 1.0)"],
         "LINESTRING (2 1,6 2,2 3)": ["LINESTRING (2.0 1.0,4.0 1.5)", "LINESTRING (4.0 2.5,2.0 3.0)"],
@@ -82,10 +106,7 @@ def test_roads_are_cut_where_they_cross_the_hull(spark):
         "LINESTRING (3 1,4 2,3 3)": ["LINESTRING (3.0 1.0,4.0 2.0,3.0 3.0)"],
         "LINESTRING (3 6,6 3,6 3)": [],
     }
-    stored = [(n, None, "primary", line, city) for n, line in enumerate(lines) for city in (1, 2)]
-    corners = [(1, n, float(lon), float(lat)) for n, (lon, lat) in enumerate(SQUARE, 1)]
-    square = frame(spark, "city_id bigint, position int, lon double, lat double", corners)
-    pieces = roads.clip(roads.segments_from_wkt(frame(spark, schemas.ROADS, stored)), square)
+    pieces = roads.clip(uncut(spark, [(city, n, line) for n, line in enumerate(lines) for city in (1, 2)]), square)
     parts = roads.join_parts(pieces)
     expected = [(1, n, part, text) for n, texts in enumerate(lines.values()) for part, text in enumerate(texts, 1)]
     assert rows(parts, "city_id", "id", "part", "wkt") == expected
@@ -107,6 +128,8 @@ def test_building_roads_reports_what_it_cannot_use(source, warehouse):
     rejects = warehouse.quarantined("road_responses")
     assert rows(rejects, "fetch_id", "reason") == [(4, "invalid body"), (5, "unknown area")]
     assert rows(warehouse.table("cities_without_hull", schemas.CITIES).read()) == [(2, "tver")]
+    network.build_roads(source, warehouse, clip=False)
+    assert rows(warehouse.roads.read(), "city_id", "id", "wkt") == [(1, 1, "LINESTRING (1.0 1.0,7.0 1.0)")]
 
 
 def test_merging_stops_in_place_twice_equals_merging_once(warehouse):
