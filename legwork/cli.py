@@ -34,6 +34,7 @@ JOBS = (
     ingest.parse_responses,
     ingest.stage_responses,
     ingest.load_staged,
+    ingest.load_changed,
     ingest.daily_ingest,
     vehicles.upsert_vehicles,
     vehicles.sketch_vehicles,
@@ -84,6 +85,9 @@ OPTIONS = {
     "radius": {"type": float, "metavar": "METRES", "help": "how far from a stop or road a ping may be"},
     "stopping_speed": {"type": int, "metavar": "KMH", "help": "highest speed that counts as stopping"},
     "tolerance": {"type": float, "metavar": "METRES"},
+    "max_silence": {"type": int, "metavar": "SECONDS", "help": "longest gap between pings that a path bridges"},
+    "clip": {"action": argparse.BooleanOptionalAction, "help": "cut the roads to the city limits"},
+    "min_route_days": {"type": int, "help": "vehicle days that a route needs to be its own norm"},
     "tags": {"nargs": "+", "metavar": "TAG"},
     "count": {"type": int, "help": "rows per city and day"},
     "max_delay": {"metavar": "DURATION", "help": 'how late a ping may come, such as "4 days"; any by default'},

@@ -1,5 +1,8 @@
 """The streams, started on the folders in which their input arrives."""
 
+import time
+from threading import Thread
+
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.jobs.legs import stored_network
@@ -9,10 +12,27 @@ from legwork.sources.warehouse import Warehouse
 from legwork.streaming import ingest, legs, monitors
 from legwork.streaming.sinks import Progress
 
+_SECONDS_BETWEEN_LOOKS = 30
+
 
 def stream_staged_files(staging: StagingArea, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Load ping files into the telemetry table as they appear in the staging folder."""
-    return ingest.ingest_staged_files(staging.stream(), warehouse, progress)
+    copies = f"{progress.folder}/revealed"
+    staging.reveal(copies)
+    query = ingest.ingest_staged_files(staging.stream(copies), warehouse, progress)
+
+    def keep_revealing() -> None:
+        try:
+            while query.isActive:
+                staging.reveal(copies)
+                time.sleep(_SECONDS_BETWEEN_LOOKS)
+        finally:
+            # A stream that went on alone would silently miss files.
+            query.stop()
+
+    if progress.interval:
+        Thread(target=keep_revealing, daemon=True).start()
+    return query
 
 
 def stream_responses(source: Warehouse, warehouse: Warehouse, progress: Progress) -> StreamingQuery:

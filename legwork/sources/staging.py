@@ -3,24 +3,24 @@
     cities_2024_03_07.csv                           a snapshot of a dimension table
     telemetry_2024_03_06/omsk_17_2024_03_06.csv     a batch: one route's pings of one day
 
-Other programs may put such files there directly. Spark can't name the files that it writes, so it
-writes `a/b.csv` as the partition `folder=a/file=b.csv/`. Readers see both forms under the plain name.
+Other programs may put such files there directly, under any name.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork import schemas
 from legwork.functions.labels import batch_file, batch_folder
 from legwork.runtime import files
-from legwork.runtime.sizing import spread, stream_options
+from legwork.runtime.sizing import spread
+from legwork.sources.csv_folders import CsvFolder
 from legwork.sources.warehouse import Table
 
+TOP_FOLDER = "substring_index(file_path, '/', 1)"
 TO_DO = "city string, route_id bigint, day date, file_path string"
 MANIFEST = (
     "city string, route_id bigint, day date, label string, status string, "
@@ -28,7 +28,6 @@ MANIFEST = (
 )
 
 _CSV_FORMAT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -36,21 +35,29 @@ _CSV_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_WRITTEN_BY_SPARK = r"^(?:folder=([^/]+/))?file=([^/]+)/[^/]+\z"
+_OWN_TABLES = ("manifest.parquet", "to_do.parquet")
 
 
-def _csv_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*csv*")
+def batch_folders(days: Iterable[date]) -> list[str]:
+    return [f"telemetry_{day:%Y_%m_%d}" for day in days]
+
+
+def csv_line() -> Column:
+    """A ping as a line of a staged file."""
+    return F.to_csv(F.struct(*schemas.PING_COLUMNS), _CSV_FORMAT)
 
 
 class StagingArea:
-    """A folder of staged files and, optionally, an `archive`: older files packed into a table."""
+    """A folder of staged files and, optionally, an `archive`: older files, which no longer change, packed into a table.
+
+    Readers take the top `folders` to look at. The other folders aren't even listed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
         self.archive = archive
+        self._on_disk = CsvFolder(spark, self.folder)
 
     @property
     def manifest(self) -> Table:
@@ -62,71 +69,51 @@ class StagingArea:
         """The batches that the fetcher should download next."""
         return Table(self.spark, f"{self.folder}/to_do.parquet", StructType.fromDDL(TO_DO))
 
-    def files(self) -> DataFrame:
+    def files(self, folders: Collection[str] | None = None) -> DataFrame:
         """`file_path, body` for every CSV file that has any content."""
-        written = self._as_files(self._scan())
-        return written if self.archive is None else written.unionByName(spread(self.archive, "file_path"))
-
-    def paths(self) -> DataFrame:
-        """The `file_path` of everything staged, also of batches without pings. May repeat a path."""
-        paths = self._listing().select("file_path")
-        if self.archive is not None:
-            paths = paths.union(self.archive.select("file_path"))
-        if self.manifest.exists():
-            paths = paths.union(self.manifest.read().where("status = 'staged'").select("label"))
-        return paths
-
-    def stream(self) -> DataFrame:
-        """`file_path, body` for each CSV file that appears in the folder. Files must appear whole."""
-        reader = self.spark.readStream.schema(_WHOLE_FILES).options(**stream_options(self.spark))
-        return self._as_files(_csv_files(reader).load(self.folder))
+        written = self._on_disk.files(self._entries(folders)).drop("version")
+        return written if self.archive is None else written.unionByName(spread(self._archived(folders), "file_path"))
+
+    def paths(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The `file_path` of every staged file, also of empty ones. May repeat a path."""
+        paths = self._on_disk.paths(self._entries(folders))
+        return paths if self.archive is None else paths.union(self._archived(folders).select("file_path"))
+
+    def versions(self) -> DataFrame:
+        """`file_path, version` for the `files`, none of which is read."""
+        versions = self._on_disk.files(self._entries(None)).drop("body")
+        return versions if self.archive is None else versions.union(self.archive.selectExpr("file_path", "0L"))
+
+    def stream(self, copies: str) -> DataFrame:
+        """`file_path, body` for each CSV file that appears, whole, in the folder or by `reveal` in `copies`."""
+        return self._on_disk.stream(copies).drop("version")
+
+    def reveal(self, copies: str) -> None:
+        """Let a `stream` see the files that Spark takes for hidden."""
+        self._on_disk.reveal(self._entries(None), copies)
 
     def write_snapshot(self, table_name: str, rows: DataFrame, run_date: date) -> None:
         """Stage `rows` as the table's snapshot of that date, in place of an earlier one."""
         path = f"{self.folder}/file={table_name}_{run_date:%Y_%m_%d}.csv"
-        rows.write.options(**_CSV_FORMAT).csv(path, mode="overwrite")
-
-    def write_batches(self, pings: DataFrame) -> None:
-        """Stage `pings` as one file per `city, route_id, day`, in place of those batches' earlier files."""
-        labelled = pings.selectExpr(
-            *schemas.PING_COLUMNS,
-            f"{batch_folder('day')} AS folder",
-            f"{batch_file('city', 'route_id', 'day')} AS file",
+        rows.write.options(**_CSV_FORMAT).csv(path, mode="overwrite", header=True)
+
+    def write_batches(self, batches: DataFrame) -> None:
+        """Stage the `lines` of each `city, route_id, day` under a header, in place of that batch's earlier file."""
+        named = batches.select(
+            F.concat_ws("\n", F.lit(",".join(schemas.PING_COLUMNS)), "lines").alias("body"),
+            F.expr(f"{batch_folder('day')} AS folder"),
+            F.expr(f"{batch_file(*schemas.BATCH_KEY)} AS file"),
         )
-        writer = labelled.write.partitionBy("folder", "file").options(partitionOverwriteMode="dynamic", **_CSV_FORMAT)
-        writer.csv(self.folder, mode="overwrite")
+        writer = named.write.partitionBy("folder", "file").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(self.folder)
 
-    def empty_batches(self, labels: DataFrame) -> None:
-        """Take the pings out of those batches, named by `file_path`, that `write_batches` staged before.
+    def written_batches(self, days: Iterable[date]) -> DataFrame:
+        """`file_path, body` for what `write_batches` staged for `days`."""
+        return self._on_disk.files([name for name in self._entries(batch_folders(days)) if name.startswith("folder=")])
 
-        A write replaces only the partitions that get rows, so a batch that comes back empty needs
-        a write of its own. That is rare: a batch is normally staged once.
-        """
-        stale = self._listing().where("contains(path, '/file=')").join(labels, "file_path", "left_semi")
-        no_pings = self.spark.createDataFrame([], schemas.PINGS).limit(0)
-        for (partition,) in stale.selectExpr(r"regexp_replace(path, r'/[^/]+\z', '')").distinct().toLocalIterator():
-            no_pings.write.options(**_CSV_FORMAT).csv(partition, mode="overwrite")
+    def _entries(self, folders: Collection[str] | None) -> list[str]:
+        entries = (name for name in self._on_disk.entries() if name not in _OWN_TABLES)
+        return [name for name in entries if folders is None or name.removeprefix("folder=") in folders]
 
-    def written_batches(self, days: Iterable[date]) -> DataFrame:
-        """`file_path, body` for what `write_batches` staged for `days`, without listing the other days."""
-        wanted = {f"folder=telemetry_{day:%Y_%m_%d}" for day in days}
-        folders = [f"{self.folder}/{name}" for name in files.child_names(self.spark, self.folder) if name in wanted]
-        return self._as_files(_csv_files(self.spark.read).load(folders))
-
-    def _as_files(self, scan: DataFrame) -> DataFrame:
-        return scan.selectExpr(f"{self._plain_name()} AS file_path", "CAST(content AS STRING) AS body")
-
-    def _scan(self) -> DataFrame:
-        files.make_folder(self.spark, self.folder)
-        return _csv_files(self.spark.read).load(self.folder)
-
-    def _listing(self) -> DataFrame:
-        """`path, file_path` from Spark's own listing, since a scan skips files of zero bytes."""
-        listing = pa.table({"path": pa.array(files.input_paths(self._scan()), pa.string())})
-        return self.spark.createDataFrame(listing).selectExpr("path", f"{self._plain_name()} AS file_path")
-
-    def _plain_name(self) -> str:
-        relative = f"substr(path, {len(self.folder) + 2})"
-        partition_values = f"regexp_replace({relative}, r'{_WRITTEN_BY_SPARK}', '$1$2')"
-        unescaped = f"url_decode(replace({partition_values}, '+', '%2B'))"
-        return f"if({relative} RLIKE r'{_WRITTEN_BY_SPARK}', {unescaped}, {relative})"
+    def _archived(self, folders: Collection[str] | None) -> DataFrame:
+        return self.archive if folders is None else self.archive.where(F.expr(TOP_FOLDER).isin(list(folders)))

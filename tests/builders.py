@@ -94,6 +94,13 @@ def ping_csv(*vehicle_days: tuple[str, date]) -> str:
     return "\n".join([PING_HEADER, *lines, ""])
 
 
+# Names that Spark's own listing passes over.
+HIDDEN_FILES = {"d/_empty.csv": ""} | {
+    path: ping_csv((str(number), DAY))
+    for number, path in enumerate(["d/x.csv", "_retry/x.csv", "d/_x.csv", "d [1]/.a b/_c/x+%.csv", ".old/_x.csv.bak"])
+}
+
+
 def put_files(folder: Path, files: dict[str, str]) -> None:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

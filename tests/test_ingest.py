@@ -13,6 +13,7 @@ from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Table
 from tests.builders import (
     DAY,
+    HIDDEN_FILES,
     PING_HEADER,
     TODAY,
     feed_record,
@@ -24,7 +25,7 @@ from tests.builders import (
     put_files,
     route,
 )
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, files_by_folder, rewritten_folders, rows
 
 NEXT_DAY, YESTERDAY = DAY + timedelta(1), TODAY - timedelta(1)
 A_DAY = 86_400
@@ -55,6 +56,38 @@ def test_each_fault_of_a_record_is_named(spark):
     assert (first.timestamp, first.speed, first.bus_id, first.gosnum) == (datetime(2024, 3, 4, 8), 30, 12345678, None)
 
 
+def test_numbers_keep_their_digits(spark):
+    body = r"""[
+        {"bus_id": 9007199254740993.0, "bortnum": 12345678.0, "gosnum": "a\": 1.50", "probeg": 1.5e3, "lat": 1e-3},
+        {"bus_id": 9.007199254740993E15, "bortnum" : -1.50, "gosnum": ": 1.50", "probeg": 1e-30, "lat": 0.1}
+    ]"""
+    assert rows(parse(spark, [ping_response(1, body)]), "position", "bus_id", "bortnum", "gosnum", "probeg", "lat") == [
+        (1, 9007199254740993, "12345678.0", 'a": 1.50', 1500, 0.001),
+        (2, 9007199254740993, "-1.50", ": 1.50", None, 0.1),
+    ]
+
+
+def test_a_folder_gives_files_with_hidden_names_but_no_unfinished_writes(spark, source, staging_dir):
+    unfinished = ["_temporary/0/x.csv", "d/_temporary/0/x.csv", ".spark-staging-1/folder=d/file=x.csv/part-0.csv"]
+    put_files(staging_dir, HIDDEN_FILES | dict.fromkeys(unfinished, ping_csv(("no", DAY))))
+    fill(source.staged_files, list(HIDDEN_FILES.items()))
+    for query in (queries.read_staged_pings, queries.batch_row_counts):
+        assert rows(query(spark, source.folder, staging_dir=str(staging_dir))) == rows(query(spark, source.folder))
+
+
+def test_only_the_days_of_changed_files_are_rebuilt_each_from_all_its_files(staging, staging_dir, warehouse):
+    files = {"4/a.csv": ping_csv(("early", DAY), ("night", NEXT_DAY)), "6/a.csv": ping_csv(("c", YESTERDAY))}
+    put_files(staging_dir, files)
+    assert ingest.load_changed(staging, warehouse) == [DAY, NEXT_DAY, YESTERDAY]
+    before = files_by_folder(warehouse.telemetry.path)
+    assert ingest.load_changed(staging, warehouse) == []
+    put_files(staging_dir, {"5/_late.csv": ping_csv(("late", NEXT_DAY))})
+    assert ingest.load_changed(staging, warehouse) == [NEXT_DAY]
+    assert ingest.load_changed(staging, warehouse) == []
+    assert rewritten_folders(warehouse.telemetry.path, before) == [f"day={NEXT_DAY}"]
+    assert rows(warehouse.pings(), "uniqueid") == [("c",), ("early",), ("late",), ("night",)]
+
+
 def test_staged_columns_go_by_the_header(spark):
     files = {
         "d/plain.csv": f"{PING_HEADER}\n007,2024-03-04 08:00:00,7,,,51.0,1.5,, x ,,,2024-03-05 03:00:00\n",
@@ -133,7 +166,7 @@ class Interrupted(Exception):
 
 
 @pytest.mark.parametrize(
-    "owner, step", [(None, None), (StagingArea, "write_batches"), (Table, "replace_days"), (ingest, "load_staged")]
+    "owner, step", [(None, None), (StagingArea, "write_batches"), (Table, "replace_days"), (ingest, "load_changed")]
 )
 def test_the_daily_run_gives_the_same_rows_however_often_it_is_stopped_or_repeated(
     spark, source, staging, staging_dir, warehouse, monkeypatch, owner, step
@@ -168,7 +201,9 @@ def test_the_daily_run_gives_the_same_rows_however_often_it_is_stopped_or_repeat
             run()
     else:
         run()
+    before = files_by_folder(warehouse.telemetry.path)
     run()
+    assert owner or not rewritten_folders(warehouse.telemetry.path, before)
     assert rows(warehouse.pings(), "uniqueid") == [("kept",), ("latest",), ("whole",), ("whole",)]
     still_due = ingest.list_pending(warehouse, staging, watching(spark, "omsk"), TODAY, since=DAY)
     assert rows(still_due, "route_id", "day") == [(8, NEXT_DAY), (8, YESTERDAY)]
