@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so each table should have one writer at a tim
 here replaces a whole table or whole days, which makes it safe to repeat after a failure.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,6 +16,8 @@ from legwork import schemas
 from legwork.runtime import files
 from legwork.runtime.sizing import stream_options
 
+BUCKETS = 16
+
 
 def days_of(rows: DataFrame) -> list[date]:
     """The values of `day` in `rows`, in order. The calendar bounds their number."""
@@ -28,12 +30,21 @@ def with_day(pings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a declared schema; with `by_day`, one folder per value of `day`."""
+    """A Parquet table with a declared schema; with `by_day`, one folder per value of `day`.
+
+    With a `bucket_key`, that column's hash divides the table, or each day, into `BUCKETS` more folders.
+    A *part* is an innermost folder, such as `day=2024-03-04/bucket=3`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     by_day: bool = False
+    bucket_key: str | None = None
+
+    @property
+    def part_columns(self) -> list[str]:
+        return ["day"] * self.by_day + ["bucket"] * bool(self.bucket_key)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -57,7 +68,24 @@ class Table:
             folders = [f"{self.path}/day={day}" for day in self.stored_days() if day in days]
             scan = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet(self.path)
             rows = scan.where(F.col("day").isin(days))
-        return rows.selectExpr(*self.schema.names) if self.by_day else rows
+        return rows.selectExpr(*self.schema.names) if self.part_columns else rows
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        folders = [folder for part in parts if files.exists(self.spark, folder := f"{self.path}/{part}")]
+        if not folders:
+            return self._no_rows()
+        scan = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return scan.select(*self.schema.names)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that `rows` belong in. The calendar and `BUCKETS` bound their number."""
+        name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in self.part_columns))
+        return sorted(part for (part,) in self.with_bucket(rows).select(name).distinct().collect())
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_key:
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(BUCKETS)))
 
     def stream(self, **options) -> DataFrame:
         """The table's files as a stream, each file once."""
@@ -76,29 +104,36 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace each day that occurs in `rows`, and leave the other days alone."""
+        """Replace each day, or each part, that occurs in `rows`, and leave the others alone."""
         if any(name.endswith(".parquet") for name in files.child_names(self.spark, self.path)):
             raise ValueError(f"{self.path} is not partitioned by day; bootstrap a warehouse from it first")
+        for day in self.stored_days()[:1]:
+            has_buckets = any("bucket=" in name for name in files.child_names(self.spark, f"{self.path}/day={day}"))
+            if has_buckets != bool(self.bucket_key):
+                raise ValueError(f"{self.path} is laid out for another writer; a stream and a batch job can't share it")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def rewrite_days(self, days: Iterable[date], rows: DataFrame) -> None:
-        """Like `replace_days`, but those of `days` that get no rows end up empty. Reads `rows` twice."""
-        stale = set(days).intersection(self.stored_days())
+    def rewrite_parts(self, parts: Collection[str], rows: DataFrame) -> None:
+        """Like `replace_days`, but those of `parts` that get no rows end up empty. Reads `rows` twice."""
+        stale = {part for part in parts if files.exists(self.spark, f"{self.path}/{part}")}
         self.replace_days(rows)
         if stale:
-            stale.difference_update(days_of(rows))
-        for day in stale:
-            self._no_rows().drop("day").write.mode("overwrite").parquet(f"{self.path}/day={day}")
+            stale.difference_update(self.parts_of(rows))
+        for part in stale:
+            self._no_rows().drop(*self.part_columns).write.mode("overwrite").parquet(f"{self.path}/{part}")
+
+    def rewrite_days(self, days: Iterable[date], rows: DataFrame) -> None:
+        self.rewrite_parts([f"day={day}" for day in days], rows)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-        if not self.by_day:
+        if not self.part_columns:
             return rows.write
-        # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
-        return rows.hint("rebalance", "day").write.partitionBy("day")
+        # Rebalancing gives a quiet part one file and shares a busy one among many tasks.
+        return self.with_bucket(rows).hint("rebalance", *self.part_columns).write.partitionBy(*self.part_columns)
 
 
 class Warehouse:
@@ -108,9 +143,9 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def table(self, name: str, schema: StructType | str, by_day: bool = False) -> Table:
+    def table(self, name: str, schema: StructType | str, by_day: bool = False, bucket_key: str | None = None) -> Table:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, f"{self.folder}/{name}.parquet", declared, by_day)
+        return Table(self.spark, f"{self.folder}/{name}.parquet", declared, by_day, bucket_key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, and return it read back."""

@@ -7,7 +7,7 @@ from legwork.runtime.scratch import cached
 from legwork.schemas import BATCH_KEY, PING_COLUMNS, PINGS
 from legwork.sources import ping_responses, staged_csv
 from legwork.sources.responses import latest
-from legwork.sources.warehouse import Table, Warehouse, days_of, with_day
+from legwork.sources.warehouse import Table, Warehouse, with_day
 from legwork.streaming.sinks import Progress
 
 
@@ -27,8 +27,7 @@ def ingest_staged_files(staged_files: DataFrame, warehouse: Warehouse, progress:
         with cached(staged_csv.read_pings(new_files)) as staged:
             warehouse.quarantine("staged_pings", staged_csv.rejected(staged), f"stream-{batch_id}")
             pings = with_day(staged.where("valid").select(*PING_COLUMNS))
-            if days := days_of(pings):
-                warehouse.telemetry.replace_days(progress.accumulate(pings, batch_id, days))
+            warehouse.telemetry.replace_days(progress.accumulate(pings, batch_id))
 
     warehouse.telemetry.create()
     return progress.start(staged_files, load)
@@ -47,15 +46,12 @@ def ingest_responses(responses: DataFrame, warehouse: Warehouse, progress: Progr
         with cached(ping_responses.read_bodies(new_responses)) as bodies:
             warehouse.quarantine("ping_responses", ping_responses.unreadable(bodies), run)
             readable = bodies.where("records IS NOT NULL")
-            days = days_of(readable)
-            if not days:
-                return
-            seen = progress.accumulate(readable.select(*BATCH_KEY, "fetch_id", "fetched_at"), batch_id, days)
+            seen = progress.accumulate(readable.select(*BATCH_KEY, "fetch_id", "fetched_at"), batch_id)
             winners = ping_responses.current(bodies).join(latest(seen, *BATCH_KEY), "fetch_id", "left_semi")
             with cached(ping_responses.pings(winners)) as pings:
                 warehouse.quarantine("response_pings", ping_responses.rejected(pings), run)
                 valid = pings.where("valid").select(*table.schema.names)
-                progress.upsert(table, batch_id, days, winners.select(*BATCH_KEY), valid)
+                progress.upsert(table, batch_id, winners.select(*BATCH_KEY), valid)
 
     table.create()
     return progress.start(responses, upsert)

@@ -1,5 +1,7 @@
 """Legs from a stream of pings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from legwork.operators.matching import NetworkIndex, match_pings
 from legwork.operators.sequences import per_group, with_copies
 from legwork.runtime.scratch import cached, materialize
 from legwork.schemas import VEHICLE_DAY
-from legwork.sources.warehouse import Warehouse, days_of, with_day
+from legwork.sources.warehouse import Warehouse, with_day
 from legwork.streaming.sinks import Progress
 
 
@@ -17,20 +19,17 @@ def maintain_legs(pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, p
 
     Each ping is matched once, as it arrives. A late one can split or renumber any later leg of its
     vehicle and day, so the vehicle days that a micro-batch touches are recomputed from the journal.
+    Journal and table are bucketed by vehicle, and other buckets are neither read nor written.
     """
-    index = index.stored()
+    table, index = replace(warehouse.legs, bucket_key="uniqueid"), index.stored()
 
     def recompute(new_pings: DataFrame, batch_id: int) -> None:
         matches = match_pings(new_pings, index.balanced_for(new_pings))
         with cached(with_copies(matches, [*VEHICLE_DAY, *legs.TRACK_ORDER, "speed"], merge=True)) as matched:
-            if days := days_of(matched):
-                touched = materialize(matched.select(*VEHICLE_DAY).distinct())
-                revised = per_group(
-                    progress.accumulate(matched, batch_id, days),
-                    VEHICLE_DAY,
-                    lambda rows, split: legs.detect(rows.join(touched, VEHICLE_DAY, "left_semi"), split),
-                )
-                progress.upsert(warehouse.legs, batch_id, days, touched, revised)
-
-    warehouse.legs.create()
+            touched = materialize(matched.select(*VEHICLE_DAY).distinct())
+            journal = progress.accumulate(matched, batch_id, table.bucket_key)
+            revised = per_group(journal.join(touched, VEHICLE_DAY, "left_semi"), VEHICLE_DAY, legs.detect)
+            progress.upsert(table, batch_id, touched, revised)
+
+    table.create()
     return progress.start(with_day(pings.select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")), recompute)

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from legwork.functions.times import as_instant, as_wall_clock, start_of_hour
+from legwork.functions.times import as_instant, as_wall_clock, gap_exceeds, start_of_hour
 from legwork.operators import fleet
 from legwork.operators.matching import STOPPING_SPEED, NetworkIndex, nearest_stop
-from legwork.runtime.scratch import cached
-from legwork.sources.warehouse import Table, Warehouse, days_of, with_day
+from legwork.runtime.scratch import cached, materialize
+from legwork.sources.warehouse import Table, Warehouse, with_day
 from legwork.streaming.sinks import Progress
 
 
 def positions_table(warehouse: Warehouse) -> Table:
     schema = "uniqueid string, timestamp timestamp_ntz, bus_id bigint, lon double, lat double, ping_count bigint"
-    return warehouse.table("latest_positions", schema)
+    return warehouse.table("latest_positions", schema, bucket_key="uniqueid")
 
 
 def speeds_table(warehouse: Warehouse) -> Table:
     schema = "bus_id bigint, window_start timestamp_ntz, ping_count bigint, slow_count bigint, speed_mean double"
-    return warehouse.table("route_speeds", f"{schema}, day date", by_day=True)
+    return warehouse.table("route_speeds", f"{schema}, day date", by_day=True, bucket_key="bus_id")
 
 
 def sessions_table(warehouse: Warehouse) -> Table:
     """Sessions lie under the day on which they end."""
     schema = "uniqueid string, started timestamp_ntz, ended timestamp_ntz, ping_count bigint, day date"
-    return warehouse.table("vehicle_sessions", schema, by_day=True)
+    return warehouse.table("vehicle_sessions", schema, by_day=True, bucket_key="uniqueid")
 
 
 def activity_table(warehouse: Warehouse) -> Table:
@@ -36,6 +36,17 @@ def activity_table(warehouse: Warehouse) -> Table:
     return warehouse.table("stop_activity", schema, by_day=True)
 
 
+def _keep_current(table: Table, totals: DataFrame, key: list[str], progress: Progress) -> StreamingQuery:
+    """Write the rows of a streaming aggregation that each micro-batch changes into their parts of `table`."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        progress.upsert(table, batch_id, changed.select(*key), changed)
+
+    table.create()
+    return progress.start(totals.select(*table.schema.names), upsert, mode="update")
+
+
 def track_positions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep each vehicle's newest position, whatever order its pings come in. State is one row per vehicle."""
     newest = F.max(F.struct("timestamp", "upload_date", "bus_id", "lon", "lat"))
@@ -44,9 +55,7 @@ def track_positions(pings: DataFrame, warehouse: Warehouse, progress: Progress)
         .agg(newest.alias("newest"), F.count("*").alias("ping_count"))
         .select("uniqueid", "newest.*", "ping_count")
     )
-    table = positions_table(warehouse)
-    table.create()
-    return progress.start(positions, lambda fleet_now, _: table.overwrite(fleet_now), mode="complete")
+    return _keep_current(positions_table(warehouse), positions, ["uniqueid"], progress)
 
 
 def monitor_route_speeds(
@@ -54,8 +63,8 @@ def monitor_route_speeds(
 ) -> StreamingQuery:
     """Keep each route's pings, slow pings and mean speed in 15-minute windows that slide by 5 minutes.
 
-    By default no ping is too late, so every window stays in the state store. With a `max_delay`,
-    such as "4 days", older windows are final and their state is released.
+    By default no ping is too late, so every window stays in the state store, on disk. With a
+    `max_delay`, such as "4 days", older windows are final and their state is released.
     """
     timed = pings.withColumn("event_time", F.expr(as_instant("timestamp")))
     if max_delay:
@@ -70,15 +79,7 @@ def monitor_route_speeds(
         .selectExpr("* EXCEPT (window)", f"{as_wall_clock('window.start')} AS window_start")
         .selectExpr("*", "CAST(window_start AS DATE) AS day")
     )
-    table = speeds_table(warehouse)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            if days := days_of(changed):
-                progress.upsert(table, batch_id, days, changed.select("bus_id", "window_start"), changed)
-
-    table.create()
-    return progress.start(windows, upsert, mode="update")
+    return _keep_current(speeds_table(warehouse), windows, ["bus_id", "window_start", "day"], progress)
 
 
 def track_sessions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -89,18 +90,23 @@ def track_sessions(pings: DataFrame, warehouse: Warehouse, progress: Progress) -
     """
     table = sessions_table(warehouse)
 
+    def changes(pieces: DataFrame) -> DataFrame:
+        """The stored sessions within reach of new `pieces`, which are `outdated`, and those that replace them."""
+        spans = pieces.groupBy("uniqueid").agg(F.min("started").alias("first_new"), F.max("ended").alias("last_new"))
+        stored_days = F.lit(table.stored_days()).cast("array<date>")
+        ending_later = spans.withColumn("day", F.explode(stored_days)).where("day >= date_sub(date(first_new), 1)")
+        sides = [("ended", "first_new"), ("last_new", "started")]
+        gaps = (gap_exceeds(*side, fleet.SESSION_GAP_SECONDS) for side in sides)
+        stored = table.read_parts(table.parts_of(ending_later))
+        reached = stored.join(spans, "uniqueid").where(f"NOT ({' OR '.join(gaps)})").select(*pieces.columns)
+        merged = fleet.merge_sessions(reached.union(pieces)).selectExpr("*", "false AS outdated")
+        return merged.unionByName(reached.selectExpr("*", "true AS outdated")).selectExpr("*", "date(ended) AS day")
+
     def merge(new_pings: DataFrame, batch_id: int) -> None:
         with cached(fleet.session_pieces(new_pings)) as pieces:
-            reach = f"CAST(min(started) - INTERVAL {fleet.SESSION_GAP_SECONDS} SECONDS AS DATE)"
-            first_day = pieces.agg(F.expr(reach)).first()[0]
-            if not first_day:
-                return
-
-            def merged(stored: DataFrame) -> DataFrame:
-                sessions = fleet.merge_sessions(stored.drop("day").unionByName(pieces))
-                return sessions.selectExpr("*", "CAST(ended AS DATE) AS day")
-
-            progress.revise(table, batch_id, [day for day in table.stored_days() if day >= first_day], merged)
+            sessions = progress.once("changes", table, batch_id, lambda: changes(pieces))
+        current = sessions.where("NOT outdated").drop("outdated")
+        progress.upsert(table, batch_id, sessions.select("uniqueid", "started", "day"), current)
 
     table.create()
     return progress.start(pings.select("uniqueid", "timestamp"), merge)
@@ -122,15 +128,14 @@ def count_stop_activity(
             .agg(F.count("*").alias("pings"), F.max("timestamp").alias("last_seen"))
         )
         with cached(per_vehicle):
-            if days := days_of(per_vehicle):
-                totals = progress.accumulate(per_vehicle, batch_id, days).groupBy(*stop_hour)
-                table.replace_days(
-                    totals.agg(
-                        F.sum("pings").alias("ping_count"),
-                        F.count_distinct("uniqueid").alias("vehicle_count"),
-                        F.max("last_seen").alias("last_seen"),
-                    )
-                )
+            totals = progress.accumulate(per_vehicle, batch_id).groupBy(*stop_hour)
+        table.replace_days(
+            totals.agg(
+                F.sum("pings").alias("ping_count"),
+                F.count_distinct("uniqueid").alias("vehicle_count"),
+                F.max("last_seen").alias("last_seen"),
+            )
+        )
 
     table.create()
     slow = pings.where(f"speed <= {STOPPING_SPEED}").select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")

@@ -6,7 +6,6 @@ keyed by that id, so a replay repeats a write instead of adding to it.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from legwork.runtime import files
 from legwork.runtime.scratch import tidying
+from legwork.runtime.session import with_settings
 from legwork.sources.warehouse import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# State that never expires belongs on disk and not on the heap, and a micro-batch should upload only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -38,38 +46,39 @@ class Progress:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with with_settings(stream.sparkSession, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def accumulate(self, rows: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
-        """Add a micro-batch's `rows`, which fall on `days`, to a journal, and return all rows of those days.
+    def accumulate(self, rows: DataFrame, batch_id: int, bucket_key: str | None = None) -> DataFrame:
+        """Add a micro-batch's `rows` to a journal, and return all rows of the days, or buckets, that they touch.
 
-        No input is ever too late, so this state can't expire. On disk by day it costs nothing
-        until a day is touched again.
+        No input is ever too late, so this state can't expire. On disk it costs nothing until its part is
+        touched again. Reads `rows` twice.
         """
-        journal = f"{self.folder}/journal"
-        writer = rows.hint("rebalance", "day").withColumn("batch", F.lit(batch_id)).write.partitionBy("day", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(journal)
-        reader = rows.sparkSession.read.schema(rows.schema).option("basePath", journal)
-        return reader.parquet(*(f"{journal}/day={day}" for day in days)).select(*rows.columns)
-
-    def revise(self, table: Table, batch_id: int, days: list[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table's rows of `days` by `change` of them, once per micro-batch.
-
-        The new rows are saved and marked before the table is touched. A replay finds the mark and
-        publishes the same rows, instead of changing a table that is already half changed.
+        journal = Table(rows.sparkSession, f"{self.folder}/journal", rows.schema, by_day=True, bucket_key=bucket_key)
+        entries = journal.with_bucket(rows.withColumn("batch", F.lit(batch_id)))
+        entries = entries.hint("rebalance", *journal.part_columns)
+        writer = entries.write.partitionBy(*journal.part_columns, "batch").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(journal.path)
+        return journal.read_parts(journal.parts_of(rows))
+
+    def once(self, name: str, table: Table, batch_id: int, work_out: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that are worked out from `table` before a micro-batch changes it.
+
+        They are saved and marked. A replay finds the mark and gets the same rows, instead of reading a
+        table that is already half changed.
         """
-        spark, pending = table.spark, f"{self.folder}/pending"
-        mark = f"{pending}/_batch_{batch_id}"
-        if not files.exists(spark, mark):
-            table.create()
-            change(table.read(days)).write.mode("overwrite").parquet(pending)
-            files.touch(spark, mark)
-        table.rewrite_days(days, spark.read.schema(table.schema).parquet(pending))
+        saved = f"{self.folder}/{name}"
+        if not files.exists(table.spark, mark := f"{saved}/_batch_{batch_id}"):
+            work_out().write.mode("overwrite").parquet(saved)
+            files.touch(table.spark, mark)
+        return table.spark.read.parquet(saved)
 
-    def upsert(self, table: Table, batch_id: int, days: list[date], keys: DataFrame, rows: DataFrame) -> None:
-        """Within `days`, put `rows` in the place of all stored rows that match one of `keys`."""
+    def upsert(self, table: Table, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that match one of `keys`. Only the parts of `keys` are touched."""
+        if parts := table.parts_of(keys):
 
-        def swap(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+            def swapped() -> DataFrame:
+                return table.read_parts(parts).join(keys, keys.columns, "left_anti").unionByName(rows)
 
-        self.revise(table, batch_id, days, swap)
+            table.rewrite_parts(parts, self.once("pending", table, batch_id, swapped))

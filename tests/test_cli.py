@@ -12,7 +12,7 @@ def test_jobs_run_from_the_command_line(spark, tiny_dir, tmp_path, warehouse):
     plain = PlainSql(tiny_dir)
     one_day = plain.query("FROM legs WHERE day = '2024-03-01'", legs=plain.result("detect_legs"))
     assert_same_rows(warehouse.legs.read(), one_day)
-    positions = spark.read.parquet(f"{warehouse.folder}/latest_positions.parquet")
+    positions = spark.read.parquet(f"{warehouse.folder}/latest_positions.parquet").drop("bucket")
     assert_same_rows(positions, plain.result("stream_latest_positions"))
 
     main(["query", "orphan_routes", "--data-dir", warehouse.folder, "--output", str(tmp_path / "report")])
