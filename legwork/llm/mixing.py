@@ -22,11 +22,11 @@ _SMOOTHING = 0.1
 _STEPS_PER_TABLE = 8
 
 
-def _word_buckets(rows: DataFrame, *kept: str) -> DataFrame:
-    """A row per word of `text` with its hash `bucket`. Every text has a row, if need be with a null bucket."""
-    split = rows.select(*kept, F.explode(F.split(whole_text(), r"\s+")).alias("word"))
+def _word_buckets(rows: DataFrame, kept: str) -> DataFrame:
+    """A row per word of `text` with its hash `bucket`. Every text has a `place` 0, if need be with a null bucket."""
+    split = rows.select(kept, F.posexplode(F.split(whole_text(), r"\s+")).alias("place", "word"))
     bucket = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)))
-    return split.select(*kept, bucket.alias("bucket"))
+    return split.select(kept, "place", bucket.alias("bucket"))
 
 
 @dataclass(frozen=True)
@@ -67,28 +67,31 @@ def _member_key() -> Column:
 
 
 def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """`member, n_tokens, posteriors` for each row.
+    """`member, n_tokens, weight, posteriors`. Repeated rows are one member, whose `weight` is the tokens of all.
 
     Words are not independent, so their summed evidence is divided by the root of their number.
     That leaves texts of mixed kind with soft posteriors.
     """
-    numbers = range(len(classifier.domains))
-    rows = documents.select(_member_key().alias("member"), F.monotonically_increasing_id().alias("row"), "text")
+    evidence = [f"evidence_{k}" for k in range(len(classifier.domains))]
     sums = (
-        _word_buckets(rows, "row", "member")
+        _word_buckets(documents.select(_member_key().alias("member"), "text"), "member")
         .join(F.broadcast(classifier.evidence), "bucket", "left")
-        .groupBy("row", "member")
-        .agg(F.count("bucket").alias("n_tokens"), *(F.sum(f"evidence_{k}").alias(f"evidence_{k}") for k in numbers))
+        .groupBy("member")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("rows"),
+            F.count("bucket").alias("weight"),
+            *(F.sum(name).alias(name) for name in evidence),
+        )
     )
     logits = ", ".join(
-        f"{prior!r}D + coalesce(evidence_{k}, 0) / sqrt(greatest(n_tokens, 1))"
-        for k, prior in enumerate(classifier.log_priors)
+        f"{prior!r}D + coalesce({name}, 0) / rows / sqrt(greatest(weight / rows, 1))"
+        for name, prior in zip(evidence, classifier.log_priors)
     )
+    posteriors = "transform(odds, own -> own / reduce(odds, 0D, (some, more) -> some + more)) AS posteriors"
     return (
-        sums.selectExpr("member", "n_tokens", f"array({logits}) AS logits")
-        .selectExpr("member", "n_tokens", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
-        .selectExpr("*", "reduce(odds, 0D, (some, more) -> some + more) AS total")
-        .selectExpr("member", "n_tokens", "transform(odds, own -> own / total) AS posteriors")
+        sums.selectExpr("*", f"array({logits}) AS logits")
+        .selectExpr("*", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
+        .selectExpr("member", "weight DIV rows AS n_tokens", "weight", posteriors)
     )
 
 
@@ -117,8 +120,8 @@ def _array(values: Iterable[float]) -> str:
 def _expected_tokens(rated: DataFrame, domains: int, sources: int) -> tuple[list[float], float]:
     """The expected tokens of each domain and then of each source, and the squared length of the last step."""
     sums = rated.groupBy("source_number").agg(
-        F.expr("sum(n_tokens * pow(rate - previous, 2))"),
-        *(F.expr(f"sum(n_tokens * rate * posteriors[{k}])") for k in range(domains)),
+        F.expr("sum(weight * pow(rate - previous, 2))"),
+        *(F.expr(f"sum(weight * rate * posteriors[{k}])") for k in range(domains)),
     )
     tokens, moved = [0.0] * (domains + sources), 0.0
     for source, step, *by_domain in sorted(sums.collect()):
@@ -177,8 +180,8 @@ def _rates(
 ) -> DataFrame:
     members = materialize(_memberships(documents, classifier))
     source = F.col("member.source")
-    by_size = members.where(source.isNotNull()).groupBy(source).agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = [row.source for row in by_size.orderBy(F.desc("n_tokens"), "source").limit(max_sources).collect()]
+    by_size = members.where(source.isNotNull()).groupBy(source).agg(F.sum("weight").alias("weight"))
+    largest = [row.source for row in by_size.orderBy(F.desc("weight"), "source").limit(max_sources).collect()]
     named = sorted({*largest, *(source_weights or {})})
     number = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), source), F.lit(0)).cast("int")
     rated = members.withColumns({"source_number": number, "rate": F.lit(1.0), "previous": F.lit(1.0)})
@@ -219,7 +222,8 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
     the same rate, and a null id is an id like any other.
     """
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    return _rates(documents, classifier, **targets).select(
+    every_row = documents.select(_member_key().alias("member"))
+    return every_row.join(_rates(documents, classifier, **targets), "member").select(
         "member.document.doc_id",
         "member.source",
         "n_tokens",
@@ -232,8 +236,7 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
 
 def mix(documents: DataFrame, classifier: DomainClassifier, **targets) -> DataFrame:
     """Each row of `documents`, unchanged, as many times as `fit_rates` gives it `copies`."""
-    drawn = _rates(documents, classifier, **targets).where("copies > 0")
-    drawn = materialize(drawn.groupBy("member").agg(F.max("copies").alias("copies")))
+    drawn = materialize(_rates(documents, classifier, **targets).select("member", "copies")).where("copies > 0")
     keyed = documents.select(_member_key().alias("member"), F.struct("*").alias("row"))
     repeated = keyed.join(broadcast_if_small(drawn), "member").select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row.*")
