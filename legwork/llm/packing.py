@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from legwork.llm.corpus import numbered
 from legwork.llm.tokens import TOKEN_ID
-from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import MAX_GROUP_ROWS, limit, shuffle_partitions
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
@@ -138,15 +138,14 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     spark = pieces.sparkSession
     lane_rows = min(limit(spark, MAX_GROUP_ROWS), histogram.sum() // shuffle_partitions(spark) + 1)
     lanes = F.expr(f"array({', '.join(map(str, histogram // lane_rows + 1))})[int(length)]")
-    laned = pieces.select(
-        "length", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), lanes).alias("lane"), "piece"
-    )
+    origin = F.xxhash64("piece.doc_id", "piece.start", F.when(F.isnull("piece.doc_id"), F.col("row")))
+    laned = pieces.withColumn("lane", F.pmod(origin, lanes))
     earlier = (
         laned.groupBy("length", "lane")
         .count()
         .selectExpr("length", "lane", "sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS earlier")
     )
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start", "row"))
     rank = (F.col("earlier") + in_lane - 1).alias("rank")
     return laned.join(earlier, ["length", "lane"]).select("length", rank, "piece")
 
@@ -158,7 +157,7 @@ def pack(pieces: DataFrame, window: int = 4096, depth: int = 3, bins: int = 256)
     them; their other columns come along. A sequence holds at most `window` tokens, without gaps from
     0. Pieces of equal length are placed by `doc_id` and `start`, and repeated pieces each get a place.
     """
-    pieces = materialize(pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece")))
+    pieces = numbered(pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece")), "row")
     fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy(fitting).count().collect():
