@@ -15,6 +15,7 @@ from legwork.llm.linear import FEATURE_BITS, FEATURES, Ftrl, SparseRows, softmax
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
+MAX_LANGUAGES = 512
 _CALIBRATION_EVERY = 4
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
@@ -91,9 +92,9 @@ def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl
     examples = documents.select(
         F.col("lang").cast("string"), whole_text().alias("text"), lot("doc_id", whole_text()).alias("lot")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(examples.groupBy("lang").count().orderBy("lang").limit(max_examples + 1).collect())
-    if len(counts) > max_examples:
-        raise ValueError("there are more languages than max_examples")
+    counts = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     if not counts:
         return LanguageModel([], np.ones(FEATURES), np.zeros((0, FEATURES)), 1.0, np.zeros(0))
     idf = _inverse_document_frequencies(examples, sum(counts.values()))
