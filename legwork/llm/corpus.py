@@ -39,7 +39,7 @@ def broadcast_if_short(rows: DataFrame, lists: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Inner join of `rows` with the stored table `groups`, which has one row per `key` and its `size` in rows.
+    """Inner join of `rows` with the stored table `groups`, which says how many rows (`size`) each `key` has.
 
     Groups too large for a task are few, so they are sent to their rows, which stay where they are.
     """

@@ -57,13 +57,14 @@ def _itineraries(items: DataFrame, candidates: DataFrame, groups: DataFrame, blo
         )
     )
     lanes = (groups.agg(F.max("size")).first()[0] or 0) // (block_items * _BLOCKS_PER_LIST) + 1
-    members = homes.selectExpr("node", "size", "first", "block", "explode(groups) AS group")
-    blocks = members.groupBy("group", F.pmod("block", F.lit(lanes)).alias("lane"))
+    members = homes.selectExpr("struct(node, size, first, block) AS item", "explode(groups) AS group")
+    blocks = members.groupBy("group", F.pmod("item.block", F.lit(lanes)).alias("lane"))
+    lists = materialize(blocks.agg(F.collect_set("item.block").alias("blocks")).join(groups, "group"))
     return materialize(
-        members.join(materialize(blocks.agg(F.collect_set("block").alias("blocks"))), "group")
-        .groupBy("node", "size", "first", "block", "lane")
+        look_up(members, lists, "group")
+        .groupBy("item", "lane")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
-        .drop("lane")
+        .select("item.*", "partners")
     )
 
 
