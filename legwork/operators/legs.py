@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from legwork.functions.geo import distance
 from legwork.functions.times import seconds_between
 from legwork.operators.matching import NetworkIndex, match_pings
-from legwork.operators.sequences import OrderedGroups, Step, mean_of_copies, per_group, with_copies
+from legwork.operators.sequences import OrderedGroups, mean_of_copies, per_group, with_copies
+from legwork.runtime.sizing import Step
 from legwork.schemas import LEG_KEY, VEHICLE_DAY
 
 TRACK_ORDER = ["timestamp", "bus_id", "stop_id"]

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.legs import stored_network
 from legwork.operators import legs, projection
-from legwork.operators.sequences import Step
 from legwork.runtime.scratch import new_folder
-from legwork.runtime.sizing import broadcast_if_small_input, spread
+from legwork.runtime.sizing import Step, broadcast_if_small_input, spread
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Warehouse
 
