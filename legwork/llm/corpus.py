@@ -1,11 +1,13 @@
 """What the corpus operators share: naming documents, joining on hot keys, and drawing bounded samples."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, broadcast_if_small, limit
+from legwork.runtime.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, broadcast_if_small, limit, shuffle_partitions
+
+_TRIVIAL_ROWS = 512
 
 
 def whole_text() -> Column:
@@ -38,16 +40,22 @@ def broadcast_if_short(rows: DataFrame, lists: str) -> DataFrame:
     return F.broadcast(rows) if entries <= limit(rows.sparkSession, MAX_BROADCAST_ROWS) else rows
 
 
+def fair_share(spark: SparkSession, rows: int, most: int) -> int:
+    """How many of `rows` one task may be given at once: an even share, unless that is trivial or over `most`."""
+    return min(most, max(_TRIVIAL_ROWS, rows // shuffle_partitions(spark)))
+
+
 def look_up(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Inner join of `rows` with the stored table `groups`, which says how many rows (`size`) each `key` has.
 
-    Groups too large for a task are few, so they are sent to their rows, which stay where they are.
+    Groups beyond a task's fair share are few, so they are sent to their rows, which stay where they are.
     """
-    is_crowded = F.col("size") > limit(rows.sparkSession, MAX_GROUP_ROWS)
-    if groups.where(is_crowded).isEmpty():
+    spark = rows.sparkSession
+    total, largest = (number or 0 for number in groups.agg(F.sum("size"), F.max("size")).first())
+    if largest <= (share := fair_share(spark, total, limit(spark, MAX_GROUP_ROWS))):
         return rows.join(groups, key)
-    crowded = broadcast_if_small(groups.where(is_crowded))
-    ordinary = rows.join(crowded, key, "left_anti").join(groups.where(~is_crowded), key)
+    crowded = broadcast_if_small(groups.where(F.col("size") > share))
+    ordinary = rows.join(crowded, key, "left_anti").join(groups.where(F.col("size") <= share), key)
     return ordinary.unionByName(rows.join(crowded, key))
 
 

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import numbered
+from legwork.llm.corpus import fair_share, numbered
 from legwork.llm.tokens import TOKEN_ID
-from legwork.runtime.sizing import MAX_GROUP_ROWS, limit, shuffle_partitions
+from legwork.runtime.sizing import MAX_GROUP_ROWS, limit
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -136,7 +136,7 @@ def _slots(layouts: list[Layout]) -> pa.Table:
 def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     """`length, rank, piece`. Frequent lengths are ranked in several lanes, whose counts are then added up."""
     spark = pieces.sparkSession
-    lane_rows = min(limit(spark, MAX_GROUP_ROWS), histogram.sum() // shuffle_partitions(spark) + 1)
+    lane_rows = fair_share(spark, histogram.sum(), limit(spark, MAX_GROUP_ROWS))
     lanes = F.expr(f"array({', '.join(map(str, histogram // lane_rows + 1))})[int(length)]")
     origin = F.xxhash64("piece.doc_id", "piece.start", F.when(F.isnull("piece.doc_id"), F.col("row")))
     laned = pieces.withColumn("lane", F.pmod(origin, lanes))

@@ -14,3 +14,9 @@ def no_python_in_tasks(monkeypatch):
         raise AssertionError("a Python function was sent to the executors")
 
     monkeypatch.setattr(udf, "_wrap_function", refuse)
+
+
+@pytest.fixture
+def as_if_large(as_if_large, settings):
+    """Also cut the rows that Python gets into small batches, so that groups span several."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 23})
