@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import row_slices, sliced
-from legwork.llm.corpus import bounded_sample, lot, whole_text
+from legwork.llm.arrays import binaries, row_slices, sliced
+from legwork.llm.corpus import lot, whole_text
 from legwork.llm.linear import FEATURE_BITS, FEATURES, Ftrl, SparseRows, softmax
 
 UNDETERMINED = "und"
@@ -62,8 +63,8 @@ def _inverse_document_frequencies(examples: DataFrame, count: int) -> np.ndarray
             texts += np.bincount(_gram_counts(batch["text"]).columns, minlength=FEATURES)
         yield pa.record_batch({"gram": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    partial = examples.select("text").mapInArrow(count_texts, "gram long, texts long")
-    totals = partial.groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow()
+    per_task = examples.select("text").mapInArrow(count_texts, "gram long, texts long")
+    totals = per_task.groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.bincount(totals["gram"].to_numpy(), totals["texts"].to_numpy(), FEATURES)
     return (1 + np.log((1 + count) / (1 + frequencies))).astype(np.float32)
 
@@ -82,6 +83,23 @@ def _with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("grams", _gram_counts(batch["text"]).to_arrow())
 
 
+def _fit(batches: Iterator[pa.RecordBatch], idf: np.ndarray, classes: int, trainer: Ftrl) -> Iterator[pa.RecordBatch]:
+    """One row of `weights, temperature` per class, from the whole sample."""
+    sample = pa.Table.from_batches(batches)
+    labels, aside = sample["label"].to_numpy(), np.zeros(len(sample), bool)
+    for label in range(classes):
+        aside[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+
+    def features_of(rows: np.ndarray) -> SparseRows:
+        return SparseRows.picked(sample["grams"], rows).unit_rows(idf)
+
+    taught = np.flatnonzero(~aside)
+    weights = trainer.fit(lambda rows: features_of(taught[rows]), labels[taught], classes)
+    portions = np.array_split(np.flatnonzero(aside), aside.sum() // trainer.batch_rows + 1)
+    temperature = _temperature(np.vstack([features_of(rows).times(weights) for rows in portions]), labels[aside])
+    yield pa.record_batch({"weights": binaries(weights), "temperature": [temperature] * classes})
+
+
 def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl()) -> LanguageModel:
     """Learn the languages in the column `lang`. Rows with a null `lang` or without a letter teach nothing.
 
@@ -106,14 +124,13 @@ def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl
         .where("lot < share")
         .selectExpr("label", "lot / share AS lot", "text")
     )
-    sample = bounded_sample(drawn.mapInArrow(_with_grams, "label long, lot double, grams binary"), max_examples)
-    features, labels = SparseRows.from_arrow(sample["grams"]).unit_rows(idf), sample["label"].to_numpy()
-    aside = np.zeros(len(labels), bool)
-    for label in range(len(counts)):
-        aside[np.flatnonzero(labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
-    weights = trainer.fit(features.take(np.flatnonzero(~aside)), labels[~aside], len(counts))
-    temperature = _temperature(features.take(np.flatnonzero(aside)).times(weights), labels[aside])
-    return LanguageModel(list(counts), idf, weights, temperature, -np.log(shares))
+    sample = drawn.mapInArrow(_with_grams, "label long, lot double, grams binary").orderBy("lot").limit(max_examples)
+    fit = partial(_fit, idf=idf, classes=len(counts), trainer=trainer)
+    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, temperature double").collect()
+    if not fitted:
+        raise ValueError("max_examples is too small to draw any example")
+    weights = np.stack([np.frombuffer(row.weights, np.float32) for row in fitted])
+    return LanguageModel(list(counts), idf, weights, fitted[0].temperature, -np.log(shares))
 
 
 def _prediction(model: LanguageModel) -> Column:

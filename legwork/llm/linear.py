@@ -1,11 +1,12 @@
 """Logistic regression on hashed features, for the classifiers that are fitted on a bounded sample."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from legwork.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_starts
+from legwork.llm.arrays import binaries, flat_bytes, run_starts
 
 FEATURE_BITS = 16
 FEATURES = 2**FEATURE_BITS
@@ -35,16 +36,16 @@ class SparseRows:
         entries = data.view(_ENTRY)
         return SparseRows(offsets // _ENTRY.itemsize, entries["column"], entries["value"].astype(np.float32))
 
+    @staticmethod
+    def picked(stored: pa.ChunkedArray, rows: np.ndarray) -> "SparseRows":
+        """Some of the stored rows, without unpacking the others."""
+        return SparseRows.from_arrow(pa.array([stored[row].as_py() for row in rows], pa.binary()))
+
     def to_arrow(self) -> pa.Array:
         entries = np.empty(len(self.columns), _ENTRY)
         entries["column"], entries["value"] = self.columns, self.values
         return binaries(entries, self.offsets)
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        return SparseRows(offsets_of(lengths), self.columns[entries], self.values[entries])
-
     def unit_rows(self, column_weights: np.ndarray | None = None) -> "SparseRows":
         """Weigh the columns, then scale each row to length 1."""
         values = self.values if column_weights is None else self.values * column_weights[self.columns]
@@ -83,14 +84,17 @@ class Ftrl:
     batch_rows: int = 64
     least_steps: int = 60
 
-    def fit(self, examples: SparseRows, labels: np.ndarray, classes: int) -> np.ndarray:
-        """Multinomial weights, one row per class. The L1 penalty leaves most of them exactly zero."""
+    def fit(self, features_of: Callable[[np.ndarray], SparseRows], labels: np.ndarray, classes: int) -> np.ndarray:
+        """Multinomial weights, one row per class. The L1 penalty leaves most of them exactly zero.
+
+        `features_of` is asked for the examples of one mini-batch at a time, by their places in `labels`.
+        """
         pulls, squares = np.zeros((2, classes, FEATURES))
         batch_count = -(-len(labels) // self.batch_rows)
         random = np.random.default_rng(0)
         for _ in range(batch_count and max(self.epochs, self.least_steps // batch_count)):
             for rows in np.array_split(random.permutation(len(labels)), batch_count):
-                self._step(examples.take(rows), labels[rows], pulls, squares)
+                self._step(features_of(rows), labels[rows], pulls, squares)
         return self._weights(pulls, squares).astype(np.float32)
 
     def _step(self, batch: SparseRows, labels: np.ndarray, pulls: np.ndarray, squares: np.ndarray) -> None:

@@ -8,6 +8,7 @@ from the other's confident verdicts. Their calibrated views are then combined in
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ class _Classifier:
 
     @staticmethod
     def fit(view: str, examples: pa.Table, calibration: pa.Table, trainer: Ftrl) -> "_Classifier":
-        bad, good = trainer.fit(SparseRows.from_arrow(examples[view]), examples["label"].to_numpy(), 2)
+        bad, good = trainer.fit(partial(SparseRows.picked, examples[view]), examples["label"].to_numpy(), 2)
         margins = _Classifier(good - bad, 0.0).logits(calibration[view])
         slope, intercept = _calibrate(margins[:, None], calibration["label"].to_numpy())
         return _Classifier((good - bad) * float(slope), intercept)
