@@ -7,11 +7,13 @@ token can span, and each Python worker remembers what it has worked out for a ch
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,10 +22,11 @@ from legwork.llm.corpus import type_of, whole_text
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
 _MEMO_ENTRIES = 2**20
-_MEMO_CHARACTERS = 40
+_MEMO_CHUNK_BYTES = 48
 _CHUNKS_PER_CALL = 512
+_MARK = " \x01"
 _PROBE = "It's  one test,\n\nof 1234 cuts.\nDéjà vu \n !\n"
 
 
@@ -35,7 +38,7 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def _chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts where a run of white space begins with a space or a line feed.
 
     Returns the distinct chunks, the texts end to end as places among those, and each text's offset there.
@@ -49,21 +52,26 @@ def _chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = binaries(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    return distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-
-def _remembered(memo: dict, chunks: list[str], work_out: Callable[[tuple[str, ...]], list]) -> list:
-    """The value of each chunk, from `memo` where possible. The memo only takes short chunks, until it is full."""
-    values = list(map(memo.get, chunks))
-    for places in batched([place for place, value in enumerate(values) if value is None], _CHUNKS_PER_CALL):
-        unknown = tuple(chunks[place] for place in places)
-        has_room = len(memo) < _MEMO_ENTRIES
-        for place, chunk, value in zip(places, unknown, work_out(unknown)):
-            values[place] = value
-            if has_room and len(chunk) <= _MEMO_CHARACTERS:
-                memo[chunk] = value
-    return values
+    return chunks.dictionary.cast(pa.string()), chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
+
+
+def _remembered(
+    memo: list[pa.RecordBatch], chunks: pa.Array, work_out: Callable[[tuple[str, ...]], Iterable], kind: pa.DataType
+) -> pa.Array:
+    """The value of each of the distinct `chunks`, from `memo` where possible. It takes short ones until it is full."""
+    known = pa.Table.from_batches(memo, pa.schema({"chunk": chunks.type, "value": kind}))
+    places = pc.index_in(known["chunk"], chunks)
+    found, values = places.drop_null().to_numpy(), known["value"].filter(places.is_valid())
+    missing = np.delete(np.arange(len(chunks)), found)
+    unknown = chunks.take(missing)
+    portions = batched(unknown.to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL)
+    fresh = pa.array([value for portion in portions for value in work_out(portion)], kind)
+    if len(unknown) and len(known) < _MEMO_ENTRIES:
+        is_short = pc.less_equal(pc.binary_length(unknown), _MEMO_CHUNK_BYTES)
+        memo[:] = [pa.concat_batches([*memo, pa.record_batch([unknown, fresh], known.schema).filter(is_short)])]
+    origins = np.empty(len(chunks), np.int64)
+    origins[np.concatenate([found, missing])] = np.arange(len(chunks))
+    return pa.concat_arrays([*values.chunks, fresh]).take(origins)
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -96,7 +104,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     special = _special_strings(tokenizer)
     # A worker keeps its copy of a broadcast between tasks, and with it the memo.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), []))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_tokenizer, proven, memo = shared.value
@@ -113,7 +121,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
         for batch in sliced(batches, _SLICE_BYTES):
             chunks, places, offsets = _chunks(batch["text"])
-            counts = np.array(_remembered(memo, chunks, lambda unknown: list(map(count_chunk, unknown))), np.int64)
+            counts = _remembered(memo, chunks, partial(map, count_chunk), pa.int64()).to_numpy()
             whole, total = np.divmod(np.diff(offsets_of(counts[places])[offsets]), 2**32)
             sizes = np.diff(flat_bytes(batch["text"])[1])
             yield pa.record_batch(
@@ -127,16 +135,28 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, chunks: tuple[str, ...]) -> list[bytes]:
-    """The packed ids of each chunk."""
-    encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-    offsets = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-    return binaries(np.array(encoding.ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False).tolist()
+    """The packed ids of each chunk.
+
+    A call costs more than a word. So chunks that could stand anywhere in a text are encoded as one text,
+    with a mark after each at which the ids are cut apart again.
+    """
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+    inner = [chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace()]
+    ids, mark, known = ids_of(_MARK.join([*inner, ""])), ids_of(_MARK), {}
+    ends = ((np.flatnonzero(np.isin(ids, mark[-1:])) + 1) * TOKEN_ID.itemsize).tolist()
+    if len(ends) == len(inner):
+        packed, gap = ids.tobytes(), mark.nbytes
+        known = {chunk: packed[start : end - gap] for chunk, start, end in zip(inner, [0, *ends], ends)}
+    return [known[chunk] if chunk in known else ids_of(chunk).tobytes() for chunk in chunks]
 
 
-def _token_ids(texts: pa.Array, tokenizer: Tokenizer, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+def _token_ids(texts: pa.Array, tokenizer: Tokenizer, memo: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of `texts` end to end, and each text's offset among them."""
     chunks, places, offsets = _chunks(texts)
-    packed = pa.array(_remembered(memo, chunks, lambda unknown: _encode(tokenizer, unknown)), pa.large_binary())
+    packed = _remembered(memo, chunks, partial(_encode, tokenizer), pa.large_binary())
     data, chunk_offsets = flat_bytes(packed.take(places))
     return data.view(TOKEN_ID), chunk_offsets[offsets] // TOKEN_ID.itemsize
 
@@ -148,9 +168,9 @@ def token_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, longes
     rows and rows without an id are documents like any other. The tokenizer must never join a word
     with the white space after it; one that is seen to do so on a probe is refused.
     """
-    if _token_ids(pa.array([_PROBE]), tokenizer, {})[0].tolist() != tokenizer.encode(_PROBE, None, False, False).ids:
+    if _token_ids(pa.array([_PROBE]), tokenizer, [])[0].tolist() != tokenizer.encode(_PROBE, None, False, False).ids:
         raise ValueError("this tokenizer does not encode a text word by word")
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):

@@ -10,8 +10,8 @@ from tests.support import physical_plan, rows
 
 # Made-up fragments that sit on the edges of the splitting rules.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x00\x85\xa0 ᠎    　﻿",
-    *[" ", " ", "  ", "\n\n", "the", "The", "'s", "'LL", "'", "12", "٣", "é", "é", "́", "ΟΔΟΣ", "İ", "中文"],
+    *" \n\t\r\x0b\x1c\x00\x01\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\ufeff",
+    *[" ", " ", "  ", "\n\n", "the", "The", "'s", "'LL", "'", "12", "٣", "é", "e\u0301", "\u0301", "ΟΔΟΣ", "İ", "中文"],
     *["😀", "©", "—", "...", "<|endoftext|>", "<|startoftext|>", "<|", "\U00031350"],
 ]
 
