@@ -59,6 +59,8 @@ def sliced(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in row_slices(batch["text"], most_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep all that it has ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -8,6 +8,7 @@ from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, broadcast_if_small, limit, shuffle_partitions
 
 _TRIVIAL_ROWS = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -25,6 +26,15 @@ def keyed_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(document_key().alias("document"), whole_text().alias("text"), *more)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have this session send Python a few MB at a time, unless its user has chosen otherwise.
+
+    Spark's default suits narrow rows. Of texts, each task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 

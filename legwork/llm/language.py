@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import binaries, row_slices, sliced
-from legwork.llm.corpus import lot, whole_text
+from legwork.llm.corpus import limit_text_batches, lot, whole_text
 from legwork.llm.linear import FEATURE_BITS, FEATURES, Ftrl, SparseRows, softmax
 
 UNDETERMINED = "und"
@@ -107,6 +107,7 @@ def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl
     on at most `max_examples` whole texts, shared equally among the languages; a quarter of those are
     set aside to calibrate the temperature. A model without examples calls everything `und`.
     """
+    limit_text_batches(documents.sparkSession)
     examples = documents.select(
         F.col("lang").cast("string"), whole_text().alias("text"), lot("doc_id", whole_text()).alias("lot")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -147,6 +148,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the calibrated chance that `lang_pred` is right. Ties go to the first language in
     alphabetical order. A text that is null, empty or without a letter is `und` with score 0.
     """
+    limit_text_batches(documents.sparkSession)
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
@@ -154,6 +156,7 @@ def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
 ) -> DataFrame:
     """The rows that are in one of `languages`, by default any that the model knows, with at least `min_score`."""
+    limit_text_batches(documents.sparkSession)
     judged = documents.select(F.struct("*").alias("row"), _prediction(model).alias("found"))
     wanted = F.col("found.lang_pred").isin(model.languages if languages is None else languages)
     return judged.where(wanted & (F.col("found.score") >= min_score)).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import flat_bytes, hashes, row_slices, scramble, sliced, words
-from legwork.llm.corpus import bounded_sample, lot, type_of, whole_text
+from legwork.llm.corpus import bounded_sample, limit_text_batches, lot, type_of, whole_text
 from legwork.llm.linear import Ftrl, SparseRows
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small
@@ -155,6 +155,7 @@ def score(
     Scores are chances of good quality, and `kept` is `score >= min_score`. Texts are read whole, a
     null one as empty, and repeated rows score alike. Without any label, every score is 0.5.
     """
+    limit_text_batches(documents.sparkSession)
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("vote")).where("vote != 0.5")
     verdicts = materialize(votes.selectExpr("doc_id", "int(vote > 0.5) AS label"))
     pages = documents.select(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_starts, scramble, sliced, whole_groups
-from legwork.llm.corpus import broadcast_if_short, keyed_texts, look_up, type_of
+from legwork.llm.corpus import broadcast_if_short, keyed_texts, limit_text_batches, look_up, type_of
 from legwork.llm.suffix_sort import sort_suffixes
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small, over_all_tasks
@@ -251,6 +251,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, lane_segments: i
     bytes, which need not be valid UTF-8. A null text is empty. `lane_segments` is about the most segments
     that are sorted together; it never changes the result.
     """
+    limit_text_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     cuts = _repeated_ranges(texts, _Windows(min_length), lane_segments)
     cuts = materialize(cuts.groupBy("document").agg(F.collect_set(F.struct("cut_start", "cut_end")).alias("cuts")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import binaries, flat_bytes, hashes, offsets_of, ranges, run_starts, scramble, sliced, words
-from legwork.llm.corpus import kept_rows, keyed_texts, numbered, type_of
+from legwork.llm.corpus import kept_rows, keyed_texts, limit_text_batches, numbered, type_of
 from legwork.llm.links import BLOCK_ITEMS, group_sizes, link
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import shuffle_partitions
@@ -158,6 +158,7 @@ def _descend(items: DataFrame, forest: Forest) -> tuple[int, DataFrame, DataFram
 
 def _index(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and one item for each distinct text among them."""
+    limit_text_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     schema = f"key {type_of(texts, 'document')}, digest binary, n_bytes long, labels binary"
     members = numbered(texts.mapInArrow(lambda batches: _sign(batches, forest), schema), "row")

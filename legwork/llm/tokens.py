@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from legwork.llm.arrays import binaries, flat_bytes, offsets_of, ranges, sliced
-from legwork.llm.corpus import type_of, whole_text
+from legwork.llm.corpus import limit_text_batches, type_of, whole_text
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -128,6 +128,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 {"doc_id": batch["doc_id"], "n_bytes": sizes, "n_tokens": total, "n_whole_tokens": whole}
             )
 
+    limit_text_batches(documents.sparkSession)
     texts = documents.select("doc_id", whole_text().alias("text"))
     return texts.mapInArrow(
         count, f"doc_id {type_of(texts, 'doc_id')}, n_bytes long, n_tokens long, n_whole_tokens long"
@@ -189,6 +190,7 @@ def token_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, longes
                 }
             )
 
+    limit_text_batches(documents.sparkSession)
     texts = documents.select("doc_id", whole_text().alias("text"))
     return texts.mapInArrow(
         cut, f"doc_id {type_of(texts, 'doc_id')}, start long, length long, doc_tokens long, ids binary"
