@@ -17,6 +17,7 @@ from legwork.llm.linear import FEATURE_BITS, FEATURES, Ftrl, SparseRows, softmax
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
 MAX_LANGUAGES = 512
+_LETTER = r"\p{L}"
 _CALIBRATION_EVERY = 4
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
@@ -47,7 +48,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
             logits = _gram_counts(texts.filter(lettered)).unit_rows(self.idf).times(self.weights)
             chances = softmax(logits / self.temperature + self.log_priors)
@@ -110,7 +111,7 @@ def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl
     limit_text_batches(documents.sparkSession)
     examples = documents.select(
         F.col("lang").cast("string"), whole_text().alias("text"), lot("doc_id", whole_text()).alias("lot")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     counts = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -155,7 +156,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows that are in one of `languages`, by default any that the model knows, with at least `min_score`."""
+    """The rows that are in one of `languages`, by default any that the model knows, with at least `min_score`.
+
+    A model without examples has no grounds to reject a language, so by default it keeps every text with a letter.
+    """
+    if not model.languages and languages is None:
+        return documents.where(whole_text().rlike(_LETTER))
     limit_text_batches(documents.sparkSession)
     judged = documents.select(F.struct("*").alias("row"), _prediction(model).alias("found"))
     wanted = F.col("found.lang_pred").isin(model.languages if languages is None else languages)

@@ -48,6 +48,13 @@ def test_without_examples_everything_is_undetermined(spark):
     assert language.identify(documents(spark, []), model).count() == 0
 
 
+def test_an_untagged_corpus_loses_only_texts_without_letters(spark):
+    given = documents(spark, [(1, "no tag"), (2, "12 34"), (3, None), (4, "без метки")])
+    model = language.train(given)
+    assert rows(language.keep_identified(given, model)) == rows(given.where("doc_id IN (1, 4)"))
+    assert language.keep_identified(given, model, languages=["aa"]).count() == 0
+
+
 def test_the_query_predicts_held_out_documents_without_seeing_their_tags(spark, data_dir, stored_documents, tmp_path):
     found = rows(queries.languages(spark, data_dir))
     assert [row[1] for row in found] == [zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 for row in stored_documents]
