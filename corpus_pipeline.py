@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out poor text and dominant sources and languages. No row is repeated, as copies were just removed."""
     classifier = queries.domain_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
-    return mixing.mix(docs, classifier, domain_weights=queries.DOMAIN_WEIGHTS, max_rate=1)
+    return mixing.mix(docs, classifier, domain_ceilings=queries.DOMAIN_CEILINGS, max_rate=1)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

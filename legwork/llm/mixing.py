@@ -95,21 +95,38 @@ def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFram
     )
 
 
+def _flattened(tokens: list[float], flattening: float, max_gain: float) -> list[float]:
+    """Shares of 1 by `tokens ** flattening`. What would lift a group by more than `max_gain` goes to the others."""
+    shares, spare = [0.0] * len(tokens), 1.0
+    present = [group for group, count in enumerate(tokens) if count]
+    by_gain = sorted(present, key=lambda group: (flattening - 1) * math.log(tokens[group]))
+    while by_gain:
+        claims = sum(tokens[group] ** flattening for group in by_gain)
+        group = by_gain.pop()
+        shares[group] = min(spare * tokens[group] ** flattening / claims, max_gain * tokens[group] / sum(tokens))
+        spare -= shares[group]
+    return shares
+
+
 def target_shares(
-    names: list[str | None], tokens: list[float], weights: Mapping[str, float], flattening: float
+    names: list[str | None],
+    tokens: list[float],
+    weights: Mapping[str, float],
+    flattening: float,
+    max_gain: float = math.inf,
 ) -> list[float]:
     """Each group's share of the mix, given its `tokens` in the corpus.
 
     Groups named in `weights` get that share. What those leave of 1 goes to the other groups, in
-    proportion to `tokens ** flattening`. Groups without tokens get nothing, and the shares are
-    finally scaled to add up to 1.
+    proportion to `tokens ** flattening`, but to none more than `max_gain` times its share of their
+    tokens. Groups without tokens get nothing, and the shares are finally scaled to add up to 1.
     """
     if any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     stated = [weights.get(name, 0) if count else 0 for name, count in zip(names, tokens)]
-    natural = [count**flattening if count and name not in weights else 0 for name, count in zip(names, tokens)]
-    spare = max(0, 1 - sum(stated)) / (sum(natural) or 1)
-    shares = [share + spare * size for share, size in zip(stated, natural)]
+    others = [0 if name in weights else count for name, count in zip(names, tokens)]
+    spare = max(0, 1 - sum(stated))
+    shares = [share + spare * part for share, part in zip(stated, _flattened(others, flattening, max_gain))]
     return [share / (sum(shares) or 1) for share in shares]
 
 
@@ -172,9 +189,11 @@ def _rates(
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float] | None = None,
     source_weights: Mapping[str, float] | None = None,
+    domain_ceilings: Mapping[str, float] | None = None,
     token_budget: float | None = None,
     max_rate: float = 4.0,
     flattening: float = 0.7,
+    max_gain: float = 2.0,
     max_sources: int = 256,
     tolerance: float = 1e-4,
 ) -> DataFrame:
@@ -189,12 +208,14 @@ def _rates(
     domains = len(classifier.domains)
     available, _ = _expected_tokens(rated, domains, len(named) + 1)
     if total := sum(available[:domains]):
+        present = dict(zip(classifier.domains, available))
+        thinned = {name: min(most, present.get(name, 0) / total) for name, most in (domain_ceilings or {}).items()}
         shares, reach = [], max_rate
         for names, tokens, weights in (
-            (classifier.domains, available[:domains], domain_weights),
-            ([None, *named], available[domains:], source_weights),
+            (classifier.domains, available[:domains], {**thinned, **(domain_weights or {})}),
+            ([None, *named], available[domains:], source_weights or {}),
         ):
-            own = target_shares(names, tokens, weights or {}, flattening)
+            own = target_shares(names, tokens, weights, flattening, max_gain)
             reach *= min((count / total / share for count, share in zip(tokens, own) if share > tolerance), default=0)
             shares += own
         budget = total * min(1, reach) if token_budget is None else token_budget
@@ -212,6 +233,9 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
 
     - `domain_weights`, `source_weights`, `flattening`: the shares of the mix, see `target_shares`. Null
       sources, and unnamed ones beyond the `max_sources` (256) largest, are pooled as one source.
+    - `max_gain` (2): the most that flattening multiplies a share by. Without that bound, the whole mix
+      would shrink until a source of a few stray rows could fill its share.
+    - `domain_ceilings`: shares that unwanted domains are thinned down to, but never raised to.
     - `max_rate` (4): the most times that a row is used.
     - `token_budget`: the size of the mix. By default that of the corpus, or as much less as the scarcest
       domain and source need to reach their shares.

@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
 LOW_QUALITY = "low_quality"
-DOMAIN_WEIGHTS = {LOW_QUALITY: 0.02}
+DOMAIN_CEILINGS = {LOW_QUALITY: 0.02}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,10 +65,10 @@ def domain_classifier(documents: DataFrame, labels: DataFrame) -> mixing.DomainC
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rate in a mix with 2% of poor text, where small languages and sources gain on large ones."""
+    """Each document's rate in a mix with at most 2% of poor text, where small languages and sources gain."""
     documents = _documents(spark, data_dir)
     classifier = domain_classifier(documents, read_table(spark, data_dir, "labels"))
-    return mixing.fit_rates(documents, classifier, domain_weights=DOMAIN_WEIGHTS)
+    return mixing.fit_rates(documents, classifier, domain_ceilings=DOMAIN_CEILINGS)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
