@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.corpus import document_key, lot, whole_text
+from legwork.llm.corpus import document_key, look_up, lot, whole_text
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small
 
@@ -67,7 +67,7 @@ def _member_key() -> Column:
 
 
 def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """`member, n_tokens, weight, posteriors`. Repeated rows are one member, whose `weight` is the tokens of all.
+    """`member, size, n_tokens, weight, posteriors`. A member is `size` repeated rows, with `weight` tokens in all.
 
     Words are not independent, so their summed evidence is divided by the root of their number.
     That leaves texts of mixed kind with soft posteriors.
@@ -91,7 +91,7 @@ def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFram
     return (
         sums.selectExpr("*", f"array({logits}) AS logits")
         .selectExpr("*", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
-        .selectExpr("member", "weight DIV rows AS n_tokens", "weight", posteriors)
+        .selectExpr("member", "rows AS size", "weight DIV rows AS n_tokens", "weight", posteriors)
     )
 
 
@@ -246,8 +246,12 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
     the same rate, and a null id is an id like any other.
     """
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    every_row = documents.select(_member_key().alias("member"))
-    return every_row.join(_rates(documents, classifier, **targets), "member").select(
+    rates = _rates(documents, classifier, **targets)
+    every_row = rates.where("size = 1")
+    if not (repeated := rates.where("size > 1")).isEmpty():
+        members = documents.select(_member_key().alias("member"))
+        every_row = every_row.unionByName(look_up(members, materialize(repeated), "member"))
+    return every_row.select(
         "member.document.doc_id",
         "member.source",
         "n_tokens",
