@@ -45,6 +45,12 @@ def is_small_input(rows: DataFrame) -> bool:
     return files.input_bytes(rows) < limit(spark, SMALL_INPUT_BYTES)
 
 
+def is_cheap_to_shuffle(rows: DataFrame) -> bool:
+    """Whether the optimizer takes `rows` to be small. That covers cached rows, but is too rough to broadcast by."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate < limit(rows.sparkSession, SMALL_INPUT_BYTES)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among all cores ahead of costly per-row work. Large inputs don't move."""
     if not is_small_input(rows):

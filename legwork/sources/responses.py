@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import broadcast_if_small, is_small_input
+from legwork.runtime.sizing import broadcast_if_small, is_cheap_to_shuffle
 
 
 def recency(*request: str) -> Column:
@@ -19,7 +19,7 @@ def latest(responses: DataFrame, *request: str) -> DataFrame:
 
 def latest_in_place(responses: DataFrame, *request: str) -> DataFrame:
     """Like `latest`, for large payloads: only ids are shuffled to choose. Reads `responses` twice."""
-    if is_small_input(responses):
+    if is_cheap_to_shuffle(responses):
         return latest(responses, *request)
     chosen = materialize(latest(responses.select(*request, "fetch_id", "fetched_at"), *request).select("fetch_id"))
     return responses.join(broadcast_if_small(chosen), "fetch_id", "left_semi")
