@@ -18,14 +18,22 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more than the 100 classes that Spark keeps, so later steps would compile theirs again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _changing_settings = RLock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from spark-submit or `settings`."""
-    return SparkSession.builder.appName("legwork").config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("legwork").config(map=SETTINGS | (settings or {})).getOrCreate()
+    # Spark lists each staged batch's folder in a task of its own, which costs more than listing a local disk.
+    if runs_on_one_machine(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
