@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.llm.corpus import document_key, look_up, lot, whole_text
@@ -134,6 +134,43 @@ def _array(values: Iterable[float]) -> str:
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
 
 
+def _groups(spark: SparkSession, **columns: Iterable[float]) -> DataFrame:
+    """A table with the given lists as its columns, in one partition and in their order."""
+    zipped = F.arrays_zip(*(F.expr(_array(values)) for values in columns.values()))
+    return spark.range(1, numPartitions=1).select(F.inline(zipped)).toDF(*columns)
+
+
+def _level(groups: DataFrame, claim: Column, cap: Column, amount: float) -> float:
+    """The level at which parts of `min(level * claim, cap)` add up to `amount`, or else one that fills all groups.
+
+    Each pass shares what the full groups leave among the others, until that fills no further group.
+    """
+    level = 0.0
+    while True:
+        full = level * claim >= cap
+        taken, claims = groups.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, claim))).first()
+        raised = (amount - (taken or 0)) / claims if claims else level
+        if raised <= level or math.isclose(raised, level):
+            return level
+        level = raised
+
+
+def _largest_mix(groups: DataFrame, most: float, max_rate: float, max_unmet: float) -> float:
+    """The largest mix, up to `most` tokens, in which `groups` (`share, available`) pass on at most `max_unmet`."""
+    wanted, share, cap = groups.where("share > 0"), F.col("share"), max_rate * F.col("available")
+    shares, caps, met = wanted.agg(F.sum(share), F.sum(cap), F.sum(F.least(most * share, cap))).first()
+    if not shares:
+        return most
+    if met < most * (shares - max_unmet) and caps:
+        most = 1 / _level(wanted, cap, share, shares - max_unmet)
+    return min(most, caps / shares)
+
+
+def _saturated(groups: DataFrame, cap: Column, tokens: float) -> Column:
+    """Each group's part of `tokens` by its `share`. What is beyond a group's `cap` goes to the others."""
+    return F.least(_level(groups, F.col("share"), cap, tokens) * F.col("share"), cap)
+
+
 def _expected_tokens(rated: DataFrame, domains: int, sources: int) -> tuple[list[float], float]:
     """The expected tokens of each domain and then of each source, and the squared length of the last step."""
     sums = rated.groupBy("source_number").agg(
@@ -184,6 +221,24 @@ def _descend(
     return rated
 
 
+def _default_targets(
+    domains: DataFrame, sources: DataFrame, total: float, max_rate: float, max_unmet: float
+) -> tuple[list[float], Column]:
+    """The tokens that each domain and each source gives to the largest mix that keeps close to their shares.
+
+    A domain that is `held` takes over no share of another. Nor may a source fill its own share with it.
+    """
+    free = domains.where("held = 0")
+    budget = min(_largest_mix(groups, total, max_rate, max_unmet) for groups in (free, sources))
+    free_tokens = budget * (free.agg(F.sum("share")).first()[0] or 0)
+    held, available = F.col("held") > 0, F.col("available")
+    target = F.when(held, budget * F.col("share")).otherwise(_saturated(free, max_rate * available, free_tokens))
+    top_rate = F.least(F.when(held, F.try_divide(target, available)), F.lit(float(max_rate)))
+    targets, top_rates = zip(*domains.select(target, top_rate).collect())
+    cap = sum(rate * F.col(f"tokens_{k}") for k, rate in enumerate(top_rates))
+    return list(targets), _saturated(sources, cap, sum(targets))
+
+
 def _rates(
     documents: DataFrame,
     classifier: DomainClassifier,
@@ -194,6 +249,7 @@ def _rates(
     max_rate: float = 4.0,
     flattening: float = 0.7,
     max_gain: float = 2.0,
+    max_unmet: float = 0.02,
     max_sources: int = 256,
     tolerance: float = 1e-4,
 ) -> DataFrame:
@@ -210,17 +266,24 @@ def _rates(
     if total := sum(available[:domains]):
         present = dict(zip(classifier.domains, available))
         thinned = {name: min(most, present.get(name, 0) / total) for name, most in (domain_ceilings or {}).items()}
-        shares, reach = [], max_rate
-        for names, tokens, weights in (
-            (classifier.domains, available[:domains], {**thinned, **(domain_weights or {})}),
-            ([None, *named], available[domains:], source_weights or {}),
-        ):
-            own = target_shares(names, tokens, weights, flattening, max_gain)
-            reach *= min((count / total / share for count, share in zip(tokens, own) if share > tolerance), default=0)
-            shares += own
-        budget = total * min(1, reach) if token_budget is None else token_budget
+        weights = {**thinned, **(domain_weights or {})}
+        shares = target_shares(classifier.domains, available[:domains], weights, flattening, max_gain)
+        own = target_shares([None, *named], available[domains:], source_weights or {}, flattening, max_gain)
+        if token_budget is None and any(own):
+            by_domain = (F.expr(f"sum(weight * posteriors[{k}]) AS tokens_{k}") for k in range(domains))
+            sources = materialize(rated.groupBy("source_number").agg(F.sum("weight").alias("available"), *by_domain))
+            sources = sources.withColumn("share", F.expr(f"{_array(own)}[source_number]"))
+            capped = thinned.keys() - (domain_weights or {}).keys()
+            held = [name in capped or not share for name, share in zip(classifier.domains, shares)]
+            groups = _groups(documents.sparkSession, share=shares, available=available[:domains], held=held)
+            targets, target = _default_targets(groups, sources, total, max_rate, max_unmet)
+            budget, by_source = sum(targets), dict(sources.select("source_number", target).collect())
+            targets += [by_source.get(number, 0) for number in range(len(own))]
+        else:
+            budget = token_budget or 0
+            targets = [share * budget for share in shares + own]
         rated = rated.withColumn("rate", F.lit(float(min(budget / total, max_rate))))
-        rated = _descend(rated, available, [share * budget for share in shares], domains, max_rate, tolerance)
+        rated = _descend(rated, available, targets, domains, max_rate, tolerance)
     return rated.withColumn("copies", F.floor(F.col("rate") + lot("member")).cast("int"))
 
 
@@ -233,12 +296,14 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
 
     - `domain_weights`, `source_weights`, `flattening`: the shares of the mix, see `target_shares`. Null
       sources, and unnamed ones beyond the `max_sources` (256) largest, are pooled as one source.
-    - `max_gain` (2): the most that flattening multiplies a share by. Without that bound, the whole mix
-      would shrink until a source of a few stray rows could fill its share.
+    - `max_gain` (2): the most that flattening multiplies a share by.
     - `domain_ceilings`: shares that unwanted domains are thinned down to, but never raised to.
     - `max_rate` (4): the most times that a row is used.
-    - `token_budget`: the size of the mix. By default that of the corpus, or as much less as the scarcest
-      domain and source need to reach their shares.
+    - `token_budget`: the size of the mix. By default that of the corpus, or less as `max_unmet` demands.
+    - `max_unmet` (0.02): without a budget, a group too scarce for its share is used `max_rate` times and
+      passes the rest of its share to the others, except those under a ceiling. The mix is the largest in
+      which the domains, and likewise the sources, lack the tokens for at most this part of it. So a scarce
+      group weighs on the size of the mix only by the tokens it lacks. At 1, none does.
     - `tolerance` (0.0001): the error of a share at which fitting stops. Targets that can't be met are
       approached as closely as possible.
 
