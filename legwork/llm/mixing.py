@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from legwork.llm.corpus import document_key, look_up, lot, whole_text
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import broadcast_if_small
+from legwork.runtime.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, limit
 
 MAX_DOMAINS = 64
 WORD_BUCKETS = 2**16
@@ -108,6 +108,11 @@ def _flattened(tokens: list[float], flattening: float, max_gain: float) -> list[
     return shares
 
 
+def _check_weights(weights: Mapping[str, float]) -> None:
+    if any(not 0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+
+
 def target_shares(
     names: list[str | None],
     tokens: list[float],
@@ -121,8 +126,7 @@ def target_shares(
     proportion to `tokens ** flattening`, but to none more than `max_gain` times its share of their
     tokens. Groups without tokens get nothing, and the shares are finally scaled to add up to 1.
     """
-    if any(not 0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("weights must be finite and not negative")
+    _check_weights(weights)
     stated = [weights.get(name, 0) if count else 0 for name, count in zip(names, tokens)]
     others = [0 if name in weights else count for name, count in zip(names, tokens)]
     spare = max(0, 1 - sum(stated))
@@ -171,54 +175,109 @@ def _saturated(groups: DataFrame, cap: Column, tokens: float) -> Column:
     return F.least(_level(groups, F.col("share"), cap, tokens) * F.col("share"), cap)
 
 
-def _expected_tokens(rated: DataFrame, domains: int, sources: int) -> tuple[list[float], float]:
-    """The expected tokens of each domain and then of each source, and the squared length of the last step."""
-    sums = rated.groupBy("source_number").agg(
-        F.expr("sum(weight * pow(rate - previous, 2))"),
-        *(F.expr(f"sum(weight * rate * posteriors[{k}])") for k in range(domains)),
+def _with_shares(sources: DataFrame, weights: Mapping[str, float], flattening: float, max_gain: float) -> DataFrame:
+    """Add to `origin, available` the `share` that `target_shares` defines, without gathering the sources."""
+    _check_weights(weights)
+    by_name = F.map_from_arrays(F.lit(list(weights)), F.expr(_array(weights.values()))).cast("map<string, double>")
+    weight, available = F.try_element_at(by_name, F.col("origin.source")), F.col("available")
+    present = sources.where(available > 0)
+    sums = present.agg(F.sum(weight), F.sum(F.when(weight.isNull(), available))).first()
+    stated, others = (number or 0 for number in sums)
+    part = available / float(others or 1)
+    claim, cap = F.pow(part, float(flattening)), max_gain * part
+    flattened = F.least(_level(present.where(weight.isNull()), claim, cap, 1) * claim, cap)
+    share = F.when(available > 0, F.coalesce(weight, max(0, 1 - stated) * flattened)).otherwise(0.0)
+    return sources.withColumn("share", share / (sources.agg(F.sum(share)).first()[0] or 1))
+
+
+def _tokens_by_domain(domains: int) -> list[Column]:
+    return [F.expr(f"sum(weight * rate * posteriors[{k}]) AS tokens_{k}") for k in range(domains)]
+
+
+def _stepped(rated: DataFrame, sources: DataFrame, steps: list[list[float]], max_rate: float, few: bool) -> DataFrame:
+    """`rated` after `steps`, joined with `sources`. Step n has a term per domain, and the source's `term_n`."""
+    rows = rated.join(F.broadcast(sources), "origin") if few else look_up(rated, sources, "origin")
+    rows = rows.withColumn("previous", F.col("rate"))
+    for n, terms in enumerate(steps):
+        gradient = " + ".join([f"term_{n}", *(f"{term!r}D * posteriors[{k}]" for k, term in enumerate(terms))])
+        projected = F.expr(f"least(greatest(rate - ({gradient}), 0D), {float(max_rate)!r}D)")
+        rows = rows.withColumns({"previous": F.col("rate"), "rate": projected})
+    return rows
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """What some rates give: `sources`, stored with their `expected` tokens, and the `tokens` of each domain.
+
+    `loss` is what the descent minimises. `gap` is the most that a domain, or the sources together, are over or
+    under their targets. `next_step` is the length that Barzilai and Borwein derive from the last step.
+    """
+
+    sources: DataFrame
+    tokens: list[float]
+    loss: float
+    gap: float
+    next_step: float
+
+
+def _measure(stepped: DataFrame, steps: int, available: list[float], targets: list[float]) -> _Fit:
+    carried = ["size", "available", "target", *(f"term_{n}" for n in range(steps))]
+    sums = materialize(
+        stepped.groupBy("origin").agg(
+            *(F.first(name).alias(name) for name in carried),
+            F.first("expected").alias("before"),
+            F.expr("sum(weight * rate) AS expected"),
+            F.expr("sum(weight * pow(rate - previous, 2)) AS moved"),
+            *_tokens_by_domain(len(targets)),
+            *(F.expr(f"sum(weight * (rate - previous) * posteriors[{k}]) AS shift_{k}") for k in range(len(targets))),
+        )
     )
-    tokens, moved = [0.0] * (domains + sources), 0.0
-    for source, step, *by_domain in sorted(sums.collect()):
-        tokens[:domains] = [total + more for total, more in zip(tokens, by_domain)]
-        tokens[domains + source] = sum(by_domain)
-        moved += step
-    return tokens, moved
+    loss, shifted, moved, gap, tokens, shifts = sums.selectExpr(
+        "sum(pow(expected - target, 2) / greatest(available, 1))",
+        "sum(pow(expected - before, 2) / greatest(available, 1))",
+        "sum(moved)",
+        "greatest(sum(greatest(expected - target, 0)), sum(greatest(target - expected, 0)))",
+        *(f"array({', '.join(f'sum({name}_{k})' for k in range(len(targets)))})" for name in ("tokens", "shift")),
+    ).first()
+    for count, target, shift, size in zip(tokens, targets, shifts, available):
+        loss += (count - target) ** 2 / (size or 1)
+        shifted += shift**2 / (size or 1)
+        gap = max(gap, abs(count - target))
+    return _Fit(sums.select("origin", "expected", *carried), tokens, loss, gap, moved / (shifted or 1))
 
 
 def _descend(
-    rated: DataFrame, available: list[float], targets: list[float], domains: int, max_rate: float, tolerance: float
+    rated: DataFrame,
+    sources: DataFrame,
+    available: list[float],
+    targets: list[float],
+    max_rate: float,
+    tolerance: float,
 ) -> DataFrame:
-    """Minimise the sum of (expected - target)² / available over rates from 0 to `max_rate`.
+    """Minimise the sum of (expected - target)² / available of domains and `sources` over rates from 0 to `max_rate`.
 
-    Rates stay in Spark; a step brings back only the totals. Steps have the length of Barzilai and
-    Borwein, or else one that is sure to help, since each token counts towards two totals. The descent
-    ends when all totals are within `tolerance` of the budget, or when even that step gains nothing.
+    Rates and sources stay in Spark; a step brings back only sums over all of them. Steps have the length of
+    Barzilai and Borwein, or else one that is sure to help, since each token counts towards two totals. The
+    descent ends when the gap is within `tolerance` of the budget, or when even that step gains nothing.
     """
-    safe_step, sources = 0.5, len(targets) - domains
-    budget = sum(targets[:domains])
-
-    def distance(one: list[float], other: list[float]) -> float:
-        return sum((a - b) ** 2 / size for a, b, size in zip(one, other, available) if size)
-
-    tokens, _ = _expected_tokens(rated, domains, sources)
-    step, taken = safe_step, 0
-    while max(abs(count - target) for count, target in zip(tokens, targets)) > tolerance * budget:
-        excess = [step * (count - target) / (size or 1) for count, target, size in zip(tokens, targets, available)]
-        gradient = " + ".join(
-            [f"{_array(excess[domains:])}[source_number]"]
-            + [f"{_array(excess[:domains])}[{k}] * posteriors[{k}]" for k in range(domains)]
-        )
-        projected = F.expr(f"least(greatest(rate - ({gradient}), 0D), {float(max_rate)!r}D)")
-        trial = rated.withColumn("previous", F.col("rate")).withColumn("rate", projected)
-        reached, moved = _expected_tokens(trial, domains, sources)
-        if distance(reached, targets) < (1 - tolerance) * distance(tokens, targets):
-            step, tokens, taken = max(safe_step, moved / distance(reached, tokens)), reached, taken + 1
-            rated = trial if taken % _STEPS_PER_TABLE else materialize(trial)
+    few = sources.count() * _STEPS_PER_TABLE <= limit(sources.sparkSession, MAX_BROADCAST_ROWS)
+    step = safe_step = 0.5
+    steps: list[list[float]] = []
+    fit = _measure(_stepped(rated, sources, steps, max_rate, few), 0, available, targets)
+    while fit.gap > tolerance * sum(targets):
+        if len(steps) == _STEPS_PER_TABLE:
+            rated, steps = materialize(_stepped(rated, fit.sources, steps, max_rate, few).select(rated.columns)), []
+        terms = [step * (count - target) / (size or 1) for count, target, size in zip(fit.tokens, targets, available)]
+        term = step * F.expr("(expected - target) / greatest(available, 1)")
+        trial = _stepped(rated, fit.sources.withColumn(f"term_{len(steps)}", term), [*steps, terms], max_rate, few)
+        reached = _measure(trial, len(steps) + 1, available, targets)
+        if reached.loss < (1 - tolerance) * fit.loss:
+            step, fit, steps = max(safe_step, reached.next_step), reached, [*steps, terms]
         elif step > safe_step:
             step = max(safe_step, step / 4)
         else:
             break
-    return rated
+    return _stepped(rated, fit.sources, steps, max_rate, few).select(rated.columns)
 
 
 def _default_targets(
@@ -229,7 +288,8 @@ def _default_targets(
     A domain that is `held` takes over no share of another. Nor may a source fill its own share with it.
     """
     free = domains.where("held = 0")
-    budget = min(_largest_mix(groups, total, max_rate, max_unmet) for groups in (free, sources))
+    most = 0 if sources.where("share > 0").isEmpty() else total
+    budget = min(_largest_mix(groups, most, max_rate, max_unmet) for groups in (free, sources))
     free_tokens = budget * (free.agg(F.sum("share")).first()[0] or 0)
     held, available = F.col("held") > 0, F.col("available")
     target = F.when(held, budget * F.col("share")).otherwise(_saturated(free, max_rate * available, free_tokens))
@@ -250,41 +310,33 @@ def _rates(
     flattening: float = 0.7,
     max_gain: float = 2.0,
     max_unmet: float = 0.02,
-    max_sources: int = 256,
     tolerance: float = 1e-4,
 ) -> DataFrame:
-    members = materialize(_memberships(documents, classifier))
-    source = F.col("member.source")
-    by_size = members.where(source.isNotNull()).groupBy(source).agg(F.sum("weight").alias("weight"))
-    largest = [row.source for row in by_size.orderBy(F.desc("weight"), "source").limit(max_sources).collect()]
-    named = sorted({*largest, *(source_weights or {})})
-    number = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), source), F.lit(0)).cast("int")
-    rated = members.withColumns({"source_number": number, "rate": F.lit(1.0), "previous": F.lit(1.0)})
-
+    members = materialize(_memberships(documents, classifier)).withColumnRenamed("size", "rows")
+    # In a struct, the null source joins like any other.
+    rated = members.withColumns({"origin": F.struct("member.source"), "rate": F.lit(1.0)})
     domains = len(classifier.domains)
-    available, _ = _expected_tokens(rated, domains, len(named) + 1)
-    if total := sum(available[:domains]):
+    sizes = F.count("*").alias("size"), F.sum("weight").alias("available")
+    sources = materialize(rated.groupBy("origin").agg(*sizes, *_tokens_by_domain(domains)))
+    available = [count or 0 for count in sources.agg(*(F.sum(f"tokens_{k}") for k in range(domains))).first()]
+    if total := sum(available):
         present = dict(zip(classifier.domains, available))
         thinned = {name: min(most, present.get(name, 0) / total) for name, most in (domain_ceilings or {}).items()}
         weights = {**thinned, **(domain_weights or {})}
-        shares = target_shares(classifier.domains, available[:domains], weights, flattening, max_gain)
-        own = target_shares([None, *named], available[domains:], source_weights or {}, flattening, max_gain)
-        if token_budget is None and any(own):
-            by_domain = (F.expr(f"sum(weight * posteriors[{k}]) AS tokens_{k}") for k in range(domains))
-            sources = materialize(rated.groupBy("source_number").agg(F.sum("weight").alias("available"), *by_domain))
-            sources = sources.withColumn("share", F.expr(f"{_array(own)}[source_number]"))
+        shares = target_shares(classifier.domains, available, weights, flattening, max_gain)
+        sources = _with_shares(sources, source_weights or {}, flattening, max_gain)
+        if token_budget is None:
             capped = thinned.keys() - (domain_weights or {}).keys()
             held = [name in capped or not share for name, share in zip(classifier.domains, shares)]
-            groups = _groups(documents.sparkSession, share=shares, available=available[:domains], held=held)
+            groups = _groups(documents.sparkSession, share=shares, available=available, held=held)
             targets, target = _default_targets(groups, sources, total, max_rate, max_unmet)
-            budget, by_source = sum(targets), dict(sources.select("source_number", target).collect())
-            targets += [by_source.get(number, 0) for number in range(len(own))]
         else:
-            budget = token_budget or 0
-            targets = [share * budget for share in shares + own]
-        rated = rated.withColumn("rate", F.lit(float(min(budget / total, max_rate))))
-        rated = _descend(rated, available, targets, domains, max_rate, tolerance)
-    return rated.withColumn("copies", F.floor(F.col("rate") + lot("member")).cast("int"))
+            targets, target = [share * token_budget for share in shares], F.col("share") * token_budget
+        rate = float(min(sum(targets) / total, max_rate))
+        sources = sources.withColumns({"target": target, "expected": rate * F.col("available")})
+        rated = _descend(rated.withColumn("rate", F.lit(rate)), sources, available, targets, max_rate, tolerance)
+    copies = F.floor(F.col("rate") + lot("member")).cast("int")
+    return rated.drop("origin").withColumnRenamed("rows", "size").withColumn("copies", copies)
 
 
 def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) -> DataFrame:
@@ -294,8 +346,8 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
     the first of the likeliest. `rate` is how often the row is expected in the mix, and `copies` rounds
     it up or down by a hash of the row. The keyword arguments are:
 
-    - `domain_weights`, `source_weights`, `flattening`: the shares of the mix, see `target_shares`. Null
-      sources, and unnamed ones beyond the `max_sources` (256) largest, are pooled as one source.
+    - `domain_weights`, `source_weights`, `flattening`: the shares of the mix, see `target_shares`. Every
+      source has a target of its own, however many there are. Rows without one form one more source.
     - `max_gain` (2): the most that flattening multiplies a share by.
     - `domain_ceilings`: shares that unwanted domains are thinned down to, but never raised to.
     - `max_rate` (4): the most times that a row is used.
@@ -304,8 +356,8 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
       passes the rest of its share to the others, except those under a ceiling. The mix is the largest in
       which the domains, and likewise the sources, lack the tokens for at most this part of it. So a scarce
       group weighs on the size of the mix only by the tokens it lacks. At 1, none does.
-    - `tolerance` (0.0001): the error of a share at which fitting stops. Targets that can't be met are
-      approached as closely as possible.
+    - `tolerance` (0.0001): the error of a domain's share, and of all sources' together, at which fitting
+      stops. Targets that can't be met are approached as closely as possible.
 
     A null or empty text has no tokens and the prior as its posteriors. Repeated rows all count and get
     the same rate, and a null id is an id like any other.
