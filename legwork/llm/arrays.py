@@ -47,6 +47,31 @@ def binaries(items: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary for each run of `numbers` between `offsets`, at seven bits a byte, so that small numbers are short."""
+    numbers, lengths = numbers.astype(np.uint32), np.ones(len(numbers), np.uint8)
+    for bits in (7, 14, 21, 28):
+        lengths += numbers >> bits > 0
+    starts = offsets_of(lengths)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        goes_on = numbers > 127
+        data[places] = numbers.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        numbers, places = numbers[goes_on] >> 7, places[goes_on] + 1
+    return binaries(data, starts[offsets])
+
+
+def unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `packed`: all numbers end to end, and their offsets."""
+    data, offsets = flat_bytes(values)
+    ends = np.flatnonzero(data < 128)
+    numbers, lengths = data[ends].astype(np.uint32), np.diff(ends, prepend=-1)
+    for back in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > back)
+        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 127
+    return numbers, np.searchsorted(ends, offsets)
+
+
 def row_slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows with about `most_bytes` in all. A longer value is never cut."""
     lengths = pc.binary_length(values).fill_null(0).to_numpy()

@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.llm import (
+    byte_pairs,
     exact_duplicates,
     language,
     mixing,
     packing,
     personal_data,
     quality,
+    ranked_search,
     repeats,
     similar_texts,
     similar_vectors,
     tokens,
+    whitening,
 )
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small, spread
@@ -23,6 +26,8 @@ END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
 LOW_QUALITY = "low_quality"
 DOMAIN_CEILINGS = {LOW_QUALITY: 0.02}
+LATTICE_STEPS = 64
+LATTICE_ORIGIN = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -160,3 +165,84 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = language.identify(documents, language.train(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _on_lattice(embeddings: DataFrame) -> DataFrame:
+    """`vec_id, point`: the usable vectors in whole steps, equally long. A number beyond 64 bits counts as infinite."""
+    in_range = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) < 2.0**62 / LATTICE_STEPS)
+    usable = embeddings.select("vec_id", "embedding").where(in_range)
+    dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    steps = F.transform("embedding", lambda entry: F.floor(LATTICE_STEPS * entry.cast("double")) + LATTICE_ORIGIN)
+    filler = F.array_repeat(F.lit(LATTICE_ORIGIN).cast("long"), dimension - F.size("embedding"))
+    return usable.select("vec_id", F.concat(steps, filler).alias("point"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, rounded down to a lattice, along the 16 leading components of the distinct points.
+
+    `deviation` is a point's exact squared distance from their mean, times n², or null beyond 64 bits.
+    """
+    points = materialize(_on_lattice(read_table(spark, data_dir, "embeddings")))
+    distinct = materialize(points.select("point").distinct())
+    model, count = whitening.fit(distinct, column="point"), F.lit(distinct.count()).cast("long")
+    by_axis = distinct.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(by_axis)]).cast("array<long>")
+    offsets = F.zip_with("point", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+    shares = F.lit([variance / model.total_variance for variance in model.variances.tolist()]).cast("array<double>")
+    return (
+        points.select("vec_id", deviation.alias("deviation"), whitening.whitened("point", model).alias("coordinates"))
+        .select("vec_id", "deviation", F.posexplode("coordinates").alias("axis", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            count.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, "axis").alias("explained"),
+            F.lit(whitening.identity_error(distinct, model, "point")).alias("identity_error"),
+        )
+    )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, a digest of their ids, and one of the bytes that they decode to."""
+    ranks = byte_pairs.load_ranks("byte_bpe_multi_50k.tiktoken")
+    return byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), ranks), ranks).selectExpr(
+        "doc_id",
+        f"length(ids) DIV {byte_pairs.TOKEN_ID.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), impacts AS (
+    SELECT doc_id, term, tf,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * documents // sum(tf) OVER () AS norm
+    FROM (SELECT *, count(DISTINCT doc_id) OVER () AS documents FROM postings)
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN impacts USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which is where to look for contamination."""
+    index = ranked_search.build_index(_documents(spark, data_dir))
+    found = ranked_search.search(index, read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
