@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from legwork.runtime import files
 from legwork.runtime.scratch import materialize
@@ -15,6 +16,7 @@ SMALL_INPUT_BYTES = "spark.legwork.smallInputBytes"
 MAX_GROUP_ROWS = "spark.legwork.maxGroupRows"
 MAX_TRACE_POINTS = "spark.legwork.maxTracePoints"
 MAX_BROADCAST_ROWS = "spark.legwork.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.legwork.maxBroadcastBytes"
 MAX_MICRO_BATCH_BYTES = "spark.legwork.maxMicroBatchBytes"
 
 LIMITS = {
@@ -22,6 +24,7 @@ LIMITS = {
     MAX_GROUP_ROWS: 200_000,
     MAX_TRACE_POINTS: 20_000,
     MAX_BROADCAST_ROWS: 2_000_000,
+    MAX_BROADCAST_BYTES: 64 * 2**20,
     MAX_MICRO_BATCH_BYTES: 64 * 2**30,
 }
 
@@ -67,13 +70,29 @@ def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """About what a value takes in one of Spark's rows. Values of fixed width aren't read for it."""
+    match kind:
+        case StructType():
+            return " + ".join(["8L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+        case ArrayType():
+            items = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+            return f"16L + coalesce({items}, 0)"
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+    return "8L"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count `rows`, which should be narrow and cheap to scan, against the broadcast limit."""
-    return rows.count() <= limit(rows.sparkSession, MAX_BROADCAST_ROWS)
+    """Measure `rows`, which should be cheap to scan, against the broadcast limits in rows and in bytes."""
+    row_bytes = " + ".join(["8L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
+    count, size = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()[0]
+    spark = rows.sparkSession
+    return count <= limit(spark, MAX_BROADCAST_ROWS) and size <= limit(spark, MAX_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast `rows` if their count allows it; otherwise the join shuffles."""
+    """Broadcast `rows` if their size allows it; otherwise the join shuffles."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
