@@ -8,6 +8,22 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS BIGINT)"
 
 
+def micros_into(day: str, time: str) -> str:
+    """Microseconds from the start of `day` to `time`."""
+    return f"CAST(CAST({time} - CAST({day} AS TIMESTAMP_NTZ) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+
+
+def time_on(day: str, micros: str) -> str:
+    """The inverse of `micros_into`."""
+    return f"(CAST({day} AS TIMESTAMP_NTZ) + ({micros}) * INTERVAL '0.000001' SECOND)"
+
+
+def clock_text(day: str, time: str) -> str:
+    """`HH:mm:ss` since the start of `day`, without fractions. The hours run on past 23."""
+    seconds = seconds_between(f"CAST({day} AS TIMESTAMP_NTZ)", time)
+    return f"format_string('%02d:%02d:%02d', {seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60)"
+
+
 def gap_exceeds(start: str, end: str, seconds: int) -> str:
     return f"({end} - {start} > INTERVAL {seconds} SECONDS)"
 

@@ -79,7 +79,12 @@ def sorted_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(count, *ranges).drop("origin")
 
 
-def _by_block(rows: DataFrame) -> DataFrame:
+def in_blocks(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add `block`, the number of each row's sorted range. Its bounds come from a sample, so the result is stored."""
+    return materialize(sorted_ranges(rows, order).withColumn("block", F.spark_partition_id()))
+
+
+def by_block(rows: DataFrame) -> DataFrame:
     """One task per block. Hashing would heap several blocks on some tasks."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), "block")
 
@@ -110,7 +115,7 @@ class OrderedGroups:
         if carried:
             rows = self._look_back(rows, carried)
         elif self.split:
-            rows = _by_block(rows)
+            rows = by_block(rows)
         counted = rows.selectExpr("*", f"count_if({condition}) OVER ({self._window()}) AS {name}")
         if not self.split:
             return counted
@@ -120,13 +125,10 @@ class OrderedGroups:
             .selectExpr(*self._partition(), f"sum(own) OVER ({self._across_blocks()}) - own AS earlier")
         )
         total = F.col(name) + F.col("earlier")
-        return counted.join(_by_block(earlier), self._partition()).withColumn(name, total).drop("block", "earlier")
+        return counted.join(by_block(earlier), self._partition()).withColumn(name, total).drop("block", "earlier")
 
     def _blocked(self, rows: DataFrame) -> DataFrame:
-        if not self.split:
-            return rows
-        # Range bounds come from a sample, so the blocks are written down before they are read twice.
-        return materialize(sorted_ranges(rows, [*self.keys, *self.order]).withColumn("block", F.spark_partition_id()))
+        return in_blocks(rows, [*self.keys, *self.order]) if self.split else rows
 
     def _look_back(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
         state = f"struct({', '.join(carried)})"
@@ -139,7 +141,7 @@ class OrderedGroups:
             .agg(F.expr(f"max_by({state}, struct({sort_key})) AS last_row"))
             .selectExpr(*self._partition(), f"lag(last_row) OVER ({self._across_blocks()}) AS handed_over")
         )
-        joined = _by_block(rows).join(_by_block(handed_over), self._partition())
+        joined = by_block(rows).join(by_block(handed_over), self._partition())
         return joined.selectExpr(*rows.columns, f"coalesce({within_block}, handed_over) AS previous")
 
     def _partition(self) -> list[str]:

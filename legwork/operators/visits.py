@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.times import seconds_between
+from legwork.operators.joins import balanced_join
 from legwork.operators.legs import TRACK_ORDER
 from legwork.operators.sequences import OrderedGroups, per_group, with_copies
 from legwork.runtime.sizing import over_all_tasks
@@ -38,6 +39,12 @@ def stop_visits(matched: DataFrame, split: bool = False) -> DataFrame:
     )
 
 
+def at_places(rows: DataFrame, stop_groups: DataFrame) -> DataFrame:
+    """Add `place`, the id of the stored group that each row's stop is in."""
+    places = stop_groups.selectExpr("city_id", "id AS stop_id", "group_id AS place")
+    return balanced_join(rows, places, ["city_id", "stop_id"])
+
+
 def stop_service(visits: DataFrame, stops: DataFrame) -> DataFrame:
     """How often and by how many routes each stop is served, with zeros for those never visited."""
     counts = {
@@ -104,8 +111,13 @@ def stop_offsets(matched: DataFrame, split: bool = False) -> DataFrame:
 
     A step for `per_vehicle_day`, like `stop_visits`. `opens_run` marks one row of each run.
     """
+    return offsets_of_visits(stop_visits(matched, split), split)
+
+
+def offsets_of_visits(visits: DataFrame, split: bool = False) -> DataFrame:
+    """`stop_offsets` from visits that are already known."""
     turns = "NOT (previous.bus_id <=> bus_id AND previous.direction <=> direction)"
-    directed = stop_visits(matched, split).where("direction IS NOT NULL")
+    directed = visits.where("direction IS NOT NULL")
     run = f"PARTITION BY {', '.join(VEHICLE_DAY)}, run"
     return (
         OrderedGroups(VEHICLE_DAY, ["visit"], split)

@@ -1,7 +1,9 @@
 """Small made-up rows. Places are given in metres east and north of a point on a UTM central meridian."""
 
 import json
+from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,6 +63,26 @@ def route(route_id: int, city_id: int = 1) -> dict:
     return {"id": route_id, "name": f"Автобус {route_id}", "type": "bus", "city_id": city_id}
 
 
+VISITS = (
+    "city_id bigint, day date, uniqueid string, visit int, bus_id bigint, stop_id bigint, place bigint, "
+    "direction int, arrival timestamp_ntz, departure timestamp_ntz, halted boolean"
+)
+
+
+def visit(uniqueid: str, stop_id: int, seconds: float, dwell: float = 0, **changes) -> dict:
+    arrival = START + timedelta(seconds=seconds)
+    times = {"day": arrival.date(), "arrival": arrival, "departure": arrival + timedelta(seconds=dwell)}
+    usual = {"city_id": 1, "bus_id": 7, "direction": 0, "halted": True}
+    return usual | times | {"uniqueid": uniqueid, "stop_id": stop_id, "place": stop_id} | changes
+
+
+def visits(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The visits, numbered along each vehicle's day in the order given."""
+    numbers = defaultdict(lambda: count(1))
+    numbered = [row | {"visit": next(numbers[row["city_id"], row["day"], row["uniqueid"]])} for row in rows]
+    return frame(spark, VISITS, numbered)
+
+
 def pings(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, schemas.TELEMETRY, rows)
 

@@ -80,6 +80,13 @@ def as_if_large(settings):
     )
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    """Run the test as it is, and again `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def source(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "source")

@@ -1,10 +1,10 @@
 """Comparing results, and running the plain SQL of the named queries in DuckDB."""
 
 import io
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,8 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legwork.plans.catalog import named_queries, sql_steps
+from legwork.sources.warehouse import Table
 
 QUERIES = named_queries()
 
@@ -125,3 +127,25 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def largest_share_of_a_task(frame: DataFrame) -> float:
+    """The part of all rows that the busiest task of the last stage produces."""
+    sizes = Counter(frame.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def stopping_after(monkeypatch: pytest.MonkeyPatch, path_end: str, torn: bool = False) -> Iterator[None]:
+    """Expect a job that is stopped once it has written the table at `path_end`, or has only emptied it if `torn`."""
+    original = Table.overwrite
+
+    def overwrite(table: Table, new_rows: DataFrame) -> None:
+        is_last = table.path.endswith(path_end)
+        original(table, new_rows.limit(0) if is_last and torn else new_rows)
+        if is_last:
+            raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(Table, "overwrite", overwrite)
+        yield
