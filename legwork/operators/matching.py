@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from legwork.functions import geo
 from legwork.operators import projection
+from legwork.operators.joins import balanced_join
 from legwork.operators.sequences import with_copies
 from legwork.runtime import sizing
 from legwork.runtime.scratch import materialize, materialize_all
 
 RADIUS_METRES = 50.0
 STOPPING_SPEED = 15
-ROAD_TIE_METRES = 0.001
+TIE_METRES = 0.001
 
 _MIN_CELL_METRES = 200.0
 _SAMPLED_PER_LANE = 1000
@@ -60,6 +61,16 @@ def covering_cells(segments: DataFrame, radius: float) -> DataFrame:
     )
 
 
+def stops_along(segments: DataFrame, stops: DataFrame, radius: float) -> DataFrame:
+    """Each segment, as a `segment_frame`, with every stop of its city within `radius`, and the `metres` between them.
+
+    `stops` is a stored table with `city_id, x, y`. A stop lies in one cell, so a pair meets once.
+    """
+    in_cells = stops.selectExpr("*", f"{geo.cell_of('x', 'y', cell_size(radius))} AS cell")
+    pairs = balanced_join(covering_cells(segments, radius), in_cells, ["city_id", "cell"])
+    return pairs.selectExpr("* EXCEPT (cell, lane)", f"{_TO_SEGMENT} AS metres").where(f"metres <= {radius}D")
+
+
 @dataclass(frozen=True)
 class NetworkIndex:
     """The stops and drivable segments of all cities, copied into grid cells for one radius.
@@ -211,7 +222,7 @@ def nearest_road(points: DataFrame, index: NetworkIndex) -> DataFrame:
         index.join(distinct, index.roads, f"{_TO_SEGMENT} <= {index.radius}D", "inner")
         .selectExpr("point.*", "road_id", f"{_TO_SEGMENT} AS metres")
         .withColumn("least_metres", F.min("metres").over(Window.partitionBy(*distinct.columns, "cell", "lane")))
-        .where(f"metres <= least_metres + {ROAD_TIE_METRES}D")
+        .where(f"metres <= least_metres + {TIE_METRES}D")
         .groupBy(*distinct.columns, "cell", "lane")
         .agg(F.min("road_id").alias("road_id"))
         .drop("cell", "lane")

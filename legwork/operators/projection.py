@@ -31,10 +31,14 @@ _HARMONICS = {
 }
 
 
+def zone_of(lon: str) -> str:
+    """The EPSG code of the zone that holds a longitude."""
+    return f"int({NORTHERN_EPSG_BASE} + least(60, greatest(1, floor(({lon} + 186) / 6))))"
+
+
 def city_zones(stops: DataFrame) -> DataFrame:
     """`city_id, utm`: the EPSG code of the zone that holds the mean longitude of each city's stops."""
-    zone = "least(60, greatest(1, floor((avg(lon) + 186) / 6)))"
-    return stops.groupBy("city_id").agg(F.expr(f"int({NORTHERN_EPSG_BASE} + {zone}) AS utm"))
+    return stops.groupBy("city_id").agg(F.expr(f"{zone_of('avg(lon)')} AS utm"))
 
 
 def route_zones(routes: DataFrame, stops: DataFrame) -> DataFrame:
@@ -88,6 +92,10 @@ def project_stops(stops: DataFrame) -> DataFrame:
     return project_reachable(stops.drop("utm").join(city_zones(stops), "city_id"))
 
 
+def stop_points(stops: DataFrame) -> DataFrame:
+    return project_stops(stops).selectExpr("city_id", "id AS stop_id", "x", "y")
+
+
 def project_segments(segments: DataFrame, stops: DataFrame) -> DataFrame:
     return project_reachable(segments.join(city_zones(stops), "city_id"), ends=("1", "2"))
 
