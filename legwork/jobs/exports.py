@@ -1,10 +1,14 @@
-"""Copies of the pings for other consumers."""
+"""Copies of the pings, and the timetable that they show, for other consumers."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from legwork.operators import pings
+from legwork.jobs.legs import stored_network
+from legwork.operators import constraints, legs, pings, timetable, visits
+from legwork.runtime.scratch import materialize
+from legwork.runtime.session import side_by_side
+from legwork.sources.timetable_feed import REFERENCES, TimetableFeed
 from legwork.sources.warehouse import Warehouse, with_day
 
 
@@ -19,3 +23,25 @@ def export_clean_pings(source: Warehouse, warehouse: Warehouse, days: list[date]
 def export_ordered_pings(source: Warehouse, warehouse: Warehouse) -> DataFrame:
     """Write all pings in vehicle and time order, and return them with their `position` in that order."""
     return pings.with_file_position(warehouse.save("ordered_pings", pings.in_vehicle_order(source.pings().drop("day"))))
+
+
+def check_timetable(feed: TimetableFeed) -> None:
+    """Fail unless the files of a feed define every stop, route, service day and trip referred to, each once."""
+    broken = {}
+    for column, (referring, defining) in REFERENCES.items():
+        defined = feed.read(defining).select(column)
+        broken[f"unknown {column} in {referring}"] = constraints.dangling(feed.read(referring).select(column), defined)
+        broken[f"repeated {column} in {defining}"] = constraints.repeated(defined)
+    constraints.require_none(broken)
+
+
+def export_timetable(source: Warehouse, feed: TimetableFeed, days: list[date] | None = None) -> None:
+    """Publish the service as it really ran on `days`, by default all, as a timetable feed, and check the files."""
+    observed = source.pings(days)
+    stop_visits, trips = side_by_side(
+        source.spark,
+        lambda: materialize(legs.per_vehicle_day(observed, stored_network(source), visits.stop_visits, all_ties=False)),
+        lambda: materialize(pings.route_trips(observed)),
+    )
+    feed.write(materialize(timetable.stop_times(stop_visits, trips)), source.stops.read(), source.routes.read())
+    check_timetable(feed)
