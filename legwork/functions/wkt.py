@@ -15,6 +15,10 @@ def line_numbers(text: str) -> str:
     return f"CAST(regexp_extract_all({text}, r'{NUMBER}', 0) AS ARRAY<DOUBLE>)"
 
 
+def first_lon(text: str) -> str:
+    return f"try_cast(regexp_substr({text}, r'{NUMBER}') AS DOUBLE)"
+
+
 def line_text(vertices: str) -> str:
     """The text of an array of structs that have `lon` and `lat`, to seven places."""
     lon, lat = (f"format_number(try_cast(v.{axis} AS DECIMAL(38, 7)), '0.0######')" for axis in ("lon", "lat"))

@@ -21,7 +21,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def new_staging(spark: SparkSession, source: Warehouse | None = None) -> StagingArea:
     """An empty staging folder, with the packed files of `source` as its archive."""
-    return StagingArea(spark, new_folder(spark, "staging"), source.staged_files.read() if source else None)
+    return StagingArea(spark, new_folder(spark, "staging"), source.staged_archive.read() if source else None)
 
 
 def staged_files(spark: SparkSession, data_dir: str, staging_dir: str | None) -> DataFrame:

@@ -30,6 +30,14 @@ def refresh_dimensions(spark: SparkSession, data_dir: str, *, today: date = TODA
     return dimensions.stored_dimensions(warehouse).drop("snapshot_date")
 
 
+def rekey_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing the city list by the published one does to each stored route, stop and road."""
+    source, warehouse = Warehouse(spark, data_dir), new_warehouse(spark)
+    migration.import_dimensions(source, warehouse)
+    migration.import_network(source, warehouse)
+    return dimensions.rekey_cities(source, warehouse)
+
+
 def load_dimension_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and routes tables after each has been replaced by its newest acceptable snapshot."""
     source, warehouse = Warehouse(spark, data_dir), new_warehouse(spark)

@@ -55,6 +55,11 @@ def assemble_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.to_wkt(roads.assemble(map_responses.ways(bodies), map_responses.nodes(bodies), areas))
 
 
+def merge_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the current map edition does to each uncut road: add, remove, reshape, reclassify or rename it."""
+    return network.merge_roads(Warehouse(spark, data_dir), new_warehouse(spark))
+
+
 def parse_map_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's boundary relations with their members and roles."""
     return map_responses.boundary_members(network.map_bodies(Warehouse(spark, data_dir), "boundary"))

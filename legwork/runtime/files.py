@@ -37,6 +37,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def folder_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each folder directly in `folder` last gained or lost an entry. Object stores don't know, and may say 0."""
+    file_system, location = resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries if entry.isDirectory()}
+
+
 def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 

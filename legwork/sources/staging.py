@@ -6,6 +6,7 @@
 Other programs may put such files there directly, under any name.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import date
 
@@ -48,7 +49,7 @@ def csv_line() -> Column:
 
 
 class StagingArea:
-    """A folder of staged files and, optionally, an `archive`: older files, which no longer change, packed into a table.
+    """A folder of staged files and, optionally, an `archive`: a table of `file_path, body` and perhaps `written_at`.
 
     Readers take the top `folders` to look at. The other folders aren't even listed.
     """
@@ -74,15 +75,34 @@ class StagingArea:
         written = self._on_disk.files(self._entries(folders)).drop("version")
         return written if self.archive is None else written.unionByName(spread(self._archived(folders), "file_path"))
 
+    def top_files(self) -> DataFrame:
+        """Like `files`, for those in no folder, such as the snapshots."""
+        folders = {name for name in files.folder_times(self.spark, self.folder) if not name.startswith("file=")}
+        written = self._on_disk.files([name for name in self._entries(None) if name not in folders]).drop("version")
+        if self.archive is None:
+            return written
+        return written.unionByName(spread(self._archived(None).where("file_path NOT LIKE '%/%'"), "file_path"))
+
     def paths(self, folders: Collection[str] | None = None) -> DataFrame:
         """The `file_path` of every staged file, also of empty ones. May repeat a path."""
         paths = self._on_disk.paths(self._entries(folders))
         return paths if self.archive is None else paths.union(self._archived(folders).select("file_path"))
 
-    def versions(self) -> DataFrame:
-        """`file_path, version` for the `files`, none of which is read."""
-        versions = self._on_disk.files(self._entries(None)).drop("body")
-        return versions if self.archive is None else versions.union(self.archive.selectExpr("file_path", "0L"))
+    def versions(self, skipped: Collection[str] = ()) -> DataFrame:
+        """`file_path, version` for the `files` outside the `skipped` top folders. None of them is read."""
+        entries = [name for name in self._entries(None) if name.removeprefix("folder=") not in skipped]
+        versions = self._on_disk.files(entries).drop("body")
+        if self.archive is None:
+            return versions
+        version = "xxhash64(written_at)" if "written_at" in self.archive.columns else "0L"
+        return versions.union(self.archive.where(~F.expr(TOP_FOLDER).isin(*skipped)).selectExpr("file_path", version))
+
+    def folder_stamps(self) -> dict[str, int]:
+        """A number for each top folder that changes when a file is added to it, if the store keeps track of that."""
+        times = defaultdict(list)
+        for name, time in files.folder_times(self.spark, self.folder).items():
+            times[name.removeprefix("folder=")].append(time)
+        return {name: sum(own) for name, own in times.items() if all(own)}
 
     def stream(self, copies: str) -> DataFrame:
         """`file_path, body` for each CSV file that appears, whole, in the folder or by `reveal` in `copies`."""
@@ -116,4 +136,5 @@ class StagingArea:
         return [name for name in entries if folders is None or name.removeprefix("folder=") in folders]
 
     def _archived(self, folders: Collection[str] | None) -> DataFrame:
-        return self.archive if folders is None else self.archive.where(F.expr(TOP_FOLDER).isin(list(folders)))
+        archived = self.archive.select("file_path", "body")
+        return archived if folders is None else archived.where(F.expr(TOP_FOLDER).isin(list(folders)))

@@ -1,12 +1,14 @@
 """The warehouse: a folder of Parquet tables, the large ones partitioned by day.
 
 Plain Parquet has no transactions, so each table should have one writer at a time. Every write
-here replaces a whole table or whole days, which makes it safe to repeat after a failure.
+here replaces a whole table or whole days, which makes it safe to repeat after a failure. Tables that
+must change together go through a redo log, from which a later run finishes a change that was cut off.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from legwork import schemas
 from legwork.runtime import files
+from legwork.runtime.session import side_by_side
 from legwork.runtime.sizing import stream_options
 
 BUCKETS = 16
@@ -33,7 +36,8 @@ class Table:
     """A Parquet table with a declared schema; with `by_day`, one folder per value of `day`.
 
     With a `bucket_key`, that column's hash divides the table, or each day, into `BUCKETS` more folders.
-    A *part* is an innermost folder, such as `day=2024-03-04/bucket=3`.
+    With an `hour_key`, the hour of that time divides those again. A *part* is an innermost folder, such
+    as `day=2024-03-04/bucket=3/hour=8`.
     """
 
     spark: SparkSession
@@ -41,10 +45,11 @@ class Table:
     schema: StructType
     by_day: bool = False
     bucket_key: str | None = None
+    hour_key: str | None = None
 
     @property
     def part_columns(self) -> list[str]:
-        return ["day"] * self.by_day + ["bucket"] * bool(self.bucket_key)
+        return ["day"] * self.by_day + ["bucket"] * bool(self.bucket_key) + ["hour"] * bool(self.hour_key)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -70,6 +75,10 @@ class Table:
             rows = scan.where(F.col("day").isin(days))
         return rows.selectExpr(*self.schema.names) if self.part_columns else rows
 
+    def read_as_stored(self) -> DataFrame:
+        """All rows with all their stored columns, also those that the schema doesn't declare."""
+        return self.spark.read.parquet(self.path)
+
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         folders = [folder for part in parts if files.exists(self.spark, folder := f"{self.path}/{part}")]
         if not folders:
@@ -80,12 +89,12 @@ class Table:
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that `rows` belong in. The calendar and `BUCKETS` bound their number."""
         name = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in self.part_columns))
-        return sorted(part for (part,) in self.with_bucket(rows).select(name).distinct().collect())
+        return sorted(part for (part,) in self.with_part_columns(rows).select(name).distinct().collect())
 
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        if not self.bucket_key:
-            return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(BUCKETS)))
+    def with_part_columns(self, rows: DataFrame) -> DataFrame:
+        if self.bucket_key:
+            rows = rows.withColumn("bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(BUCKETS)))
+        return rows.withColumn("hour", F.hour(F.expr(self.hour_key))) if self.hour_key else rows
 
     def stream(self, **options) -> DataFrame:
         """The table's files as a stream, each file once."""
@@ -107,10 +116,8 @@ class Table:
         """Replace each day, or each part, that occurs in `rows`, and leave the others alone."""
         if any(name.endswith(".parquet") for name in files.child_names(self.spark, self.path)):
             raise ValueError(f"{self.path} is not partitioned by day; bootstrap a warehouse from it first")
-        for day in self.stored_days()[:1]:
-            has_buckets = any("bucket=" in name for name in files.child_names(self.spark, f"{self.path}/day={day}"))
-            if has_buckets != bool(self.bucket_key):
-                raise ValueError(f"{self.path} is laid out for another writer; a stream and a batch job can't share it")
+        if self._stored_part_columns() not in ([], self.part_columns):
+            raise ValueError(f"{self.path} is laid out for another writer; a stream and a batch job can't share it")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def rewrite_parts(self, parts: Collection[str], rows: DataFrame) -> None:
@@ -125,6 +132,12 @@ class Table:
     def rewrite_days(self, days: Iterable[date], rows: DataFrame) -> None:
         self.rewrite_parts([f"day={day}" for day in days], rows)
 
+    def _stored_part_columns(self) -> list[str]:
+        folder, columns = self.path, []
+        while inner := next((name for name in files.child_names(self.spark, folder) if "=" in name), None):
+            folder, columns = f"{folder}/{inner}", [*columns, inner.partition("=")[0]]
+        return columns
+
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
@@ -133,19 +146,22 @@ class Table:
         if not self.part_columns:
             return rows.write
         # Rebalancing gives a quiet part one file and shares a busy one among many tasks.
-        return self.with_bucket(rows).hint("rebalance", *self.part_columns).write.partitionBy(*self.part_columns)
+        balanced = self.with_part_columns(rows).hint("rebalance", *self.part_columns)
+        return balanced.write.partitionBy(*self.part_columns)
 
 
 class Warehouse:
-    """The tables under one folder, each at `<folder>/<name>.parquet`."""
+    """The tables under one folder, each at `<folder>/<name>.parquet`, unless `elsewhere` names another folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.elsewhere = dict(elsewhere or {})
 
     def table(self, name: str, schema: StructType | str, by_day: bool = False, bucket_key: str | None = None) -> Table:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, f"{self.folder}/{name}.parquet", declared, by_day, bucket_key)
+        folder = self.elsewhere.get(name, self.folder)
+        return Table(self.spark, f"{folder}/{name}.parquet", declared, by_day, bucket_key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, and return it read back."""
@@ -153,6 +169,37 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace whole tables as one change. The new rows may be read from those very tables.
+
+        They are first written aside, and then their names are noted. A run that stops before the note has
+        changed nothing. After it, `recover` finishes the change.
+        """
+        if self._unfinished():
+            raise ValueError(f"a change to {self.folder} was cut off; recover it before reading for the next")
+        side_by_side(self.spark, *(partial(self._redo_log.save, name, rows) for name, rows in tables.items()))
+        self._note_unfinished(list(tables))
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the change of `replace_together` that was cut off, if there is one."""
+        if names := self._unfinished():
+            redone = (self.spark.read.parquet(f"{self._redo_log.folder}/{name}.parquet") for name in names)
+            side_by_side(self.spark, *(partial(self.save, name, rows) for name, rows in zip(names, redone)))
+            self._note_unfinished([])
+
+    @property
+    def _redo_log(self) -> "Warehouse":
+        return Warehouse(self.spark, f"{self.folder}/redo")
+
+    def _unfinished(self) -> list[str]:
+        note = self._redo_log.table("unfinished", "names array<string>")
+        return note.read().first().names if note.is_complete() else []
+
+    def _note_unfinished(self, names: list[str]) -> None:
+        listed = F.lit(names).cast("array<string>").alias("names")
+        self._redo_log.save("unfinished", self.spark.range(1, numPartitions=1).select(listed))
+
     def quarantine(self, name: str, rows: DataFrame, run: str = "latest") -> None:
         """Set aside the input that a step refused, in place of what the same `run` set aside before."""
         rows.write.mode("overwrite").parquet(f"{self.folder}/quarantine/{name}.parquet/run={run}")
@@ -231,3 +278,7 @@ class Warehouse:
     @property
     def staged_files(self) -> Table:
         return self.table("staged_files", schemas.STAGED_FILES)
+
+    @property
+    def staged_archive(self) -> Table:
+        return self.table("staged_files", f"{schemas.STAGED_FILES}, written_at timestamp_ntz")

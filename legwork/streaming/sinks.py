@@ -49,17 +49,21 @@ class Progress:
         with with_settings(stream.sparkSession, _STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def accumulate(self, rows: DataFrame, batch_id: int, bucket_key: str | None = None) -> DataFrame:
-        """Add a micro-batch's `rows` to a journal, and return all rows of the days, or buckets, that they touch.
+    def record(self, rows: DataFrame, batch_id: int, bucket_key: str | None = None) -> Table:
+        """Add a micro-batch's `rows` to the stream's journal, and return that without reading it.
 
-        No input is ever too late, so this state can't expire. On disk it costs nothing until its part is
-        touched again. Reads `rows` twice.
+        No input is ever too late, so this state can't expire. On disk it costs nothing until its part is read.
         """
         journal = Table(rows.sparkSession, f"{self.folder}/journal", rows.schema, by_day=True, bucket_key=bucket_key)
-        entries = journal.with_bucket(rows.withColumn("batch", F.lit(batch_id)))
+        entries = journal.with_part_columns(rows.withColumn("batch", F.lit(batch_id)))
         entries = entries.hint("rebalance", *journal.part_columns)
         writer = entries.write.partitionBy(*journal.part_columns, "batch").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(journal.path)
+        return journal
+
+    def accumulate(self, rows: DataFrame, batch_id: int, bucket_key: str | None = None) -> DataFrame:
+        """`record` the `rows`, and return all rows of the days, or buckets, that they touch. Reads them twice."""
+        journal = self.record(rows, batch_id, bucket_key)
         return journal.read_parts(journal.parts_of(rows))
 
     def once(self, name: str, table: Table, batch_id: int, work_out: Callable[[], DataFrame]) -> DataFrame:
@@ -74,11 +78,16 @@ class Progress:
             files.touch(table.spark, mark)
         return table.spark.read.parquet(saved)
 
-    def upsert(self, table: Table, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows that match one of `keys`. Only the parts of `keys` are touched."""
-        if parts := table.parts_of(keys):
+    def upsert(
+        self, table: Table, batch_id: int, keys: DataFrame, rows: DataFrame, parts: list[str] | None = None
+    ) -> None:
+        """Put `rows` in the place of all stored rows that match one of `keys`.
+
+        Only the `parts` that hold either kind are touched; by default those that `keys` belong in.
+        """
+        if parts := parts or table.parts_of(keys):
 
             def swapped() -> DataFrame:
                 return table.read_parts(parts).join(keys, keys.columns, "left_anti").unionByName(rows)
 
-            table.rewrite_parts(parts, self.once("pending", table, batch_id, swapped))
+            table.rewrite_parts(parts, self.once(f"pending-{table.path.rpartition('/')[2]}", table, batch_id, swapped))

@@ -9,6 +9,7 @@ from legwork.jobs import ingest, migration, vehicles
 from legwork.operators import fleet
 from legwork.plans import ingest as queries
 from legwork.sources import ping_responses, staged_csv
+from legwork.sources.csv_folders import CsvFolder
 from legwork.sources.staging import StagingArea
 from legwork.sources.warehouse import Table
 from tests.builders import (
@@ -88,6 +89,31 @@ def test_only_the_days_of_changed_files_are_rebuilt_each_from_all_its_files(stag
     assert rows(warehouse.pings(), "uniqueid") == [("c",), ("early",), ("late",), ("night",)]
 
 
+def test_settled_folders_are_not_listed_until_a_file_is_added(staging, staging_dir, warehouse, monkeypatch):
+    listed, list_files = set(), CsvFolder.files
+
+    def load(since: date | None) -> tuple[list[date], set[str]]:
+        listed.clear()
+        return ingest.load_changed(staging, warehouse, since), listed
+
+    monkeypatch.setattr(CsvFolder, "files", lambda folder, names: listed.update(names) or list_files(folder, names))
+    put_files(staging_dir, {"old/a.csv": ping_csv(("a", DAY)), "recent/b.csv": ping_csv(("b", YESTERDAY))})
+    assert load(YESTERDAY) == ([DAY, YESTERDAY], {"old", "recent"})
+    assert load(YESTERDAY) == ([], {"recent"})
+    put_files(staging_dir, {"old/late.csv": ping_csv(("late", DAY))})
+    assert load(YESTERDAY) == ([DAY], {"old", "recent"})
+    put_files(staging_dir, {"old/late.csv": ping_csv(("edited", DAY))})
+    assert load(None) == ([DAY], {"old", "recent"})
+    assert rows(warehouse.pings(), "uniqueid") == [("a",), ("b",), ("edited",)]
+
+
+def test_a_corrected_file_in_the_archive_is_loaded_again(spark, source, staging_dir, warehouse):
+    for hour, uniqueid in enumerate(["wrong", "right"]):
+        fill(source.staged_archive, [("d/x.csv", ping_csv((uniqueid, DAY)), datetime(2024, 3, 5, hour))])
+        assert ingest.load_changed(StagingArea(spark, staging_dir, source.staged_archive.read()), warehouse) == [DAY]
+    assert rows(warehouse.pings(), "uniqueid") == [("right",)]
+
+
 def test_staged_columns_go_by_the_header(spark):
     files = {
         "d/plain.csv": f"{PING_HEADER}\n007,2024-03-04 08:00:00,7,,,51.0,1.5,, x ,,,2024-03-05 03:00:00\n",
