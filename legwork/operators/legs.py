@@ -2,7 +2,7 @@
 
 A track is a vehicle's pings from just after it leaves a stop through its last ping at the next
 stop. A leg is the summary of a track, or of each part of it if the route changes on the way.
-Every function here is a step for `per_vehicle_day`.
+Every function that takes `matched` pings is a step for `per_vehicle_day`.
 """
 
 from pyspark.sql import DataFrame
@@ -71,10 +71,32 @@ def detect(matched: DataFrame, split: bool = False) -> DataFrame:
     destination, and is 0 for a single ping. A day's first leg has no origin, and its last may have
     no destination.
     """
-    tracks = _weighted_tracks(matched, split, "speed")
+    return of_tracks(speed_tracks(matched, split), split)
+
+
+def speed_tracks(matched: DataFrame, split: bool = False) -> DataFrame:
+    """The first half of `detect`: the pings with their `track`, `speed` and `copies`."""
+    return _weighted_tracks(matched, split, "speed")
+
+
+def of_tracks(tracks: DataFrame, split: bool = False) -> DataFrame:
+    """The second half of `detect`: the legs of `speed_tracks`."""
     return _summarise(tracks, split, speed_mean=mean_of_copies("speed"), speed_median="percentile(speed, 0.5, copies)")
 
 
+def condensed(tracks: DataFrame) -> DataFrame:
+    """A few pings of each of the `speed_tracks` that give the same legs, and end where it ends.
+
+    Of the pings with one route, stop and speed, the first stands for all, and the last only marks the time.
+    """
+    ends = "array(struct(first AS timestamp, total AS copies), struct(last AS timestamp, 0L AS copies))"
+    return (
+        tracks.groupBy(*LEG_KEY, "stop_id", "speed")
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.sum("copies").alias("total"))
+        .selectExpr(*LEG_KEY, "stop_id", "speed", f"inline(slice({ends}, 1, if(first < last, 2, 1)))")
+    )
+
+
 def measure(matched: DataFrame, split: bool = False) -> DataFrame:
     """The legs with `length_metres`, the distance from ping to ping over the span of `time_travelled`."""
     tracks = _weighted_tracks(matched, split, "lon", "lat", "x", "y")

@@ -13,7 +13,7 @@ from legwork.streaming.sinks import Progress
 
 def batch_pings_table(warehouse: Warehouse) -> Table:
     schema = f"city string, route_id bigint, day date, fetch_id bigint, position int, {PINGS}"
-    return warehouse.table("batch_pings", schema, by_day=True)
+    return warehouse.table("batch_pings", schema, by_day=True, bucket_key="route_id")
 
 
 def ingest_staged_files(staged_files: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:

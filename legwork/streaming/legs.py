@@ -1,35 +1,114 @@
-"""Legs from a stream of pings."""
+"""Legs from a stream of pings.
+
+For each vehicle and day the stream keeps its open track, and the one before, condensed to a few pings.
+Pings that arrive in order go on from there: nothing earlier is read, and only the legs of the open
+track are replaced. A late ping can split or renumber any later leg, so its vehicle's day is worked
+out again from a journal of all matched pings.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwork.operators import legs
 from legwork.operators.matching import NetworkIndex, match_pings
 from legwork.operators.sequences import per_group, with_copies
-from legwork.runtime.scratch import cached, materialize
-from legwork.schemas import VEHICLE_DAY
-from legwork.sources.warehouse import Warehouse, with_day
+from legwork.runtime.scratch import materialize
+from legwork.runtime.session import side_by_side
+from legwork.runtime.sizing import broadcast_if_small
+from legwork.schemas import LEG_KEY, VEHICLE_DAY
+from legwork.sources.warehouse import Table, Warehouse, with_day
 from legwork.streaming.sinks import Progress
 
+_TRACK = [*VEHICLE_DAY, "track"]
+_PLACE_IN_DAY = "struct(timestamp, bus_id, stop_id IS NULL AS on_open_road, stop_id)"
+_OPEN_TRACKS = (
+    "city_id bigint, day date, uniqueid string, track bigint, "
+    "timestamp timestamp_ntz, bus_id bigint, stop_id bigint, speed int, copies bigint"
+)
+
+
+def open_tracks_table(warehouse: Warehouse, progress: Progress) -> Table:
+    state = Warehouse(warehouse.spark, progress.folder)
+    return state.table("open_tracks", _OPEN_TRACKS, by_day=True, bucket_key="uniqueid")
+
+
+def _resume_points(new: DataFrame, held: DataFrame) -> DataFrame:
+    """For each vehicle day with `new` pings: whether one `is_late`, or else what it `goes_on` from, if anything.
+
+    That is the number of tracks `skipped`, the `open` track, and the time when its first stored leg `ended`.
+    """
+    firsts = new.groupBy(*VEHICLE_DAY).agg(F.expr(f"min({_PLACE_IN_DAY}) AS first_new"))
+    ended = "min_by(last.timestamp, (-track, last.timestamp)) AS ended"
+    lasts = (
+        held.groupBy(*LEG_KEY)
+        .agg(F.expr(f"max({_PLACE_IN_DAY}) AS last"))
+        .groupBy(*VEHICLE_DAY)
+        .agg(F.max("last").alias("last"), F.expr(f"(min(track) - 1 AS skipped, max(track) AS open, {ended}) AS held"))
+    )
+    return firsts.join(lasts, VEHICLE_DAY, "left").selectExpr(
+        *VEHICLE_DAY, "(first_new < last) IS TRUE AS is_late", "if(first_new >= last, held, NULL) AS goes_on"
+    )
+
+
+def _tracks(new: DataFrame, held: DataFrame, journal: Table) -> DataFrame:
+    """The pings that the touched legs follow from, each with its `track` and whether that `is_revised`.
+
+    An outdated or a revised leg ends with one of the pings that `may_end` one.
+    """
+    resumed = materialize(_resume_points(new, held))
+    pings = new.unionByName(held.drop("track"))
+    if late_parts := journal.parts_of(late := resumed.where("is_late")):
+        late = broadcast_if_small(late)
+        whole_days = journal.read_parts(late_parts).join(late, VEHICLE_DAY, "left_semi")
+        pings = pings.join(late, VEHICLE_DAY, "left_anti").unionByName(whole_days)
+    return materialize(
+        per_group(pings, VEHICLE_DAY, legs.speed_tracks)
+        .join(broadcast_if_small(resumed), VEHICLE_DAY)
+        .withColumn("track", F.expr("track + coalesce(goes_on.skipped, 0)"))
+        .selectExpr(
+            *held.columns,
+            "goes_on IS NULL OR track >= goes_on.open AS is_revised",
+            "goes_on IS NULL OR timestamp >= goes_on.ended AS may_end",
+        )
+    )
+
+
+def _last_two(tracks: DataFrame) -> DataFrame:
+    latest = materialize(tracks.groupBy(*VEHICLE_DAY).agg(F.max("track").alias("open")))
+    return legs.condensed(tracks.join(broadcast_if_small(latest), VEHICLE_DAY).where("track >= open - 1"))
+
 
 def maintain_legs(pings: DataFrame, index: NetworkIndex, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the legs table equal to the legs of all pings so far.
 
-    Each ping is matched once, as it arrives. A late one can split or renumber any later leg of its
-    vehicle and day, so the vehicle days that a micro-batch touches are recomputed from the journal.
-    Journal and table are bucketed by vehicle, and other buckets are neither read nor written.
+    Each ping is matched once, as it arrives. Legs lie under their vehicle's bucket and the hour in which
+    they end, so a live micro-batch leaves the earlier hours alone, and a late ping the other buckets.
     """
-    table, index = replace(warehouse.legs, bucket_key="uniqueid"), index.stored()
+    table, index = replace(warehouse.legs, bucket_key="uniqueid", hour_key="timestamp_max"), index.stored()
+    state = open_tracks_table(warehouse, progress)
 
-    def recompute(new_pings: DataFrame, batch_id: int) -> None:
+    def advance(new_pings: DataFrame, batch_id: int) -> None:
         matches = match_pings(new_pings, index.balanced_for(new_pings))
-        with cached(with_copies(matches, [*VEHICLE_DAY, *legs.TRACK_ORDER, "speed"], merge=True)) as matched:
-            touched = materialize(matched.select(*VEHICLE_DAY).distinct())
-            journal = progress.accumulate(matched, batch_id, table.bucket_key)
-            revised = per_group(journal.join(touched, VEHICLE_DAY, "left_semi"), VEHICLE_DAY, legs.detect)
-            progress.upsert(table, batch_id, touched, revised)
+        new = materialize(with_copies(matches, [*VEHICLE_DAY, *legs.TRACK_ORDER, "speed"], merge=True))
+        touched = new.select(*VEHICLE_DAY).distinct()
+        if not (buckets := state.parts_of(new)):
+            return
+        held = progress.once("held", state, batch_id, lambda: state.read_parts(buckets).join(touched, VEHICLE_DAY))
+        tracks = _tracks(new, held, progress.record(new, batch_id, state.bucket_key))
+
+        def write_legs() -> None:
+            # More pings never make fewer tracks, so the revised ones cover all outdated legs.
+            keys = tracks.where("is_revised").select(*_TRACK).distinct()
+            hours = table.parts_of(tracks.where("may_end").withColumnRenamed("timestamp", table.hour_key))
+            found = per_group(tracks, VEHICLE_DAY, legs.of_tracks).join(keys, _TRACK)
+            progress.upsert(table, batch_id, keys, found, hours)
+
+        side_by_side(
+            warehouse.spark, write_legs, lambda: progress.upsert(state, batch_id, touched, _last_two(tracks), buckets)
+        )
 
     table.create()
-    return progress.start(with_day(pings.select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")), recompute)
+    return progress.start(with_day(pings.select("uniqueid", "timestamp", "bus_id", "speed", "lon", "lat")), advance)

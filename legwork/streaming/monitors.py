@@ -1,5 +1,7 @@
 """Live views over a stream of pings: positions, speeds, spells of service and activity at stops."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +20,10 @@ def positions_table(warehouse: Warehouse) -> Table:
 
 
 def speeds_table(warehouse: Warehouse) -> Table:
+    """Windows lie under the hour in which they end, so a live stream leaves the day's earlier hours alone."""
     schema = "bus_id bigint, window_start timestamp_ntz, ping_count bigint, slow_count bigint, speed_mean double"
-    return warehouse.table("route_speeds", f"{schema}, day date", by_day=True, bucket_key="bus_id")
+    table = warehouse.table("route_speeds", f"{schema}, day date", by_day=True, bucket_key="bus_id")
+    return replace(table, hour_key="window_start + INTERVAL 15 MINUTES")
 
 
 def sessions_table(warehouse: Warehouse) -> Table:
