@@ -12,13 +12,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from legwork.jobs import dimensions, exports, ingest, legs, migration, network, streams, sync, vehicles
+from legwork.jobs import dimensions, exports, ingest, legs, migration, network, rebuild, streams, sync, vehicles
 from legwork.plans.catalog import named_queries
 from legwork.runtime.scratch import tidying
 from legwork.runtime.session import build_session
 from legwork.schemas import WATCH_LIST
 from legwork.sources.database import Database
 from legwork.sources.staging import StagingArea
+from legwork.sources.timetable_feed import TimetableFeed
 from legwork.sources.warehouse import Warehouse
 from legwork.streaming.sinks import Progress
 
@@ -29,6 +30,7 @@ JOBS = (
     dimensions.snapshot_routes,
     dimensions.load_snapshots,
     dimensions.refresh_dimensions,
+    dimensions.rekey_cities,
     dimensions.build_route_history,
     ingest.list_pending,
     ingest.parse_responses,
@@ -36,14 +38,18 @@ JOBS = (
     ingest.load_staged,
     ingest.load_changed,
     ingest.daily_ingest,
+    rebuild.rebuild_from_responses,
     vehicles.upsert_vehicles,
     vehicles.sketch_vehicles,
     exports.export_clean_pings,
     exports.export_ordered_pings,
+    exports.export_timetable,
+    exports.check_timetable,
     network.audit_responses,
     network.build_stops,
     network.merge_stops,
     network.build_roads,
+    network.merge_roads,
     network.check_roads,
     legs.detect_legs,
     legs.detect_legs_from_map_responses,
@@ -67,6 +73,7 @@ OPTIONS = {
     "warehouse": {"metavar": "DIR", "help": "folder of the tables to write"},
     "staging": {"metavar": "DIR", "help": "folder of staged CSV files"},
     "progress": {"metavar": "DIR", "help": "folder in which the stream remembers how far it has come"},
+    "feed": {"metavar": "DIR", "help": "folder of the timetable feed"},
     "interval": {"metavar": "DURATION", "help": 'keep running, with a micro-batch every "1 minute", say'},
     "database": {"metavar": "URL", "help": "JDBC url of the database"},
     "watch_list": {"nargs": "+", "metavar": "CITY", "help": "cities whose pings are fetched"},
@@ -76,7 +83,7 @@ OPTIONS = {
     "url": {"help": "JDBC url of the database"},
     "today": {**_DATE, "help": "date of the run"},
     "menu_day": {**_DATE, "help": "day whose route menus are read"},
-    "since": {**_DATE, "help": "first day to fetch, in place of the last loaded day"},
+    "since": {**_DATE, "help": "first day to look at"},
     "day": _DATE,
     "days": {**_DATE, "nargs": "+", "help": "days to process; all by default"},
     "cities": {"nargs": "+", "metavar": "CITY"},
@@ -84,6 +91,8 @@ OPTIONS = {
     "update_routes": {"action": argparse.BooleanOptionalAction},
     "radius": {"type": float, "metavar": "METRES", "help": "how far from a stop or road a ping may be"},
     "stopping_speed": {"type": int, "metavar": "KMH", "help": "highest speed that counts as stopping"},
+    "change_seconds": {"type": int, "metavar": "SECONDS", "help": "least time for changing vehicles"},
+    "walking_metres": {"type": float, "metavar": "METRES", "help": "how far people walk to a stop"},
     "tolerance": {"type": float, "metavar": "METRES"},
     "max_silence": {"type": int, "metavar": "SECONDS", "help": "longest gap between pings that a path bridges"},
     "clip": {"action": argparse.BooleanOptionalAction, "help": "cut the roads to the city limits"},
@@ -126,6 +135,7 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
         "warehouse": lambda folder: Warehouse(spark, folder),
         "staging": lambda folder: StagingArea(spark, folder),
         "progress": lambda folder: Progress(folder, options.interval),
+        "feed": lambda folder: TimetableFeed(spark, folder),
         "database": lambda url: Database(spark, url),
         "watch_list": lambda cities: spark.createDataFrame([(city,) for city in cities], WATCH_LIST),
     }

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.legs import drivable_segments, stored_network
-from legwork.operators import connectivity, map_matching, matching, projection, routing, traffic, trajectories
+from legwork.operators import connectivity, map_matching, matching, passages, projection, routing, traffic, trajectories
 from legwork.operators.matching import RADIUS_METRES, STOPPING_SPEED, NetworkIndex
 from legwork.operators.sequences import per_group
 from legwork.plans.common import route_zones
+from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import MAX_TRACE_POINTS, spread
 from legwork.sources.warehouse import Warehouse
 
@@ -88,6 +89,18 @@ def simplify_trajectories(
     return per_group(pings, ["uniqueid", "day"], thin, MAX_TRACE_POINTS)
 
 
+def stop_passages(spark: SparkSession, data_dir: str, *, radius: float = RADIUS_METRES) -> DataFrame:
+    """When each vehicle passed each stop, also between two pings, and whether any ping shows it there."""
+    source = Warehouse(spark, data_dir)
+    pings, stops = source.pings(), materialize(projection.stop_points(source.stops.read()))
+    index = stored_network(source, radius).sized_for(pings)
+
+    def passed(rows: DataFrame, split: bool) -> DataFrame:
+        return passages.stop_passages(matching.clip_to_network(index.locate(rows), index), stops, split, radius)
+
+    return per_group(pings, ["uniqueid", "day"], passed)
+
+
 def match_pings_to_road_paths(
     spark: SparkSession, data_dir: str, *, max_silence: int = map_matching.MAX_SILENCE_SECONDS
 ) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Queries about the service at stops: visits, headways, stop lists and transfers."""
+"""Queries about the service at stops: visits, headways, stop lists, transfers, journeys and the timetable."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import reachability, visits
+from legwork.jobs import exports
+from legwork.operators import connectivity, coverage, journeys, pings, reachability, roads, timetable, transfers, visits
+from legwork.operators.sequences import per_group
+from legwork.operators.transfers import CHANGE_SECONDS
 from legwork.plans.common import along_vehicle_days
-from legwork.runtime.scratch import materialize
+from legwork.runtime.scratch import materialize, new_folder
+from legwork.runtime.session import side_by_side
+from legwork.schemas import VEHICLE_DAY
+from legwork.sources.timetable_feed import TimetableFeed
 from legwork.sources.warehouse import Warehouse
 
 
@@ -21,6 +27,19 @@ def _served_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(visits.served_stops(stop_visits(spark, data_dir)))
 
 
+def _visits_and_places(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return side_by_side(
+        spark,
+        lambda: materialize(stop_visits(spark, data_dir)),
+        lambda: materialize(connectivity.stop_groups(Warehouse(spark, data_dir).stops.read())),
+    )
+
+
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    all_visits, places = _visits_and_places(spark, data_dir)
+    return materialize(visits.at_places(all_visits.where("halted"), places))
+
+
 def stop_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stop is served, including the stops that no vehicle ever visits."""
     return visits.stop_service(stop_visits(spark, data_dir), Warehouse(spark, data_dir).stops.read())
@@ -49,3 +68,41 @@ def route_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fewest_rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides needed to reach each served stop from its city's best-connected stop."""
     return reachability.fewest_rides_from_hub(_served_stops(spark, data_dir))
+
+
+def reachable_within_hour(spark: SparkSession, data_dir: str, *, change_seconds: int = CHANGE_SECONDS) -> DataFrame:
+    """Where a passenger could get within an hour, from every place and full hour, on the vehicles that really ran."""
+    return journeys.reachable(_calls(spark, data_dir), change_seconds=change_seconds)
+
+
+def transfer_waits(spark: SparkSession, data_dir: str, *, change_seconds: int = CHANGE_SECONDS) -> DataFrame:
+    """How long passengers wait when changing from one route to another at each place, and how often in vain."""
+    return transfers.transfer_waits(_calls(spark, data_dir), change_seconds)
+
+
+def street_coverage(
+    spark: SparkSession, data_dir: str, *, walking_metres: float = coverage.WALKING_METRES
+) -> DataFrame:
+    """How far each residential street is from a stop where vehicles halt, and how many routes are in walking reach."""
+    source = Warehouse(spark, data_dir)
+    segments, served = roads.segments_from_wkt(source.roads.read()), _served_stops(spark, data_dir)
+    return coverage.street_coverage(segments, source.stops.read(), served, walking_metres)
+
+
+def export_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop times of the service as it really ran, read back from the timetable feed that publishes them."""
+    feed = TimetableFeed(spark, new_folder(spark, "timetable"))
+    exports.export_timetable(Warehouse(spark, data_dir), feed)
+    return feed.stop_times()
+
+
+def trip_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fully each trip followed its route's usual stops: late starts, short turns, skipped stops and detours."""
+    (all_visits, places), trips = side_by_side(
+        spark,
+        lambda: _visits_and_places(spark, data_dir),
+        lambda: materialize(pings.route_trips(Warehouse(spark, data_dir).pings())),
+    )
+    route_stops = visits.route_stop_sequences(per_group(all_visits, VEHICLE_DAY, visits.offsets_of_visits))
+    courses = timetable.courses(visits.at_places(route_stops, places))
+    return timetable.trip_completion(visits.at_places(all_visits, places), trips, courses)
