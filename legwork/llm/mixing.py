@@ -6,92 +6,100 @@ of every domain, and of every source, match their targets in the least-squares s
 """
 
 import math
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.corpus import document_key, look_up, lot, whole_text
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, limit
+from legwork.runtime.sizing import broadcast_if_small, fits_broadcast
 
-MAX_DOMAINS = 64
 WORD_BUCKETS = 2**16
+_EVIDENCE_CELLS = 2**22
 _SMOOTHING = 0.1
 _STEPS_PER_TABLE = 8
 
+# The scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
 
-def _word_buckets(rows: DataFrame, kept: str) -> DataFrame:
+
+def _word_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     """A row per word of `text` with its hash `bucket`. Every text has a `place` 0, if need be with a null bucket."""
-    split = rows.select(kept, F.posexplode(F.split(whole_text(), r"\s+")).alias("place", "word"))
-    bucket = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)))
-    return split.select(kept, "place", bucket.alias("bucket"))
+    words = F.split(F.regexp_replace(whole_text(), _UNSPACED, " $0 "), r"\s+")
+    split = rows.select(*rows.drop("text").columns, F.posexplode(words).alias("place", "word"))
+    return split.withColumn("bucket", F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(buckets))))
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Multinomial naive Bayes. `evidence` has at most `WORD_BUCKETS` rows, with a log-likelihood for each domain."""
+    """Multinomial naive Bayes. `evidence` has a row per word bucket, with a log-likelihood for each domain."""
 
     domains: list[str]
     log_priors: list[float]
+    buckets: int
     evidence: DataFrame
 
 
-def train_classifier(labelled: DataFrame) -> DomainClassifier:
-    """Learn from all rows of `text, domain` that have a domain. Without any, there is one domain, `all`."""
+def train_classifier(labelled: DataFrame, max_domains: int = 4096) -> DomainClassifier:
+    """Learn from all rows of `text, domain` that have a domain. Without any, there is one domain, `all`.
+
+    Many domains get fewer word buckets, so the model never exceeds 32 MB. More than `max_domains` are
+    refused, as the sign of a column of ids.
+    """
     labelled = labelled.select(F.col("domain").cast("string"), "text").where("domain IS NOT NULL")
-    sizes = dict(labelled.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect()) or {"all": 1}
-    if len(sizes) > MAX_DOMAINS:
-        raise ValueError(f"there are more than {MAX_DOMAINS} domains")
+    sizes = dict(labelled.groupBy("domain").count().orderBy("domain").limit(max_domains + 1).collect()) or {"all": 1}
+    if len(sizes) > max_domains:
+        raise ValueError(f"there are more than max_domains = {max_domains} domains")
     numbers, number = range(len(sizes)), F.array_position(F.lit(list(sizes)), F.col("domain")) - 1
+    buckets = min(WORD_BUCKETS, _EVIDENCE_CELLS // len(sizes))
     counts = materialize(
-        _word_buckets(labelled.withColumn("number", number), "number")
+        _word_buckets(labelled.select(number.alias("number"), "text"), buckets)
         .groupBy("bucket")
-        .agg(F.count("*").alias("words"), *(F.count_if(F.col("number") == k).alias(f"words_{k}") for k in numbers))
+        .agg(F.count("*").alias("words"), *(F.expr(f"count_if(number = {k}) AS words_{k}") for k in numbers))
     ).where("bucket IS NOT NULL")
     total, *totals = counts.agg(F.sum("words"), *(F.sum(f"words_{k}") for k in numbers)).first()
-    overall = _SMOOTHING * F.col("words") / (total or 1)
-    evidence = counts.select(
-        "bucket",
-        *(
-            F.log(overall + (1 - _SMOOTHING) * F.col(f"words_{k}") / (totals[k] or 1)).alias(f"evidence_{k}")
-            for k in numbers
-        ),
-    )
-    return DomainClassifier(list(sizes), [math.log(size) for size in sizes.values()], evidence)
+    overall = f"{_SMOOTHING}D * words / {total or 1}"
+    evidence = (f"ln({overall} + {1 - _SMOOTHING}D * words_{k} / {totals[k] or 1}) AS evidence_{k}" for k in numbers)
+    log_priors = [math.log(size) for size in sizes.values()]
+    return DomainClassifier(list(sizes), log_priors, buckets, counts.selectExpr("bucket", *evidence))
 
 
 def _member_key() -> Column:
     return F.struct(document_key().alias("document"), F.col("source").cast("string").alias("source"))
 
 
-def _memberships(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """`member, size, n_tokens, weight, posteriors`. A member is `size` repeated rows, with `weight` tokens in all.
+def _memberships(documents: DataFrame, classifier: DomainClassifier, token_column: str | None) -> DataFrame:
+    """`member, rows, n_tokens, weight, posteriors`. A member is some repeated `rows`, with `weight` tokens in all.
 
     Words are not independent, so their summed evidence is divided by the root of their number.
     That leaves texts of mixed kind with soft posteriors.
     """
     evidence = [f"evidence_{k}" for k in range(len(classifier.domains))]
+    counted = F.col(token_column) if token_column else F.lit(None)
+    texts = documents.select(_member_key().alias("member"), counted.cast("long").alias("counted"), "text")
     sums = (
-        _word_buckets(documents.select(_member_key().alias("member"), "text"), "member")
+        _word_buckets(texts, classifier.buckets)
         .join(F.broadcast(classifier.evidence), "bucket", "left")
         .groupBy("member")
         .agg(
             F.count_if(F.col("place") == 0).alias("rows"),
-            F.count("bucket").alias("weight"),
+            F.count("bucket").alias("words"),
+            F.expr("sum(if(counted >= 0, if(place = 0, counted, 0), int(bucket IS NOT NULL))) AS weight"),
             *(F.sum(name).alias(name) for name in evidence),
         )
     )
-    logits = ", ".join(
-        f"{prior!r}D + coalesce({name}, 0) / rows / sqrt(greatest(weight / rows, 1))"
-        for name, prior in zip(evidence, classifier.log_priors)
-    )
-    posteriors = "transform(odds, own -> own / reduce(odds, 0D, (some, more) -> some + more)) AS posteriors"
+    logit = "(prior, summed) -> prior + coalesce(summed, 0) / rows / sqrt(greatest(words / rows, 1))"
+    logits = f"zip_with({_array(classifier.log_priors)}, array({', '.join(evidence)}), {logit}) AS logits"
+    odds = f"zip_with(logits, array_repeat(array_max(logits), {len(evidence)}), (own, top) -> exp(own - top)) AS odds"
+    posteriors = f"zip_with(odds, array_repeat({_total('odds')}, {len(evidence)}), (own, whole) -> own / whole)"
     return (
-        sums.selectExpr("*", f"array({logits}) AS logits")
-        .selectExpr("*", "transform(logits, logit -> exp(logit - array_max(logits))) AS odds")
-        .selectExpr("member", "rows AS size", "weight DIV rows AS n_tokens", "weight", posteriors)
+        sums.selectExpr("member", "rows", "weight", logits)
+        .selectExpr("*", odds)
+        .selectExpr("member", "rows", "weight DIV rows AS n_tokens", "weight", f"{posteriors} AS posteriors")
     )
 
 
@@ -138,13 +146,36 @@ def _array(values: Iterable[float]) -> str:
     return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
 
 
-def _groups(spark: SparkSession, **columns: Iterable[float]) -> DataFrame:
-    """A table with the given lists as its columns, in one partition and in their order."""
-    zipped = F.arrays_zip(*(F.expr(_array(values)) for values in columns.values()))
-    return spark.range(1, numPartitions=1).select(F.inline(zipped)).toDF(*columns)
+def _total(numbers: str) -> str:
+    return f"reduce({numbers}, 0D, (some, more) -> some + more)"
+
+
+_Values = np.ndarray | Column
+
+
+class _Groups(NamedTuple):
+    """The domains as arrays, or the sources, which may be countless, as columns. The same formulas serve both.
+
+    `sums` takes pairs of a condition and values, and adds up the values where their condition holds.
+    """
+
+    share: _Values
+    available: _Values
+    sums: Callable[..., list[float]]
+
+    @staticmethod
+    def of_arrays(share: np.ndarray, available: np.ndarray) -> "_Groups":
+        return _Groups(share, available, lambda *pairs: [float(values[holds].sum()) for holds, values in pairs])
+
+    @staticmethod
+    def of_table(table: DataFrame) -> "_Groups":
+        def sums(*pairs: tuple[Column, Column]) -> list[float]:
+            return [total or 0.0 for total in table.agg(*(F.sum(F.when(*pair)) for pair in pairs)).first()]
 
+        return _Groups(F.col("share"), F.col("available"), sums)
 
-def _level(groups: DataFrame, claim: Column, cap: Column, amount: float) -> float:
+
+def _level(groups: _Groups, claim: _Values, cap: _Values, amount: float) -> float:
     """The level at which parts of `min(level * claim, cap)` add up to `amount`, or else one that fills all groups.
 
     Each pass shares what the full groups leave among the others, until that fills no further group.
@@ -152,40 +183,34 @@ def _level(groups: DataFrame, claim: Column, cap: Column, amount: float) -> floa
     level = 0.0
     while True:
         full = level * claim >= cap
-        taken, claims = groups.agg(F.sum(F.when(full, cap)), F.sum(F.when(~full, claim))).first()
-        raised = (amount - (taken or 0)) / claims if claims else level
+        taken, claims = groups.sums((full, cap), (~full, claim))
+        raised = (amount - taken) / claims if claims else level
         if raised <= level or math.isclose(raised, level):
             return level
         level = raised
 
 
-def _largest_mix(groups: DataFrame, most: float, max_rate: float, max_unmet: float) -> float:
-    """The largest mix, up to `most` tokens, in which `groups` (`share, available`) pass on at most `max_unmet`."""
-    wanted, share, cap = groups.where("share > 0"), F.col("share"), max_rate * F.col("available")
-    shares, caps, met = wanted.agg(F.sum(share), F.sum(cap), F.sum(F.least(most * share, cap))).first()
+def _largest_mix(groups: _Groups, most: float, max_rate: float, max_unmet: float) -> float:
+    """The largest mix, up to `most` tokens, in which `groups` pass on at most `max_unmet` of their shares."""
+    share, cap = groups.share, max_rate * groups.available
+    shares, caps, lacking = groups.sums((share > 0, share), (share > 0, cap), (most * share > cap, most * share - cap))
     if not shares:
         return most
-    if met < most * (shares - max_unmet) and caps:
-        most = 1 / _level(wanted, cap, share, shares - max_unmet)
+    if lacking > most * max_unmet and caps:
+        most = 1 / _level(groups, cap, share, shares - max_unmet)
     return min(most, caps / shares)
 
 
-def _saturated(groups: DataFrame, cap: Column, tokens: float) -> Column:
-    """Each group's part of `tokens` by its `share`. What is beyond a group's `cap` goes to the others."""
-    return F.least(_level(groups, F.col("share"), cap, tokens) * F.col("share"), cap)
-
-
 def _with_shares(sources: DataFrame, weights: Mapping[str, float], flattening: float, max_gain: float) -> DataFrame:
     """Add to `origin, available` the `share` that `target_shares` defines, without gathering the sources."""
     _check_weights(weights)
     by_name = F.map_from_arrays(F.lit(list(weights)), F.expr(_array(weights.values()))).cast("map<string, double>")
     weight, available = F.try_element_at(by_name, F.col("origin.source")), F.col("available")
     present = sources.where(available > 0)
-    sums = present.agg(F.sum(weight), F.sum(F.when(weight.isNull(), available))).first()
-    stated, others = (number or 0 for number in sums)
+    stated, others = _Groups.of_table(present).sums((weight.isNotNull(), weight), (weight.isNull(), available))
     part = available / float(others or 1)
     claim, cap = F.pow(part, float(flattening)), max_gain * part
-    flattened = F.least(_level(present.where(weight.isNull()), claim, cap, 1) * claim, cap)
+    flattened = F.least(_level(_Groups.of_table(present.where(weight.isNull())), claim, cap, 1) * claim, cap)
     share = F.when(available > 0, F.coalesce(weight, max(0, 1 - stated) * flattened)).otherwise(0.0)
     return sources.withColumn("share", share / (sources.agg(F.sum(share)).first()[0] or 1))
 
@@ -194,109 +219,122 @@ def _tokens_by_domain(domains: int) -> list[Column]:
     return [F.expr(f"sum(weight * rate * posteriors[{k}]) AS tokens_{k}") for k in range(domains)]
 
 
-def _stepped(rated: DataFrame, sources: DataFrame, steps: list[list[float]], max_rate: float, few: bool) -> DataFrame:
-    """`rated` after `steps`, joined with `sources`. Step n has a term per domain, and the source's `term_n`."""
-    rows = rated.join(F.broadcast(sources), "origin") if few else look_up(rated, sources, "origin")
-    rows = rows.withColumn("previous", F.col("rate"))
-    for n, terms in enumerate(steps):
-        gradient = " + ".join([f"term_{n}", *(f"{term!r}D * posteriors[{k}]" for k, term in enumerate(terms))])
-        projected = F.expr(f"least(greatest(rate - ({gradient}), 0D), {float(max_rate)!r}D)")
-        rows = rows.withColumns({"previous": F.col("rate"), "rate": projected})
-    return rows
+class _Step(NamedTuple):
+    """A step against the gradient: its length, and each domain's excess of tokens relative to what it has."""
+
+    length: float
+    errors: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """What some rates give: `sources`, stored with their `expected` tokens, and the `tokens` of each domain.
+    """What the rates after some `steps` give: `sources`, stored with their `expected` tokens, and domains' `tokens`.
 
-    `loss` is what the descent minimises. `gap` is the most that a domain, or the sources together, are over or
-    under their targets. `next_step` is the length that Barzilai and Borwein derive from the last step.
+    A source's `errors` are its relative excess before each step, and now. `loss` is what the descent minimises.
+    `gap` is the most that a domain, or the sources together, are over or under their targets. `next_length` is
+    the length that Barzilai and Borwein derive from the last step.
     """
 
+    steps: list[_Step]
     sources: DataFrame
-    tokens: list[float]
-    loss: float
-    gap: float
-    next_step: float
-
-
-def _measure(stepped: DataFrame, steps: int, available: list[float], targets: list[float]) -> _Fit:
-    carried = ["size", "available", "target", *(f"term_{n}" for n in range(steps))]
-    sums = materialize(
-        stepped.groupBy("origin").agg(
-            *(F.first(name).alias(name) for name in carried),
-            F.first("expected").alias("before"),
-            F.expr("sum(weight * rate) AS expected"),
-            F.expr("sum(weight * pow(rate - previous, 2)) AS moved"),
-            *_tokens_by_domain(len(targets)),
-            *(F.expr(f"sum(weight * (rate - previous) * posteriors[{k}]) AS shift_{k}") for k in range(len(targets))),
-        )
-    )
-    loss, shifted, moved, gap, tokens, shifts = sums.selectExpr(
-        "sum(pow(expected - target, 2) / greatest(available, 1))",
-        "sum(pow(expected - before, 2) / greatest(available, 1))",
-        "sum(moved)",
-        "greatest(sum(greatest(expected - target, 0)), sum(greatest(target - expected, 0)))",
-        *(f"array({', '.join(f'sum({name}_{k})' for k in range(len(targets)))})" for name in ("tokens", "shift")),
-    ).first()
-    for count, target, shift, size in zip(tokens, targets, shifts, available):
-        loss += (count - target) ** 2 / (size or 1)
-        shifted += shift**2 / (size or 1)
-        gap = max(gap, abs(count - target))
-    return _Fit(sums.select("origin", "expected", *carried), tokens, loss, gap, moved / (shifted or 1))
-
-
-def _descend(
-    rated: DataFrame,
-    sources: DataFrame,
-    available: list[float],
-    targets: list[float],
-    max_rate: float,
-    tolerance: float,
-) -> DataFrame:
-    """Minimise the sum of (expected - target)² / available of domains and `sources` over rates from 0 to `max_rate`.
+    tokens: np.ndarray
+    loss: float = math.inf
+    gap: float = math.inf
+    next_length: float = 0.0
 
-    Rates and sources stay in Spark; a step brings back only sums over all of them. Steps have the length of
-    Barzilai and Borwein, or else one that is sure to help, since each token counts towards two totals. The
-    descent ends when the gap is within `tolerance` of the budget, or when even that step gains nothing.
+
+@dataclass(frozen=True)
+class _Descent:
+    """Minimises the sum of (expected - target)² / available of domains and sources over rates from 0 to `max_rate`.
+
+    Rates and sources stay in Spark. A pass replays the last few steps on the stored rates, and brings back only
+    sums. The steps are data to its plan, so every pass runs the same generated code.
     """
-    few = sources.count() * _STEPS_PER_TABLE <= limit(sources.sparkSession, MAX_BROADCAST_ROWS)
-    step = safe_step = 0.5
-    steps: list[list[float]] = []
-    fit = _measure(_stepped(rated, sources, steps, max_rate, few), 0, available, targets)
-    while fit.gap > tolerance * sum(targets):
-        if len(steps) == _STEPS_PER_TABLE:
-            rated, steps = materialize(_stepped(rated, fit.sources, steps, max_rate, few).select(rated.columns)), []
-        terms = [step * (count - target) / (size or 1) for count, target, size in zip(fit.tokens, targets, available)]
-        term = step * F.expr("(expected - target) / greatest(available, 1)")
-        trial = _stepped(rated, fit.sources.withColumn(f"term_{len(steps)}", term), [*steps, terms], max_rate, few)
-        reached = _measure(trial, len(steps) + 1, available, targets)
-        if reached.loss < (1 - tolerance) * fit.loss:
-            step, fit, steps = max(safe_step, reached.next_step), reached, [*steps, terms]
-        elif step > safe_step:
-            step = max(safe_step, step / 4)
-        else:
-            break
-    return _stepped(rated, fit.sources, steps, max_rate, few).select(rated.columns)
+
+    available: np.ndarray
+    targets: np.ndarray
+    max_rate: float
+    few_sources: bool
+
+    def stepped(self, rated: DataFrame, sources: DataFrame, steps: list[_Step]) -> DataFrame:
+        """`rated`, joined with `sources`, with its `rate` after `steps` and the `previous` one."""
+        rows = rated.join(F.broadcast(sources), "origin") if self.few_sources else look_up(rated, sources, "origin")
+        listed = ", ".join(f"struct({n}, {step.length!r}D, {_array(step.errors)})" for n, step in enumerate(steps))
+        history = f"CAST(array({listed}) AS ARRAY<STRUCT<number INT, length DOUBLE, errors ARRAY<DOUBLE>>>)"
+        gradient = f"errors[step.number] + {_total('zip_with(step.errors, posteriors, (error, part) -> error * part)')}"
+        projected = f"least(greatest(now.rate - step.length * ({gradient}), 0D), {float(self.max_rate)!r}D)"
+        onward = f"(now, step) -> struct({projected} AS rate, now.rate AS previous)"
+        replayed = f"aggregate({history}, struct(rate, rate AS previous), {onward})"
+        return rows.selectExpr("* EXCEPT (rate)", f"inline(array({replayed}))")
+
+    def measure(self, rated: DataFrame, before: _Fit, steps: list[_Step]) -> _Fit:
+        """One pass, for `steps` that go one further than those of `before`, or no further."""
+        domains = range(len(self.targets))
+        sums = materialize(
+            self.stepped(rated, before.sources, steps)
+            .groupBy("origin", "size", "available", "target", "errors", F.col("expected").alias("before"))
+            .agg(
+                F.expr("sum(weight * rate) AS expected"),
+                F.expr("sum(weight * pow(rate - previous, 2)) AS moved"),
+                *_tokens_by_domain(len(domains)),
+            )
+            .withColumn("errors", F.expr("concat(errors, array((expected - target) / greatest(available, 1)))"))
+        )
+        loss, shifted, moved, gap, *tokens = (sums.coalesce(1) if self.few_sources else sums).selectExpr(
+            "sum(pow(expected - target, 2) / greatest(available, 1))",
+            "sum(pow(expected - before, 2) / greatest(available, 1))",
+            "sum(moved)",
+            "greatest(sum(greatest(expected - target, 0)), sum(greatest(target - expected, 0)))",
+            *(f"sum(tokens_{k})" for k in domains),
+        ).first()
+        tokens = np.array(tokens)
+        loss += self.relative(tokens - self.targets) @ (tokens - self.targets)
+        shifted += self.relative(tokens - before.tokens) @ (tokens - before.tokens)
+        gap = max(gap, np.abs(tokens - self.targets).max())
+        return _Fit(steps, sums.select(before.sources.columns), tokens, loss, gap, float(moved / (shifted or 1)))
+
+    def relative(self, tokens: np.ndarray) -> np.ndarray:
+        return tokens / np.where(self.available > 0, self.available, 1)
+
+    def run(self, rated: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
+        """`rated` with its fitted rates.
+
+        Steps have the length of Barzilai and Borwein, or else one that is sure to help, since each token counts
+        towards two totals. The descent ends when the gap is within `tolerance` of the budget, or when even that
+        step gains nothing.
+        """
+        start = "origin", "size", "available", "target", "0D AS expected", "CAST(array() AS ARRAY<DOUBLE>) AS errors"
+        fit = self.measure(rated, _Fit([], sources.selectExpr(*start), self.targets), [])
+        length = safe_length = 0.5
+        while fit.gap > tolerance * self.targets.sum():
+            if len(fit.steps) == _STEPS_PER_TABLE:
+                rated = materialize(self.stepped(rated, fit.sources, fit.steps).select(rated.columns))
+                fit = replace(fit, steps=[], sources=fit.sources.withColumn("errors", F.slice("errors", -1, 1)))
+            reached = self.measure(rated, fit, [*fit.steps, _Step(length, self.relative(fit.tokens - self.targets))])
+            if reached.loss < (1 - tolerance) * fit.loss:
+                length, fit = max(safe_length, reached.next_length), reached
+            elif length > safe_length:
+                length = max(safe_length, length / 4)
+            else:
+                break
+        return self.stepped(rated, fit.sources, fit.steps).select(rated.columns)
 
 
 def _default_targets(
-    domains: DataFrame, sources: DataFrame, total: float, max_rate: float, max_unmet: float
-) -> tuple[list[float], Column]:
+    shares: np.ndarray, available: np.ndarray, held: np.ndarray, sources: _Groups, max_rate: float, max_unmet: float
+) -> tuple[np.ndarray, Column]:
     """The tokens that each domain and each source gives to the largest mix that keeps close to their shares.
 
     A domain that is `held` takes over no share of another. Nor may a source fill its own share with it.
     """
-    free = domains.where("held = 0")
-    most = 0 if sources.where("share > 0").isEmpty() else total
+    free = _Groups.of_arrays(shares[~held], available[~held])
+    most = float(available.sum()) if sources.sums((sources.share > 0, sources.share))[0] else 0.0
     budget = min(_largest_mix(groups, most, max_rate, max_unmet) for groups in (free, sources))
-    free_tokens = budget * (free.agg(F.sum("share")).first()[0] or 0)
-    held, available = F.col("held") > 0, F.col("available")
-    target = F.when(held, budget * F.col("share")).otherwise(_saturated(free, max_rate * available, free_tokens))
-    top_rate = F.least(F.when(held, F.try_divide(target, available)), F.lit(float(max_rate)))
-    targets, top_rates = zip(*domains.select(target, top_rate).collect())
-    cap = sum(rate * F.col(f"tokens_{k}") for k, rate in enumerate(top_rates))
-    return list(targets), _saturated(sources, cap, sum(targets))
+    level = _level(free, free.share, max_rate * free.available, budget * free.share.sum())
+    targets = np.where(held, budget * shares, np.minimum(level * shares, max_rate * available))
+    top_rates = np.divide(targets, available, out=np.full(len(held), np.inf), where=held & (available > 0))
+    cap = F.expr(_total(f"array({', '.join(f'{min(r, max_rate)}D * tokens_{k}' for k, r in enumerate(top_rates))})"))
+    return targets, F.least(_level(sources, sources.share, cap, float(targets.sum())) * sources.share, cap)
 
 
 def _rates(
@@ -306,35 +344,35 @@ def _rates(
     source_weights: Mapping[str, float] | None = None,
     domain_ceilings: Mapping[str, float] | None = None,
     token_budget: float | None = None,
+    token_column: str | None = None,
     max_rate: float = 4.0,
     flattening: float = 0.7,
     max_gain: float = 2.0,
     max_unmet: float = 0.02,
     tolerance: float = 1e-4,
 ) -> DataFrame:
-    members = materialize(_memberships(documents, classifier)).withColumnRenamed("size", "rows")
     # In a struct, the null source joins like any other.
-    rated = members.withColumns({"origin": F.struct("member.source"), "rate": F.lit(1.0)})
-    domains = len(classifier.domains)
+    members = _memberships(documents, classifier, token_column).withColumn("origin", F.struct("member.source"))
+    rated, domains = materialize(members).withColumn("rate", F.lit(1.0)), len(classifier.domains)
     sizes = F.count("*").alias("size"), F.sum("weight").alias("available")
     sources = materialize(rated.groupBy("origin").agg(*sizes, *_tokens_by_domain(domains)))
-    available = [count or 0 for count in sources.agg(*(F.sum(f"tokens_{k}") for k in range(domains))).first()]
-    if total := sum(available):
+    if few_sources := fits_broadcast(sources.withColumn("errors", F.array_repeat(F.lit(0.0), _STEPS_PER_TABLE + 1))):
+        sources = sources.coalesce(1)
+    available = np.array(sources.selectExpr(*(f"coalesce(sum(tokens_{k}), 0)" for k in range(domains))).first())
+    if total := available.sum():
         present = dict(zip(classifier.domains, available))
         thinned = {name: min(most, present.get(name, 0) / total) for name, most in (domain_ceilings or {}).items()}
         weights = {**thinned, **(domain_weights or {})}
-        shares = target_shares(classifier.domains, available, weights, flattening, max_gain)
+        shares = np.array(target_shares(classifier.domains, available.tolist(), weights, flattening, max_gain))
         sources = _with_shares(sources, source_weights or {}, flattening, max_gain)
         if token_budget is None:
-            capped = thinned.keys() - (domain_weights or {}).keys()
-            held = [name in capped or not share for name, share in zip(classifier.domains, shares)]
-            groups = _groups(documents.sparkSession, share=shares, available=available, held=held)
-            targets, target = _default_targets(groups, sources, total, max_rate, max_unmet)
+            held = np.isin(classifier.domains, list(thinned.keys() - (domain_weights or {}).keys())) | (shares == 0)
+            targets, target = _default_targets(shares, available, held, _Groups.of_table(sources), max_rate, max_unmet)
         else:
-            targets, target = [share * token_budget for share in shares], F.col("share") * token_budget
-        rate = float(min(sum(targets) / total, max_rate))
-        sources = sources.withColumns({"target": target, "expected": rate * F.col("available")})
-        rated = _descend(rated.withColumn("rate", F.lit(rate)), sources, available, targets, max_rate, tolerance)
+            targets, target = shares * token_budget, F.col("share") * token_budget
+        rated = rated.withColumn("rate", F.lit(float(min(targets.sum() / total, max_rate))))
+        descent = _Descent(available, targets, max_rate, few_sources)
+        rated = descent.run(rated, sources.withColumn("target", target), tolerance)
     copies = F.floor(F.col("rate") + lot("member")).cast("int")
     return rated.drop("origin").withColumnRenamed("rows", "size").withColumn("copies", copies)
 
@@ -342,10 +380,12 @@ def _rates(
 def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) -> DataFrame:
     """`doc_id, source, n_tokens, domain, posteriors, rate, copies` for every row of `documents`.
 
-    Tokens are the words of the whole text. `posteriors` follows `classifier.domains`, and `domain` is
-    the first of the likeliest. `rate` is how often the row is expected in the mix, and `copies` rounds
-    it up or down by a hash of the row. The keyword arguments are:
+    `posteriors` follows `classifier.domains`, and `domain` is the first of the likeliest. `rate` is how
+    often the row is expected in the mix, and `copies` rounds it up or down by a hash of the row. The
+    keyword arguments are:
 
+    - `token_column`: each row's number of tokens. Without it, or where it is null or negative, tokens are the
+      words of the whole text, and in scripts without spaces, such as Chinese or Thai, the characters.
     - `domain_weights`, `source_weights`, `flattening`: the shares of the mix, see `target_shares`. Every
       source has a target of its own, however many there are. Rows without one form one more source.
     - `max_gain` (2): the most that flattening multiplies a share by.
@@ -360,7 +400,8 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
       stops. Targets that can't be met are approached as closely as possible.
 
     A null or empty text has no tokens and the prior as its posteriors. Repeated rows all count and get
-    the same rate, and a null id is an id like any other.
+    the same rate, and a null id is an id like any other. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     rates = _rates(documents, classifier, **targets)
@@ -381,7 +422,8 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, **targets) ->
 
 def mix(documents: DataFrame, classifier: DomainClassifier, **targets) -> DataFrame:
     """Each row of `documents`, unchanged, as many times as `fit_rates` gives it `copies`."""
-    drawn = materialize(_rates(documents, classifier, **targets).select("member", "copies")).where("copies > 0")
+    rates = _rates(documents, classifier, **targets)
+    exceptions = materialize(rates.where("copies != 1").select("member", "copies"))
     keyed = documents.select(_member_key().alias("member"), F.struct("*").alias("row"))
-    repeated = keyed.join(broadcast_if_small(drawn), "member").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+    drawn = keyed.join(broadcast_if_small(exceptions), "member", "left")
+    return drawn.selectExpr("row", "explode(array_repeat(0, coalesce(copies, 1)))").select("row.*")
