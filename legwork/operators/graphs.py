@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legwork.operators.joins import balanced_join
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import by_group_size, over_all_tasks
 
@@ -87,19 +88,23 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
         .groupBy("city_id", F.col("source").alias("node"))
         .agg(F.expr(f"min(least({own}, {neighbour})).leader AS leader"))
     )
+    for end, leader in (("source", "one"), ("target", "other")):
+        edges = balanced_join(edges, leaders.toDF("city_id", end, leader), ["city_id", end])
     between_leaders = (
-        edges.join(leaders.selectExpr("city_id", "node AS source", "leader AS one"), ["city_id", "source"])
-        .join(leaders.selectExpr("city_id", "node AS target", "leader AS other"), ["city_id", "target"])
-        .where("one != other")
+        edges.where("one != other")
         .selectExpr("city_id", "least(one, other) AS source", "greatest(one, other) AS target")
         .distinct()
     )
     merged = _components(between_leaders, depth + 1).withColumnRenamed("node", "leader")
-    grouped = materialize(
-        leaders.join(merged, ["city_id", "leader"], "left").selectExpr(*NODE, "coalesce(component, leader) AS root")
+    followings = materialize(
+        leaders.groupBy("city_id", "leader")
+        .agg(F.min("node").alias("first"))
+        .join(merged, ["city_id", "leader"], "left")
+        .selectExpr("city_id", "leader", "first", "coalesce(component, leader) AS root")
     )
-    least_nodes = grouped.groupBy("city_id", "root").agg(F.min("node").alias("component"))
-    return grouped.join(least_nodes, ["city_id", "root"]).select(*NODE, "component")
+    least_nodes = materialize(followings.groupBy("city_id", "root").agg(F.min("first").alias("component")))
+    named = materialize(balanced_join(followings, least_nodes, ["city_id", "root"]))
+    return balanced_join(leaders, named, ["city_id", "leader"]).select(*NODE, "component")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
