@@ -2,12 +2,15 @@
 
 A stage takes the session, the documents that the stage before kept, and the folder of tables. All but
 the last return rows of their input unchanged, with any extra columns. An empty table stays empty.
+Every stage reads texts whole, however long, and takes nulls in any column and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.llm import exact_duplicates, language, mixing, queries, similar_texts
-from legwork.runtime.scratch import materialize
+from legwork.runtime.scratch import materialize_tidily
 from legwork.runtime.sizing import spread
 
 
@@ -27,7 +30,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out poor text and dominant sources and languages. No row is repeated, as copies were just removed."""
+    """Thin out poor text and dominant sources and languages. No row is repeated, as copies were just removed.
+
+    Rows without a source form one more source, a null text has no tokens, and repeated rows share their fate.
+    """
     classifier = queries.domain_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
     return mixing.mix(docs, classifier, domain_ceilings=queries.DOMAIN_CEILINGS, max_rate=1)
 
@@ -47,8 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = spread(queries.read_table(spark, sf_dir, "documents"), "doc_id")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_tidily(spark, partial(stage, spark, docs, sf_dir))
     return docs

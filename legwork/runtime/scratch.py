@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +68,10 @@ def tidying(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = files.resolve(spark, folder)
             file_system.delete(location, True)
+
+
+def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `build`, then remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with tidying(spark):
+        return outside.run(materialize, build())

@@ -149,3 +149,14 @@ def test_tidying_removes_only_the_tables_made_within(spark):
         within = [path for table in made for path in table.inputFiles()]
     assert earlier.count() == 3
     assert not any(files.exists(spark, path) for path in within)
+
+
+def test_a_result_outlives_the_scratch_tables_that_it_was_built_from(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    result = scratch.materialize_tidily(spark, build)
+    assert rows(result) == [(1,), (2,)] and not files.exists(spark, steps[0].inputFiles()[0])
