@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm.corpus import keyed_texts
+from legwork.operators.joins import balanced_join
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import broadcast_if_small
 
 
 class Rule(NamedTuple):
@@ -47,10 +47,14 @@ _GROUPED_DIGITS = rf"[+(]{{0,2}}(?=[0-9](?:[\x20().-]{{0,2}}[0-9]){{5}}){_NUMBER
 _CODE_WORD = r"(?=[\p{L}.%+-]*+[0-9_@])(?=[\p{L}0-9_@.%+-]{6})[\p{L}0-9_@]++(?:[.%+-]++[\p{L}0-9_@]++)*+"
 _CANDIDATE = rf"(?<![\p{{L}}0-9_@.%+-])(?:{_GROUPED_DIGITS}|{_CODE_WORD})"
 
-_CONTEXT_CHARACTERS = 60
 _DECAY = 0.95
 
 
+def _neighbouring_words(gap: str) -> str:
+    """The first two words of a `gap`, each with what stands before it. Only candidates need them."""
+    return rf"if(kind IS NULL, regexp_extract({gap}, r'^(?:\P{{L}}*+\p{{L}}*+){{2}}', 0), NULL)"
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """`document, kind, start, end, value, before, after` for each valid match of a rule, and each candidate.
 
@@ -77,8 +81,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
             "place",
             "part.value",
             "length(part.gap) AS skipped",
-            f"right(part.gap, {_CONTEXT_CHARACTERS}) AS before",
-            f"left(part.gap, {_CONTEXT_CHARACTERS}) AS gap_start",
+            f"reverse({_neighbouring_words('reverse(part.gap)')}) AS before",
+            f"{_neighbouring_words('part.gap')} AS gap_start",
         )
         .distinct()
         .withColumn("end", F.sum(F.col("skipped") + F.length("value")).over(in_order))
@@ -94,7 +98,7 @@ def _patterns() -> Column:
     def words(side: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(F.regexp_replace(F.lower(side), r"\s+", " "), pattern, 0), F.lit(""))
 
-    one_before, two_before = (words("before", rf"(?:\p{{L}}++\P{{L}}{{1,5}}){{{count}}}$") for count in (1, 2))
+    one_before, two_before = (words("before", rf"(?<!\p{{L}})(?:\p{{L}}++\P{{L}}{{1,5}}){{{n}}}$") for n in (1, 2))
     one_after, two_after = (words("after", rf"^(?:\P{{L}}{{1,5}}\p{{L}}++){{{count}}}") for count in (1, 2))
     slot = F.lit("\t")
     return F.array_compact(
@@ -129,7 +133,7 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, iterations: int, min_support:
     found = known.limit(0)
     for _ in range(iterations):
         trusted = materialize(
-            edges.join(known, "value")
+            balanced_join(edges, known, ["value"])
             .groupBy("pattern", "kind")
             .agg(F.count("*").alias("support"), F.sum("confidence").alias("belief"))
             .where(F.col("support") >= min_support)
@@ -141,12 +145,13 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, iterations: int, min_support:
         if state == before:
             break
         found = materialize(
-            edges.join(broadcast_if_small(trusted), "pattern")
+            balanced_join(edges, trusted, ["pattern"])
             .groupBy("value")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .select("value", "best.kind", (_DECAY * F.col("best.confidence")).alias("confidence"))
         )
-        known = seeds.withColumn("confidence", F.lit(1.0)).unionByName(found.join(seeds, "value", "left_anti"))
+        unseen = materialize(found.join(seeds, "value", "left_anti"))
+        known = seeds.withColumn("confidence", F.lit(1.0)).unionByName(unseen)
         before = state
     return found
 
@@ -162,9 +167,10 @@ def find_spans(
     """`doc_id, spans` for every row, also repeated ones and those without an id.
 
     A span is `start, end, kind, by_rule, confidence`, in code points of the whole text with the end
-    excluded. Spans are ordered by start, then by the order of `RULES`, and learned ones last. Null and
-    empty texts have none. Each rule takes its leftmost matches that don't overlap and drops those that
-    fail its check; spans of different kinds may overlap.
+    excluded. Spans are ordered by start, then by kind as in `RULES` with other kinds last, then by end. Null
+    and empty texts have none. Each rule takes its leftmost matches that don't overlap and drops those that
+    fail its check; spans of different kinds may overlap. Other columns are ignored, and an empty table gives
+    no rows.
 
     Further seeds are the values of `seed_formats` and the table `seeds` (`value, kind`); they become
     spans only if a trusted pattern holds them somewhere. A pattern is trusted with `min_support`
@@ -185,12 +191,12 @@ def find_spans(
     found = _bootstrap(edges, all_seeds, iterations, min_support, confidence).where(_kind_by_format(RULES).isNull())
 
     columns = ["document", "start", "end", "kind"]
-    by_rule = mentions.where("kind IS NOT NULL").select(
-        *columns, F.lit(1.0).alias("confidence"), F.array_position(F.lit(list(RULES)), F.col("kind")).alias("rank")
-    )
-    learned = candidates.join(broadcast_if_small(found), "value").select(*columns, "confidence", F.lit(len(RULES) + 1))
-    span = F.struct("start", "end", "kind", (F.col("rank") <= len(RULES)).alias("by_rule"), "confidence")
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span.alias("span"))))["span"]
-    spans = materialize(by_rule.union(learned).groupBy("document").agg(in_order.alias("spans")))
+    by_rule = mentions.where("kind IS NOT NULL").selectExpr(*columns, "true AS by_rule", "1D AS confidence")
+    learned = balanced_join(candidates.drop("before", "after"), found, ["value"])
+    rank = F.nullif(F.array_position(F.lit(list(RULES)), F.col("kind")), F.lit(0))
+    span = F.struct("start", "end", "kind", "by_rule", "confidence").alias("span")
+    in_order = F.sort_array(F.collect_list(F.struct("start", F.coalesce(rank, F.lit(len(RULES) + 1)), span)))["span"]
+    all_spans = by_rule.union(learned.selectExpr(*columns, "false", "confidence"))
+    spans = materialize(all_spans.groupBy("document").agg(in_order.alias("spans")))
     every_row = texts.select("document").join(spans, "document", "left")
     return every_row.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
