@@ -10,30 +10,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import binaries, row_slices, sliced
+from legwork.llm.arrays import binaries, offsets_of, row_slices, sliced
 from legwork.llm.corpus import limit_text_batches, lot, whole_text
 from legwork.llm.linear import FEATURE_BITS, FEATURES, Ftrl, SparseRows, softmax
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
-MAX_LANGUAGES = 512
+_WINDOW = 2**20
 _LETTER = r"\p{L}"
 _CALIBRATION_EVERY = 4
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 
-def _gram_counts(texts: pa.Array) -> SparseRows:
-    """The hashed character n-grams of each whole text, lower-cased and with a space at either end."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    text_of = np.repeat(np.arange(len(padded), dtype=np.uint16), list(map(len, padded)))
+def _grams(joined: str, offsets: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each n-gram that starts in one window of the texts between `offsets`."""
+    characters = np.frombuffer(joined[first : first + _WINDOW + LONGEST_GRAM - 1].encode("utf-32-le"), np.uint32)
+    lengths = np.diff(offsets.clip(first, first + len(characters)))
+    text_of = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
     grams, rows, columns = np.ones(len(characters) + 1, np.uint32), [], []
     for last in range(LONGEST_GRAM):
         grams = (grams[:-1] ^ (grams[:-1] >> 15) ^ characters[last:]) * 0x9E3779B1
         inside = text_of[last:] == text_of[: len(grams)]
+        inside[_WINDOW:] = False
         rows.append(text_of[last:][inside])
         columns.append((grams >> 32 - FEATURE_BITS).astype(np.uint16)[inside])
-    return SparseRows.count(np.concatenate(rows), np.concatenate(columns), len(padded))
+    return np.concatenate(rows), np.concatenate(columns)
+
+
+def _gram_counts(texts: pa.Array) -> SparseRows:
+    """The hashed character n-grams of each whole text, lower-cased and with a space at either end.
+
+    They are counted in overlapping windows, so a very long text takes little more memory than its own.
+    """
+    lowered = pc.utf8_lower(texts)
+    offsets = offsets_of(pc.utf8_length(lowered).to_numpy() + 2)
+    joined = f" {'  '.join(lowered.to_pylist())} "
+    windows = (_grams(joined, offsets, first) for first in range(0, offsets[-1], _WINDOW))
+    return SparseRows.count_in_parts(windows, len(texts))
 
 
 @dataclass(frozen=True)
@@ -101,20 +114,25 @@ def _fit(batches: Iterator[pa.RecordBatch], idf: np.ndarray, classes: int, train
     yield pa.record_batch({"weights": binaries(weights), "temperature": [temperature] * classes})
 
 
-def train(documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl()) -> LanguageModel:
+def train(
+    documents: DataFrame, max_examples: int = 12_000, trainer: Ftrl = Ftrl(), max_languages: int = 512
+) -> LanguageModel:
     """Learn the languages in the column `lang`. Rows with a null `lang` or without a letter teach nothing.
 
     Document frequencies are counted over all examples, repeated ones included. The weights are fitted
     on at most `max_examples` whole texts, shared equally among the languages; a quarter of those are
     set aside to calibrate the temperature. A model without examples calls everything `und`.
+
+    Each language takes 1 MiB while fitting and 256 KiB in every task after that, so more than
+    `max_languages` are refused.
     """
     limit_text_batches(documents.sparkSession)
     examples = documents.select(
         F.col("lang").cast("string"), whole_text().alias("text"), lot("doc_id", whole_text()).alias("lot")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    counts = dict(examples.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
+    if len(counts) > max_languages:
+        raise ValueError(f"there are more than max_languages = {max_languages} languages")
     if not counts:
         return LanguageModel([], np.ones(FEATURES), np.zeros((0, FEATURES)), 1.0, np.zeros(0))
     idf = _inverse_document_frequencies(examples, sum(counts.values()))
@@ -147,7 +165,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id, lang_pred, score` for every row, also repeated ones and those without an id, from its whole text.
 
     `score` is the calibrated chance that `lang_pred` is right. Ties go to the first language in
-    alphabetical order. A text that is null, empty or without a letter is `und` with score 0.
+    alphabetical order. A text that is null, empty or without a letter is `und` with score 0. Other
+    columns are ignored, and an empty table gives no rows.
     """
     limit_text_batches(documents.sparkSession)
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")

@@ -1,6 +1,6 @@
 """Logistic regression on hashed features, for the classifiers that are fitted on a bounded sample."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,19 @@ class SparseRows:
     @staticmethod
     def count(rows: np.ndarray, columns: np.ndarray, row_count: int) -> "SparseRows":
         """The damped count `1 + ln(n)` of each pair of a row, of 65,536 at most, and a column."""
-        cells = np.sort(rows.astype(np.uint32, copy=False) << FEATURE_BITS | columns.astype(np.uint16, copy=False))
-        starts = run_starts(cells)
-        counts, cells = np.diff(starts, append=len(cells)), cells[starts]
+        return SparseRows.count_in_parts([(rows, columns)], row_count)
+
+    @staticmethod
+    def count_in_parts(parts: Iterable[tuple[np.ndarray, np.ndarray]], row_count: int) -> "SparseRows":
+        """Like `count`, for rows and columns that come one part at a time."""
+        cells, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for rows, columns in parts:
+            new = np.sort(rows.astype(np.uint32, copy=False) << FEATURE_BITS | columns.astype(np.uint16, copy=False))
+            starts, is_first = run_starts(new), not len(cells)
+            cells, counts = np.append(cells, new[starts]), np.append(counts, np.diff(starts, append=len(new)))
+            if not is_first:
+                cells, places = np.unique(cells, return_inverse=True)
+                counts = np.bincount(places, counts)
         offsets = np.searchsorted(cells >> FEATURE_BITS, np.arange(row_count + 1, dtype=np.uint32))
         return SparseRows(offsets, cells.astype(np.uint16), 1 + np.log(counts, dtype=np.float32))
 

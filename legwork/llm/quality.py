@@ -153,7 +153,8 @@ def score(
     `labels_per_exchange` more pseudo-labels of at least `confidence`.
 
     Scores are chances of good quality, and `kept` is `score >= min_score`. Texts are read whole, a
-    null one as empty, and repeated rows score alike. Without any label, every score is 0.5.
+    null one as empty, and repeated rows score alike. Without any label, every score is 0.5. Other columns
+    are ignored, whatever their names, and an empty table gives no rows.
     """
     limit_text_batches(documents.sparkSession)
     votes = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("vote")).where("vote != 0.5")

@@ -1,11 +1,16 @@
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from legwork.llm import language, queries
-from legwork.llm.linear import Ftrl
+from legwork.llm.corpus import lot
+from legwork.llm.linear import FEATURES, Ftrl, softmax
 from tests.llm.corpora import SYLLABLES, documents, in_order, odd_rows, prose
+from tests.llm.dense import as_dense, dense_ftrl
 from tests.support import rows
 
 LANGS = sorted(SYLLABLES)
@@ -64,3 +69,56 @@ def test_the_query_predicts_held_out_documents_without_seeing_their_tags(spark,
         str(tmp_path / "documents.parquet")
     )
     assert rows(queries.languages(spark, str(tmp_path))) == found
+
+
+def gram_counts_one_by_one(text: str) -> np.ndarray:
+    padded, counts = f" {text.lower()} ", np.zeros(FEATURES)
+    for start in range(len(padded)):
+        state = 1
+        for character in padded[start : start + language.LONGEST_GRAM]:
+            state = (state ^ state >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> 16] += 1
+    return counts
+
+
+@pytest.mark.parametrize("window", [1, 7, 2**20])
+def test_counting_in_windows_misses_and_doubles_no_gram(monkeypatch, window):
+    monkeypatch.setattr(language, "_WINDOW", window)
+    texts = ["", "Ab", prose(1, 40, "dd"), "😀" * 9]
+    found = as_dense(language._gram_counts(pa.array(texts)))
+    np.testing.assert_allclose((found > 0) * np.exp(found - 1), list(map(gram_counts_one_by_one, texts)), rtol=1e-5)
+
+
+def test_a_very_long_text_takes_a_few_times_its_own_size():
+    text = pa.array(["many words " * 3_000_000])
+    tracemalloc.start()
+    language._gram_counts(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * text.nbytes
+
+
+def test_the_model_equals_a_dense_version(spark):
+    corpus, unseen = tagged(range(40), 5), tagged(range(40, 70), 3)
+    given = documents(spark, corpus)
+    in_drawn_order = [corpus[n] for _, n in rows(given.select(lot("doc_id", "text"), "doc_id"))]
+    counts = np.array([gram_counts_one_by_one(row[1]) for row in in_drawn_order + unseen])
+    counts = counts[:, counts.any(axis=0)]
+    features = (counts > 0) * (1 + np.log(counts.clip(1))) * (1 + np.log(41 / (1 + (counts[:40] > 0).sum(axis=0))))
+    features /= np.linalg.norm(features, axis=1, keepdims=True)
+    labels = np.array([LANGS.index(row[2]) for row in in_drawn_order])
+    aside = np.array([(labels[: n + 1] == label).sum() % 4 == 0 for n, label in enumerate(labels)])
+    logits = features @ dense_ftrl(features[:40][~aside], labels[~aside], 4, Ftrl()).T
+    targets = (np.eye(4)[labels[aside]] * aside.sum() + 0.25) / (aside.sum() + 1)
+    held_out = logits[:40][aside]
+    heat = max(np.geomspace(0.05, 20, 121), key=lambda value: (targets * np.log(softmax(held_out / value))).sum())
+    chances = softmax(logits[40:] / heat)
+    expected = [(n, LANGS[own.argmax()], pytest.approx(own.max(), abs=2e-3)) for n, own in enumerate(chances, 40)]
+    assert rows(language.identify(documents(spark, unseen), language.train(given))) == expected
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
+    given = documents(spark, [(1, "same", "bb"), (2, "same", "aa")])
+    assert rows(language.identify(given, language.train(given))) == [(1, "aa", 0.5), (2, "aa", 0.5)]
+    with pytest.raises(ValueError, match="max_languages"):
+        language.train(given, max_languages=1)

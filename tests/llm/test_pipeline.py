@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from legwork.runtime.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose
@@ -37,3 +39,16 @@ def test_an_empty_table_passes_every_stage(spark, tiny_dir):
 def test_the_run_packs_whole_documents(spark, tiny_dir):
     totals = corpus_pipeline.run(spark, tiny_dir).groupBy("doc_id", "doc_tokens").sum("length")
     assert totals.count() > 50 and all(total == placed for _, total, placed in rows(totals))
+
+
+def test_a_hundred_languages_are_identified_and_mixed(spark, tmp_path):
+    def text(number: int) -> str:
+        """Each made-up language has six Hangul letters of its own."""
+        draw, letters = random.Random(number), [chr(0xAC00 + 6 * (number % 100) + step) for step in range(6)]
+        return " ".join("".join(draw.choices(letters, k=2)) for _ in range(80))
+
+    labels = spark.range(1200).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    given = documents(spark, [(number, text(number), f"lang {number % 100}", "web") for number in range(1200)])
+    *_, mixed, packed = stage_results(spark, given, tmp_path)
+    assert mixed.select("lang").distinct().count() == 100 and packed.count() == mixed.count() > 1150

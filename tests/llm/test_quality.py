@@ -1,7 +1,11 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from legwork.llm import quality, queries
+from legwork.llm.corpus import lot
+from legwork.llm.linear import Ftrl
 from tests.llm.corpora import documents, in_order, odd_rows, prose
+from tests.llm.dense import as_dense, dense_ftrl
 from tests.support import rows
 
 
@@ -50,3 +54,46 @@ def test_without_labels_every_score_is_even(spark):
 
 def test_the_query_scores_every_document(spark, data_dir, stored_documents):
     assert rows(queries.quality_scores(spark, data_dir), "doc_id") == [(row["doc_id"],) for row in stored_documents]
+
+
+def platt_by_newton(logits: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    inputs, good = np.column_stack([logits, np.ones(len(truth))]), truth.sum()
+    targets = np.where(truth == 1, (good + 1) / (good + 2), 1 / (len(truth) - good + 2))
+    fitted = prior = np.append(np.full(logits.shape[1], 1 / logits.shape[1]), 0)
+    for _ in range(200):
+        chances = 1 / (1 + np.exp(-inputs @ fitted))
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + np.eye(len(prior))
+        fitted = fitted - np.linalg.solve(curvature, inputs.T @ (chances - targets) + fitted - prior) / 4
+    return fitted
+
+
+def test_scores_equal_co_training_on_dense_matrices(spark):
+    # Made-up junk is in another language, and mostly from one source.
+    sources = ["books" if n % 2 or n % 10 == 0 else "ads" for n in range(64)]
+    corpus = [(n, prose(n, 40, "aa" if n % 2 else "bb"), "aa", source) for n, source in enumerate(sources)]
+    given = documents(spark, corpus)
+    hashed = (F.xxhash64(column).alias(column) for column in ("source", "lang"))
+    pages = given.select("doc_id", "text", *hashed).orderBy(lot("doc_id", "text")).toArrow().combine_chunks()
+    views = [as_dense(view(*pages.to_batches()).unit_rows()) for view in (quality._content_view, quality._page_view)]
+    views = [view[:, view.any(axis=0)].astype(np.float16).astype(float) for view in views]
+    ids = pages["doc_id"].to_numpy()
+    labelled, truth = np.flatnonzero(ids < 40), ids % 2
+    aside, known = labelled[3::4], np.delete(labelled, np.s_[3::4])
+
+    def calibrated(view: np.ndarray, taught: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+        examples, answers = view[np.append(known, taught)], np.append(truth[known], verdicts)
+        margins = view @ np.diff(dense_ftrl(examples, answers, 2, Ftrl()), axis=0).T
+        slope, intercept = platt_by_newton(margins[aside], truth[aside])
+        return slope * margins[:, 0] + intercept
+
+    logits = [calibrated(view, known[:0], truth[:0]) for view in views]
+    for _ in range(2):
+        sure = [np.flatnonzero((ids >= 40) & (np.abs(teacher) >= np.log(4))) for teacher in logits]
+        assert 0 < min(map(len, sure)) < 24
+        logits = [calibrated(views[pupil], sure[1 - pupil], logits[1 - pupil][sure[1 - pupil]] > 0) for pupil in (0, 1)]
+    both = np.column_stack(logits)
+    *weights, intercept = platt_by_newton(both[aside], truth[aside])
+    expected = 1 / (1 + np.exp(-np.column_stack([both, both @ weights + intercept])))
+    scored = quality.score(given, labels(spark, [(n, n % 2) for n in range(40)]), exchanges=2, confidence=0.8)
+    found = np.array(rows(scored, "doc_id", "content_score", "page_score", "score"))
+    np.testing.assert_allclose(found[ids, 1:], expected, atol=1e-3)
