@@ -1,11 +1,13 @@
 """A Jaccard self-join on word n-grams through a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
 
 Each tree labels a text with a string of MinHash digits. Sorted, a tree's labels are its prefix trie:
-texts under one node are neighbours. Starting from whole labels, the prefix that must match is
-shortened until the target recall is reached. The texts under each node are then compared exactly.
+texts under one node are neighbours. For each text, the prefix that must match is shortened until the
+target recall is reached. The texts under a node are sifted by their whole signatures, and only those
+that may be similar are fetched and compared exactly.
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.arrays import binaries, flat_bytes, hashes, offsets_of, ranges, run_starts, scramble, sliced, words
-from legwork.llm.corpus import kept_rows, keyed_texts, limit_text_batches, numbered, type_of
+from legwork.llm.close_codes import close_groups, radius_for
+from legwork.llm.corpus import kept_rows, keyed_texts, limit_text_batches, look_up, numbered, type_of
 from legwork.llm.links import BLOCK_ITEMS, group_sizes, link
+from legwork.operators.joins import balanced_join
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import shuffle_partitions
 
 _DIGIT = np.dtype(">u2")
 _SHINGLES_PER_PRODUCT = 4096
+_CODE_BITS_PER_DIGIT = 4
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class Forest:
     """Texts link if their sets of `shingle_words` consecutive words have a Jaccard similarity of `threshold` or more.
 
     `target_recall` is the share of texts that are to get *all* their links, even if every link lies right
-    at the threshold. The more partners texts have, the shorter the prefixes become.
+    at the threshold. The more partners a text has, the shorter its prefixes become.
     """
 
     shingle_words: int = 5
@@ -44,6 +49,13 @@ class Forest:
         """The chance that two texts at the threshold share `prefix` digits in no tree."""
         return (1 - self.threshold**prefix) ** self.trees
 
+    def code_radius(self, miss_chance: float) -> int:
+        """The bits by which the codes of two texts at the threshold differ at most, but for `miss_chance`."""
+        bits = _CODE_BITS_PER_DIGIT
+        chances = (1 - self.threshold) * np.array([math.comb(bits, flipped) for flipped in range(bits + 1)]) / 2**bits
+        chances[0] += self.threshold
+        return radius_for(chances, self.trees * self.depth, miss_chance)
+
 
 def _shingle_words(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[Iterator[np.ndarray], np.ndarray]:
     """The first, second, ... word of every shingle, and each text's number of shingles.
@@ -59,7 +71,7 @@ def _shingle_words(values: np.ndarray, counts: np.ndarray, width: int) -> tuple[
 
 
 def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    """Each text's digest and its labels in all trees. A text without words has no digest."""
+    """Each text's digest, null without words, its labels in all trees, and a `code` of a few bits per digit."""
     multipliers = scramble(np.arange(1, forest.trees * forest.depth + 1, dtype=np.uint64)).astype(np.uint32) | 1
     for batch in sliced(batches):
         found, word_counts = words(batch["text"])
@@ -70,6 +82,8 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
         shingles, starts = shingles.astype(np.uint32), offsets_of(counts)[:-1][counts > 0]
         digits = np.zeros((len(counts), len(multipliers)), _DIGIT)
         digits[counts > 0] = np.stack([np.minimum.reduceat(shingles * each, starts) for each in multipliers], axis=1)
+        mixed = scramble(digits + multipliers.astype(np.uint64)).astype(np.uint8)[:, :, None]
+        bits = np.unpackbits(mixed, axis=2, count=_CODE_BITS_PER_DIGIT).reshape(len(digits), -1)
         data, offsets = flat_bytes(batch["text"])
         digests = [hashlib.sha256(text).digest() for text in np.split(data, offsets[1:-1])]
         yield pa.record_batch(
@@ -78,6 +92,7 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
                 "digest": pa.array(digests, pa.binary(), mask=counts == 0),
                 "n_bytes": np.diff(offsets),
                 "labels": binaries(digits),
+                "code": binaries(np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1)),
             }
         )
 
@@ -132,39 +147,53 @@ def _tries(items: DataFrame, forest: Forest, shortest: int) -> DataFrame:
     )
 
 
+def _under_nodes(tries: DataFrame) -> DataFrame:
+    """`bucket, node`: each label under the trie node at its `prefix`, unless it is alone there."""
+    bucket = f"xxhash64(substring(label, 1, (1 + prefix) * {_DIGIT.itemsize})) AS bucket"
+    return tries.where("matched >= prefix").selectExpr(bucket, "node")
+
+
 def _descend(items: DataFrame, forest: Forest) -> tuple[int, DataFrame, DataFrame]:
-    """The longest prefix that reaches the target recall, the candidates under its nodes, and the nodes' sizes.
+    """The shortest prefix that any text needs for the target recall, the groups of candidates, and their sizes.
 
-    A link matches in a tree with a chance of at least `threshold ** prefix`, so the matches seen at any
-    prefix bound the number of partners that the average text can have, and hence can miss.
+    All texts are first matched at the longest prefix that suffices for a single partner. A link matches there in
+    a tree with a chance of at least `threshold ** prefix`. So a text's matches bound the partners that it can
+    have, and hence can miss. Only the texts with too many go up the tries, so a cluster costs others nothing.
     """
-    count, allowed = items.count(), 1 - forest.target_recall
-    prefixes = range(forest.depth, 0, -1)
-    longest = next((prefix for prefix in prefixes if forest.miss_chance(prefix) <= allowed), None)
-    shortest = next((prefix for prefix in prefixes if forest.miss_chance(prefix) * max(count, 1) <= allowed), None)
+    count, allowed = max(items.count(), 1), 1 - forest.target_recall
+    prefixes = [prefix for prefix in range(forest.depth, 0, -1) if forest.miss_chance(prefix) <= allowed]
+    shortest = next((prefix for prefix in prefixes if forest.miss_chance(prefix) * count <= allowed), None)
     if shortest is None:
         raise ValueError("the forest has too few trees for this threshold and recall")
-    tries, partners = _tries(items, forest, shortest), count
-    for prefix in range(longest, shortest - 1, -1):
-        node_of_trie = F.xxhash64(F.substring("label", 1, (1 + prefix) * _DIGIT.itemsize))
-        candidates = tries.where(F.col("matched") >= prefix).select(node_of_trie.alias("group"), "node")
-        groups = group_sizes(candidates)
-        matches = groups.selectExpr("sum(double(size) * (size - 1))").first()[0] or 0
-        partners = min(partners, matches / (max(count, 1) * forest.trees * forest.threshold**prefix))
-        if partners * forest.miss_chance(prefix) <= allowed:
-            break
-    return prefix, candidates, groups
+    tries, longest = _tries(items, forest, shortest), prefixes[0]
+
+    def sifted(entries: DataFrame) -> DataFrame:
+        return close_groups(entries.join(items.select("node", "code"), "node"), forest.code_radius(allowed / count))
+
+    candidates = sifted(_under_nodes(tries.withColumn("prefix", F.lit(longest))))
+    groups = group_sizes(candidates)
+    partners = F.sum(F.col("times") * (F.col("size") - 1)) / (forest.trees * forest.threshold**longest)
+    enough = (F.when(partners * forest.miss_chance(prefix) <= allowed, prefix) for prefix in prefixes)
+    needed = F.greatest(*enough, F.lit(shortest)).alias("prefix")
+    needs = materialize(look_up(candidates, groups, "group").groupBy("node").agg(needed).where(f"prefix < {longest}"))
+    if not (shortened := needs.agg(F.collect_set("prefix")).first()[0]):
+        return longest, candidates.drop("times"), groups
+    wanted = materialize(_under_nodes(tries.join(needs, "node")).select("bucket").distinct())
+    higher_up = _under_nodes(tries.withColumn("prefix", F.explode(F.lit(shortened))))
+    both = candidates.join(needs, "node", "left_anti").unionByName(sifted(balanced_join(higher_up, wanted, ["bucket"])))
+    candidates = materialize(both.select("group", "node").distinct())
+    return min(shortened), candidates, group_sizes(candidates)
 
 
 def _index(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and one item for each distinct text among them."""
     limit_text_batches(documents.sparkSession)
     texts = keyed_texts(documents)
-    schema = f"key {type_of(texts, 'document')}, digest binary, n_bytes long, labels binary"
+    schema = f"key {type_of(texts, 'document')}, digest binary, n_bytes long, labels binary, code binary"
     members = numbered(texts.mapInArrow(lambda batches: _sign(batches, forest), schema), "row")
     items = (
         members.where("digest IS NOT NULL")
-        .groupBy("digest", "n_bytes", "labels")
+        .groupBy("digest", "n_bytes", "labels", "code")
         .agg(F.count("*").alias("size"), F.min(F.struct("key", "row")).alias("first"))
     )
     return members.select("key", "row", "digest"), numbered(items, "node")
@@ -187,7 +216,8 @@ def join_similar(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Words are the lower-cased parts of the whole text between white space, and a text shorter than a
     shingle is one shingle. `n_links` counts the other rows that are similar enough, copies and repeated
     rows included. `class_id` is the least `doc_id` that links lead to, null only if there is no other,
-    and exactly one row of a class is `kept`. Null, empty and blank texts link with nothing.
+    and exactly one row of a class is `kept`. Null, empty and blank texts link with nothing. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return _link(documents, forest).selectExpr("key.doc_id", "leader.doc_id AS class_id", "n_links", "kept")
 

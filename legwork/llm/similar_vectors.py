@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by iterative quantisation (Gong and Lazebnik, 2011) and multi-index hashing.
 
 Learned rotations turn each vector into a balanced binary code. The code is cut into substrings, each
-the key of one table (Norouzi, Punjani and Fleet, 2012). Vectors that share a key, and whose whole
-codes are close in Hamming distance, are then compared by the cosine of the originals.
+the key of one table (Norouzi, Punjani and Fleet, 2012). Learned bits keep a topic together, so they say
+little about vectors within one. Those that share a key are therefore sifted by the Hamming distance of
+a sketch of fixed size, however crowded the bucket, and then compared by the cosine of the originals.
 """
 
 import math
@@ -14,18 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import binaries, flat_bytes, ranges, whole_groups
+from legwork.llm.arrays import binaries, ranges
+from legwork.llm.close_codes import close_groups, radius_for
 from legwork.llm.corpus import bounded_sample, lot, numbered
-from legwork.llm.links import BLOCK_ITEMS, group_sizes, least_connected, link
+from legwork.llm.links import BLOCK_ITEMS, group_sizes, link
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import broadcast_if_small, over_all_tasks
 
 _BITS_PER_ROTATION = 128
 _ALTERNATIONS = 30
 _MAX_TABLES = 256
 _PROBES = 4000
 _VECTORS_PER_BUCKET = 2
-_HAMMING_ROWS = 256
+_SKETCH_BITS = 1024
+_KEY_STEP = 6
+_MAX_KEY_BITS = 54
+_ROWS_AT_ONCE = 1024
+# Shuffling and sorting one entry of a table takes about as long as this many comparisons of sketches.
+_ENTRY_COST = 200
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -57,19 +63,25 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Codes of `tables` keys with `key_bits` each. Codes more than `radius` bits apart are not candidates."""
+    """Codes of `tables` keys with `key_bits` each, and sketches: a vector's sides of some random `planes`.
+
+    Vectors whose sketches are more than `radius` bits apart are not candidates.
+    """
 
     centre: np.ndarray
     projection: np.ndarray
     key_bits: int
+    planes: np.ndarray
     radius: int
 
     @property
     def tables(self) -> int:
         return self.projection.shape[1] // self.key_bits
 
-    def bits(self, directions: np.ndarray) -> np.ndarray:
-        return (directions - self.centre) @ self.projection > 0
+    def keys(self, directions: np.ndarray) -> np.ndarray:
+        """Each direction's bucket in each table. Those of different tables differ."""
+        bits = ((directions - self.centre) @ self.projection > 0).reshape(len(directions), self.tables, -1)
+        return bits @ (1 << np.arange(self.key_bits)) * _MAX_TABLES + np.arange(self.tables)
 
 
 def _probes(sample: np.ndarray, threshold: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -80,77 +92,72 @@ def _probes(sample: np.ndarray, threshold: float, random: np.random.Generator) -
     return origins, threshold * origins + math.sqrt(1 - threshold**2) * sideways
 
 
+def _random_planes(dimension: int, random: np.random.Generator) -> np.ndarray:
+    """Normals in orthogonal sets. Each parts two vectors with a chance of their angle over π."""
+    width = min(dimension, _SKETCH_BITS)
+    sets = np.linalg.qr(random.standard_normal((math.ceil(_SKETCH_BITS / width), dimension, width)))[0]
+    return np.hstack(sets)[:, :_SKETCH_BITS]
+
+
 def fit_quantiser(sample: np.ndarray, count: int, threshold: float, target_recall: float) -> Quantiser:
     """Learn codes for `count` vectors from a `sample` of their directions.
 
-    Keys grow with the logarithm of `count`, which keeps buckets small. Rotations, and so tables, are
-    added until `target_recall` of the probe pairs share a key. Should that take too many tables, the
-    keys are shortened instead.
+    Rotations, and so tables, are added until `target_recall` of the probe pairs share a key. Keys start at the
+    logarithm of `count`. Where the sample's buckets are crowded all the same, they grow for as long as that
+    saves more comparisons than the added tables cost. Should there be too many tables, they shrink instead.
+    A sample that no key can divide, such as a single vector, gets one bucket and is left to the sketches.
     """
     random, centre = np.random.default_rng(0), sample.mean(axis=0)
     centred = sample - centre
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -_BITS_PER_ROTATION:]
     points = (centred @ axes).astype(np.float32)
     origins, neighbours = (side - centre for side in _probes(sample, threshold, random))
-    key_bits = max(1, math.ceil(math.log2(count / _VECTORS_PER_BUCKET)))
-    projection, flips = np.zeros((len(centre), 0)), np.zeros((_PROBES, 0), bool)
-    while True:
-        tables = min(_MAX_TABLES, flips.shape[1] // key_bits)
-        same_key = ~flips[:, : tables * key_bits].reshape(_PROBES, tables, key_bits).any(axis=2)
-        enough = np.logical_or.accumulate(same_key, axis=1).mean(axis=0) >= target_recall
-        if enough.any():
-            used = (enough.argmax() + 1) * key_bits
-            return Quantiser(centre, projection[:, :used], key_bits, int(flips[:, :used].sum(axis=1).max()))
-        if tables < _MAX_TABLES:
-            more = axes @ learn_rotation(points, random)
-            projection = np.hstack([projection, more])
-            flips = np.hstack([flips, (origins @ more > 0) != (neighbours @ more > 0)])
-        elif key_bits > 1:
-            key_bits -= 1
-        else:
-            return Quantiser(centre, np.zeros((len(centre), 1)), 1, 0)
+    parted = math.acos(threshold) / math.pi
+    radius = radius_for(np.array([1 - parted, parted]), _SKETCH_BITS, (1 - target_recall) / 10)
+    planes, rotations, flips = _random_planes(len(centre), random), [], []
+
+    def with_keys_of(key_bits: int) -> Quantiser | None:
+        found = np.zeros(_PROBES, bool)
+        for end in range(key_bits, _MAX_TABLES * key_bits + 1, key_bits):
+            while len(flips) < end:
+                rotations.append(axes @ learn_rotation(points, random))
+                flips.extend(((origins @ rotations[-1] > 0) != (neighbours @ rotations[-1] > 0)).T)
+            found |= ~np.any(flips[end - key_bits : end], axis=0)
+            if found.mean() >= target_recall:
+                return Quantiser(centre, np.hstack(rotations)[:, :end], key_bits, planes, radius)
+        return None
+
+    def cost(quantiser: Quantiser) -> float:
+        """The work for one vector, in comparisons of sketches."""
+        sizes = np.unique(quantiser.keys(sample), return_counts=True)[1]
+        return quantiser.tables * _ENTRY_COST + count * (sizes * (sizes - 1)).sum() / len(sample) ** 2
+
+    first_try = max(1, math.ceil(math.log2(count / _VECTORS_PER_BUCKET)))
+    if not (best := next(filter(None, map(with_keys_of, range(first_try, 0, -1))), None)):
+        return Quantiser(centre, np.zeros((len(centre), 1)), 1, planes, radius)
+    while cost(best) > 2 * best.tables * _ENTRY_COST and best.key_bits + _KEY_STEP <= _MAX_KEY_BITS:
+        if not (longer := with_keys_of(best.key_bits + _KEY_STEP)) or cost(longer) >= cost(best):
+            break
+        best = longer
+    return best
 
 
 def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bits = quantiser.bits(_directions(batch["vector"], len(quantiser.centre)))
-        keys = bits.reshape(len(bits), quantiser.tables, -1) @ (1 << np.arange(quantiser.key_bits))
-        keys = keys * _MAX_TABLES + np.arange(quantiser.tables)
-        buckets = pa.FixedSizeListArray.from_arrays(keys.ravel(), quantiser.tables).cast(pa.list_(pa.int64()))
-        code = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1)
-        yield pa.record_batch({"node": batch["node"], "code": binaries(code), "buckets": buckets})
-
-
-def _close_codes(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """`bucket, node, root` for codes within `radius` of another in their bucket. Such codes get the same root."""
-    for batch, offsets in whole_groups(batches, "bucket"):
-        nodes = batch["node"].to_numpy()
-        codes = flat_bytes(batch["code"])[0].view(np.uint64).reshape(len(nodes), -1)
-        ends, rows = np.repeat(offsets[1:], np.diff(offsets)), np.arange(len(nodes))
-        pairs = [np.zeros((2, 0), int)]
-        for gap in range(1, np.diff(offsets).max()):
-            rows = rows[rows + gap < ends[rows]]
-            close = rows[np.bitwise_count(codes[rows] ^ codes[rows + gap]).sum(axis=1) <= radius]
-            pairs.append(np.stack([close, close + gap]))
-        pairs = np.hstack(pairs)
-        roots = nodes[least_connected(len(nodes), *pairs)]
-        yield pa.record_batch({"bucket": batch["bucket"], "node": nodes, "root": roots}).take(np.unique(pairs))
+    for whole in batches:
+        for batch in (whole[first : first + _ROWS_AT_ONCE] for first in range(0, len(whole), _ROWS_AT_ONCE)):
+            directions = _directions(batch["vector"], len(quantiser.centre))
+            buckets = pa.FixedSizeListArray.from_arrays(quantiser.keys(directions).ravel(), quantiser.tables)
+            code = binaries(np.packbits(directions @ quantiser.planes > 0, axis=1))
+            yield pa.record_batch({"node": batch["node"], "code": code, "buckets": buckets.cast(pa.list_(pa.int64()))})
 
 
 def _candidates(items: DataFrame, quantiser: Quantiser) -> DataFrame:
-    """`group, node`: the clusters of close codes in each bucket. A crowded bucket is one group as it is."""
+    """`group, node`: the vectors that share a bucket and have close sketches."""
     coded = items.select("node", "vector").mapInArrow(
         lambda batches: _encode(batches, quantiser), "node long, code binary, buckets array<long>"
     )
     entries = materialize(coded).selectExpr("explode(buckets) AS bucket", "node", "code")
-    crowded = broadcast_if_small(materialize(entries.groupBy("bucket").count().where(f"count > {_HAMMING_ROWS}")))
-    close = (
-        over_all_tasks(entries.join(crowded, "bucket", "left_anti"), "bucket")
-        .sortWithinPartitions("bucket", "code", "node")
-        .mapInArrow(lambda batches: _close_codes(batches, quantiser.radius), "bucket long, node long, root long")
-    )
-    unfiltered = entries.join(crowded, "bucket", "left_semi").selectExpr("xxhash64(bucket) AS group", "node")
-    return materialize(unfiltered.union(close.selectExpr("xxhash64(bucket, root)", "node")))
+    return close_groups(entries, quantiser.radius).drop("times")
 
 
 def _sample(items: DataFrame, most: int) -> np.ndarray:
@@ -180,7 +187,7 @@ def link_near_duplicates(
     vectors of different lengths never link.
 
     `component_id` is the least `vec_id` that links lead to, null only if there is no other, and `kept`
-    says whether that is the row's own id.
+    says whether that is the row's own id. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)

@@ -1,7 +1,11 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import udf
 
+from legwork.llm import links
+
 
 @pytest.fixture(scope="session")
 def stored_documents(data_dir) -> list[dict]:
@@ -20,3 +24,18 @@ def no_python_in_tasks(monkeypatch):
 def as_if_large(as_if_large, settings):
     """Also cut the rows that Python gets into small batches, so that groups span several."""
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 23})
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs each similarity join in the test compares exactly."""
+    counts, original = [], links._itineraries
+
+    def counted(*arguments):
+        itineraries = original(*arguments)
+        sides = Counter((row.block, partner) for row in itineraries.collect() for partner in row.partners)
+        counts.append(sum(size * sides[partner, block] for (block, partner), size in sides.items() if block <= partner))
+        return itineraries
+
+    monkeypatch.setattr(links, "_itineraries", counted)
+    return counts

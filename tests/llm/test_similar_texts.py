@@ -73,3 +73,11 @@ def test_the_query_equals_its_sql(spark, data_dir):
     connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
     expected = connection.sql(queries.SIMILAR_DOCUMENTS_SQL).to_arrow_table()
     assert_same_rows(queries.similar_documents(spark, data_dir), expected)
+
+
+def test_a_shared_footer_and_an_unrelated_cluster_cause_no_comparisons(spark, comparisons):
+    with_footer = [(n, f"{prose(n, 60)} {prose('footer', 80)}") for n in range(3000)]
+    cluster = [(5000 + n, edited(prose("one", 300), n, 1)) for n in range(600)]
+    joined = similar_texts.join_similar(documents(spark, with_footer + cluster))
+    assert rows(joined, "doc_id", "n_links") == [(n, 0) for n, _ in with_footer] + [(n, 599) for n, _ in cluster]
+    assert comparisons[0] <= 600**2

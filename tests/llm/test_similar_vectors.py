@@ -71,3 +71,14 @@ def test_the_query_equals_all_pairs(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pydict()
     expected = by_all_pairs(np.array(table["embedding"]), table["vec_id"])
     assert rows(queries.embedding_near_duplicates(spark, data_dir)) == [(*row, row[0] == row[2]) for row in expected]
+
+
+def test_twice_the_loosely_clustered_vectors_take_about_twice_the_comparisons(spark, comparisons):
+    random = np.random.default_rng(4)
+    topics = unit(random.standard_normal((3, 64)))
+    for count in (3000, 6000):
+        loose = turned(topics[np.arange(count) % 3], np.full(count, 0.87), random)
+        vectors = np.vstack([loose, turned(loose[: count // 5], np.full(count // 5, 0.96), random)])
+        linked = similar_vectors.link_near_duplicates(embeddings(spark, enumerate(vectors.tolist())))
+        assert linked.where("n_links > 0").count() >= 0.97 * 2 * count // 5
+    assert comparisons[1] < 3 * comparisons[0] and comparisons[1] < 6000**2 / 1000
