@@ -163,7 +163,8 @@ def find_copies(documents: DataFrame, **index_settings: int) -> DataFrame:
 
     Whole texts are equal if they are identical once each run of ASCII white space is one space. A null
     text is empty. Of equal texts the row with the least `doc_id` stays, and a null id only if there is
-    no other. Repeated rows all count, and exactly one row of every group is `kept`.
+    no other. Repeated rows all count, and exactly one row of every group is `kept`. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     return _verdicts(documents, build_index(documents, **index_settings)).selectExpr(
         "document.doc_id", "first.document.doc_id AS keep_id", "size AS group_size", "kept", "sha256"

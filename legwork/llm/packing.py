@@ -156,6 +156,7 @@ def pack(pieces: DataFrame, window: int = 4096, depth: int = 3, bins: int = 256)
     `pieces` have `doc_id`, `start` and a `length` from 1 to `window`, as `tokens.token_pieces` makes
     them; their other columns come along. A sequence holds at most `window` tokens, without gaps from
     0. Pieces of equal length are placed by `doc_id` and `start`, and repeated pieces each get a place.
+    An empty table gives no rows.
     """
     pieces = numbered(pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece")), "row")
     fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)

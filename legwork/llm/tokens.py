@@ -101,6 +101,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A pre-token among the `whole_tokens` counts as one without being merged; `n_whole_tokens` says how
     many did. Only the others go through the merges. Texts are counted whole, null and empty ones as 0.
     No special token is added, and a special string within a text counts as one token. Nothing is shuffled.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     special = _special_strings(tokenizer)
     # A worker keeps its copy of a broadcast between tasks, and with it the memo.

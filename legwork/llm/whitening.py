@@ -178,7 +178,7 @@ def fit(rows: DataFrame, components: int = 16, column: str = "embedding", tolera
     null, or hold a null or non-finite number, are left out. Shorter ones are filled up with zeros to the
     longest. Directions without variance can't be whitened, so there may be fewer than `components`, and
     none for an empty table or equal vectors. Equal eigenvalues get some orthonormal basis of their space.
-    The largest entry of each component is positive. Only blocks of a few columns are ever fetched.
+    The largest entry of each component is positive. Other columns are ignored, and only thin blocks are fetched.
     """
     if components < 1:
         raise ValueError("at least one component is needed")
