@@ -32,7 +32,9 @@ _HOUR = 3600 * 10**6
 _NEVER = 2**62
 _IS_START = f"departs >= 0 AND departs < {_HOUR}"
 _CELLS_AT_ONCE = 2**21
+# A lane may return, and may scan in a round, this many times the group limit.
 _LABELS_PER_ROW = 8
+_CELLS_PER_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -105,12 +107,13 @@ def _in_tasks(timetables: DataFrame, rules: _Rules) -> DataFrame:
             found.append(pa.table([*keys, *columns], [*_TIMETABLE, "origin", "place", "reached", "rides"]))
         return pa.concat_tables(found)
 
-    # A lane's work is its origins times the calls, and its result at most that many rows.
-    per_lane = _LABELS_PER_ROW * limit(timetables.sparkSession, MAX_GROUP_ROWS)
-    lanes = f"int(least(origins, ceil(origins * calls / {per_lane}))) AS lanes"
+    load = f"origins * greatest(places / {_LABELS_PER_ROW}, calls / {_CELLS_PER_ROW})"
+    lanes = f"int(least(origins, ceil({load} / {limit(timetables.sparkSession, MAX_GROUP_ROWS)}))) AS lanes"
     sizes = (
-        timetables.groupBy(*_TIMETABLE)
-        .agg(F.expr(f"count(DISTINCT if({_IS_START}, place, NULL)) AS origins"), F.count("*").alias("calls"))
+        timetables.groupBy(*_TIMETABLE, "place")
+        .agg(F.expr(f"bool_or({_IS_START}) AS is_origin"), F.count("*").alias("calls"))
+        .groupBy(*_TIMETABLE)
+        .agg(F.count_if("is_origin").alias("origins"), F.count("*").alias("places"), F.sum("calls").alias("calls"))
         .where("origins > 0")
     )
     copies = timetables.join(broadcast_if_small(materialize(sizes.selectExpr(*_TIMETABLE, lanes))), _TIMETABLE)
