@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, broadcast_if_small, limit, shuffle_partitions
+from legwork.runtime.sizing import MAX_GROUP_ROWS, broadcast_if_small, limit, shuffle_partitions
 
 _TRIVIAL_ROWS = 512
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -44,12 +44,6 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def broadcast_if_short(rows: DataFrame, lists: str) -> DataFrame:
-    """Broadcast stored `rows` if the arrays in their column `lists` are short enough in total."""
-    entries = rows.agg(F.sum(F.size(lists) + 1)).first()[0] or 0
-    return F.broadcast(rows) if entries <= limit(rows.sparkSession, MAX_BROADCAST_ROWS) else rows
-
-
 def fair_share(spark: SparkSession, rows: int, most: int) -> int:
     """How many of `rows` one task may be given at once: an even share, unless that is trivial or over `most`."""
     return min(most, max(_TRIVIAL_ROWS, rows // shuffle_partitions(spark)))

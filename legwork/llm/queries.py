@@ -24,6 +24,7 @@ from legwork.runtime.sizing import broadcast_if_small, spread
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 512
+PASSAGE_WORDS = 51
 LOW_QUALITY = "low_quality"
 DOMAIN_CEILINGS = {LOW_QUALITY: 0.02}
 LATTICE_STEPS = 64
@@ -119,13 +120,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return repeats.remove_repeats(_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in repeats of 400 bytes, a digest of the rest, and its words in repeats of 51."""
+    return repeats.remove_repeats(_documents(spark, data_dir), min_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "repeated_words AS n_repeated_words",
     )
 
 

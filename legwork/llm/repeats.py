@@ -9,11 +9,14 @@ if they agree far enough in both directions, which neighbours in the two suffix
 An anchor with too many segments for a task is dealt over lanes. What is left after each lane has
 merged its equal segments is cut into fewer windows each, and grouped anew by all the bytes that those
 windows share. At the latest a group is one window, and all of its segments are equal.
+
+Passages of short words can be many words long and still fall below the least length in bytes. The same
+search finds them in the texts respelled with one code of fixed width per word.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -23,8 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_starts, scramble, sliced, whole_groups
-from legwork.llm.corpus import broadcast_if_short, keyed_texts, limit_text_batches, look_up, type_of
+from legwork.llm.arrays import (
+    binaries,
+    flat_bytes,
+    hashes,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+    sliced,
+    whole_groups,
+    words,
+)
+from legwork.llm.corpus import keyed_texts, limit_text_batches, look_up, type_of
 from legwork.llm.suffix_sort import sort_suffixes
 from legwork.runtime.scratch import materialize
 from legwork.runtime.sizing import broadcast_if_small, over_all_tasks
@@ -33,11 +47,20 @@ _WINDOWS_AT_ONCE = 2**16
 _REMEMBERED_SEGMENTS = 50_000
 _NARROWING = 8
 _LOW_HALF = np.uint64(2**32 - 1)
+_WORD_CODE = np.dtype("<u4")
+
+
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found, counts = words(texts)
+    return hashes(found).astype(_WORD_CODE).view(np.uint8), offsets_of(counts) * _WORD_CODE.itemsize
 
 
 @dataclass(frozen=True)
 class _Windows:
+    """Windows of `length` bytes in what `spell` makes of some texts: their bytes end to end, and their offsets."""
+
     length: int
+    spell: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = flat_bytes
 
     @property
     def anchor_length(self) -> int:
@@ -84,7 +107,7 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Iter
     for batch in sliced(batches):
         counted = [
             pa.table(found).group_by(["row", "group"], use_threads=False).aggregate([([], "count_all")])
-            for found in windows.segments(*flat_bytes(batch["text"]))
+            for found in windows.segments(*windows.spell(batch["text"]))
         ]
         for part in pa.concat_tables(counted).combine_chunks().to_batches() if counted else []:
             yield pa.record_batch(
@@ -103,9 +126,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Itera
         return segment if seen[segment] < 3 else None
 
     for batch in sliced(batches):
-        data, offsets = flat_bytes(batch["text"])
-        anchors, lanes = (column.to_numpy() for column in batch["wanted"].flatten().sort(by="group").flatten())
-        text = data.tobytes()
+        data, offsets = windows.spell(batch["text"])
+        anchors, firsts = np.unique(batch["group"].flatten(), return_index=True)
+        text, lanes = data.tobytes(), batch["lanes"].flatten().to_numpy()[firsts]
         for found in windows.segments(data, offsets):
             places = np.searchsorted(anchors, found["group"]) % len(anchors)
             found = _chosen(found | {"lanes": lanes[places]}, anchors[places] == found["group"])
@@ -197,9 +220,10 @@ def _repeated_ranges(texts: DataFrame, windows: _Windows, lane_segments: int) ->
         look_up(anchors.drop("times"), recurring, "group")
         .groupBy("document")
         .agg(F.collect_set(F.struct("group", F.ceil(F.col("size") / lane_segments).alias("lanes"))).alias("wanted"))
+        .select("document", "wanted.group", "wanted.lanes")
     )
     place = f"{document}, start long, length long, lead long"
-    segments = texts.join(broadcast_if_short(wanted, "wanted"), "document").mapInArrow(
+    segments = texts.join(broadcast_if_small(wanted), "document").mapInArrow(
         partial(_cut_segments, windows=windows), f"{place}, group long, lanes long, content binary"
     )
     lot = F.xxhash64("document", "start")
@@ -218,6 +242,17 @@ def _repeated_ranges(texts: DataFrame, windows: _Windows, lane_segments: int) ->
         segments = _regroup(unfinished, windows, level, lane_segments)
 
 
+def _words_in_repeats(texts: DataFrame, min_words: int, lane_segments: int) -> DataFrame:
+    """`document, repeated_words`, stored: how many words lie in a repeated run of `min_words`, where any do."""
+    width = _WORD_CODE.itemsize
+    cuts = _repeated_ranges(texts, _Windows(min_words * width, _word_codes), lane_segments)
+    whole_words = f"struct((cut_start + {width - 1}) DIV {width} AS first, cut_end DIV {width} AS end)"
+    runs = f"sort_array(collect_set({whole_words}))"
+    onward = "struct(done.total + greatest(run.end - greatest(run.first, done.end), 0), greatest(run.end, done.end))"
+    covered = f"aggregate({runs}, struct(0L AS total, 0L AS end), (done, run) -> {onward}).total AS repeated_words"
+    return materialize(cuts.groupBy("document").agg(F.expr(covered)))
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         data, offsets = flat_bytes(batch["text"])
@@ -238,23 +273,35 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": np.diff(offsets),
                 "removed": pa.ListArray.from_arrays(first_span.astype(np.int32), spans),
                 "kept": binaries(kept, offsets - offsets_of(ends - starts)[first_span]),
+                **{name: batch[name] for name in batch.schema.names[3:]},
             }
         )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400, lane_segments: int = 4096) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_length: int = 400, lane_segments: int = 4096, min_words: int | None = None
+) -> DataFrame:
     """`doc_id, n_bytes, removed, kept` for every row, with or without an id.
 
     A byte of the whole UTF-8 text is removed if it lies in a string of `min_length` bytes that also starts
     elsewhere, in the same text or another. All occurrences go, so repeated rows lose everything, unless
     they are shorter than that. `removed` lists the maximal runs as `start, end`, and `kept` is the other
     bytes, which need not be valid UTF-8. A null text is empty. `lane_segments` is about the most segments
-    that are sorted together; it never changes the result.
+    that are sorted together; it never changes the result. Other columns are ignored, and an empty table
+    gives no rows.
+
+    With `min_words`, a further column `repeated_words` counts the words that lie in a repeated run of that
+    many, however few bytes it has. Words are lower-cased, split at white space, and compared by a 32-bit
+    hash. They are only counted, not removed.
     """
     limit_text_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     cuts = _repeated_ranges(texts, _Windows(min_length), lane_segments)
     cuts = materialize(cuts.groupBy("document").agg(F.collect_set(F.struct("cut_start", "cut_end")).alias("cuts")))
-    marked = texts.join(broadcast_if_short(cuts, "cuts"), "document", "left").select("document.doc_id", "text", "cuts")
+    marked, columns = texts.join(broadcast_if_small(cuts), "document", "left"), ["document.doc_id", "text", "cuts"]
     found = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    if min_words:
+        marked = marked.join(broadcast_if_small(_words_in_repeats(texts, min_words, lane_segments)), "document", "left")
+        columns, found = [*columns, "coalesce(repeated_words, 0) AS repeated_words"], f"{found}, repeated_words long"
+    marked = marked.selectExpr(*columns)
     return marked.mapInArrow(_cut_out, f"doc_id {type_of(marked, 'doc_id')}, {found}")

@@ -74,9 +74,29 @@ def test_an_empty_table_has_no_repeats(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def words_in_repeated_runs(texts: list[str | None]) -> list[int]:
+    worded = [(text or "").lower().split() for text in texts]
+    runs = [[hash(tuple(own[start : start + 51])) for start in range(len(own) - 50)] for own in worded]
+    times = Counter(run for own in runs for run in own)
+    return [len({start + n for start, run in enumerate(own) if times[run] > 1 for n in range(51)}) for own in runs]
+
+
 def test_the_query_equals_counting_all_windows(spark, data_dir, stored_documents):
     expected = by_counting_windows([(row["doc_id"], row["text"]) for row in stored_documents], 400)
+    word_counts = words_in_repeated_runs([row["text"] for row in stored_documents])
     assert rows(queries.repeated_passages(spark, data_dir)) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(expected, word_counts)
     ]
+
+
+def test_passages_of_many_short_words_are_counted_though_nothing_is_removed(spark, either_plan):
+    short = [f"w{number}" for number in range(70)]
+    texts = [f"{prose(n, 30)} {' '.join(short[n:][:length])} end{n}" for n, length in enumerate([70, 60, 51, 50])]
+    texts += ["\n".join(short).upper(), "ha " * 52, "ho " * 51]
+    texts += [f"{prose(n, 9)} {prose('common', 55)} {prose(n // 2, 40 + n)}" for n in range(100, 130)]
+    corpus = [*enumerate(texts), *odd_rows()]
+    counts = words_in_repeated_runs([row[1] for row in corpus])
+    found = repeats.remove_repeats(documents(spark, corpus), lane_segments=20, min_words=51)
+    assert rows(found, "doc_id", "repeated_words") == in_order((row[0], count) for row, count in zip(corpus, counts))
+    assert rows(found.where("doc_id < 7"), "size(removed)") == [(0,)] * 7
