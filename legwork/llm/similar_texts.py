@@ -147,10 +147,24 @@ def _tries(items: DataFrame, forest: Forest, shortest: int) -> DataFrame:
     )
 
 
+def _head(prefix: int | str) -> str:
+    """The trie node that a `label` lies under after `prefix` digits."""
+    return f"substring(label, 1, (1 + {prefix}) * {_DIGIT.itemsize})"
+
+
 def _under_nodes(tries: DataFrame) -> DataFrame:
     """`bucket, node`: each label under the trie node at its `prefix`, unless it is alone there."""
-    bucket = f"xxhash64(substring(label, 1, (1 + prefix) * {_DIGIT.itemsize})) AS bucket"
-    return tries.where("matched >= prefix").selectExpr(bucket, "node")
+    return tries.where("matched >= prefix").selectExpr(f"xxhash64({_head('prefix')}) AS bucket", "node")
+
+
+def _topmost_nodes(tries: DataFrame, prefixes: list[int]) -> DataFrame:
+    """The `bucket` of each trie node that a label wants at its `prefix`, unless one above it is wanted too."""
+    nodes = tries.where("matched >= prefix").selectExpr("prefix", f"{_head('prefix')} AS label").distinct()
+    for prefix in sorted(prefixes)[:-1]:
+        nodes = materialize(nodes)
+        above = nodes.where(f"prefix = {prefix}").selectExpr("label AS ancestor")
+        nodes = nodes.join(above, F.expr(f"prefix > {prefix} AND {_head(prefix)} = ancestor"), "left_anti")
+    return materialize(nodes.selectExpr("xxhash64(label) AS bucket"))
 
 
 def _descend(items: DataFrame, forest: Forest) -> tuple[int, DataFrame, DataFrame]:
@@ -168,7 +182,8 @@ def _descend(items: DataFrame, forest: Forest) -> tuple[int, DataFrame, DataFram
     tries, longest = _tries(items, forest, shortest), prefixes[0]
 
     def sifted(entries: DataFrame) -> DataFrame:
-        return close_groups(entries.join(items.select("node", "code"), "node"), forest.code_radius(allowed / count))
+        with_codes = materialize(entries.join(items.select("node", "code"), "node"))
+        return close_groups(with_codes, forest.code_radius(allowed / count))
 
     candidates = sifted(_under_nodes(tries.withColumn("prefix", F.lit(longest))))
     groups = group_sizes(candidates)
@@ -178,7 +193,7 @@ def _descend(items: DataFrame, forest: Forest) -> tuple[int, DataFrame, DataFram
     needs = materialize(look_up(candidates, groups, "group").groupBy("node").agg(needed).where(f"prefix < {longest}"))
     if not (shortened := needs.agg(F.collect_set("prefix")).first()[0]):
         return longest, candidates.drop("times"), groups
-    wanted = materialize(_under_nodes(tries.join(needs, "node")).select("bucket").distinct())
+    wanted = _topmost_nodes(tries.join(needs, "node"), shortened)
     higher_up = _under_nodes(tries.withColumn("prefix", F.explode(F.lit(shortened))))
     both = candidates.join(needs, "node", "left_anti").unionByName(sifted(balanced_join(higher_up, wanted, ["bucket"])))
     candidates = materialize(both.select("group", "node").distinct())

@@ -81,3 +81,17 @@ def test_a_shared_footer_and_an_unrelated_cluster_cause_no_comparisons(spark, co
     joined = similar_texts.join_similar(documents(spark, with_footer + cluster))
     assert rows(joined, "doc_id", "n_links") == [(n, 0) for n, _ in with_footer] + [(n, 599) for n, _ in cluster]
     assert comparisons[0] <= 600**2
+
+
+def test_clusters_of_different_sizes_sift_each_label_once_higher_up(spark, monkeypatch):
+    sift, most_entries = similar_texts.close_groups, []
+
+    def watched(entries, radius):
+        most_entries.append(max(rows(entries.groupBy("node").count(), "count"))[0])
+        return sift(entries, radius)
+
+    monkeypatch.setattr(similar_texts, "close_groups", watched)
+    corpus = [(n, edited(prose(n < 8, 300), n, 1 + 5 * (n % 10 == 9))) for n in range(40)]
+    joined = similar_texts.join_similar(documents(spark, corpus))
+    assert rows(joined, "doc_id", "n_links", "class_id") == by_all_pairs(corpus)
+    assert len(most_entries) == 2 and max(most_entries) <= Forest.trees
