@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import accumulate, combinations_with_replacement, groupby
 
 import numpy as np
@@ -33,6 +34,25 @@ def test_a_plan_has_one_place_for_every_piece(counts, depth):
     assert [placed[length + 1] for length in range(len(counts))] == counts
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], window: int, free: int = 0) -> int:
+    """By trying every order of the pieces, with a new sequence whenever the next doesn't fit."""
+    outcomes = [0] if not lengths else []
+    for place, length in enumerate(lengths):
+        rest, opens = lengths[:place] + lengths[place + 1 :], length > free
+        outcomes.append(opens + fewest_sequences(rest, window, (window if opens else free) - length))
+    return min(outcomes)
+
+
+def test_small_packings_are_within_one_sequence_of_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(1), []
+    for _ in range(150):
+        lengths = np.sort(random.integers(1, random.choice([7, 10, 17]), 10))
+        planned = sum(layout.repeats for layout in packing.plan(np.bincount(lengths, minlength=17)))
+        excess.append(planned - fewest_sequences(tuple(lengths.tolist()), 16))
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.1
+
+
 def test_repeats_meet_the_conditions_of_a_least_squares_optimum():
     combinations = np.array([bins for bins in combinations_with_replacement(range(33), 3) if sum(bins) == 32])
     counts = np.append(0.0, np.random.default_rng(0).integers(0, 1000, 32))

@@ -82,3 +82,12 @@ def test_twice_the_loosely_clustered_vectors_take_about_twice_the_comparisons(sp
         linked = similar_vectors.link_near_duplicates(embeddings(spark, enumerate(vectors.tolist())))
         assert linked.where("n_links > 0").count() >= 0.97 * 2 * count // 5
     assert comparisons[1] < 3 * comparisons[0] and comparisons[1] < 6000**2 / 1000
+
+
+def test_the_query_links_just_above_the_threshold_and_not_just_below(spark, tmp_path):
+    random = np.random.default_rng(5)
+    origins = random.standard_normal((200, 64))
+    vectors = np.vstack([origins, turned(origins, np.tile([0.950001, 0.949999], 100), random)])
+    embeddings(spark, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    linked = {row for row in rows(queries.embedding_near_duplicates(spark, str(tmp_path))) if row[1]}
+    assert linked <= {(*row, row[0] == row[2]) for row in by_all_pairs(vectors)} and len(linked) >= 190
