@@ -320,18 +320,33 @@ class _Descent:
         return self.stepped(rated, fit.sources, fit.steps).select(rated.columns)
 
 
+def _within_reach(rated: DataFrame, rates: np.ndarray, max_rate: float) -> np.ndarray:
+    """Each domain's tokens if its own documents are used `max_rate` times, and the others at their domains' `rates`."""
+    owned = rated.selectExpr("*", "int(array_position(posteriors, array_max(posteriors))) - 1 AS own")
+    rate = f"if(own = {{}}, {float(max_rate)!r}D, usual)".format
+    sums = (f"sum(weight * posteriors[{k}] * {rate(k)})" for k in range(len(rates)))
+    return np.array(owned.selectExpr("*", f"{_array(rates)}[own] AS usual").selectExpr(*sums).first())
+
+
 def _default_targets(
-    shares: np.ndarray, available: np.ndarray, held: np.ndarray, sources: _Groups, max_rate: float, max_unmet: float
+    rated: DataFrame, domains: _Groups, held: np.ndarray, sources: _Groups, max_rate: float, max_unmet: float
 ) -> tuple[np.ndarray, Column]:
     """The tokens that each domain and each source gives to the largest mix that keeps close to their shares.
 
     A domain that is `held` takes over no share of another. Nor may a source fill its own share with it.
+    A scarce domain also has tokens in the documents of domains that are thinned. It is not asked for those:
+    no rates could deliver them, and the descent would creep after them for hundreds of passes.
     """
+    shares, available = domains.share, domains.available
     free = _Groups.of_arrays(shares[~held], available[~held])
     most = float(available.sum()) if sources.sums((sources.share > 0, sources.share))[0] else 0.0
     budget = min(_largest_mix(groups, most, max_rate, max_unmet) for groups in (free, sources))
-    level = _level(free, free.share, max_rate * free.available, budget * free.share.sum())
-    targets = np.where(held, budget * shares, np.minimum(level * shares, max_rate * available))
+
+    def up_to(caps: np.ndarray) -> np.ndarray:
+        level = _level(free, free.share, caps[~held], budget * free.share.sum())
+        return np.where(held, budget * shares, np.minimum(level * shares, caps))
+
+    targets = up_to(_within_reach(rated, up_to(max_rate * available) / np.where(available, available, 1), max_rate))
     top_rates = np.divide(targets, available, out=np.full(len(held), np.inf), where=held & (available > 0))
     cap = F.expr(_total(f"array({', '.join(f'{min(r, max_rate)}D * tokens_{k}' for k, r in enumerate(top_rates))})"))
     return targets, F.least(_level(sources, sources.share, cap, float(targets.sum())) * sources.share, cap)
@@ -367,7 +382,8 @@ def _rates(
         sources = _with_shares(sources, source_weights or {}, flattening, max_gain)
         if token_budget is None:
             held = np.isin(classifier.domains, list(thinned.keys() - (domain_weights or {}).keys())) | (shares == 0)
-            targets, target = _default_targets(shares, available, held, _Groups.of_table(sources), max_rate, max_unmet)
+            by_domain, by_source = _Groups.of_arrays(shares, available), _Groups.of_table(sources)
+            targets, target = _default_targets(rated, by_domain, held, by_source, max_rate, max_unmet)
         else:
             targets, target = shares * token_budget, F.col("share") * token_budget
         rated = rated.withColumn("rate", F.lit(float(min(targets.sum() / total, max_rate))))
