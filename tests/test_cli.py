@@ -1,6 +1,7 @@
 import pytest
 
 from legwork.cli import main
+from legwork.sources.timetable_feed import TimetableFeed
 from tests.support import PlainSql, assert_same_rows
 
 
@@ -19,6 +20,11 @@ def test_jobs_run_from_the_command_line(spark, tiny_dir, tmp_path, warehouse):
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")), plain.result("orphan_routes"))
 
 
+def test_a_timetable_is_published_from_the_command_line(spark, tiny_dir, tiny_plain, tmp_path):
+    main(["export-timetable", "--source", tiny_dir, "--feed", str(tmp_path)])
+    assert_same_rows(TimetableFeed(spark, str(tmp_path)).stop_times(), tiny_plain.result("export_timetable"))
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["daily-ingest", "--source", "a", "--staging", "b", "--warehouse", "c", "--today", "2024-03-07"])
