@@ -6,6 +6,10 @@ between two pings is the likelier the closer its length along the roads is to th
 
 Candidates and moves are joins. Vehicles repeat the same moves day after day, so each distinct pair
 of segments is routed once. Only the choice of the best sequence runs in Python; see `viterbi`.
+
+There are several moves to a ping, so they stay in the task that makes them. Whole vehicle days are dealt
+into blocks, and roads and routes are sent to the blocks that need them. Making the moves twice, to ask
+for routes and to use them, costs less than storing and shuffling them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +20,9 @@ from legwork.functions.times import gap_exceeds, seconds_between
 from legwork.operators import routing, viterbi
 from legwork.operators.matching import NetworkIndex
 from legwork.operators.pings import JUMP_METRES, JUMP_METRES_PER_SECOND
-from legwork.operators.sequences import TRACKER_DAY, OrderedGroups, per_group
-from legwork.runtime.scratch import materialize, materialize_all
-from legwork.runtime.sizing import MAX_TRACE_POINTS, limit
+from legwork.operators.sequences import OrderedGroups
+from legwork.runtime.scratch import materialize
+from legwork.runtime.sizing import MAX_TRACE_POINTS, TASK_ROWS, broadcast_if_small, by_group_size, limit, tasks_for
 from legwork.schemas import VEHICLE_DAY
 
 GPS_NOISE_METRES = 10.0
@@ -30,17 +34,45 @@ _FIX_ORDER = ["timestamp", "x", "y"]
 _SEGMENT = ["city_id", "road_id", "segment"]
 _FROM_SEGMENT = ["city_id", "from_road", "from_segment"]
 _SEGMENT_PAIR = [*_FROM_SEGMENT, "road_id", "segment"]
+_SHARES_PER_BLOCK = 8
+
+
+def _with_block(points: DataFrame, tasks: int) -> DataFrame:
+    """Add one of `tasks` blocks to each vehicle's day. Vehicles of one route, which share roads, get few blocks."""
+    vehicle, share = ["city_id", "uniqueid"], limit(points.sparkSession, TASK_ROWS) // _SHARES_PER_BLOCK + 1
+    earlier = "sum(pings) OVER (PARTITION BY city_id ORDER BY bus_id, uniqueid) - pings"
+    shares = materialize(
+        points.groupBy(*vehicle)
+        .agg(F.count("*").alias("pings"), F.min("bus_id").alias("bus_id"))
+        .selectExpr(
+            f"xxhash64({', '.join(vehicle)}) AS vehicle",
+            f"hash(city_id) + ({earlier}) DIV {share} AS first_share",
+            f"pings DIV {share} + 1 AS shares",
+        )
+        .dropDuplicates(["vehicle"])
+    )
+    block = f"coalesce(int(pmod(first_share + pmod(unix_date(day), shares), {tasks})), 0) AS block"
+    keyed = points.withColumn("vehicle", F.xxhash64(*vehicle))
+    return keyed.join(broadcast_if_small(shares), "vehicle").selectExpr(*points.columns, block)
 
 
-def candidate_moves(points: DataFrame, index: NetworkIndex, max_silence: int, split: bool) -> DataFrame:
+def candidate_moves(points: DataFrame, index: NetworkIndex, max_silence: int, split: bool, tasks: int) -> DataFrame:
     """One row per fix, road that it may be on, and road that the fix before it may be on.
 
     A fix is a distinct ping with a road in reach; on each such road it has one nearest spot, a
     `fraction` of the way along a `segment`. The `from_` columns are null after a long silence.
     `max_metres` is the farthest that the vehicle can have come since the fix before, short of a jump.
+
+    The moves are partitioned by `block`, one of `tasks`. A block holds whole days, or with `split` whole pieces.
     """
-    day, fix = OrderedGroups(VEHICLE_DAY, _FIX_ORDER, split), [*VEHICLE_DAY, *_FIX_ORDER]
-    near = index.join(points, index.roads, f"{geo.segment_distance()} <= {index.radius}D", "inner").selectExpr(
+    keys = VEHICLE_DAY if split else [*VEHICLE_DAY, "block"]
+    day, fix = OrderedGroups(keys, _FIX_ORDER, split), [*keys, *_FIX_ORDER]
+    in_reach = f"{geo.segment_distance()} <= {index.radius}D"
+    if split:
+        pairs = index.join(points, index.roads, in_reach, "inner")
+    else:
+        pairs = index.join_in_blocks(_with_block(points, tasks), index.roads, in_reach, tasks)
+    near = pairs.selectExpr(
         *(f"point.{column}" for column in fix),
         "road_id",
         "segment",
@@ -50,17 +82,16 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, max_silence: int, sp
     fixes = (
         near.groupBy(*fix, "road_id")
         .agg(F.expr("min(struct(off_metres, road_id, segment, fraction)) AS spot"))
-        .transform(day.gather)
         .groupBy(*fix)
         .agg(F.collect_list("spot").alias("spots"))
     )
     linked = f"if({gap_exceeds('previous.timestamp', 'timestamp', max_silence)}, NULL, previous.spots)"
     seconds = seconds_between("previous.timestamp", "timestamp")
-    return (
+    moves = (
         day.with_count(fixes, "position", carried=[*_FIX_ORDER, "spots"])
         .selectExpr("*", f"explode_outer({linked}) AS before")
         .selectExpr(
-            *VEHICLE_DAY,
+            *keys,
             f"(position - 1) DIV {limit(points.sparkSession, MAX_TRACE_POINTS)} AS piece",
             "position",
             "timestamp",
@@ -72,20 +103,24 @@ def candidate_moves(points: DataFrame, index: NetworkIndex, max_silence: int, sp
             "inline(spots)",
         )
     )
+    if not split:
+        return moves
+    block = F.pmod(F.hash(*viterbi.PIECE), F.lit(tasks))
+    return materialize(moves).withColumn("block", block).repartitionById(tasks, "block")
 
 
 def connections(moves: DataFrame, graph: DataFrame) -> DataFrame:
     """For each pair of segments in a move: the ends, 0 or 1, by which they are closest, and the way between."""
     ends = graph.selectExpr(
-        *_SEGMENT,
-        "length",
-        "posexplode(array(struct(node1 AS node, x1 AS x, y1 AS y), struct(node2 AS node, x2 AS x, y2 AS y)))",
+        *_SEGMENT, "length", "array(struct(node1 AS node, x1 AS x, y1 AS y), struct(node2 AS node, x2 AS x, y2 AS y))"
     )
     requests = (
         moves.groupBy(*_SEGMENT_PAIR)
         .agg(F.max("max_metres").alias("max_metres"))
-        .join(ends.toDF(*_FROM_SEGMENT, "from_length", "leaves_by", "origin"), _FROM_SEGMENT)
-        .join(ends.toDF(*_SEGMENT, "length", "enters_by", "target"), _SEGMENT)
+        .join(ends.toDF(*_FROM_SEGMENT, "from_length", "origins"), _FROM_SEGMENT)
+        .join(ends.toDF(*_SEGMENT, "length", "targets"), _SEGMENT)
+        .selectExpr("* EXCEPT (origins)", "posexplode(origins) AS (leaves_by, origin)")
+        .selectExpr("* EXCEPT (targets)", "posexplode(targets) AS (enters_by, target)")
     )
     return (
         routing.shortest_routes(requests, graph)
@@ -95,7 +130,7 @@ def connections(moves: DataFrame, graph: DataFrame) -> DataFrame:
     )
 
 
-def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
+def _with_costs(moves: DataFrame, routes: DataFrame) -> DataFrame:
     """The negative log-likelihoods of each spot and move, as integers. A move without a route in reach has none."""
     stays = "from_road = road_id AND from_segment = segment"
     road_metres = f"""CASE
@@ -103,7 +138,8 @@ def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
         WHEN metres <= max_metres
         THEN abs(leaves_by - from_fraction) * from_length + metres + abs(fraction - enters_by) * length
     END"""
-    return moves.join(connections(moves, graph), _SEGMENT_PAIR, "left").selectExpr(
+    return moves.join(routes.hint("shuffle_hash"), ["block", *_SEGMENT_PAIR], "left").selectExpr(
+        "block",
         *viterbi.PIECE,
         "position",
         "timestamp",
@@ -111,6 +147,7 @@ def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
         "segment",
         "from_road",
         f"if({stays}, NULL, via) AS via",
+        f"bigint(if({stays}, 0, coalesce(array_size(via) + 1, 0))) AS steps",
         f"bigint(rint(pow(off_metres / {GPS_NOISE_METRES}D, 2) / 2 * {_COST_UNITS})) AS spot_cost",
         f"bigint(rint(abs({road_metres} - straight_metres) / {USUAL_DETOUR_METRES}D * {_COST_UNITS})) AS move_cost",
     )
@@ -119,11 +156,10 @@ def _with_costs(moves: DataFrame, graph: DataFrame) -> DataFrame:
 def _as_steps(chosen: DataFrame) -> DataFrame:
     """One row per segment that the chosen moves enter. A move within a segment has no `via` and adds none."""
     here = "array(struct(road_id, segment))"
-    step = F.row_number().over(Window.partitionBy(*viterbi.PIECE, "chain").orderBy("position", "place"))
     return (
         chosen.withColumn("driven", F.expr(f"if(position = chain, {here}, concat(via, {here}))"))
         .selectExpr("*", "size(driven) - 1 AS last_place", "posexplode(driven) AS (place, entered)")
-        .withColumn("step", step)
+        .withColumn("step", F.expr("coalesce(int(steps - last_place + place), 0)"))
         .selectExpr(*viterbi.PIECE, "chain", "step", "entered.*", "timestamp", "place = last_place AS observed")
     )
 
@@ -136,6 +172,24 @@ def _across_pieces(steps: DataFrame) -> DataFrame:
     return steps.join(earlier, part).withColumn("step", F.expr("int(step + earlier)")).select(*steps.columns)
 
 
+def _decoded(moves: DataFrame, graph: DataFrame, tasks: int) -> DataFrame:
+    """The steps along the likeliest of `candidate_moves`. One pass finds the routes to ask for and the long days."""
+    long_day = f"if(piece = 1, struct({', '.join(VEHICLE_DAY)}), NULL) AS long_day"
+    asked = materialize(
+        moves.groupBy("block", *_SEGMENT_PAIR, F.expr(long_day)).agg(F.max("max_metres").alias("max_metres"))
+    )
+    routes = asked.select("block", *_SEGMENT_PAIR).repartition(*_SEGMENT_PAIR).distinct()
+    routes = routes.join(connections(asked, graph), _SEGMENT_PAIR)
+    long_days = asked.where("long_day IS NOT NULL").select("long_day.*")
+    if long_days.isEmpty():
+        return _as_steps(viterbi.most_likely(_with_costs(moves, routes.repartitionById(tasks, "block")))).drop("piece")
+    costed = _with_costs(moves, materialize(routes).repartitionById(tasks, "block"))
+    long_days = materialize(long_days.distinct())
+    whole, cut = (costed.join(broadcast_if_small(long_days), VEHICLE_DAY, how) for how in ("left_anti", "left_semi"))
+    across = _across_pieces(_as_steps(viterbi.most_likely(cut, long_days)))
+    return _as_steps(viterbi.most_likely(whole)).unionByName(across).drop("piece")
+
+
 def road_paths(
     pings: DataFrame, index: NetworkIndex, graph: DataFrame, max_silence: int = MAX_SILENCE_SECONDS
 ) -> DataFrame:
@@ -146,14 +200,10 @@ def road_paths(
     mere guess. `timestamp` is that of the first ping on or after the segment, and `observed` is false
     for a segment that was passed between two pings.
     """
-    index = index.sized_for(pings)
+    index, tasks = index.sized_for(pings), tasks_for(pings)
+    graph = materialize(graph.select(*_SEGMENT, "length", "node1", "x1", "y1", "node2", "x2", "y2"))
 
-    def moves_of(rows: DataFrame, split: bool) -> DataFrame:
-        return candidate_moves(index.locate(rows), index, max_silence, split)
+    def paths(points: DataFrame, split: bool) -> DataFrame:
+        return _decoded(candidate_moves(points, index, max_silence, split, tasks), graph, tasks)
 
-    moves, graph = materialize_all(per_group(pings, TRACKER_DAY, moves_of), graph)
-    costed, later_pieces = _with_costs(moves, graph), moves.where("piece = 1")
-    if later_pieces.isEmpty():
-        return _as_steps(viterbi.most_likely(costed)).drop("piece")
-    long_days = materialize(later_pieces.select(*VEHICLE_DAY).distinct())
-    return _across_pieces(_as_steps(viterbi.most_likely(costed, long_days))).drop("piece")
+    return by_group_size(index.locate(pings), VEHICLE_DAY, paths)

@@ -159,6 +159,19 @@ class NetworkIndex:
         matches = F.expr(f"{_SAME_CELL} AND ({condition})")
         return self._keyed(points).alias("point").join(shapes.alias("shape"), matches, how)
 
+    def join_in_blocks(self, points: DataFrame, shapes: DataFrame, condition: str, tasks: int) -> DataFrame:
+        """An inner `join` that partitions the points by their `block`, one of `tasks`, and leaves them there.
+
+        Unless the index is broadcast, each block gets a copy of just the cells that its points lie in.
+        """
+        index = replace(self, lanes=None)
+        if not self.is_broadcast:
+            visited = index._keyed(points).select("city_id", "cell", "lane", "block").distinct()
+            copies = materialize(shapes.join(visited, ["city_id", "cell", "lane"]))
+            shapes = copies.repartitionById(tasks, "block").hint("shuffle_hash")
+            condition = f"point.block = shape.block AND ({condition})"
+        return index.join(points.repartitionById(tasks, "block"), shapes, condition, "inner")
+
     @property
     def roads(self) -> DataFrame:
         return self.shapes.where("road_id IS NOT NULL")

@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,24 +110,39 @@ def _decode(piece: pa.Table) -> pa.Table:
     walk = _Walk(piece.select(_MOVE).to_pydict(), entry)
     ends = [*walk.ends, min(walk.best.values()) if exit_road is None else walk.best[exit_road]]
     chosen = [(row, chain) for (_, end), chain in zip(ends, [entry_chain, *walk.breaks]) for row in walk.back_from(end)]
-    rows, chains = np.array(chosen).T
-    return piece.take(rows).drop_columns(_BORDER).append_column("chain", pa.array(chains))
+    rows, chains = np.array(sorted(chosen)).T
+    path = piece.take(rows).drop_columns(_BORDER).append_column("chain", pa.array(chains))
+    return _with_running_steps(path) if "steps" in path.column_names else path
+
+
+def _with_running_steps(path: pa.Table) -> pa.Table:
+    chains = path["chain"].to_numpy()
+    own = np.where(path["position"].to_numpy() == chains, 1, path["steps"].to_numpy())
+    total = np.cumsum(own)
+    running = total - (total - own)[np.searchsorted(chains, chains)]
+    return path.set_column(path.column_names.index("steps"), "steps", pa.array(running))
 
 
 def _per_piece(moves: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
     def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+            number = 0
             for batch in batches:
-                keys = [batch[name].to_numpy(zero_copy_only=False) for name in PIECE]
-                cuts = (np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1).tolist()
+                begins = batch["begins"].to_numpy(zero_copy_only=False)
+                cuts, rows = (np.flatnonzero(begins[1:]) + 1).tolist(), batch.drop_columns("begins")
                 for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-                    yield tuple(key[start] for key in keys), batch[start:end]
+                    number += int(begins[start])
+                    yield number, rows[start:end]
 
         for _, piece in groupby(parts(), itemgetter(0)):
             yield from solve(pa.Table.from_batches([part for _, part in piece])).to_batches()
 
-    in_order = over_all_tasks(moves, *PIECE).sortWithinPartitions(*PIECE, "position", "road_id", "from_road")
-    return in_order.mapInArrow(each_piece, schema)
+    keys, order = [*PIECE, "block"], ["position", "road_id", "from_road"]
+    if "block" not in moves.columns:
+        keys, moves = PIECE, over_all_tasks(moves, *PIECE)
+    # The window brings each piece into one task, which costs no shuffle where its block already is.
+    marked = moves.withColumn("begins", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
+    return marked.sortWithinPartitions(*keys, *order).mapInArrow(each_piece, schema)
 
 
 def _with_integers(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -137,12 +152,14 @@ def _with_integers(rows: DataFrame, names: list[str]) -> DataFrame:
 def most_likely(moves: DataFrame, long_days: DataFrame | None = None) -> DataFrame:
     """One move per fix, on the roads of least total cost. `chain` is the position at which its chain begins.
 
-    `long_days` are the vehicle days with more than one piece, if there are any.
+    `long_days` are the vehicle days with more than one piece, if there are any. Without long days, moves that are
+    partitioned by a `block` of whole pieces are decoded where they are. If moves have a number of `steps`,
+    it comes back summed along the chain within the piece, where a chain's first fix counts one.
     """
     if long_days is None:
         bordered = _with_integers(moves, _BORDER)
     else:
-        moves = materialize(moves)
+        moves = materialize(moves.drop("block"))
         pieces = moves.select(*PIECE)
         cut = moves.join(broadcast_if_small(long_days), VEHICLE_DAY, "left_semi").select(*PIECE, *_MOVE)
         crossings = _per_piece(cut, _crossings, _with_integers(pieces, _CROSSING).schema)

@@ -1,6 +1,7 @@
 """Routes along the roads, and pings matched to them."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from legwork.operators import map_matching, routing, viterbi
 from legwork.plans import legs, positions
 from legwork.runtime import sizing
 from tests.builders import DAY, frame, network, ping, pings, road, segments, stop
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def test_routes_may_leave_their_tile_but_not_exceed_the_limit(spark):
@@ -146,3 +147,14 @@ def test_the_requests_of_one_busy_tile_are_shared_among_tasks(spark):
 
 def test_road_distances_start_from_stored_paths_so_legs_are_computed_once(spark, tiny_dir):
     assert not [path for path in legs.road_distances_between_stops(spark, tiny_dir).inputFiles() if "telemetry" in path]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_moves_are_decoded_in_the_task_that_makes_them(spark, settings, broadcast_rows):
+    settings({sizing.MAX_BROADCAST_ROWS: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    roads, stops = [road(1, (0, 0), (200, 0), (400, 0), (600, 0))], [stop(1, 0)]
+    sent = [ping(20 * n, 100 + 400 * n, uniqueid=name) for n in range(2) for name in "abc"]
+    graph = routing.road_graph(segments(spark, roads), frame(spark, schemas.STOPS, stops))
+    found = map_matching.road_paths(pings(spark, sent), network(spark, stops, roads), graph)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(uniqueid|block|cell)#", physical_plan(found))
+    assert rows(found, "uniqueid", "step", "segment") == [(name, n, n) for name in "abc" for n in (1, 2, 3)]
