@@ -6,20 +6,20 @@ like a principal curve (Hastie and Stuetzle, 1989): project the pings onto the l
 short stretch of it to the median of those that land there.
 
 Pings are reduced to weighted spots first. After that, work depends on a route's extent and not on
-its traffic.
+its traffic, so each line is bent within one task, to which its spots are sent once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import geo
-from legwork.functions.times import seconds_between
+from legwork.functions.times import gap_exceeds, seconds_between
 from legwork.operators import projection
 from legwork.operators.matching import cell_size, covering_cells
-from legwork.operators.pings import TRIP_ORDER, is_jump, through_all_days, trips_of_day
+from legwork.operators.pings import TRIP_GAP_SECONDS, TRIP_ORDER, is_jump, through_all_days, trips_of_day
 from legwork.operators.sequences import OrderedGroups, along_history
-from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import over_all_tasks
+from legwork.runtime.scratch import materialize, materialize_all
+from legwork.runtime.sizing import broadcast_if_small, tasks_for
 
 LINE = ["city_id", "bus_id", "direction"]
 
@@ -28,34 +28,63 @@ STRETCH_METRES = 40
 REACH_METRES = (120.0, 60.0)
 
 _TRIP = [*LINE, "uniqueid", "trip"]
+_LINE_IN_BLOCK = [*LINE, "block"]
 _AXES = ("x", "y", "lon", "lat")
 _DISTRICT_METRES = 300
 _RARE_SHARE = 0.3
 _SPIKE_COSINE = 0.2
-_ALONG_LINE = f"PARTITION BY {', '.join(LINE)} ORDER BY along"
+_ALONG_LINE = f"PARTITION BY {', '.join(_LINE_IN_BLOCK)} ORDER BY along"
 
 
 def trip_spots(pings: DataFrame, route_zones: DataFrame) -> DataFrame:
-    """One row per trip and small `spot` that it touched, with a position there and the time it was first `seen`."""
+    """One row per trip and small `spot` that it touched, with a position there and the time it was first `seen`.
+
+    A vehicle's later trips have greater numbers. The result is stored. Only the trips that may run across
+    midnight are put together from the parts of several days; all others are complete as their day leaves them.
+    """
     order = ["timestamp", "x", "y"]
     before = "coalesce(previous.{0}, if(trip = 0, day_before.{0}, NULL))".format
     step_metres = geo.distance(before("x"), before("y"), "x", "y")
     jumped = is_jump(step_metres, seconds_between(before("timestamp"), "timestamp"))
     extents = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    last_ping = f"max(timestamp) OVER (PARTITION BY {', '.join(_TRIP)}, day)"
+    ends_early = gap_exceeds(last_ping, "CAST(date_add(day, 1) AS TIMESTAMP_NTZ)", TRIP_GAP_SECONDS)
+    extent = ", ".join(f"min_{axis}, max_{axis}" for axis in _AXES)
 
     def spots(rows: DataFrame, split: bool) -> DataFrame:
+        # Projecting after the shuffle spares it half of the coordinates.
+        trips = projection.project_reachable(trips_of_day(rows.drop("x", "y"), split))
+        spot = F.expr(f"if(NOT {jumped}, {geo.cell_of('x', 'y', SPOT_METRES)}, NULL) AS spot")
         return (
             OrderedGroups([*_TRIP, "day"], order, split)
-            .with_previous(trips_of_day(rows, split), order)
-            .groupBy(*_TRIP, "day", F.expr(f"if(NOT {jumped}, {geo.cell_of('x', 'y', SPOT_METRES)}, NULL) AS spot"))
+            .with_previous(trips, order)
+            .withColumn("complete", F.expr("false" if split else f"trip > 0 AND {ends_early}"))
+            .groupBy(*_TRIP, "day", "complete", spot)
             .agg(F.min("timestamp").alias("seen"), *extents)
         )
 
     points = projection.project_reachable(pings.where("direction IS NOT NULL").join(route_zones, "bus_id"))
-    daily = along_history(points.select(*LINE, "uniqueid", "day", "timestamp", *_AXES), [*TRIP_ORDER, "x", "y"], spots)
-    middles = [F.expr(f"(min(min_{axis}) + max(max_{axis})) / 2 AS {axis}") for axis in _AXES]
-    reached = through_all_days(daily).where("spot IS NOT NULL")
-    return reached.groupBy(*_TRIP, "spot").agg(F.min("seen").alias("seen"), *middles)
+    points = points.select(*LINE, "uniqueid", "day", "timestamp", "utm", *_AXES)
+    daily = materialize(
+        along_history(points, [*TRIP_ORDER, "x", "y"], spots, tasks_for(pings)).selectExpr(
+            *_TRIP,
+            "day",
+            "complete",
+            "spot",
+            "seen",
+            *(f"(min_{axis} + max_{axis}) / 2 AS {axis}" for axis in _AXES),
+            f"if(complete, NULL, struct({extent})) AS extent",
+        )
+    ).selectExpr("*", "shiftleft(bigint(unix_date(day)), 40) + trip AS part")
+    parts = daily.where("NOT complete")
+    first_parts = through_all_days(parts.select("uniqueid", "day", "trip", "part").distinct()).selectExpr(
+        "uniqueid", "part", "min(part) OVER (PARTITION BY uniqueid, trip) AS trip"
+    )
+    middles = [F.expr(f"(min(extent.min_{axis}) + max(extent.max_{axis})) / 2 AS {axis}") for axis in _AXES]
+    reached = parts.where("spot IS NOT NULL").drop("trip").join(first_parts, ["uniqueid", "part"])
+    joined = materialize(reached.groupBy(*_TRIP, "spot").agg(F.min("seen").alias("seen"), *middles))
+    complete = daily.where("complete AND spot IS NOT NULL").withColumn("trip", F.col("part"))
+    return complete.select(*joined.columns).union(joined)
 
 
 def _middle() -> list[Column]:
@@ -64,7 +93,8 @@ def _middle() -> list[Column]:
 
 def _typical_trips(spots: DataFrame) -> DataFrame:
     """Per line, the trip that covers most of the much-driven districts and fewest of the rare ones."""
-    passes = spots.selectExpr(*_TRIP, f"{geo.cell_of('x', 'y', _DISTRICT_METRES)} AS district").distinct()
+    touched = F.expr(f"collect_set({geo.cell_of('x', 'y', _DISTRICT_METRES)}) AS districts")
+    passes = materialize(spots.groupBy(*_TRIP).agg(touched)).selectExpr(*_TRIP, "explode(districts) AS district")
     worth = f"count - floor({_RARE_SHARE} * max(count) OVER (PARTITION BY {', '.join(LINE)})) AS worth"
     districts = passes.groupBy(*LINE, "district").count().selectExpr(*LINE, "district", worth)
     return (
@@ -97,17 +127,17 @@ def _without_spikes(vertices: DataFrame) -> DataFrame:
 
 def _bend(vertices: DataFrame, cloud: DataFrame, reach: float) -> DataFrame:
     """One new vertex per stretch of the line, from the spots within `reach`. Of two equally near, the first counts."""
-    segments = _measured(vertices).selectExpr(*LINE, "x1", "y1", "x AS x2", "y AS y2", "step", "metres")
+    segments = _measured(vertices).selectExpr(*_LINE_IN_BLOCK, "x1", "y1", "x AS x2", "y AS y2", "step", "metres")
     landing = f"floor((metres - step * (1 - {geo.segment_fraction()})) / {STRETCH_METRES})"
     medians = [F.expr(f"percentile({axis}, 0.5, support) AS {axis}") for axis in _AXES]
     return _without_spikes(
         cloud.selectExpr("*", f"{geo.cell_of('x', 'y', cell_size(reach))} AS cell")
-        .join(covering_cells(segments, reach), [*LINE, "cell"])
+        .join(covering_cells(segments, reach).hint("shuffle_hash"), [*_LINE_IN_BLOCK, "cell"])
         .selectExpr(*cloud.columns, f"{geo.segment_distance()} AS gap", f"{landing} AS along")
         .where(f"gap <= {reach}")
         .groupBy(*cloud.columns)
         .agg(F.expr("min_by(along, gap + along * 1e-9) AS along"))
-        .groupBy(*LINE, "along")
+        .groupBy(*_LINE_IN_BLOCK, "along")
         .agg(F.sum("support").alias("support"), *medians)
     )
 
@@ -117,9 +147,14 @@ def learn_shapes(spots: DataFrame) -> DataFrame:
 
     `support` counts the sightings behind a vertex. Reads `spots` several times.
     """
-    cloud = materialize(spots.groupBy(*LINE, "spot").agg(F.count("*").alias("support"), *_middle()))
-    first_line = spots.join(_typical_trips(spots), _TRIP, "left_semi")
-    vertices = over_all_tasks(first_line.selectExpr(*LINE, "(seen, spot) AS along", "x", "y"), *LINE)
+    weighted = spots.groupBy(*LINE, "spot").agg(F.count("*").alias("support"), *_middle())
+    cloud, typical = materialize_all(weighted, _typical_trips(spots))
+    first_line = spots.join(broadcast_if_small(typical), _TRIP, "left_semi")
+    tasks = tasks_for(cloud)
+    cloud, vertices = (
+        rows.withColumn("block", F.hash(*LINE)).repartitionById(tasks, "block")
+        for rows in (cloud, first_line.selectExpr(*LINE, "(seen, spot) AS along", "x", "y"))
+    )
     for reach in REACH_METRES:
         vertices = _bend(vertices, cloud, reach)
     return _measured(vertices).selectExpr(

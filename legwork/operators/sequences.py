@@ -31,11 +31,12 @@ def per_group(rows: DataFrame, keys: list[str], step: Step, bound: str = MAX_GRO
     return by_group_size(rows, keys, lambda part, split: step(part if split else spread(part, *keys), split), bound)
 
 
-def along_history(pings: DataFrame, order: list[str], step: Step) -> DataFrame:
+def along_history(pings: DataFrame, order: list[str], step: Step, tasks: int | None = None) -> DataFrame:
     """Like `per_group` on each tracker's days, for steps that follow a tracker across midnight.
 
     Rows get `day_before`, the `order` columns of the tracker's last ping on any earlier day. So windows
     span one day, however long the history. The pass that finds those pings also counts the days.
+    With `tasks`, the ordinary days are shared among that many.
     """
     days = materialize(
         pings.groupBy(*TRACKER_DAY)
@@ -47,7 +48,8 @@ def along_history(pings: DataFrame, order: list[str], step: Step) -> DataFrame:
     def handed_over(part: DataFrame, split: bool) -> DataFrame:
         if split:
             return step(part.join(broadcast_if_small(days.where(is_crowded).drop("pings")), TRACKER_DAY), True)
-        return step(spread(part, *TRACKER_DAY).join(days.drop("pings"), TRACKER_DAY), False)
+        shared = part.repartition(tasks, *TRACKER_DAY) if tasks else spread(part, *TRACKER_DAY)
+        return step(shared.join(days.drop("pings"), TRACKER_DAY), False)
 
     return apart_from(days.where(is_crowded).select(*TRACKER_DAY), pings, handed_over)
 

@@ -59,4 +59,4 @@ def detect_abnormal_vehicle_days(
 def learn_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of each route's line on the map, per direction."""
     source = Warehouse(spark, data_dir)
-    return route_shapes.learn_shapes(materialize(route_shapes.trip_spots(source.pings(), route_zones(source))))
+    return route_shapes.learn_shapes(route_shapes.trip_spots(source.pings(), route_zones(source)))

@@ -14,7 +14,7 @@ from legwork.plans import learning
 from legwork.runtime.scratch import materialize
 from legwork.sources.warehouse import Warehouse
 from tests.builders import frame, metres, network, ping, pings, road, stop
-from tests.support import assert_same_rows, distances_to_segments, rows
+from tests.support import assert_same_rows, distances_to_segments, physical_plan, rows
 
 SPLIT_LEGS = """
     WITH known AS (SELECT * FROM legs WHERE id_from IS NOT NULL AND id_to IS NOT NULL),
@@ -180,3 +180,20 @@ def test_shapes_from_earlier_days_fit_the_pings_of_the_latest(spark, data_dir):
         line = (lines.get_group(key).x + 1j * lines.get_group(key).y).to_numpy()
         gaps.extend(distances_to_segments((held_out.x + 1j * held_out.y).to_numpy(), line[:-1], line[1:]).min(axis=1))
     assert np.median(gaps) < 8 and np.percentile(gaps, 85) < 30
+
+
+def test_lines_are_bent_without_shuffling_their_spots_again(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    sent = [ping(30 * n, 200 * n, uniqueid=name) for n in range(6) for name in "ab"]
+    spots = route_shapes.trip_spots(pings(spark, sent), network(spark, [stop(1, 0)], []).route_zones)
+    shape = route_shapes.learn_shapes(spots)
+    assert "Exchange hashpartitioning" not in physical_plan(shape)
+    assert rows(shape, "position", "round(metres)", "support") == [(n + 1, 200 * n, 2) for n in range(5)]
+
+
+def test_a_trip_across_midnight_touches_each_spot_once(spark):
+    midnight = 16 * 3600
+    drives = [(-5000, 200), (-4970, 0), (-700, 400), (-600, 0), (0, 0), (30, 200), (5000, 200), (5030, 0)]
+    sent = [ping(midnight + second, east) for second, east in drives]
+    spots = route_shapes.trip_spots(pings(spark, sent), network(spark, [stop(1, 0)], []).route_zones)
+    assert [count for _, count in rows(spots.groupBy("trip").count())] == [1, 2, 1]
