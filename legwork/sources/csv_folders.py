@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from legwork.runtime import files
 from legwork.runtime.scratch import new_folder
+from legwork.runtime.session import listing_in_bulk
 from legwork.runtime.sizing import stream_options
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -97,7 +98,11 @@ class CsvFolder:
 
     def _scans(self, entries: list[str]) -> Iterator[tuple[DataFrame, str]]:
         roots = [files.literal(f"{self.folder}/{entry}") for entry in entries]
-        yield _csv_files(self.spark.read).load(roots), _plain_name(self.folder)
+        yield self._listed(roots), _plain_name(self.folder)
         copies = files.qualified(self.spark, new_folder(self.spark, "revealed"))
         if self.reveal(entries, copies):
-            yield _csv_files(self.spark.read).load(copies), _original_name(copies)
+            yield self._listed([copies]), _original_name(copies)
+
+    def _listed(self, roots: list[str]) -> DataFrame:
+        with listing_in_bulk(self.spark):
+            return _csv_files(self.spark.read).load(roots)

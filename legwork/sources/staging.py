@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from legwork import schemas
 from legwork.functions.labels import batch_file, batch_folder
 from legwork.runtime import files
-from legwork.runtime.sizing import spread
+from legwork.runtime.sizing import pack_files, spread
 from legwork.sources.csv_folders import CsvFolder
 from legwork.sources.warehouse import Table
 
@@ -72,7 +72,7 @@ class StagingArea:
 
     def files(self, folders: Collection[str] | None = None) -> DataFrame:
         """`file_path, body` for every CSV file that has any content."""
-        written = self._on_disk.files(self._entries(folders)).drop("version")
+        written = pack_files(self._on_disk.files(self._entries(folders)).drop("version"), "file_path")
         return written if self.archive is None else written.unionByName(spread(self._archived(folders), "file_path"))
 
     def top_files(self) -> DataFrame:

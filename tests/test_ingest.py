@@ -146,6 +146,25 @@ def test_staging_keeps_every_value_and_any_city_name(spark, staging, warehouse):
     assert rows(staging.manifest.read(), "label", "row_count") == [(label, 2)]
 
 
+def test_many_small_batches_are_listed_and_parsed_in_few_tasks(spark, staging, staging_dir, settings):
+    listing_tasks, context = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext
+    settings({listing_tasks: 1})
+    spark.conf.unset(listing_tasks)
+    count = 40 * context.defaultParallelism
+    put_files(staging_dir, {f"folder=d/file={n}.csv/part-0.txt": ping_csv((str(n), DAY)) for n in range(count)})
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        staged = staging.files()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(staged_csv.read_pings(staged), "int(uniqueid)") == [(n,) for n in range(count)]
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert [status.getStageInfo(stage).numTasks for stage in stages] == [context.defaultParallelism]
+    assert staged.rdd.getNumPartitions() == context.defaultParallelism
+    assert spark.conf.get(listing_tasks, None) is None
+
+
 def test_restaging_replaces_a_batch_even_by_nothing(spark, staging, warehouse):
     first = [ping_response(1, [feed_record()]), ping_response(2, [feed_record("b"), {}], route_id=8)]
     second = [ping_response(3, []), ping_response(4, "[{", route_id=9)]
