@@ -186,3 +186,18 @@ def test_history_splits_on_change_absence_and_doubt(spark):
     files = {f"routes_2024_03_0{day}.csv": f"id,name\n{text}\n" for day, text in enumerate(editions, 1)}
     periods = rows(history.route_history(snapshots(spark, files)), "id", "day(valid_from)", "day(valid_to)")
     assert periods == [(1, 1, 4), (1, 5, None), (2, 1, 2), (2, 2, 3), (2, 3, 4), (3, 1, 2), (3, 3, 4)]
+
+
+def test_the_pages_of_one_small_file_are_parsed_on_all_cores(spark, source, staging, warehouse, monkeypatch):
+    tasks = []
+
+    def counting(read):
+        return lambda bodies, *more: tasks.append(bodies.rdd.getNumPartitions()) or read(bodies, *more)
+
+    for name in ("read_city_lists", "read_route_menus"):
+        monkeypatch.setattr(pages, name, counting(getattr(pages, name)))
+    fill(source.city_pages, [landed(1, front_page("omsk"), portal="p")])
+    fill(source.route_pages, [menu_page(1, "omsk", [(7, "Автобус 7")])])
+    dimensions.refresh_dimensions(source, staging, warehouse, TODAY, DAY)
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
+    assert rows(warehouse.routes.read(), "id", "city_id") == [(7, city_id("omsk"))]
