@@ -22,14 +22,14 @@ LONGEST_MOVE_SECONDS = 300
 _PASSAGE = [*VEHICLE_DAY, "stop_id", "passage"]
 
 
-def moves(points: DataFrame, split: bool = False) -> DataFrame:
+def moves(points: DataFrame, split: bool = False, tasks: int | None = None) -> DataFrame:
     """The steps between consecutive points of each trace that can have been driven. All others are breaks.
 
     A move has the `position` of its first point. It `leaves` so many microseconds into the day, and `lasts` so many.
     """
     leaves = micros_into("day", "previous.timestamp")
     return (
-        traces(points, split)
+        traces(points, split, tasks)
         .selectExpr(
             *VEHICLE_DAY,
             "int(position - 1) AS position",
@@ -43,14 +43,17 @@ def moves(points: DataFrame, split: bool = False) -> DataFrame:
     )
 
 
-def stop_passages(points: DataFrame, stops: DataFrame, split: bool = False, radius: float = RADIUS_METRES) -> DataFrame:
+def stop_passages(
+    points: DataFrame, stops: DataFrame, split: bool = False, radius: float = RADIUS_METRES, tasks: int | None = None
+) -> DataFrame:
     """One row per unbroken run of a vehicle's moves within `radius` of a stop, whether or not it is the nearest.
 
     `points` are projected pings, and `stops` is a stored table of `city_id, stop_id, x, y`. `position` is that of
     the passage's first point in the trace. `passed_second` is the moment of closest approach in seconds into the
     day; of moves within a millimetre of the closest, the first decides. `seen` says that a ping was in the radius.
+    Whole traces are shared among `tasks`, if given, which bounds what each of them has to sort.
     """
-    with_ends = moves(points, split).selectExpr("*", "x1 AS from_x", "y1 AS from_y", "x2 AS to_x", "y2 AS to_y")
+    with_ends = moves(points, split, tasks).selectExpr("*", "x1 AS from_x", "y1 AS from_y", "x2 AS to_x", "y2 AS to_y")
     nearer_end = f"least({geo.distance('x', 'y', 'from_x', 'from_y')}, {geo.distance('x', 'y', 'to_x', 'to_y')})"
     approaches = stops_along(with_ends, stops, radius).selectExpr(
         *VEHICLE_DAY,
@@ -60,6 +63,8 @@ def stop_passages(points: DataFrame, stops: DataFrame, split: bool = False, radi
         f"(leaves + {geo.segment_fraction()} * lasts) / 1e6 AS passed_second",
         f"{nearer_end} <= {radius}D AS seen",
     )
+    # Where the stops were broadcast the traces are still together, and Spark leaves this shuffle out.
+    approaches = OrderedGroups(VEHICLE_DAY, ["position"], split).gather(approaches, tasks)
     at_stop = OrderedGroups([*VEHICLE_DAY, "stop_id"], ["position"], split)
     numbered = at_stop.with_count(approaches, "passage", "NOT previous.position <=> position - 1", carried=["position"])
     if split:

@@ -99,9 +99,11 @@ class OrderedGroups:
     order: list[str]
     split: bool = False
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Partition `rows` early, so that grouping them before the walk costs no second shuffle."""
-        return rows if self.split else rows.repartition(*self.keys)
+    def gather(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Partition `rows` early, into `tasks` if given, so that grouping before the walk costs no second shuffle."""
+        if self.split:
+            return rows
+        return rows.repartition(tasks, *self.keys) if tasks else rows.repartition(*self.keys)
 
     def with_previous(self, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
         """Add `previous`, a struct of the `carried` columns of the row before; null on the first row."""

@@ -108,20 +108,22 @@ def _thinned_in_spans(trace: DataFrame, tolerance: float) -> DataFrame:
     return within.union(spans.selectExpr(*VEHICLE_DAY, "explode(array(first, last))")).distinct()
 
 
-def traces(points: DataFrame, split: bool = False) -> DataFrame:
+def traces(points: DataFrame, split: bool = False, tasks: int | None = None) -> DataFrame:
     """The distinct points of each vehicle's day, each with its `position` from 1 and the `previous` point."""
     day = OrderedGroups(VEHICLE_DAY, TRACE_ORDER, split)
-    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y")).distinct()
+    distinct = day.gather(points.select(*VEHICLE_DAY, *TRACE_ORDER, "x", "y"), tasks).distinct()
     return day.with_count(distinct, "position", carried=["timestamp", "x", "y"])
 
 
-def simplify(points: DataFrame, split: bool = False, tolerance: float = TOLERANCE_METRES) -> DataFrame:
+def simplify(
+    points: DataFrame, split: bool = False, tolerance: float = TOLERANCE_METRES, tasks: int | None = None
+) -> DataFrame:
     """The points of each vehicle's day that keep the line within `tolerance` metres of all the others.
 
     `position` is a point's place in the whole trace, in which repeated pings count once. With `split`,
-    no task gets more than `MAX_TRACE_POINTS` of a trace.
+    no task gets more than `MAX_TRACE_POINTS` of a trace. Without it, whole traces are shared among `tasks`.
     """
     point = F.struct("position", *TRACE_ORDER, "x", "y").alias("point")
-    trace = traces(points, split).select(*VEHICLE_DAY, point)
+    trace = traces(points, split, tasks).select(*VEHICLE_DAY, point)
     kept = _thinned_in_spans(materialize(trace), tolerance) if split else _thinned(trace, VEHICLE_DAY, tolerance)
     return kept.selectExpr(*VEHICLE_DAY, "int(point.position) AS position", *(f"point.{name}" for name in TRACE_ORDER))

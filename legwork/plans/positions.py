@@ -8,7 +8,7 @@ from legwork.operators.matching import RADIUS_METRES, STOPPING_SPEED, NetworkInd
 from legwork.operators.sequences import per_group
 from legwork.plans.common import route_zones
 from legwork.runtime.scratch import materialize
-from legwork.runtime.sizing import MAX_TRACE_POINTS, spread
+from legwork.runtime.sizing import MAX_TRACE_POINTS, spread, tasks_for
 from legwork.sources.warehouse import Warehouse
 
 _CLIPPED = ["city_id", "uniqueid", "timestamp", "bus_id", "speed", "direction", "lon", "lat"]
@@ -81,10 +81,10 @@ def simplify_trajectories(
     """The points of each vehicle's day that suffice to draw it to within the tolerance, in metres."""
     source = Warehouse(spark, data_dir)
     pings = source.pings()
-    index = stored_network(source).sized_for(pings)
+    index, tasks = stored_network(source).sized_for(pings), tasks_for(pings)
 
     def thin(rows: DataFrame, split: bool) -> DataFrame:
-        return trajectories.simplify(matching.clip_to_network(index.locate(rows), index), split, tolerance)
+        return trajectories.simplify(matching.clip_to_network(index.locate(rows), index), split, tolerance, tasks)
 
     return per_group(pings, ["uniqueid", "day"], thin, MAX_TRACE_POINTS)
 
@@ -93,10 +93,10 @@ def stop_passages(spark: SparkSession, data_dir: str, *, radius: float = RADIUS_
     """When each vehicle passed each stop, also between two pings, and whether any ping shows it there."""
     source = Warehouse(spark, data_dir)
     pings, stops = source.pings(), materialize(projection.stop_points(source.stops.read()))
-    index = stored_network(source, radius).sized_for(pings)
+    index, tasks = stored_network(source, radius).sized_for(pings), tasks_for(pings)
 
     def passed(rows: DataFrame, split: bool) -> DataFrame:
-        return passages.stop_passages(matching.clip_to_network(index.locate(rows), index), stops, split, radius)
+        return passages.stop_passages(matching.clip_to_network(index.locate(rows), index), stops, split, radius, tasks)
 
     return per_group(pings, ["uniqueid", "day"], passed)
 
